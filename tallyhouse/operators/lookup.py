@@ -1,0 +1,24 @@
+"""Dimension lookups that neither add nor lose rows.
+
+No side is forced to be broadcast. Spark broadcasts a dimension whose measured size is small, and
+otherwise shuffles it and splits the partitions of hot keys (adaptive skew join).
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], take: Sequence[str]
+) -> DataFrame:
+    """Add the columns ``take`` from the matching dimension row; nulls if there is none.
+
+    If the dimension repeats a key, the row that is least by ``take`` counts, with nulls last.
+    """
+    nulls_last = [part for name in take for part in (F.isnull(name), F.col(name))]
+    # The key is taken from the struct, not from the grouping. The join then shuffles this side
+    # itself, and only such joins have their hot keys split.
+    members = dimension.groupBy(*on).agg(F.min(F.struct(*nulls_last, *on)).alias("member"))
+    return rows.join(members.select([f"member.{name}" for name in (*on, *take)]), list(on), "left")
