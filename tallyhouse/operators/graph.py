@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_count
+from tallyhouse.sources.scratch import checkpoint, checkpoint_and_count, materialize
 
 TASK_EDGES_SETTING = "spark.tallyhouse.edgesPerTask"
-TASK_EDGES = 1_000_000
+TASK_EDGES = 250_000
+
+_FIRST_LEVELS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,38 +39,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` connected to a source, the ``distance`` in edges to the nearest ``source``.
+    """For each ``node`` connected to a source, the nearest ``source`` and its ``distance`` in edges.
 
     ``sources`` has the column ``node``; of equally near sources the least counts. Components that
-    fit in a task are searched there, however deep they are. Larger ones are searched with joins,
-    level by level.
+    fit in a task are searched there, however deep they are. Larger ones are searched with joins
+    for some levels. What is left of them then tends to fall apart, and is treated the same way.
     """
-    limit = _edges_per_task(edges)
-    components = connected_components(edges)
-    located = checkpoint(
-        edges.select("a", "b")
-        .unionByName(sources.select(F.col("node").alias("a")), allowMissingColumns=True)
-        .join(components.withColumnRenamed("node", "a"), "a", "left")
-        .withColumn("component", F.coalesce("component", "a"))
-    )
-    # From here on, a row without ``b`` stands for a source.
-    reached = checkpoint(
-        located.groupBy("component")
-        .agg(F.count("*").alias("size"), F.count("b").alias("edges"))
-        .where("size > edges")
-    )
-    fits = F.col("size") <= limit
-    small_rows, large_count = reached.agg(
-        F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)
-    ).first()
-
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    bundles = max(parallelism, (small_rows or 0) // limit + 1)
-    found = _search_in_tasks(located.join(reached.where(fits), "component", "left_semi"), bundles)
-    if large_count:
-        large = located.join(reached.where(~fits), "component", "left_semi")
-        found = found.unionByName(_search_with_joins(large))
-    return found
+    frontier = sources.select("node", F.col("node").alias("source"))
+    found, distance, levels = [], 0, _FIRST_LEVELS
+    while True:
+        in_tasks, large = _search_small_components(edges, frontier)
+        found.append(in_tasks.withColumn("distance", F.col("distance") + distance))
+        if large is None:
+            return reduce(DataFrame.unionByName, found)
+        settled, edges, frontier = _search_with_joins(large, levels)
+        found.append(settled.withColumn("distance", F.col("distance") + distance))
+        distance, levels = distance + levels, levels * 2
 
 
 def _edges_per_task(edges: DataFrame) -> int:
@@ -132,22 +118,52 @@ def _contract_in_tasks(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _search_in_tasks(located: DataFrame, bundles: int) -> DataFrame:
+def _search_small_components(
+    edges: DataFrame, frontier: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes found in small components, and the rows of the large ones, if any is reached.
+
+    A row is either an edge, or a frontier node ``a`` with its ``source``.
+    """
+    limit = _edges_per_task(edges)
+    components = checkpoint(connected_components(edges).withColumnRenamed("node", "a"))
+    rows = checkpoint(
+        edges.select("a", "b")
+        .unionByName(frontier.withColumnRenamed("node", "a"), allowMissingColumns=True)
+        .join(components, "a", "left")
+        .withColumn("component", F.coalesce("component", "a"))
+    )
+    reached = checkpoint(
+        rows.groupBy("component")
+        .agg(F.count("*").alias("size"), F.count("source").alias("sources"))
+        .where("sources > 0")
+    )
+    fits = F.col("size") <= limit
+    small_rows, large = reached.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
+
+    parallelism = edges.sparkSession.sparkContext.defaultParallelism
+    bundles = max(parallelism, (small_rows or 0) // limit + 1)
+    return (
+        _search_in_tasks(rows.join(reached.where(fits), "component", "left_semi"), bundles),
+        checkpoint(rows.join(reached.where(~fits), "component", "left_semi")) if large else None,
+    )
+
+
+def _search_in_tasks(rows: DataFrame, bundles: int) -> DataFrame:
     """Breadth-first search within bundles of whole small components."""
 
     def search(table):
         import pyarrow as pa
 
-        neighbours, frontier = {}, {}
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
+        neighbours, found = {}, {}
+        for a, b, source in zip(*(table[name].to_pylist() for name in ("a", "b", "source"))):
             if b is None:
-                frontier[a] = a
+                found[a] = (0, source)
             else:
                 neighbours.setdefault(a, []).append(b)
                 neighbours.setdefault(b, []).append(a)
         # Starting with the least source makes it the first to arrive among equally near ones.
-        queue = sorted(frontier)
-        found = {source: (0, source) for source in queue}
+        queue = sorted(found, key=found.get)
         for node in queue:
             distance, source = found[node]
             for neighbour in neighbours.get(node, ()):
@@ -156,36 +172,35 @@ def _search_in_tasks(located: DataFrame, bundles: int) -> DataFrame:
                     queue.append(neighbour)
         distances, sources = zip(*found.values())
         return pa.table(
-            {"node": queue, "distance": pa.array(distances, pa.int32()), "source": sources}
+            {"node": list(found), "distance": pa.array(distances, pa.int32()), "source": sources}
         )
 
     return (
-        located.select("a", "b", F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("bundle"))
+        rows.select("a", "b", "source", F.pmod(F.xxhash64("component"), bundles).alias("bundle"))
+        .repartition(bundles, "bundle")
         .groupBy("bundle")
         .applyInArrow(search, "node string, distance int, source string")
     )
 
 
-def _search_with_joins(located: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per level, for components of any size."""
-    steps = checkpoint(_both_ways(located.where("b IS NOT NULL")).toDF("node", "neighbour"))
-    levels = [checkpoint(located.where("b IS NULL").selectExpr("a AS node", "a AS source"))]
-    while True:
+def _search_with_joins(rows: DataFrame, levels: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Some levels of breadth-first search: the nodes settled, the edges left and the frontier."""
+    edges = rows.where("b IS NOT NULL").select("a", "b")
+    steps = _both_ways(edges).toDF("node", "neighbour")
+    frontier = rows.where("b IS NULL").selectExpr("a AS node", "source")
+    passed = []
+    for distance in range(levels):
+        passed.append(frontier.withColumn("distance", F.lit(distance)))
         # In an undirected graph, a neighbour is new unless it is in one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        frontier, size = checkpoint_and_count(
-            steps.join(levels[-1], "node")
+        frontier = materialize(
+            steps.join(frontier, "node")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.min("source").alias("source"))
-            .join(known, "node", "left_anti")
+            .join(reduce(DataFrame.union, passed[-2:]), "node", "left_anti")
         )
-        if not size:
+        if frontier.isEmpty():
             break
-        levels.append(frontier)
-    return reduce(
-        DataFrame.union,
-        [
-            level.select("node", F.lit(distance).alias("distance"), "source")
-            for distance, level in enumerate(levels)
-        ],
-    )
+    settled = materialize(reduce(DataFrame.union, passed))
+    for end in "ab":
+        edges = edges.join(settled.select(F.col("node").alias(end)), end, "left_anti")
+    return settled, materialize(edges), frontier

@@ -1,7 +1,5 @@
 """SQL's MERGE (update when matched, else insert) for DataFrames and Parquet tables."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.scratch import staged
@@ -10,26 +8,46 @@ from tallyhouse.sources.tables import FILE, Table
 _KEY = "_key"
 
 
-def merged(stored: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
+def find_matches(stored: DataFrame, changes: DataFrame, key: Column, place: str) -> DataFrame:
+    """The key of every stored row that a change hits, and the row's column ``place``."""
+    return stored.select(key.alias(_KEY), place).join(changes.select(key.alias(_KEY)), _KEY, "semi")
+
+
+def merged(
+    stored: DataFrame, changes: DataFrame, key: Column, matches: DataFrame | None = None
+) -> DataFrame:
     """``stored`` after each change has overwritten all rows with its key, or has been added.
 
     ``changes`` must not repeat a key. A key stored twice stays twice, and nulls overwrite values.
     A null key matches nothing; pass a struct as ``key`` to let nulls match each other.
+
+    For a large ``stored``, pass the result of ``find_matches``. Matches are far fewer than stored
+    rows or changes, so they can often be broadcast, and then ``stored`` isn't shuffled.
     """
-    return _apply(stored, changes, key, _matches(stored.select(key.alias(_KEY)), changes, key))
+    stored, changes = stored.withColumn(_KEY, key), changes.withColumn(_KEY, key)
+    if matches is None:
+        copies = stored_keys = stored.select(_KEY)
+        changed_keys = changes.select(_KEY)
+    else:
+        copies = matches.select(_KEY)
+        stored_keys = changed_keys = matches.distinct()
+    unchanged = stored.join(changed_keys, _KEY, "left_anti")
+    updated = copies.join(changes, _KEY)
+    inserted = changes.join(stored_keys, _KEY, "left_anti")
+    return unchanged.unionByName(updated).unionByName(inserted).drop(_KEY)
 
 
 def upsert(table: Table, changes: DataFrame, key: Column, marks: dict | None = None) -> None:
-    """Store the result of ``merged``, rewriting only the files that hold a changed key.
+    """Store the result of ``merged``; of a large table, only files with a changed key are rewritten.
 
     Creates the table if it is missing. ``changes`` is read more than once, so it should come from
     stored files; ``stage_and_upsert`` takes any frame.
     """
-    matches = _matches(table.read_with_files().select(key.alias(_KEY), FILE), changes, key)
-    # A large table's keys are scanned once. The matches are usually few enough to be broadcast,
-    # and then the files are rewritten without a shuffle.
-    with nullcontext(matches) if table.is_small() else staged(table.spark, matches) as found:
-        table.rewrite(found, lambda stored: _apply(stored, changes, key, found), marks)
+    if table.is_small():
+        table.rewrite(lambda stored: merged(stored, changes, key), marks=marks)
+        return
+    with staged(table.spark, find_matches(table.read_with_files(), changes, key, FILE)) as matches:
+        table.rewrite(lambda stored: merged(stored, changes, key, matches), matches, marks)
 
 
 def stage_and_upsert(
@@ -38,17 +56,3 @@ def stage_and_upsert(
     """Write ``changes`` to a staging table, upsert it and remove it."""
     with staged(table.spark, changes) as staging:
         upsert(table, staging, key, marks)
-
-
-def _matches(stored_keys: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
-    return stored_keys.join(changes.select(key.alias(_KEY)), _KEY, "left_semi")
-
-
-def _apply(stored: DataFrame, changes: DataFrame, key: Column, matches: DataFrame) -> DataFrame:
-    """``matches`` has one row for each stored row whose key is among the changes."""
-    changes = changes.withColumn(_KEY, key)
-    matched = matches.distinct()
-    unchanged = stored.withColumn(_KEY, key).join(matched, _KEY, "left_anti")
-    updated = matches.select(_KEY).join(changes, _KEY)
-    inserted = changes.join(matched, _KEY, "left_anti")
-    return unchanged.unionByName(updated).unionByName(inserted).drop(_KEY)

@@ -1,6 +1,7 @@
 """Recovering from outages: loading all pending batches at once, and repairing the fact."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +40,21 @@ def catch_up(
     fact_before = warehouse.published.fact.read()
     cleaned = append_to_silver(warehouse.silver, pending, per_batch=True)
 
-    def load() -> None:
-        if cleaned.inputFiles():
-            fact = fact_rows(_last_versions(cleaned))
-            refresh_gold(warehouse.gold, cleaned, fact, pending.marks, F.asc("batch_id"))
-            publish(warehouse.gold, warehouse.published)
-
-    _, report = run_together(
-        warehouse.spark, [load, lambda: _report(pending.rows, cleaned, fact_before)]
-    )
+    load = partial(publish_batches, warehouse, cleaned, pending.marks)
+    count = partial(_report, pending.rows, cleaned, fact_before)
+    _, report = run_together(warehouse.spark, [load, count])
     warehouse.finish(unfinished.files)
     return report
 
 
+def publish_batches(warehouse: Warehouse, cleaned: DataFrame, marks: dict) -> None:
+    """Take the cleaned rows of many batches through gold and publishing, later batches winning."""
+    if cleaned.inputFiles():
+        fact = fact_rows(_last_versions(cleaned))
+        refresh_gold(warehouse.gold, cleaned, fact, marks, F.asc_nulls_first("batch_id"))
+        publish(warehouse.gold, warehouse.published)
+
+
 def backfill(fact: Table, silver: DataFrame) -> DataFrame:
     """Append the transactions that silver has and the fact lacks, and return the added rows.
 

@@ -39,8 +39,9 @@ def run_day(warehouse: Warehouse, run_date: date) -> str:
         extract(warehouse.bronze, landing.find_delivery(warehouse.landing, file))
         if transform(warehouse, warehouse.waiting([file])):
             publish(warehouse.gold, warehouse.published)
-        warehouse.finish([file])
         outcome = "loaded" if file in warehouse.bronze else "empty"
+        if outcome == "loaded":
+            warehouse.finish([file])
     log.info("%s: %s", run_date, outcome)
     return outcome
 

@@ -14,7 +14,7 @@ from tallyhouse.sources.snapshot import new_warehouse, read_table
 log = logging.getLogger(__name__)
 
 
-def extract(bronze: Bronze, batch_file: Location) -> int:
+def extract(bronze: Bronze, batch_file: Location, strict_ints: bool = True) -> int:
     """Append a JSON-lines file to bronze and return the number of records added.
 
     A missing file is an error. An empty one, or one that bronze has already, adds nothing.
@@ -25,7 +25,8 @@ def extract(bronze: Bronze, batch_file: Location) -> int:
     if name in bronze:
         log.info("%s: already in bronze", name)
         return 0
-    records = bronze.append(name, landing.to_bronze(landing.read_lines(batch_file)))
+    rows = landing.to_bronze(landing.read_lines(batch_file), strict_ints=strict_ints)
+    records = bronze.append(name, rows)
     log.info("%s: %d records extracted", name, records)
     return records
 

@@ -40,6 +40,27 @@ def pending_rows(bronze: DataFrame, runs: DataFrame) -> DataFrame:
     return bronze.join(done, "batch_id", "left_anti").select(*bronze.columns)
 
 
+def backlog(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each bronze batch without a successful run: its rows, and its failed and running runs."""
+    number, state = batches.batch_number(F.col("logical_date")), F.col("run_state")
+    attempts = (
+        runs.where(batches.is_scheduled(number))
+        .groupBy(batches.batch_id(number).alias("batch_id"))
+        .agg(
+            F.count_if(state == "failed").alias("failed_runs"),
+            F.count_if(state == "running").alias("running_runs"),
+        )
+    )
+    sizes = bronze.groupBy("batch_id").agg(F.count("*").alias("waiting_rows"))
+    return pending_rows(sizes, runs).join(F.broadcast(attempts), "batch_id", "left").fillna(0)
+
+
 def resolve_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch number and landing file of every logged run."""
     return resolve_runs(read_table(spark, data_dir, "batch_runs"))
+
+
+def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that a catch-up would load, and whether a run is still busy with one."""
+    bronze = read_table(spark, data_dir, "bronze_transactions")
+    return backlog(bronze, read_table(spark, data_dir, "batch_runs"))

@@ -273,3 +273,12 @@ SELECT account_id, (row_number() OVER w)::INT AS version, customer_age, customer
        lead(transaction_date) OVER w IS NULL AS is_current
 FROM changes WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date)
 """
+
+PENDING_BATCHES = f"""
+SELECT batch_id, waiting_rows, count(*) FILTER (run_state = 'failed') AS failed_runs,
+       count(*) FILTER (run_state = 'running') AS running_runs
+FROM (SELECT batch_id, count(*) AS waiting_rows FROM bronze_transactions GROUP BY batch_id)
+LEFT JOIN (SELECT * FROM {_RUNS} WHERE batch_number BETWEEN 1 AND 1000)
+    ON batch_id = printf('BANK-BATCH-%04d', batch_number)
+GROUP BY batch_id, waiting_rows HAVING count(*) FILTER (run_state = 'success') = 0
+"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_cents, total_amount
-from tallyhouse.operators.merge import merged, stage_and_upsert
+from tallyhouse.operators.merge import find_matches, merged, stage_and_upsert
 from tallyhouse.schemas import DOUBLE, INT, LONG, schema
-from tallyhouse.sources.scratch import checkpoint, work_folder
+from tallyhouse.sources.scratch import materialize, work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
 
@@ -26,13 +26,13 @@ def refresh(summary: Table, fact_before: DataFrame, staged: DataFrame) -> None:
     These days are summed afresh instead of being adjusted by differences, so errors don't build
     up over many merges and repeating a refresh does no harm.
     """
-    columns = ["transaction_id", "date_key", "transaction_amount"]
+    columns, key = ["transaction_id", "date_key", "transaction_amount"], F.col("transaction_id")
     fact_before, staged = fact_before.select(columns), staged.select(columns)
-    replaced = fact_before.join(staged, "transaction_id", "left_semi")
-    days = checkpoint(replaced.union(staged).select(F.col("date_key").alias("day")).distinct())
+    matches = materialize(find_matches(fact_before, staged, key, "date_key"))
+    days = matches.select("date_key").union(staged.select("date_key")).distinct().toDF("day")
 
     is_touched = F.col("date_key").eqNullSafe(F.col("day"))
-    after = merged(fact_before, staged, F.col("transaction_id"))
+    after = merged(fact_before, staged, key, matches)
     totals = summarise(after).join(days, is_touched, "left_semi")
     changes = days.join(totals, is_touched, "left").select(
         F.col("day").alias("date_key"),

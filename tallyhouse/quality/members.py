@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import key_in_calendar
 from tallyhouse.plans.dimensions import read_dimensions
 from tallyhouse.plans.star import CALENDAR, DIMENSIONS, JUNK, calendar
 from tallyhouse.schemas import CATEGORY_COLUMNS, UNKNOWN
@@ -29,6 +30,18 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     return used.join(members.distinct(), ["dimension", "key_value"], "left_anti")
 
 
+def days_covered(fact: DataFrame) -> DataFrame:
+    """The calendar with each day's fact rows. A gap is an empty day between days with rows."""
+    counts = fact.where(key_in_calendar()).groupBy("date_key").count()
+    days = calendar(fact.sparkSession).join(F.broadcast(counts), "date_key", "left")
+    # These windows have no partitions, but they see exactly one row per calendar day.
+    rows_before = F.count("count").over(Window.orderBy("date")) > 0
+    rows_after = F.count("count").over(Window.orderBy(F.desc("date"))) > 0
+    return days.withColumns(
+        {"fact_rows": F.zeroifnull("count"), "is_gap": F.isnull("count") & rows_before & rows_after}
+    ).drop("count")
+
+
 def key_collisions(bronze: DataFrame, junk: DataFrame) -> DataFrame:
     """The channel and merchant pairs, stored or arriving, that share their key with another."""
     pair = list(JUNK.natural_key)
@@ -83,6 +96,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_keys(fact, read_dimensions(spark, data_dir))
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with the published rows of each day, to find days that were missed."""
+    return days_covered(read_table(spark, data_dir, "fact_published"))
+
+
 def junk_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel and merchant pairs that reports would count as one."""
     bronze = read_table(spark, data_dir, "bronze_transactions")

@@ -223,3 +223,18 @@ SELECT * FROM (
 )
 WHERE finding IS NOT NULL
 """
+
+CALENDAR_COVERAGE = f"""
+WITH days AS (
+    SELECT date_key, date, count(junk_key) AS fact_rows
+    FROM {CALENDAR} LEFT JOIN fact_published USING (date_key) GROUP BY ALL
+)
+SELECT date_key, date, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day,
+       dayname(date) AS day_name, (dayofweek(date) + 1)::INT AS day_of_week,
+       weekofyear(date)::INT AS week_of_year, quarter(date)::INT AS quarter,
+       isodow(date) > 5 AS is_weekend, fact_rows,
+       coalesce(fact_rows = 0 AND date BETWEEN (SELECT min(date) FROM days WHERE fact_rows > 0)
+                                           AND (SELECT max(date) FROM days WHERE fact_rows > 0),
+                false) AS is_gap
+FROM days
+"""

@@ -1,13 +1,17 @@
 """A SQL warehouse reached over JDBC: executors move the rows, and statements run remotely."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from tallyhouse.session import is_local
+from tallyhouse.sources.files import Location
+
 
 class Dialect(NamedTuple):
     """The few places where databases depart from standard SQL."""
@@ -102,3 +106,25 @@ class SqlWarehouse:
                 connection.rollback()
         finally:
             connection.close()
+
+
+@contextmanager
+def embedded_database(folder: Location) -> Iterator[dict[str, str]]:
+    """Connection options for a new Derby database in an existing local folder, for rehearsals.
+
+    Derby comes with Spark. It runs inside the session's process and opens no port, so executors
+    in other processes cannot reach it.
+    """
+    spark, (scheme, _, path) = folder.spark, folder.qualified().partition(":")
+    if not is_local(spark) or scheme != "file":
+        raise ValueError("an embedded database needs a local session; pass JDBC options instead")
+    java = spark._jvm.java
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    url = f"jdbc:derby:{path}/database"
+    SqlWarehouse(spark, {"url": f"{url};create=true"}).execute()
+    try:
+        yield {"url": url}
+    finally:
+        # Derby confirms a shutdown by raising.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")

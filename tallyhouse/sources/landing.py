@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_lines import has_content, typed_record
-from tallyhouse.schemas import FEED_FIELDS
+from tallyhouse.functions.numbers import whole_int
+from tallyhouse.schemas import DOUBLE, FEED_FIELDS, INT
 from tallyhouse.sources.files import Location
 
 _FOLDER_PREFIX = "file_name="
@@ -47,9 +48,9 @@ def folder_name(name: str) -> str:
 def file_name() -> Column:
     """The name of the delivery that a row of a file scan came from."""
     escaped = F.regexp_extract("_metadata.file_path", f"/{_FOLDER_PREFIX}([^/]+)/[^/]+$", 1)
-    return F.when(escaped != "", _unescape(_unescape(escaped))).otherwise(
-        _unescape(F.col("_metadata.file_name"))
-    ).alias("file_name")
+    # A folder's name is escaped twice: as a partition value, and as part of the file's URI.
+    name = F.when(escaped != "", _unescape(escaped)).otherwise(F.col("_metadata.file_name"))
+    return _unescape(name).alias("file_name")
 
 
 def write_deliveries(lines: DataFrame, folder: Location) -> Location:
@@ -65,16 +66,22 @@ def read_lines(location: Location) -> DataFrame:
     return location.spark.read.options(**LINE_OPTIONS).text(str(location))
 
 
-def to_bronze(lines: DataFrame, *keep: Column) -> DataFrame:
+def to_bronze(lines: DataFrame, *keep: Column, strict_ints: bool = True) -> DataFrame:
     """Parse JSON lines with the feed's schema: one bronze row per line that isn't blank.
 
     Spark's JSON reader would turn an array into several rows and accept text after an object.
+    An int written like 45.0 is null, unless ``strict_ints`` is turned off.
     """
+    relaxed = [] if strict_ints else [f.column for f in FEED_FIELDS if f.kind == INT]
+    fields = [f._replace(kind=DOUBLE) if f.column in relaxed else f for f in FEED_FIELDS]
     line = F.col("value")
-    parsed = lines.where(has_content(line)).select(
-        *keep, typed_record(line, FEED_FIELDS).alias("record")
+    return (
+        lines.where(has_content(line))
+        .select(*keep, typed_record(line, fields).alias("record"))
+        .select("*", "record.*")
+        .drop("record")
+        .withColumns({name: whole_int(F.col(name)) for name in relaxed})
     )
-    return parsed.select("*", "record.*").drop("record")
 
 
 def _unescape(text: Column) -> Column:

@@ -10,6 +10,7 @@ A table has one writer at a time. Data of earlier versions is never deleted here
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable
 from itertools import accumulate
 from posixpath import basename, dirname
@@ -25,7 +26,9 @@ from tallyhouse.sources.files import Location
 
 FILE = "_file"
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
-SMALL_TABLE_BYTES = 64 * 2**20
+SMALL_TABLE_BYTES = 32 * 2**20
+
+_VERSIONS = "versions"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -41,7 +44,13 @@ class Journal:
 
     def latest(self) -> tuple[int, dict]:
         """The last document and its number; 0 and an empty document if there is none."""
-        number = max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
+        # Numbers have no gaps, so a few probes replace listing a folder that grows for ever.
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        number = bisect_left(
+            range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._entry(n).exists()
+        )
         return number, json.loads(self._entry(number).read_text()) if number else {}
 
     def add(self, number: int, document: dict) -> None:
@@ -76,7 +85,7 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
-        self._versions = Journal(folder / "versions")
+        self._versions = Journal(folder / _VERSIONS)
 
     def version(self) -> Version:
         number, document = self._versions.latest()
@@ -159,22 +168,33 @@ class Table:
         return True
 
     def rewrite(
-        self, found: DataFrame, change: Callable[[DataFrame], DataFrame], marks: dict | None = None
-    ) -> Written:
-        """Replace the files that hold the ``found`` rows by ``change(all rows of those files)``.
-
-        ``found`` derives from ``read_with_files``. Other files are left alone, except that a
-        small table is rewritten whole, so ``change`` must pass unaffected rows through.
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        holding: DataFrame | None = None,
+        marks: dict | None = None,
+    ) -> None:
+        """Replace files by ``change(all rows of those files)`` and add ``marks``.
+
+        If ``holding`` is given, as rows derived from ``read_with_files``, only the files that
+        hold these rows are read and replaced.
         """
         base = self.version()
-        if self.is_small():
-            touched, kept = base.paths, []
-        else:
-            touched = [_plain_path(row[FILE]) for row in found.select(FILE).distinct().collect()]
+        touched, kept = base.paths, []
+        if holding is not None:
+            touched = [_plain_path(row[FILE]) for row in holding.select(FILE).distinct().collect()]
             kept = self._paths_without(base.paths, set(touched))
         written = self._write(change(self.scan(touched)))
         self._commit(base, kept + written.paths, base.marks | (marks or {}))
-        return written
+
+    def superseded(self) -> list[str]:
+        """The table's own folders and files that only earlier versions use, for a retention job."""
+        current = set(self.version().paths)
+        partly_used = {dirname(path) for path in current}
+        stored = []
+        for folder in (self.folder / name for name in self.folder.names() if name != _VERSIONS):
+            is_split = folder.qualified() in partly_used
+            stored += [folder / name for name in folder.names()] if is_split else [folder]
+        return [path for path in map(Location.qualified, stored) if path not in current]
 
     def _paths_without(self, paths: list[str], dropped: set[str]) -> list[str]:
         """``paths`` minus some files; a folder that loses any is listed file by file."""

@@ -42,8 +42,12 @@ class Warehouse:
         """The live bronze deliveries that haven't reached the published fact."""
         return self.bronze.live(only).without(self.published.fact.version().marks)
 
-    def finish(self, files: list[str]) -> list[str]:
+    def finish(self, files: list[str]) -> None:
         """Archive the bronze rows of published files and record the files as finished."""
-        moved = self.bronze.archive(files)
+        self.bronze.archive(files)
         self.ledger.record(files)
-        return moved
+
+    def finish_published(self) -> None:
+        """Finish every live file that has reached the published fact."""
+        published = self.published.fact.version().marks
+        self.finish(self.bronze.live(only=published).files)

@@ -68,7 +68,11 @@ def track_sessions(
             )
             is_near = "account_id = account AND last_time >= earliest AND first_time <= latest"
             near = sessions.read_with_files().join(reach, F.expr(is_near), "left_semi")
-            sessions.rewrite(near, lambda old: _join_up(old.union(fragments), pause), batch.marks)
+            sessions.rewrite(
+                lambda stored: _join_up(stored.union(fragments), pause),
+                None if sessions.is_small() else near,
+                batch.marks,
+            )
 
     needed = ["account_id", "transaction_date", "transaction_amount", "login_attempts"]
     return for_each_batch(silver.select(needed).dropna(subset=needed[:2]), checkpoint, extend)
