@@ -9,12 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import find_queries
-from tallyhouse.functions.batches import file_for_day
 from tallyhouse.plans import archive, batching, catch_up, daily, extract, publish, remote, silver
+from tallyhouse.plans.backfill import backfill_star
+from tallyhouse.plans.migrate import IMPORTABLE, import_table
 from tallyhouse.plans.transform import transform
 from tallyhouse.schemas import BATCH_RUNS
 from tallyhouse.session import build_session
-from tallyhouse.sources import exports, landing
+from tallyhouse.sources import exports
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.jdbc import SqlWarehouse
 from tallyhouse.sources.tables import no_rows
@@ -29,11 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    command, spark = options.pop("command"), build_session(options.pop("master"))
-    if "warehouse" in options:
-        command(Warehouse(Location(spark, options.pop("warehouse"))), **options)
+    command, master = options.pop("command"), options.pop("master")
+    if command is _queries:
+        command()
+    elif "warehouse" in options:
+        command(Warehouse(Location(build_session(master), options.pop("warehouse"))), **options)
     else:
-        command(spark, **options)
+        command(build_session(master), **options)
 
 
 def _split_export(spark: SparkSession, export: str, batches: str, batch_size: int) -> None:
@@ -81,10 +84,8 @@ def _archive(warehouse: Warehouse, runs: str | None) -> None:
 
 def _catch_up(warehouse: Warehouse, through: date | None, runs: str | None) -> None:
     """Load all pending batches at once."""
-    for day in daily.days_with_a_file(warehouse):
-        if through and day <= through:
-            file = landing.find_delivery(warehouse.landing, file_for_day(day))
-            extract.extract(warehouse.bronze, file)
+    if through:
+        extract.extract_all(warehouse.bronze, daily.arrived_files(warehouse, through).values())
     _show(catch_up.catch_up(warehouse, _read_runs(warehouse.spark, runs)))
 
 
@@ -94,8 +95,13 @@ def _stream(warehouse: Warehouse) -> None:
 
 
 def _backfill(warehouse: Warehouse) -> None:
-    """Add the transactions that silver has and the published fact lacks."""
-    catch_up.backfill(warehouse.published.fact, warehouse.silver.read())
+    """Add the members and transactions that silver has and the published star lacks."""
+    backfill_star(warehouse)
+
+
+def _import_table(warehouse: Warehouse, table: str, source: str) -> None:
+    """Start a table from the Parquet data of an earlier pipeline."""
+    import_table(warehouse, table, warehouse.spark.read.parquet(source))
 
 
 def _compact(warehouse: Warehouse) -> None:
@@ -116,6 +122,12 @@ def _superseded(warehouse: Warehouse) -> None:
             print(path)
 
 
+def _queries() -> None:
+    """List the queries and what each returns."""
+    for name, query in find_queries().items():
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a report, check, model or replay on a warehouse or a snapshot."""
     result = find_queries()[name](spark, data_dir)
@@ -174,11 +186,16 @@ def _parser() -> argparse.ArgumentParser:
     argument("--through", type=_day, help="first extract the landing files up to this date")
     argument("--runs", help="the scheduler's log, as Parquet")
 
+    argument = add(_import_table)
+    argument("table", choices=IMPORTABLE)
+    argument("source", help="Parquet folder; its columns may have the feed's names")
+
     for command in (_stream, _backfill, _compact, _status, _superseded):
         add(command)
 
+    add(_queries, on_warehouse=False)
     argument = add(_query, on_warehouse=False)
-    argument("name", choices=find_queries(), metavar="NAME", help="one of %(choices)s")
+    argument("name", choices=find_queries(), metavar="NAME", help="see the command queries")
     argument("data_dir", help="a warehouse, or a folder with one Parquet file per table")
     argument("--output", help="new folder for the whole result; without it, the start is shown")
     return parser

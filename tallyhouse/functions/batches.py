@@ -33,11 +33,13 @@ def is_scheduled(number: Column) -> Column:
 
 
 def batch_id(number: Column) -> Column:
-    return F.format_string(BATCH_ID_FORMAT, number)
+    """The id of the batch with a positive number."""
+    return _formatted(BATCH_ID_FORMAT, number)
 
 
 def batch_file(number: Column) -> Column:
-    return F.format_string(BATCH_FILE_FORMAT, number)
+    """The landing file of the batch with a positive number."""
+    return _formatted(BATCH_FILE_FORMAT, number)
 
 
 def file_of_batch(identifier: Column) -> Column:
@@ -45,3 +47,11 @@ def file_of_batch(identifier: Column) -> Column:
     number = F.substring(identifier, -4, 4).try_cast("int")
     is_exact = is_scheduled(number) & (batch_id(number) == identifier)
     return F.when(is_exact, batch_file(number)).otherwise(UNSCHEDULED)
+
+
+def _formatted(pattern: str, number: Column) -> Column:
+    """Like ``format_string``, which parses its pattern anew for every row."""
+    prefix, suffix = pattern.split("%04d")
+    digits = number.cast("string")
+    padded = F.when(number < 1000, F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat(F.lit(prefix), padded, F.lit(suffix))

@@ -46,9 +46,8 @@ def key_in_calendar(column: str = "date_key") -> Column:
 
 def calendar_day(column: str = "date_key") -> Column:
     """The day that a date key stands for, or null unless it is a real day of the calendar."""
-    day = F.expr(
-        f"try_make_timestamp_ntz({column} div 10000, {column} div 100 % 100, {column} % 100, 0, 0, 0)"
-    )
+    year_month_day = f"{column} div 10000, {column} div 100 % 100, {column} % 100"
+    day = F.expr(f"try_make_timestamp_ntz({year_month_day}, 0, 0, 0)")
     return F.when(key_in_calendar(column), day.cast("date"))
 
 

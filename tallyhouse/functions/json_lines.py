@@ -15,7 +15,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 
-EMPTY_STRING_TOKEN = _STRING_MARK
 UNPARSED = "unparsed"
 
 

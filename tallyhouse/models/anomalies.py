@@ -44,25 +44,35 @@ def score_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     arriving = materialize(_traits(arriving.withColumn("transaction_date", transaction_time())))
     seen = arriving.union(_traits(silver.withColumn("device_id", F.lit(None).cast("string"))))
 
-    scored = _with_amount_surprise(arriving, seen)
-    surprises = materialize(_habit_surprises(seen))
+    profiles = seen.groupBy("account").agg(
+        *[F.count(trait).alias(f"{trait}_count") for trait in TRAITS],
+        F.sum("amount").alias("amount_total"),
+        F.sum(F.col("amount") ** 2).alias("amount_squares"),
+    )
+    uses = materialize(
+        seen.unpivot("account", list(HABITS), "habit", "value")
+        .where("value IS NOT NULL")
+        .groupBy("account", "habit", "value")
+        .agg(F.count("*").alias("uses"))
+    )
+    common = _common_values(uses)
+    scored = look_up(arriving, profiles, ["account"], profiles.columns[1:])
+    surprises = {"amount": _amount_surprise(seen)}
     for habit in HABITS:
-        of_habit = surprises.where(F.col("habit") == habit).select(
-            "account", F.col("value").alias(habit), F.col("surprise").alias(f"{habit}_surprise")
-        )
-        scored = scored.join(of_habit, ["account", habit], "left")
-
-    parts = {f"{trait}_surprise": trait for trait in TRAITS}
-    greatest = F.greatest(*[F.struct(F.col(part).alias("bits"), F.lit(trait).alias("trait"))
-                            for part, trait in parts.items()])
-    return scored.fillna(0.0, list(parts)).select(
+        scored = scored.join(_other_uses(uses, habit), ["account", habit], "left")
+        surprises[habit] = _habit_surprise(habit, common[habit])
+
+    parts = {trait: f"{trait}_surprise" for trait in TRAITS}
+    reasons = [F.struct(F.col(parts[t]).alias("bits"), F.lit(t).alias("trait")) for t in TRAITS]
+    greatest = F.greatest(*reasons)
+    return scored.withColumns({parts[t]: F.zeroifnull(surprises[t]) for t in TRAITS}).select(
         "transaction_id",
         "account.account_id",
         "transaction_date",
         "transaction_amount",
-        F.expr(" + ".join(parts)).alias("anomaly_score"),
+        F.expr(" + ".join(parts.values())).alias("anomaly_score"),
         F.when(greatest["bits"] > 0, greatest["trait"]).alias("main_reason"),
-        *parts,
+        *parts.values(),
     )
 
 
@@ -92,43 +102,44 @@ def _traits(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_amount_surprise(arriving: DataFrame, seen: DataFrame) -> DataFrame:
+def _amount_surprise(seen: DataFrame) -> Column:
     amount = F.col("amount")
     overall_mean, overall_variance = seen.agg(F.avg(amount), F.var_pop(amount)).first()
     overall_mean, overall_variance = overall_mean or 0.0, overall_variance or 0.0
-    profiles = seen.groupBy("account").agg(
-        F.count(amount).alias("amounts"),
-        F.sum(amount).alias("total"),
-        F.sum(amount**2).alias("squares"),
-    )
     # The account's moments without the transaction itself, mixed with everyone's.
-    weight = F.col("amounts") - 1 + _PRIOR_TRANSACTIONS
-    mean = (F.col("total") - amount + _PRIOR_TRANSACTIONS * overall_mean) / weight
+    weight = F.col("amount_count") - 1 + _PRIOR_TRANSACTIONS
+    mean = (F.col("amount_total") - amount + _PRIOR_TRANSACTIONS * overall_mean) / weight
     prior_squares = _PRIOR_TRANSACTIONS * (overall_variance + overall_mean**2)
-    variance = (F.col("squares") - amount**2 + prior_squares) / weight - mean**2
+    variance = (F.col("amount_squares") - amount**2 + prior_squares) / weight - mean**2
     squared_score = (amount - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
-    surprise = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log2(1 + squared_score / _DEGREES_OF_FREEDOM)
-    return look_up(arriving, profiles, ["account"], profiles.columns[1:]).select(
-        *arriving.columns, surprise.alias("amount_surprise")
+    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log2(1 + squared_score / _DEGREES_OF_FREEDOM)
+
+
+def _common_values(uses: DataFrame) -> dict[str, dict[str, float]]:
+    """Per habit, the overall share of each value above ``_RAREST``: fewer than 100 values."""
+    per_value = uses.groupBy("habit", "value").agg(F.sum("uses").alias("uses"))
+    per_habit = uses.groupBy("habit").agg(F.sum("uses").alias("total"))
+    shares = per_value.join(F.broadcast(per_habit), "habit").selectExpr(
+        "habit", "value", "uses / total AS share"
     )
+    common = {habit: {} for habit in HABITS}
+    for habit, value, share in shares.where(F.col("share") > _RAREST).collect():
+        common[habit][value] = share
+    return common
 
 
-def _habit_surprises(seen: DataFrame) -> DataFrame:
-    """The surprise of each value of each habit of each account, leaving one occurrence out."""
-    uses = materialize(
-        seen.unpivot("account", list(HABITS), "habit", "value")
-        .where("value IS NOT NULL")
-        .groupBy("account", "habit", "value")
-        .agg(F.count("*").alias("uses"))
+def _other_uses(uses: DataFrame, habit: str) -> DataFrame:
+    """How often else an account shows a value, where it does at all."""
+    return uses.where((F.col("habit") == habit) & (F.col("uses") > 1)).selectExpr(
+        "account", f"value AS {habit}", f"uses - 1 AS {habit}_others"
     )
-    totals = {
-        "by_account": ["account", "habit"],
-        "of_value": ["habit", "value"],
-        "overall": ["habit"],
-    }
-    rows = uses
-    for name, keys in totals.items():
-        rows = look_up(rows, uses.groupBy(keys).agg(F.sum("uses").alias(name)), keys, [name])
-    prior = _PRIOR_TRANSACTIONS * F.greatest(F.col("of_value") / F.col("overall"), F.lit(_RAREST))
-    probability = (F.col("uses") - 1 + prior) / (F.col("by_account") - 1 + _PRIOR_TRANSACTIONS)
-    return rows.select("account", "habit", "value", F.abs(F.log2(probability)).alias("surprise"))
+
+
+def _habit_surprise(habit: str, shares: dict[str, float]) -> Column:
+    share = F.lit(_RAREST)
+    if shares:
+        by_value = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+        share = F.coalesce(by_value[F.col(habit)], share)
+    expected = F.zeroifnull(f"{habit}_others") + _PRIOR_TRANSACTIONS * share
+    probability = expected / (F.col(f"{habit}_count") - 1 + _PRIOR_TRANSACTIONS)
+    return F.when(F.isnotnull(habit), F.abs(F.log2(probability)))

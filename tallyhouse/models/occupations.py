@@ -16,8 +16,9 @@ from tallyhouse.sources.snapshot import read_table
 
 FEATURES = ("age", "log_amount", "log_balance")
 
-# The model's size: it chooses among this many of the commonest training occupations.
-MODEL_OCCUPATIONS = 500
+# An occupation of fewer training customers than this is taken for a stray spelling and never
+# guessed. The model therefore has at most 1000 rows, however many customers there are.
+LEAST_SHARE = 0.001
 
 # Keys are hashes, so their first digit holds out a quarter of the customers at random.
 _TEST_KEYS = "^[0-3]"
@@ -57,7 +58,9 @@ def customer_features(customers: DataFrame, fact: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """Per occupation, its number of customers and each feature's mean and variance."""
-    overall = training.agg(*[F.array(F.avg(name), F.var_pop(name)) for name in FEATURES]).first()
+    size, *overall = training.agg(
+        F.count("*"), *[F.array(F.avg(name), F.var_pop(name)) for name in FEATURES]
+    ).first()
     moments = []
     for name, (mean, variance) in zip(FEATURES, overall):
         weight = F.count(name) / (F.count(name) + _PRIOR_CUSTOMERS)
@@ -66,12 +69,12 @@ def fit(training: DataFrame) -> DataFrame:
             (weight * own_mean + (1 - weight) * (mean or 0.0)).alias(f"{name}_mean"),
             (weight * own_variance + (1 - weight) * (variance or 1.0)).alias(f"{name}_variance"),
         ]
-    return (
-        training.groupBy(F.col("stored_occupation").alias("occupation"))
-        .agg(F.count("*").alias("customers"), *moments)
-        .orderBy(F.desc("customers"), "occupation")
-        .limit(MODEL_OCCUPATIONS)
+    occupations = training.groupBy(F.col("stored_occupation").alias("occupation")).agg(
+        F.count("*").alias("customers"), *moments
     )
+    by_size = F.struct(-F.col("customers"), "occupation")
+    is_commonest = F.col("occupation") == occupations.agg(F.min_by("occupation", by_size)).scalar()
+    return occupations.where(is_commonest | (F.col("customers") >= LEAST_SHARE * size))
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
@@ -94,5 +97,6 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
 def occupation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted occupation for every stored customer, learnt from the training split alone."""
     customers = read_table(spark, data_dir, CUSTOMER.name)
-    features = checkpoint(customer_features(customers, read_table(spark, data_dir, "fact_published")))
+    fact = read_table(spark, data_dir, "fact_published")
+    features = checkpoint(customer_features(customers, fact))
     return predict(features, fit(features.where("split = 'train'"))).drop(*FEATURES)

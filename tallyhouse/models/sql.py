@@ -17,7 +17,9 @@ history AS (
     LEFT JOIN counts USING (channel, day)
     WINDOW weekday AS (PARTITION BY channel, day % 7)
 ),
-slopes AS (SELECT channel, regr_slope(y - mean_y, day - mean_day) AS slope FROM history GROUP BY ALL),
+slopes AS (
+    SELECT channel, regr_slope(y - mean_y, day - mean_day) AS slope FROM history GROUP BY ALL
+),
 future AS (
     SELECT channel, unnest(generate_series(last_day + 1, last_day + 28)) AS day FROM spans
     WHERE last_day - first_day >= 13

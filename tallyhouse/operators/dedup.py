@@ -24,3 +24,18 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     """
     ranked_by = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     return first_row(rows, keys, [F.desc(name) for name in ranked_by])
+
+
+def new_rows(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct row of ``offered`` that isn't in ``known``. Null equals null.
+
+    Unlike ``subtract``, this takes one shuffle, and copies are dropped before it.
+    """
+    return (
+        offered.withColumn("_known", F.lit(False))
+        .unionByName(known.withColumn("_known", F.lit(True)))
+        .groupBy(offered.columns)
+        .agg(F.bool_or("_known").alias("_known"))
+        .where("NOT _known")
+        .drop("_known")
+    )

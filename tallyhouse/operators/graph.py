@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_count, materialize
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 TASK_EDGES_SETTING = "spark.tallyhouse.edgesPerTask"
 TASK_EDGES = 250_000
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` connected to a source, the nearest ``source`` and its ``distance`` in edges.
+    """Per ``node`` connected to a source, the nearest ``source`` and its ``distance`` in edges.
 
     ``sources`` has the column ``node``; of equally near sources the least counts. Components that
     fit in a task are searched there, however deep they are. Larger ones are searched with joins

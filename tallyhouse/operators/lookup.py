@@ -1,12 +1,13 @@
-"""Dimension lookups that neither add nor lose rows.
+"""Joins that stay even when one key holds most of the rows.
 
-No side is forced to be broadcast. Spark broadcasts a dimension whose measured size is small, and
-otherwise shuffles it and splits the partitions of hot keys (adaptive skew join).
+No side is forced to be broadcast. Spark broadcasts a side whose size is small, and otherwise
+shuffles both and splits the partitions of hot keys (adaptive skew join). It only splits a join
+whose shuffles serve nothing else, and the functions here see to that.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,10 +16,15 @@ def look_up(
 ) -> DataFrame:
     """Add the columns ``take`` from the matching dimension row; nulls if there is none.
 
-    If the dimension repeats a key, the row that is least by ``take`` counts, with nulls last.
+    No row is added or lost: if the dimension repeats a key, the row that is least by ``take``
+    counts, with nulls last.
     """
     nulls_last = [part for name in take for part in (F.isnull(name), F.col(name))]
-    # The key is taken from the struct, not from the grouping. The join then shuffles this side
-    # itself, and only such joins have their hot keys split.
+    # The key is taken from the struct, so that the join doesn't reuse the grouping's shuffle.
     members = dimension.groupBy(*on).agg(F.min(F.struct(*nulls_last, *on)).alias("member"))
     return rows.join(members.select([f"member.{name}" for name in (*on, *take)]), list(on), "left")
+
+
+def key_after_join(*columns: str) -> Column:
+    """The columns as one struct. Grouping by it doesn't reuse the shuffle of a join on them."""
+    return F.struct(*columns)

@@ -1,16 +1,23 @@
-"""SQL's MERGE (update when matched, else insert) for DataFrames and Parquet tables."""
+"""SQL's MERGE (update when matched, else insert) for DataFrames and Parquet tables.
+
+The stored side is by far the larger one. It is therefore searched by its key alone, and whole rows
+are only joined with the matches. These are few, so Spark can usually broadcast them.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.scratch import staged
-from tallyhouse.sources.tables import FILE, Table
+from tallyhouse.sources.tables import FILE, Table, files_of
 
 _KEY = "_key"
 
 
-def find_matches(stored: DataFrame, changes: DataFrame, key: Column, place: str) -> DataFrame:
-    """The key of every stored row that a change hits, and the row's column ``place``."""
-    return stored.select(key.alias(_KEY), place).join(changes.select(key.alias(_KEY)), _KEY, "semi")
+def find_matches(stored: DataFrame, changes: DataFrame, key: Column, *keep: str) -> DataFrame:
+    """The key of every stored row that a change hits, and the row's columns ``keep``."""
+    return _with_key_in(stored, changes.select(key.alias(_KEY)), key).select(_KEY, *keep)
 
 
 def merged(
@@ -19,26 +26,21 @@ def merged(
     """``stored`` after each change has overwritten all rows with its key, or has been added.
 
     ``changes`` must not repeat a key. A key stored twice stays twice, and nulls overwrite values.
-    A null key matches nothing; pass a struct as ``key`` to let nulls match each other.
-
-    For a large ``stored``, pass the result of ``find_matches``. Matches are far fewer than stored
-    rows or changes, so they can often be broadcast, and then ``stored`` isn't shuffled.
+    A null key matches nothing; pass a struct as ``key`` to let nulls match each other. Pass the
+    result of ``find_matches`` if it is at hand.
     """
-    stored, changes = stored.withColumn(_KEY, key), changes.withColumn(_KEY, key)
     if matches is None:
-        copies = stored_keys = stored.select(_KEY)
-        changed_keys = changes.select(_KEY)
-    else:
-        copies = matches.select(_KEY)
-        stored_keys = changed_keys = matches.distinct()
-    unchanged = stored.join(changed_keys, _KEY, "left_anti")
-    updated = copies.join(changes, _KEY)
-    inserted = changes.join(stored_keys, _KEY, "left_anti")
+        matches = find_matches(stored, changes, key)
+    stored, changes = stored.withColumn(_KEY, key), changes.withColumn(_KEY, key)
+    matched = matches.distinct()
+    unchanged = stored.join(matched, _KEY, "left_anti")
+    updated = matches.select(_KEY).join(changes, _KEY)
+    inserted = changes.join(matched, _KEY, "left_anti")
     return unchanged.unionByName(updated).unionByName(inserted).drop(_KEY)
 
 
 def upsert(table: Table, changes: DataFrame, key: Column, marks: dict | None = None) -> None:
-    """Store the result of ``merged``; of a large table, only files with a changed key are rewritten.
+    """Store the result of ``merged``. Of a large table, only files with a match are rewritten.
 
     Creates the table if it is missing. ``changes`` is read more than once, so it should come from
     stored files; ``stage_and_upsert`` takes any frame.
@@ -56,3 +58,22 @@ def stage_and_upsert(
     """Write ``changes`` to a staging table, upsert it and remove it."""
     with staged(table.spark, changes) as staging:
         upsert(table, staging, key, marks)
+
+
+@contextmanager
+def possible_matches(table: Table, rows: DataFrame, key: Column) -> Iterator[DataFrame]:
+    """Stored rows that include all which share a key with ``rows``; valid inside the block.
+
+    A small table is returned whole. Of a large one, only files with a match are read in full.
+    """
+    if table.is_small():
+        yield table.read()
+        return
+    wanted = rows.select(key.alias(_KEY)).distinct()
+    found = _with_key_in(table.read_with_files(), wanted, key).select(_KEY, FILE)
+    with staged(table.spark, found) as matches:
+        yield _with_key_in(table.scan(files_of(matches)), matches, key).drop(_KEY)
+
+
+def _with_key_in(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn(_KEY, key).join(keys, _KEY, "left_semi")

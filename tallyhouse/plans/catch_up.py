@@ -1,13 +1,13 @@
-"""Recovering from outages: loading all pending batches at once, and repairing the fact."""
+"""Recovering from an outage: loading all pending batches at once."""
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.batches import file_of_batch
-from tallyhouse.operators.dedup import first_row, greatest_row
+from tallyhouse.operators.dedup import first_row
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.dimensions import start_dimensions
 from tallyhouse.plans.publish import publish
@@ -19,7 +19,6 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.bronze import Deliveries
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,18 +54,6 @@ def publish_batches(warehouse: Warehouse, cleaned: DataFrame, marks: dict) -> No
         publish(warehouse.gold, warehouse.published)
 
 
-def backfill(fact: Table, silver: DataFrame) -> DataFrame:
-    """Append the transactions that silver has and the fact lacks, and return the added rows.
-
-    Of an id's silver versions, the one with the latest time is taken. No stored file is rewritten.
-    """
-    known = fact.read().select("transaction_id").distinct()
-    missing = silver.dropna(subset=["transaction_id"]).join(known, "transaction_id", "left_anti")
-    written = fact.append(fact_rows(greatest_row(missing, ["transaction_id"], ["transaction_date"])))
-    log.info("fact: %d transactions added from silver", written.row_count)
-    return fact.scan(written.paths)
-
-
 def catch_up_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bronze batches without a successful run into the published star; one row each."""
     warehouse = new_warehouse(spark, "catch-up")
@@ -81,12 +68,6 @@ def catch_up_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(warehouse, read_table(spark, data_dir, "batch_runs"), deliveries)
 
 
-def fact_backfill_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the published fact from the silver history; returns the rows that were added."""
-    fact = start_from(new_warehouse(spark, "backfill").published.fact, data_dir, "fact_published")
-    return backfill(fact, read_table(spark, data_dir, "silver_history"))
-
-
 def _last_versions(cleaned: DataFrame) -> DataFrame:
     """Each id's row of the last batch, and every batch's row without an id, as none matches."""
     own_batch = F.when(F.col("transaction_id").isNull(), F.col("batch_id"))
@@ -99,15 +80,16 @@ def _report(pending: DataFrame, cleaned: DataFrame, fact_before: DataFrame) -> D
     has_id = F.col("transaction_id").isNotNull()
     known = fact_before.select("transaction_id").distinct()
     first_seen = first_row(kept.where(has_id), ["transaction_id"], ["batch_id"])
-    inserted = first_seen.join(known, "transaction_id", "left_anti").unionByName(kept.where(~has_id))
-
-    counted = {"rows_read": pending, "rows_kept": kept, "ids_inserted": inserted}
-    read, kept, inserted = (
-        rows.select("batch_id", F.lit(name).alias("kind")) for name, rows in counted.items()
-    )
+    inserted = first_seen.join(known, "transaction_id", "left_anti")
+
+    counted = {
+        "rows_read": pending,
+        "rows_kept": kept,
+        "ids_inserted": inserted.unionByName(kept.where(~has_id)),
+    }
+    tagged = [rows.select("batch_id", F.lit(name).alias("kind")) for name, rows in counted.items()]
     per_batch = checkpoint(
-        read.union(kept)
-        .union(inserted)
+        reduce(DataFrame.union, tagged)
         .groupBy("batch_id")
         .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in counted])
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import batches
 from tallyhouse.plans.dimensions import start_dimensions
-from tallyhouse.plans.extract import extract
+from tallyhouse.plans.extract import extract, extract_all
 from tallyhouse.plans.publish import publish
 from tallyhouse.plans.silver import append_to_silver
 from tallyhouse.plans.transform import transform
 from tallyhouse.schemas import LONG, TEXT, schema
 from tallyhouse.sources import landing
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,11 +47,22 @@ def run_day(warehouse: Warehouse, run_date: date) -> str:
     return outcome
 
 
-def days_with_a_file(warehouse: Warehouse) -> list[date]:
-    """The days of the schedule whose file is in the landing zone, in order."""
+def run_days(warehouse: Warehouse, through: date = date.max) -> dict[date, str]:
+    """Run every day up to ``through`` whose file has arrived, in order; returns their outcomes.
+
+    Extraction doesn't depend on the days before, so it is done for all of them at once.
+    """
+    files = arrived_files(warehouse, through)
+    extract_all(warehouse.bronze, files.values())
+    return {day: run_day(warehouse, day) for day in files}
+
+
+def arrived_files(warehouse: Warehouse, through: date = date.max) -> dict[date, Location]:
+    """The landing files of the scheduled days up to ``through``, by day and in order."""
     arrived = landing.deliveries_in(warehouse.landing)
     days = (batches.FIRST_DAY + timedelta(offset) for offset in range(batches.LAST_BATCH))
-    return [day for day in days if batches.file_for_day(day) in arrived]
+    names = {day: batches.file_for_day(day) for day in days if day <= through}
+    return {day: arrived[name] for day, name in names.items() if name in arrived}
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +70,7 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_landing_files(spark, data_dir)
     start_dimensions(warehouse.gold, data_dir)
     start_from(warehouse.published.fact, data_dir, "fact_published")
-    for day in days_with_a_file(warehouse):
-        run_day(warehouse, day)
+    run_days(warehouse)
     return warehouse.published.fact.read()
 
 
@@ -70,7 +81,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     has, per file, its rows in bronze and in silver and the size of the published fact after it.
     """
     warehouse = _warehouse_with_landing_files(spark, data_dir)
-    days = days_with_a_file(warehouse)
+    days = list(arrived_files(warehouse))
     counts = [no_rows(spark, _LAYER_COUNTS)]
     for day in days:
         file, earlier = batches.file_for_day(day), warehouse.silver.version()

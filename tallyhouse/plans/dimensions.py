@@ -26,23 +26,34 @@ log = logging.getLogger(__name__)
 
 
 def add_new_members(
-    store: Store, dimension: Dimension, cleaned: DataFrame, batch_order: Column | None = None
+    store: Store, dimension: Dimension, cleaned: DataFrame, first_sight: Column | None = None
 ) -> Written:
     """Append the members of ``cleaned`` whose key the stored dimension lacks.
 
     Stored rows never change, and loading the same rows again adds nothing. A new member takes its
-    attributes from the first batch in ``batch_order`` (by default the least id, null last) and
-    there from the least transaction id.
+    attributes from its first row in the order ``first_sight`` (by default the least batch id, null
+    last), and then from the least transaction id.
     """
     table = store[dimension.name]
-    first_batch = F.asc_nulls_last("batch_id") if batch_order is None else batch_order
-    members = dimension.members(cleaned, [first_batch, F.asc_nulls_last("transaction_id")])
-    stored_keys = table.read().select(dimension.key).distinct()
+    first = F.asc_nulls_last("batch_id") if first_sight is None else first_sight
+    members = dimension.members(cleaned, [first, F.asc_nulls_last("transaction_id")])
+    stored_keys = table.read().select(dimension.key)
+    if dimension.attributes:
+        # An imported dimension may hold a key once per set of attributes.
+        stored_keys = stored_keys.distinct()
     written = table.append(members.join(stored_keys, dimension.key, "left_anti"))
     log.info("%s: %d new members", dimension.name, written.row_count)
     return written
 
 
+def extend_dimensions(
+    store: Store, cleaned: DataFrame, first_sight: Column | None = None
+) -> dict[Dimension, Written]:
+    """Run ``add_new_members`` for all four dimensions side by side."""
+    loads = [partial(add_new_members, store, each, cleaned, first_sight) for each in DIMENSIONS]
+    return dict(zip(DIMENSIONS, run_together(store.spark, loads)))
+
+
 def resolve_keys(bronze: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Each bronze row's keys as found in the stored dimensions; null for a member not yet there."""
     rows = fill_missing(bronze)
@@ -83,12 +94,8 @@ def dim_location_and_type_load(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = checkpoint(pairs)
 
     def load(dimension: Dimension) -> DataFrame:
-        return _load_and_flag(spark, data_dir, dimension, offered).select(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.key).alias("member_key"),
-            dimension.member_text().alias("member"),
-            "is_new",
-        )
+        flagged = _load_and_flag(spark, data_dir, dimension, offered)
+        return flagged.select(*dimension.listing(), "is_new")
 
     loads = [partial(load, dimension) for dimension in (LOCATION, TRANSACTION_TYPE)]
     return reduce(DataFrame.union, run_together(spark, loads))

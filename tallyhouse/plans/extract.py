@@ -1,6 +1,7 @@
 """The extraction job: one landing file into bronze."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,14 @@ def extract(bronze: Bronze, batch_file: Location, strict_ints: bool = True) -> i
     return records
 
 
+def extract_all(bronze: Bronze, batch_files: Iterable[Location]) -> list[int]:
+    """Extract several files side by side. Each has a partition of its own."""
+    return run_together(bronze.spark, [partial(extract, bronze, file) for file in batch_files])
+
+
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every captured landing file into an empty bronze table and return that table."""
     warehouse = new_warehouse(spark, "extract")
     landing.write_deliveries(read_table(spark, data_dir, "landing_lines"), warehouse.landing)
-    files = landing.deliveries_in(warehouse.landing).values()
-    run_together(spark, [partial(extract, warehouse.bronze, file) for file in files])
+    extract_all(warehouse.bronze, landing.deliveries_in(warehouse.landing).values())
     return warehouse.bronze.live().rows

@@ -3,29 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import greatest_row
+from tallyhouse.operators.dedup import first_row, greatest_row
 from tallyhouse.operators.ordered import with_previous, with_running_total
 from tallyhouse.plans.star import CUSTOMER
 from tallyhouse.schemas import UNKNOWN
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.snapshot import read_table
 
+_OBSERVED = ["transaction_date", *CUSTOMER.attributes]
+
 
 def customer_versions(silver: DataFrame) -> DataFrame:
     """One row per account and stretch of time with the same age and occupation (type 2 history).
 
     Rows in which either was missing say nothing about a change and are ignored.
     """
-    observed = ["transaction_date", *CUSTOMER.attributes]
-    complete = silver.dropna(subset=["account_id", "transaction_date"]).where(
-        (F.col("customer_age") != 0) & (F.col("customer_occupation") != UNKNOWN)
-    )
-    observations = greatest_row(
-        complete.select("account_id", *observed), ["account_id", "transaction_date"]
-    )
+    observations = greatest_row(_observations(silver), ["account_id", "transaction_date"])
     unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in CUSTOMER.attributes)
     changes = checkpoint(
-        with_previous(observations, ["account_id"], observed, unique=["transaction_date"])
+        with_previous(observations, ["account_id"], _OBSERVED, unique=["transaction_date"])
         .where(f"NOT ({unchanged})")
         .drop("previous")
     )
@@ -42,6 +38,38 @@ def customer_versions(silver: DataFrame) -> DataFrame:
     )
 
 
+def stale_attributes(customers: DataFrame, silver: DataFrame) -> DataFrame:
+    """The stored customers whose latest complete transaction shows another age or occupation."""
+    latest = greatest_row(_observations(silver), ["account_id"]).select(
+        CUSTOMER.hashed_key().alias(CUSTOMER.key),
+        F.col("customer_age").alias("latest_age"),
+        F.col("customer_occupation").alias("latest_occupation"),
+        F.col("transaction_date").alias("observed_at"),
+    )
+    stored = first_row(customers, [CUSTOMER.key], CUSTOMER.attributes).select(
+        CUSTOMER.key,
+        F.col("customer_age").alias("stored_age"),
+        F.col("customer_occupation").alias("stored_occupation"),
+    )
+    return stored.join(latest, CUSTOMER.key).where(
+        "stored_age != latest_age OR stored_occupation != latest_occupation"
+    )
+
+
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's versions, with validity periods, from the silver history."""
     return customer_versions(read_table(spark, data_dir, "silver_history"))
+
+
+def stale_customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that reports describe wrongly, to judge whether a full refresh is due."""
+    customers = read_table(spark, data_dir, CUSTOMER.name)
+    return stale_attributes(customers, read_table(spark, data_dir, "silver_history"))
+
+
+def _observations(silver: DataFrame) -> DataFrame:
+    return (
+        silver.dropna(subset=["account_id", "transaction_date"])
+        .where((F.col("customer_age") != 0) & (F.col("customer_occupation") != UNKNOWN))
+        .select("account_id", *_OBSERVED)
+    )

@@ -2,17 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import month_label, month_start, transaction_time
 from tallyhouse.operators.dedup import greatest_row
-from tallyhouse.session import run_together
 from tallyhouse.sources.bronze import Deliveries
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +34,8 @@ def latest_versions(bronze: DataFrame, per_batch: bool = False) -> DataFrame:
 
 def fill_missing(bronze: DataFrame) -> DataFrame:
     """Null and NaN numbers become 0 and null categories 'Unknown'. Ids and dates stay null."""
-    return bronze.fillna(_FILL_VALUES)
+    present = bronze.columns
+    return bronze.fillna({name: value for name, value in _FILL_VALUES.items() if name in present})
 
 
 def clean(bronze: DataFrame) -> DataFrame:
@@ -53,11 +53,7 @@ def append_to_silver(silver: Table, deliveries: Deliveries, per_batch: bool = Fa
         return silver.scan([], CLEANED)
     fresh = deliveries.without(silver.version().marks)
     if fresh.files:
-        cleaned = clean(latest_versions(fresh.rows, per_batch))
-        written, before = run_together(
-            silver.spark, [lambda: silver.append(cleaned, fresh.marks), fresh.rows.count]
-        )
-        log.info("silver: %d rows before duplicate removal, %d after", before, written.row_count)
+        written = _append_cleaned(silver, fresh, per_batch)
         if fresh.files == deliveries.files:
             return silver.scan(written.paths, CLEANED)
     return materialize(clean(latest_versions(deliveries.rows, per_batch)))
@@ -98,3 +94,12 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the silver history; one row per month with its rows before and after."""
     silver = new_warehouse(spark, "compaction").silver
     return compact(start_from(silver, data_dir, "silver_history"))
+
+
+def _append_cleaned(silver: Table, deliveries: Deliveries, per_batch: bool) -> Written:
+    arrived = Observation()
+    counted = deliveries.rows.observe(arrived, F.count("*").alias("rows"))
+    written = silver.append(clean(latest_versions(counted, per_batch)), deliveries.marks)
+    before = arrived.get["rows"] if written.row_count else 0
+    log.info("silver: %d rows before duplicate removal, %d after", before, written.row_count)
+    return written

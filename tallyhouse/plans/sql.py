@@ -1,6 +1,7 @@
 """DuckDB SQL that states the result of each load job. The tests compare the two."""
 
 from tallyhouse.functions.sql import AMOUNT, CALENDAR, TRANSACTION_TIME
+from tallyhouse.reports.sql import CUSTOMERS
 from tallyhouse.schemas import BRONZE, FACT, SILVER
 from tallyhouse.sources.sql import LANDING_RECORDS
 
@@ -55,6 +56,29 @@ def merged_fact(staged: str) -> str:
     )"""
 
 
+def unstored_members(silver: str) -> str:
+    return f"""(
+        WITH filled AS (SELECT * FROM {silver}),
+        offered AS (
+            SELECT 'dim_customer' AS dimension, account_id AS member FROM filled
+            UNION SELECT 'dim_location', location FROM filled
+            UNION SELECT 'dim_transaction_type', transaction_type FROM filled
+            UNION SELECT 'dim_junk', channel || '|' || merchant_id FROM filled
+        )
+        SELECT * FROM (SELECT dimension, md5(member) AS member_key, member FROM offered)
+        ANTI JOIN {STORED_MEMBERS} USING (dimension, member_key)
+        WHERE member_key IS NOT NULL
+    )"""
+
+
+STORED_MEMBERS = """(
+    SELECT 'dim_customer' AS dimension, customer_key AS member_key, account_id AS member
+    FROM dim_customer
+    UNION ALL SELECT 'dim_location', * FROM dim_location
+    UNION ALL SELECT 'dim_transaction_type', * FROM dim_transaction_type
+    UNION ALL SELECT 'dim_junk', junk_key, channel || '|' || merchant_id FROM dim_junk
+)"""
+
 _KEPT = cleaned(latest_versions("bronze_transactions"))
 
 _RUNS = """(
@@ -233,6 +257,8 @@ WITH missing AS (
 SELECT * FROM {fact_rows("missing")}
 """
 
+DIMENSION_BACKFILL_FROM_SILVER = f"SELECT * FROM {unstored_members('silver_history')}"
+
 SILVER_COMPACTION = """
 SELECT date_trunc('month', transaction_date)::DATE AS transaction_month,
        sum(copies)::BIGINT AS rows_before, count(*) AS rows_after,
@@ -274,6 +300,22 @@ SELECT account_id, (row_number() OVER w)::INT AS version, customer_age, customer
 FROM changes WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date)
 """
 
+STALE_CUSTOMER_ATTRIBUTES = f"""
+WITH latest AS (
+    SELECT md5(account_id) AS customer_key, customer_age AS latest_age,
+           customer_occupation AS latest_occupation, transaction_date AS observed_at
+    FROM silver_history
+    WHERE transaction_date IS NOT NULL AND customer_age <> 0 AND customer_occupation <> 'Unknown'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY account_id
+        ORDER BY {_descending(["transaction_date", "customer_age", "customer_occupation"])})
+)
+SELECT customer_key, customer_age AS stored_age, customer_occupation AS stored_occupation,
+       latest_age, latest_occupation, observed_at
+FROM {CUSTOMERS} JOIN latest USING (customer_key)
+WHERE (customer_age, customer_occupation) <> (latest_age, latest_occupation)
+"""
+
 PENDING_BATCHES = f"""
 SELECT batch_id, waiting_rows, count(*) FILTER (run_state = 'failed') AS failed_runs,
        count(*) FILTER (run_state = 'running') AS running_runs

@@ -34,6 +34,14 @@ class Dimension:
     def hashed_key(self) -> Column:
         return F.md5(self.member_text())
 
+    def listing(self) -> list[Column]:
+        """A stored row as ``dimension``, ``member_key`` and ``member``, alike in all dimensions."""
+        return [
+            F.lit(self.name).alias("dimension"),
+            F.col(self.key).alias("member_key"),
+            self.member_text().alias("member"),
+        ]
+
     def members(self, cleaned: DataFrame, first_sight: Sequence[Column]) -> DataFrame:
         """One dimension row per key in ``cleaned``, with the attributes seen first."""
         offered = cleaned.dropna(subset=list(self.natural_key))
@@ -83,7 +91,7 @@ def calendar(
 
 
 def fact_rows(cleaned: DataFrame) -> DataFrame:
-    """One fact row per cleaned row. Keys are hashes of the row's own values, so nothing is joined."""
+    """One fact row per cleaned row. Keys are hashes of the row's own values and need no join."""
     keys = {dimension.key: dimension.hashed_key() for dimension in DIMENSIONS}
     return cleaned.withColumns(keys | {"date_key": date_key("transaction_date")}).select(FACT.names)
 

@@ -33,7 +33,7 @@ def refresh(summary: Table, fact_before: DataFrame, staged: DataFrame) -> None:
 
     is_touched = F.col("date_key").eqNullSafe(F.col("day"))
     after = merged(fact_before, staged, key, matches)
-    totals = summarise(after).join(days, is_touched, "left_semi")
+    totals = summarise(after.join(days, is_touched, "left_semi"))
     changes = days.join(totals, is_touched, "left").select(
         F.col("day").alias("date_key"),
         F.zeroifnull("transactions").alias("transactions"),

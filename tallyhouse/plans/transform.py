@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.plans.dimensions import add_new_members, start_dimensions
+from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
 from tallyhouse.plans.silver import append_to_silver
-from tallyhouse.plans.star import CALENDAR, DIMENSIONS, calendar, fact_rows
+from tallyhouse.plans.star import CALENDAR, calendar, fact_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.bronze import Deliveries
 from tallyhouse.sources.snapshot import new_warehouse, read_table
@@ -30,22 +30,29 @@ def transform(warehouse: Warehouse, deliveries: Deliveries | None = None) -> int
 
 
 def refresh_gold(
-    gold: Store, cleaned: DataFrame, fact: DataFrame, marks: dict, batch_order: Column | None = None
+    gold: Store,
+    cleaned: DataFrame,
+    fact: DataFrame,
+    marks: dict,
+    first_sight: Column | None = None,
 ) -> int:
     """Write the calendar if it has no rows, extend the dimensions and replace the fact."""
-    dimension_loads = [
-        partial(add_new_members, gold, dimension, cleaned, batch_order) for dimension in DIMENSIONS
-    ]
-    calendar_load = partial(gold[CALENDAR].write_once, partial(calendar, gold.spark))
-    run_together(gold.spark, [*dimension_loads, calendar_load])
-    # The fact comes last, so that gold never holds a key without its member.
-    row_count = gold.fact.replace(fact, marks).row_count
-    log.info("gold fact: %d rows", row_count)
-    return row_count
+    written, *_ = run_together(
+        gold.spark,
+        [
+            partial(gold.fact.write, fact),
+            partial(extend_dimensions, gold, cleaned, first_sight),
+            partial(gold[CALENDAR].write_once, partial(calendar, gold.spark)),
+        ],
+    )
+    # The fact becomes visible last, so that gold never holds a key without its member.
+    gold.fact.switch_to(written, marks)
+    log.info("gold fact: %d rows", written.row_count)
+    return written.row_count
 
 
 def transform_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform all of bronze in one run, on top of the stored dimensions; returns the gold fact."""
+    """Transform all of bronze in one run, on top of the stored dimensions; returns the fact."""
     warehouse = new_warehouse(spark, "transform")
     start_dimensions(warehouse.gold, data_dir)
     bronze = read_table(spark, data_dir, "bronze_transactions")

@@ -79,7 +79,8 @@ def with_delivery_lag(bronze: DataFrame) -> DataFrame:
         "transaction_day": transaction_time().cast("date"),
         "delivery_date": delivery_time().cast("date"),
     }
-    return bronze.withColumns(days).withColumn("lag", F.datediff("delivery_date", "transaction_day"))
+    lag = F.datediff("delivery_date", "transaction_day")
+    return bronze.withColumns(days).withColumn("lag", lag)
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """What duplicate removal takes out of bronze, and where its choice matters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import key_after_join
 from tallyhouse.schemas import SILVER
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import read_table
 
 
@@ -22,31 +24,37 @@ def duplicates_per_batch(bronze: DataFrame) -> DataFrame:
 
 
 def conflicts(bronze: DataFrame) -> DataFrame:
-    """The ids delivered with differing values in columns that reach silver, and those columns."""
+    """The ids delivered with differing values in columns that reach silver, and those columns.
+
+    Repeated ids are found from two narrow columns, and only their rows are compared.
+    """
     compared = SILVER.names[1:]
-    repeated = bronze.groupBy("transaction_id").count().where("count > 1")
-    variants = (
+    repeated = materialize(
+        bronze.dropna(subset=["transaction_id"])
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("deliveries"), F.count_distinct("batch_id").alias("batches"))
+        .where("deliveries > 1")
+    )
+    versions = (
         bronze.join(repeated, "transaction_id", "left_semi")
-        # Grouping by a struct has a shuffle of its own, which leaves Spark free to split a hot id
-        # in the join before it.
-        .groupBy(F.struct("transaction_id", "batch_id", *compared).alias("variant"))
-        .agg(F.count("*").alias("copies"))
-        .select("variant.*", "copies")
+        .select(key_after_join(*SILVER.names).alias("version"))
+        .distinct()
+        .select("version.*")
     )
 
-    def name_if_it_differs(name: str):
+    def name_if_it_differs(name: str) -> Column:
         some_are_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(some_are_null | (F.min(name) != F.max(name)), name)
 
     return (
-        variants.groupBy("transaction_id")
+        versions.groupBy("transaction_id")
         .agg(
-            F.sum("copies").alias("deliveries"),
-            F.count_distinct(F.struct(*compared)).alias("versions"),
-            F.count_distinct("batch_id").alias("batches"),
+            F.count("*").alias("versions"),
             F.concat_ws(",", *map(name_if_it_differs, compared)).alias("differing_columns"),
         )
         .where("versions > 1")
+        .join(repeated, "transaction_id")
+        .select("transaction_id", "deliveries", "versions", "batches", "differing_columns")
     )
 
 

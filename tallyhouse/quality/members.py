@@ -30,6 +30,27 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     return used.join(members.distinct(), ["dimension", "key_value"], "left_anti")
 
 
+def faulty_keys(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored keys that break a join with the fact, each with its first ``finding``.
+
+    No fact row finds a 'null_key', or a 'wrong_key' that isn't the hash of its member. A
+    'repeated_key' doubles fact rows in any tool that joins without care.
+    """
+    listings = [dimensions[each.name].select(each.listing()) for each in DIMENSIONS]
+    key = F.col("member_key")
+    finding = (
+        F.when(key.isNull(), "null_key")
+        .when(~F.bool_and(key.eqNullSafe(F.md5("member"))), "wrong_key")
+        .when(F.count("*") > 1, "repeated_key")
+    )
+    return (
+        reduce(DataFrame.union, listings)
+        .groupBy("dimension", "member_key")
+        .agg(finding.alias("finding"), F.count("*").alias("stored_rows"))
+        .where("finding IS NOT NULL")
+    )
+
+
 def days_covered(fact: DataFrame) -> DataFrame:
     """The calendar with each day's fact rows. A gap is an empty day between days with rows."""
     counts = fact.where(key_in_calendar()).groupBy("date_key").count()
@@ -96,6 +117,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_keys(fact, read_dimensions(spark, data_dir))
 
 
+def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension keys that are null, wrong or repeated; no rows if all are sound."""
+    return faulty_keys(read_dimensions(spark, data_dir))
+
+
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the published rows of each day, to find days that were missed."""
     return days_covered(read_table(spark, data_dir, "fact_published"))

@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import key_after_join
 from tallyhouse.schemas import FACT, MEASURE_COLUMNS
 from tallyhouse.sources.snapshot import read_table
 
@@ -19,9 +20,7 @@ def preview_merge(staged: DataFrame, published: DataFrame) -> DataFrame:
     matches = (
         published.alias("old")
         .join(staged.alias("new"), "transaction_id")
-        # Grouping by a struct has a shuffle of its own, which leaves Spark free to split a hot id
-        # in the join before it.
-        .groupBy(F.struct("transaction_id").alias("id"))
+        .groupBy(key_after_join("transaction_id").alias("id"))
         .agg(F.count("*").alias("matched_rows"), F.bit_or(differences).alias("changed"))
         .select("id.*", "matched_rows", "changed")
     )

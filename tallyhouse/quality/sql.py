@@ -10,6 +10,7 @@ from tallyhouse.functions.sql import (
     field_text,
     json_kind,
 )
+from tallyhouse.plans.sql import STORED_MEMBERS
 from tallyhouse.schemas import (
     CATEGORY_COLUMNS,
     FACT,
@@ -36,7 +37,8 @@ def _is_recovered(field: FeedField) -> str:
 
 def _has_wrong_type(field: FeedField) -> str:
     number = f"TRY_CAST({field_text(field.name)} AS DOUBLE)"
-    misfit = f"TRY_CAST({number} AS INT) IS DISTINCT FROM {number}" if field.kind == INT else "false"
+    is_no_int = f"TRY_CAST({number} AS INT) IS DISTINCT FROM {number}"
+    misfit = is_no_int if field.kind == INT else "false"
     return f"({field_kind(field.name)} IN ('string', 'boolean', 'object', 'array') OR {misfit})"
 
 
@@ -224,6 +226,15 @@ SELECT * FROM (
 WHERE finding IS NOT NULL
 """
 
+DIMENSION_KEY_AUDIT = f"""
+SELECT dimension, member_key,
+       CASE WHEN member_key IS NULL THEN 'null_key'
+            WHEN count(*) FILTER (md5(member) IS DISTINCT FROM member_key) > 0 THEN 'wrong_key'
+            WHEN count(*) > 1 THEN 'repeated_key' END AS finding,
+       count(*) AS stored_rows
+FROM {STORED_MEMBERS} GROUP BY dimension, member_key HAVING finding IS NOT NULL
+"""
+
 CALENDAR_COVERAGE = f"""
 WITH days AS (
     SELECT date_key, date, count(junk_key) AS fact_rows

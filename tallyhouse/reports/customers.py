@@ -68,8 +68,8 @@ def value_scores(fact: DataFrame) -> DataFrame:
     starts = {measure: values for measure, *values in steps.collect()}
 
     def score_of(measure: str) -> Column:
-        reached = [F.col(measure) >= start for start in starts.get(measure, ()) if start is not None]
-        return sum((step.cast("int") for step in reached), F.lit(1))
+        limits = [start for start in starts.get(measure, ()) if start is not None]
+        return sum(((F.col(measure) >= limit).cast("int") for limit in limits), F.lit(1))
 
     latest = customers.select(F.max("last_day")).scalar()
     return customers.select(

@@ -161,7 +161,8 @@ WITH balances AS (
 ),
 months AS (
     SELECT account_id, unnest(generate_series(
-        date_trunc('month', min(transaction_date)), any_value(last_time), INTERVAL 1 MONTH)) AS month
+        date_trunc('month', min(transaction_date)), any_value(last_time), INTERVAL 1 MONTH
+    )) AS month
     FROM (SELECT *, max(transaction_date) OVER () AS last_time FROM balances) GROUP BY account_id
 )
 SELECT m.account_id, last_day(month) AS month_end, account_balance AS closing_balance,

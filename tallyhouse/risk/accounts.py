@@ -10,6 +10,7 @@ from tallyhouse.operators.ordered import with_previous
 from tallyhouse.operators.quantiles import with_median_and_spread
 from tallyhouse.operators.trailing import with_trailing_sums
 from tallyhouse.schemas import UNKNOWN
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.snapshot import read_table
 
 VELOCITY_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
@@ -75,21 +76,18 @@ def amount_outliers(
     Groups with fewer than ``min_rows`` amounts, or without spread, are too thin to tell.
     """
     amount = F.col("transaction_amount")
-    known = silver.where(
-        F.isnotnull("account_id") & is_finite("transaction_amount") & (amount != 0)
-    ).distinct()
+    shown = ["transaction_id", "account_id", "transaction_type", "transaction_amount"]
+    # The medians take several passes, for which a hash stands in for all other columns.
+    known = checkpoint(
+        silver.where(F.isnotnull("account_id") & is_finite("transaction_amount") & (amount != 0))
+        .distinct()
+        .select(*shown, F.xxhash64(*silver.columns).alias("rest"))
+    )
     score = F.try_divide(_SCORE_SCALE * (amount - F.col("median")), "spread")
     return (
         with_median_and_spread(known, ["account_id", "transaction_type"], "transaction_amount")
         .where((F.col("group_size") >= min_rows) & (F.abs(score) > limit))
-        .select(
-            "transaction_id",
-            "account_id",
-            "transaction_type",
-            amount,
-            F.col("median").alias("median_amount"),
-            score.alias("score"),
-        )
+        .select(*shown, F.col("median").alias("median_amount"), score.alias("score"))
     )
 
 

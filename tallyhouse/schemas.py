@@ -69,9 +69,15 @@ STAMP_FIELDS = (
 FEED_FIELDS = EXPORT_FIELDS + STAMP_FIELDS
 NUMBER_FIELDS = tuple(field for field in FEED_FIELDS if field.kind != TEXT)
 
+FEED_NAMES = {field.column: field.name for field in FEED_FIELDS}
 NUMBER_COLUMNS = [field.column for field in NUMBER_FIELDS]
 CATEGORY_COLUMNS = ["transaction_type", "channel", "location", "merchant_id", "customer_occupation"]
-MEASURE_COLUMNS = ["transaction_amount", "transaction_duration", "account_balance", "login_attempts"]
+MEASURE_COLUMNS = [
+    "transaction_amount",
+    "transaction_duration",
+    "account_balance",
+    "login_attempts",
+]
 
 # What a missing category is called from silver onwards. A missing number is 0.
 UNKNOWN = "Unknown"

@@ -1,6 +1,10 @@
 """Distinct active customers for any period, from one stored HyperLogLog sketch per day."""
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -12,7 +16,7 @@ from tallyhouse.sources.tables import Table
 
 DAY_SKETCHES = schema(date=DATE, transactions=LONG, customers=BinaryType())
 
-# 2**15 registers: at most 17 kB per day, for a standard error of 0.6%.
+# 2**15 registers give a standard error of 0.6%. Compressed, a day takes less than 17 kB.
 _LOG_REGISTERS = 15
 
 
@@ -28,6 +32,7 @@ def sketch_days(fact: DataFrame) -> DataFrame:
             F.count("*").alias("transactions"),
             F.hll_sketch_agg(customer, _LOG_REGISTERS).alias("customers"),
         )
+        .withColumn("customers", _each_sketch(zlib.compress))
     )
 
 
@@ -38,7 +43,8 @@ def active_customers(day_sketches: DataFrame) -> DataFrame:
         " AS (period_kind, period_start)"
     )
     return (
-        day_sketches.selectExpr(periods, "transactions", "customers")
+        day_sketches.withColumn("customers", _each_sketch(zlib.decompress))
+        .selectExpr(periods, "transactions", "customers")
         .groupBy("period_kind", "period_start")
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -52,3 +58,13 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = Table(work_folder(spark, "day-sketches"), DAY_SKETCHES)
     sketches.replace(sketch_days(read_table(spark, data_dir, "fact_published")))
     return active_customers(sketches.read())
+
+
+def _each_sketch(convert: Callable[[bytes], bytes]) -> Column:
+    """Spark has no compression function. This one sees only a row per day."""
+
+    @F.arrow_udf(BinaryType())
+    def converted(sketches: pa.Array) -> pa.Array:
+        return pa.array(map(convert, sketches.to_pylist()), pa.binary())
+
+    return converted("customers")

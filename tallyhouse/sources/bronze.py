@@ -3,13 +3,13 @@
 from collections.abc import Container, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import DELIVERED
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import deliveries_in, folder_name
-from tallyhouse.sources.tables import no_rows
+from tallyhouse.sources.tables import no_rows, write_whole
 
 
 class Deliveries(NamedTuple):
@@ -42,7 +42,6 @@ class Bronze:
 
     def __init__(self, folder: Location):
         self.spark = folder.spark
-        self._folder = folder
         self._live = folder / "live"
         self._archive = folder / "archive"
 
@@ -51,17 +50,14 @@ class Bronze:
 
     def append(self, file: str, rows: DataFrame) -> int:
         """Add a file's rows, whole or not at all, and count them. No rows add no partition."""
-        seen = Observation()
-        with self._folder.temporary_child("_writing") as draft:
-            rows.observe(seen, F.count("*").alias("rows")).write.parquet(str(draft))
-            if seen.get["rows"]:
-                draft.move_to(self._live / folder_name(file))
-        return seen.get["rows"]
+        return write_whole(rows, self._live / folder_name(file))
 
     def restore(self, rows: DataFrame) -> None:
-        """Create the live table from rows with a ``file_name``. Fails if it exists."""
-        # Rebalancing gathers small files' rows and spreads those of a large one over many tasks.
-        rows.hint("rebalance", "file_name").write.parquet(str(self._live), partitionBy="file_name")
+        """Create the live table from a copy's rows with a ``file_name``. Fails if it exists.
+
+        Bronze is appended file by file, so a copy needs no shuffle to be partitioned again.
+        """
+        rows.write.parquet(str(self._live), partitionBy="file_name")
 
     def live(self, only: Container[str] | None = None) -> Deliveries:
         """The deliveries that wait, or only those with the given names."""

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +20,12 @@ class Location:
         return self._path
 
     def __truediv__(self, name: str) -> "Location":
-        child = Location(self.spark, f"{self}/{name}")
-        child._file_system = self._file_system
-        return child
+        return self._on_same_file_system(f"{self}/{name}")
+
+    def _on_same_file_system(self, path: str) -> "Location":
+        other = Location(self.spark, path)
+        other._file_system = self._file_system
+        return other
 
     @cached_property
     def _hadoop_path(self):
@@ -31,6 +35,9 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def parent(self) -> "Location":
+        return self._on_same_file_system(dirname(self._path))
+
     def unique_child(self, prefix: str) -> "Location":
         """A child whose name no other run will use."""
         return self / f"{prefix}-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location
@@ -18,18 +18,20 @@ class Dialect(NamedTuple):
 
     text_type: str = "VARCHAR(32672)"
     rename: str = "ALTER TABLE {old} RENAME TO {new}"
-    create_index: str | None = None
+    # Needed where each rename commits by itself, so that two would briefly leave no table.
+    swap: str | None = None
+    has_indexes: bool = True
 
     def column_type(self, kind: DataType) -> str:
         special = {"string": self.text_type, "double": "DOUBLE PRECISION"}
         return special.get(kind.simpleString(), kind.simpleString().upper())
 
 
-STANDARD = Dialect()
-DERBY = Dialect(
-    rename="RENAME TABLE {old} TO {new}",
-    create_index="CREATE INDEX {table}_{column} ON {table} ({column})",
-)
+# By the word after "jdbc:" in a URL. Other databases get the defaults.
+DIALECTS = {
+    "derby": Dialect(rename="RENAME TABLE {old} TO {new}"),
+    "snowflake": Dialect("VARCHAR", swap="ALTER TABLE {old} SWAP WITH {new}", has_indexes=False),
+}
 
 
 class SqlWarehouse:
@@ -43,19 +45,17 @@ class SqlWarehouse:
         self, spark: SparkSession, options: Mapping[str, str], dialect: Dialect | None = None
     ):
         self.spark = spark
-        self.dialect = dialect or (DERBY if options["url"].startswith("jdbc:derby:") else STANDARD)
+        self.dialect = dialect or DIALECTS.get(options["url"].split(":")[1], Dialect())
         self._options = {"batchsize": "10000", "numPartitions": "32", **options}
 
-    def identifier(self, name: str) -> str:
-        """A name quoted, as it may be a keyword, in the case that the database folds names to."""
-        return f'"{name.upper() if self._folds_to_upper_case else name.lower()}"'
-
     def has_table(self, table: str) -> bool:
         """Whether the table exists, in whatever case the database folds its name to."""
+        name = self._folded(table)
         with self._connection() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            # The name is taken as a pattern, in which an underscore matches any character.
+            found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
             while found.next():
-                if found.getString("TABLE_NAME").upper() == table.upper():
+                if found.getString("TABLE_NAME") == name:
                     return True
         return False
 
@@ -72,6 +72,18 @@ class SqlWarehouse:
         reader = self.spark.read.format("jdbc").options(**(self._options | options))
         return reader.load(dbtable=table)
 
+    def create_empty(self, table: str, schema: StructType, indexed: str | None = None) -> None:
+        """Create a table with column names in the case that the database folds names to.
+
+        The column ``indexed`` gets an index, if the database has such.
+        """
+        dialect = self.dialect
+        columns = [f'"{self._folded(f.name)}" {dialect.column_type(f.dataType)}' for f in schema]
+        statements = [f"CREATE TABLE {table} ({', '.join(columns)})"]
+        if indexed and dialect.has_indexes:
+            statements.append(f"CREATE INDEX {table}_{indexed} ON {table} ({indexed})")
+        self.execute(*statements)
+
     def create_from(self, table: str, rows: DataFrame) -> None:
         """Create a table and let the executors fill it. Spark quotes the column names."""
         rows.write.format("jdbc").options(**self._options).save(dbtable=table)
@@ -83,6 +95,9 @@ class SqlWarehouse:
                 connection.createStatement().execute(statement)
             connection.commit()
 
+    def _folded(self, name: str) -> str:
+        return name.upper() if self._folds_to_upper_case else name.lower()
+
     @cached_property
     def _folds_to_upper_case(self) -> bool:
         with self._connection() as connection:

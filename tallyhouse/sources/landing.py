@@ -54,7 +54,7 @@ def file_name() -> Column:
 
 
 def write_deliveries(lines: DataFrame, folder: Location) -> Location:
-    """Add rows of ``file_name`` and ``line_text`` to ``folder`` as deliveries, without a shuffle."""
+    """Add rows of ``file_name`` and ``line_text`` to ``folder`` as deliveries, unshuffled."""
     lines.select("file_name", "line_text").write.partitionBy("file_name").mode("append").text(
         str(folder)
     )

@@ -11,7 +11,7 @@ A table has one writer at a time. Data of earlier versions is never deleted here
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import accumulate
 from posixpath import basename, dirname
 from typing import NamedTuple
@@ -36,6 +36,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
+def write_whole(rows: DataFrame, target: Location, partition_by: str | None = None) -> int:
+    """Write a Parquet folder that appears complete or not at all, and count its rows.
+
+    Without rows, there is no folder.
+    """
+    seen = Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    with target.parent().temporary_child("_writing") as draft:
+        counted.write.parquet(str(draft), partitionBy=partition_by)
+        row_count = seen.get["rows"]
+        if row_count:
+            draft.move_to(target)
+    return row_count
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold ``rows``, which must derive from ``Table.read_with_files``."""
+    return [_plain_path(row[FILE]) for row in rows.select(FILE).distinct().collect()]
+
+
 class Journal:
     """A folder of numbered JSON documents, of which the last one counts."""
 
@@ -51,7 +71,10 @@ class Journal:
         number = bisect_left(
             range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._entry(n).exists()
         )
-        return number, json.loads(self._entry(number).read_text()) if number else {}
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._entry(number).read_text())
 
     def add(self, number: int, document: dict) -> None:
         """Add a document, whole or not at all. Fails if another writer took the number."""
@@ -91,6 +114,11 @@ class Table:
         number, document = self._versions.latest()
         return Version(number, document.get("paths", []), document.get("marks", {}))
 
+    def history(self) -> Iterator[Version]:
+        """All versions, newest first. Their data can be read until a retention job removes it."""
+        for number in range(self.version().number, 0, -1):
+            yield Version(number, **self._versions.read(number))
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -146,7 +174,7 @@ class Table:
     ) -> Written:
         """Add ``rows`` and ``marks``. Without rows, the table stays as it is."""
         base = self.version()
-        written = self._write(rows, partition_by)
+        written = self.write(rows, partition_by)
         if written.row_count:
             self._commit(base, base.paths + written.paths, base.marks | (marks or {}))
         return written
@@ -155,11 +183,24 @@ class Table:
         self, rows: DataFrame, marks: dict | None = None, partition_by: str | None = None
     ) -> Written:
         """Create the table or swap it whole, marks included. ``rows`` may read the table."""
-        base = self.version()
-        written = self._write(rows, partition_by)
-        self._commit(base, written.paths, marks or {})
+        written = self.write(rows, partition_by)
+        self.switch_to(written, marks)
         return written
 
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> Written:
+        """Store ``rows`` in a new folder that readers don't see yet; see ``switch_to``."""
+        self._check_columns(rows)
+        target = self.folder.unique_child("data")
+        row_count = write_whole(rows, target, partition_by)
+        if not row_count:
+            return Written([], 0)
+        folders = [target / name for name in target.names()] if partition_by else [target]
+        return Written([folder.qualified() for folder in folders], row_count)
+
+    def switch_to(self, written: Written, marks: dict | None = None) -> None:
+        """Make the result of ``write`` the whole table."""
+        self._commit(self.version(), written.paths, marks or {})
+
     def write_once(self, rows: Callable[[], DataFrame]) -> bool:
         """Fill the table if it is missing or empty. Returns whether it was written."""
         if self.is_populated():
@@ -181,9 +222,9 @@ class Table:
         base = self.version()
         touched, kept = base.paths, []
         if holding is not None:
-            touched = [_plain_path(row[FILE]) for row in holding.select(FILE).distinct().collect()]
+            touched = files_of(holding)
             kept = self._paths_without(base.paths, set(touched))
-        written = self._write(change(self.scan(touched)))
+        written = self.write(change(self.scan(touched)))
         self._commit(base, kept + written.paths, base.marks | (marks or {}))
 
     def superseded(self) -> list[str]:
@@ -205,20 +246,6 @@ class Table:
         remainder = {file for file in files if dirname(file) in opened}
         return sorted(remainder.union(paths) - opened - dropped)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> Written:
-        self._check_columns(rows)
-        seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        target = self.folder.unique_child("data")
-        with self.folder.temporary_child("_writing") as draft:
-            counted.write.parquet(str(draft), partitionBy=partition_by)
-            row_count = seen.get["rows"]
-            if not row_count:
-                return Written([], 0)
-            draft.move_to(target)
-        folders = [target / name for name in target.names()] if partition_by else [target]
-        return Written([folder.qualified() for folder in folders], row_count)
-
     def _check_columns(self, rows: DataFrame) -> None:
         offered = {field.name: field.dataType for field in rows.schema}
         wrong = [field.name for field in self.schema if offered.get(field.name) != field.dataType]

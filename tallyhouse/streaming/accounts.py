@@ -30,6 +30,9 @@ SESSIONS = schema(
 
 SESSION_GAP = timedelta(minutes=30)
 
+_BALANCE_INPUT = ["account_id", "account_balance", "transaction_id", "transaction_date", "batch_id"]
+_SESSION_INPUT = ["account_id", "transaction_date", "transaction_amount", "login_attempts"]
+
 
 def track_balances(bronze: DataFrame, balances: Table, checkpoint: Location) -> DataStreamWriter:
     """A writer that keeps each account's newest balance, in whatever order rows arrive.
@@ -74,8 +77,8 @@ def track_sessions(
                 batch.marks,
             )
 
-    needed = ["account_id", "transaction_date", "transaction_amount", "login_attempts"]
-    return for_each_batch(silver.select(needed).dropna(subset=needed[:2]), checkpoint, extend)
+    usable = silver.select(_SESSION_INPUT).dropna(subset=["account_id", "transaction_date"])
+    return for_each_batch(usable, checkpoint, extend)
 
 
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "stream-balances")
     balances = Table(folder / "balances", BALANCES)
     job = partial(track_balances, balances=balances, checkpoint=folder / "checkpoint")
-    replay(read_table(spark, data_dir, "bronze_transactions"), "batch_id", folder, job)
+    bronze = read_table(spark, data_dir, "bronze_transactions")
+    replay(bronze.select(_BALANCE_INPUT), "batch_id", folder, job)
     return balances.read()
 
 
@@ -92,7 +96,8 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "stream-sessions")
     sessions = Table(folder / "sessions", SESSIONS)
     job = partial(track_sessions, sessions=sessions, checkpoint=folder / "checkpoint")
-    replay(read_table(spark, data_dir, "silver_history"), "transaction_id", folder, job)
+    silver = read_table(spark, data_dir, "silver_history")
+    replay(silver.select(_SESSION_INPUT), "transaction_amount", folder, job)
     return sessions.read()
 
 

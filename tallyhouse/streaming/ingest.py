@@ -12,39 +12,60 @@ from tallyhouse.sources.tables import no_rows
 from tallyhouse.streaming.base import drain
 
 
-def ingest(
-    landing_zone: Location, bronze: Location, archive: Location, checkpoint: Location
-) -> DataStreamWriter:
-    """A writer that appends landing files to a Parquet folder, one at a time and exactly once.
+class LandingStream:
+    """Appends landing files to the Parquet folder ``bronze``, one at a time and exactly once.
 
-    The other streaming jobs can read that folder as their source. Processed files are moved to
-    ``archive``; the move trails behind, and it is the checkpoint that prevents a second reading.
+    The other streaming jobs can read that folder as their source. Files must appear in the zone
+    whole, by a rename.
     """
-    lines = landing_zone.spark.readStream.options(
-        maxFilesPerTrigger=1,
-        cleanSource="archive",
-        sourceArchiveDir=str(archive),
-        # By default, a file that is a week older than the newest one would be skipped silently.
-        maxFileAge="36500d",
-        **landing.LINE_OPTIONS,
-    ).text(str(landing_zone))
-    return (
-        landing.to_bronze(lines, landing.file_name())
-        .writeStream.format("parquet")
-        .options(path=str(bronze), checkpointLocation=str(checkpoint))
-    )
+
+    def __init__(self, zone: Location, folder: Location):
+        self.zone = zone
+        self.bronze = folder / "bronze"
+        self.archive = folder / "archive"
+        self._checkpoint = folder / "checkpoint"
+
+    def writer(self) -> DataStreamWriter:
+        lines = self.zone.spark.readStream.options(
+            maxFilesPerTrigger=1,
+            # By default, a file that is a week older than the newest one would be skipped silently.
+            maxFileAge="36500d",
+            **landing.LINE_OPTIONS,
+        ).text(str(self.zone))
+        return (
+            landing.to_bronze(lines, landing.file_name())
+            .writeStream.format("parquet")
+            .options(path=str(self.bronze), checkpointLocation=str(self._checkpoint))
+        )
+
+    def ingest_arrived(self) -> None:
+        """Ingest the files that are in the zone now, then move them to ``archive``.
+
+        Spark's own ``cleanSource`` would leave the last file behind and only log a failed move.
+        A file that reuses an archived name is not read again; its move raises.
+        """
+        arrived = self.zone.names()
+        if arrived:
+            drain(self.writer())
+        for name in arrived:
+            (self.zone / name).move_to(self.archive / name)
+
+    def read(self) -> DataFrame:
+        """The rows ingested so far, with their ``file_name``."""
+        spark = self.zone.spark
+        if not self.bronze.exists():
+            return no_rows(spark, DELIVERED)
+        return spark.read.schema(DELIVERED).parquet(str(self.bronze))
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured landing files into bronze, with a restart halfway; returns bronze."""
     folder = work_folder(spark, "stream-ingest")
-    outbox, zone, bronze = folder / "outbox", folder / "landing", folder / "bronze"
+    outbox, stream = folder / "outbox", LandingStream(folder / "landing", folder)
     names = landing.write_deliveries(read_table(spark, data_dir, "landing_lines"), outbox).names()
-    if not names:
-        return no_rows(spark, DELIVERED)
     halfway = (len(names) + 1) // 2
     for arriving in (names[:halfway], names[halfway:]):
         for name in arriving:
-            (outbox / name).move_to(zone / name)
-        drain(ingest(zone, bronze, folder / "archive", folder / "checkpoint"))
-    return spark.read.schema(DELIVERED).parquet(str(bronze))
+            (outbox / name).move_to(stream.zone / name)
+        stream.ingest_arrived()
+    return stream.read()

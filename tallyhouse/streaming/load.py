@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.merge import stage_and_upsert
-from tallyhouse.plans.dimensions import add_new_members, start_dimensions
-from tallyhouse.plans.silver import clean, fill_missing, latest_versions
+from tallyhouse.operators.dedup import greatest_row, new_rows
+from tallyhouse.operators.merge import possible_matches, upsert
+from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
+from tallyhouse.plans.silver import clean, fill_missing
 from tallyhouse.plans.star import DIMENSIONS, Dimension, fact_rows
 from tallyhouse.schemas import BRONZE, SILVER
 from tallyhouse.session import run_together
@@ -23,23 +23,21 @@ from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.streaming.base import MicroBatch, for_each_batch, replay
 
+_MEMBER_COLUMNS = [
+    "batch_id",
+    "transaction_id",
+    *(name for each in DIMENSIONS for name in (*each.natural_key, *each.attributes)),
+]
 
-def append_new_rows(bronze: DataFrame, silver: Table, checkpoint: Location) -> DataStreamWriter:
-    """A writer that cleans rows and appends those that silver doesn't hold yet.
 
-    Identical rows share their month, so only the months in a micro-batch are read.
-    """
+def append_new_rows(bronze: DataFrame, silver: Table, checkpoint: Location) -> DataStreamWriter:
+    """A writer that cleans rows and appends those that silver doesn't hold yet."""
+    # The hash only narrows the search; the rows it finds are compared in all columns.
+    fingerprint = F.xxhash64("transaction_id", "transaction_date", "transaction_amount")
 
     def append(batch: MicroBatch) -> None:
-        with staged(silver.spark, batch.rows.distinct()) as arrived:
-            month = month_label(F.col("transaction_date")).alias("month")
-            months = {row.month for row in arrived.select(month).distinct().collect()}
-            whole_row = F.struct(*SILVER.names).alias("row")
-            offered = arrived.select(whole_row)
-            # The semi join lets a small micro-batch be broadcast, so that silver isn't shuffled.
-            known = silver.read_partitions(months).select(whole_row).join(offered, "row", "semi")
-            new = offered.join(known, "row", "left_anti").select("row.*").select("*", month)
-            silver.append(new.hint("rebalance", "month"), partition_by="month")
+        with possible_matches(silver, batch.rows, fingerprint) as known:
+            silver.append(new_rows(batch.rows, known))
 
     return for_each_batch(clean(bronze).select(SILVER.names), checkpoint, append)
 
@@ -49,18 +47,15 @@ def insert_members(bronze: DataFrame, store: Store, checkpoint: Location) -> Dat
 
     def insert(batch: MicroBatch) -> None:
         with staged(store.spark, batch.rows) as arrived:
-            loads = [partial(add_new_members, store, dimension, arrived) for dimension in DIMENSIONS]
-            run_together(store.spark, loads)
+            extend_dimensions(store, arrived)
 
-    offered = [name for d in DIMENSIONS for name in (*d.natural_key, *d.attributes)]
-    rows = fill_missing(bronze).select("batch_id", "transaction_id", *offered)
-    return for_each_batch(rows, checkpoint, insert)
+    return for_each_batch(fill_missing(bronze.select(_MEMBER_COLUMNS)), checkpoint, insert)
 
 
 class FactStream:
     """Merges bronze rows into a fact table so that an id's latest version wins whenever it comes.
 
-    The fact doesn't say which version it holds, so the candidates are kept in ``versions``. Rows
+    The fact doesn't say which version it holds, so the winners are also kept in ``versions``. Rows
     without an id cannot be merged and go to ``quarantine``.
     """
 
@@ -74,28 +69,32 @@ class FactStream:
         return for_each_batch(bronze.select(BRONZE.names), self._checkpoint, self._handle)
 
     def _handle(self, batch: MicroBatch) -> None:
-        run_together(self.fact.spark, [partial(self._set_aside, batch), partial(self._merge, batch)])
+        steps = [partial(self._set_aside, batch), partial(self._merge, batch)]
+        run_together(self.fact.spark, steps)
 
     def _set_aside(self, batch: MicroBatch) -> None:
         if not batch.is_in(self.quarantine):
             self.quarantine.append(batch.rows.where("transaction_id IS NULL"), batch.marks)
 
     def _merge(self, batch: MicroBatch) -> None:
-        """Safe to repeat: a candidate that is stored twice elects the same winner."""
-        written = self.versions.append(latest_versions(batch.rows.dropna(subset=["transaction_id"])))
+        """Safe to repeat: a row beats its own stored copy, so it is merged again."""
+        key = F.col("transaction_id")
+        arrived = batch.rows.where(key.isNotNull()).withColumn("is_new", F.lit(True))
+        with possible_matches(self.versions, arrived, key) as earlier:
+            rivals = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            winners = greatest_row(rivals, ["transaction_id"], ["batch_id"])
+            written = self.versions.append(winners.where("is_new").drop("is_new"))
         if written.row_count:
-            arrived = self.versions.scan(written.paths).select("transaction_id")
-            candidates = self.versions.read().join(arrived, "transaction_id", "left_semi")
-            winners = fact_rows(clean(latest_versions(candidates)))
-            stage_and_upsert(self.fact, winners, F.col("transaction_id"))
+            upsert(self.fact, fact_rows(clean(self.versions.scan(written.paths))), key)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze as a stream into an empty silver table and return that table."""
     warehouse = new_warehouse(spark, "stream-silver")
-    job = partial(append_new_rows, silver=warehouse.silver, checkpoint=warehouse.root / "checkpoint")
+    silver = warehouse.silver
+    job = partial(append_new_rows, silver=silver, checkpoint=warehouse.root / "checkpoint")
     replay(read_table(spark, data_dir, "bronze_transactions"), "batch_id", warehouse.root, job)
-    return warehouse.silver.read()
+    return silver.read()
 
 
 def stream_dimension_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +103,11 @@ def stream_dimension_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = start_dimensions(warehouse.gold, data_dir)
     stored = {dimension: gold[dimension.name].version() for dimension in DIMENSIONS}
     job = partial(insert_members, store=gold, checkpoint=warehouse.root / "checkpoint")
-    replay(read_table(spark, data_dir, "bronze_transactions"), "batch_id", warehouse.root, job)
+    bronze = read_table(spark, data_dir, "bronze_transactions")
+    replay(bronze.select(_MEMBER_COLUMNS), "batch_id", warehouse.root, job)
 
     def added_to(dimension: Dimension) -> DataFrame:
-        return gold[dimension.name].read_added_since(stored[dimension]).select(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.key).alias("member_key"),
-            dimension.member_text().alias("member"),
-        )
+        return gold[dimension.name].read_added_since(stored[dimension]).select(dimension.listing())
 
     return reduce(DataFrame.union, map(added_to, DIMENSIONS))
 

@@ -1,7 +1,7 @@
 """DuckDB SQL that states the final result of each streaming job. The tests compare the two."""
 
 from tallyhouse.functions.sql import AMOUNT, TRANSACTION_TIME
-from tallyhouse.plans.sql import cleaned, fact_rows, latest_versions, merged_fact
+from tallyhouse.plans.sql import cleaned, fact_rows, latest_versions, merged_fact, unstored_members
 from tallyhouse.quality.sql import DELIVERY_LAGS
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.sql import LANDING_RECORDS
@@ -17,23 +17,7 @@ WITH identified AS (SELECT * FROM bronze_transactions WHERE transaction_id IS NO
 SELECT * FROM {merged_fact(fact_rows(cleaned(latest_versions("identified"))))}
 """
 
-STREAM_DIMENSION_INSERTS = f"""
-WITH filled AS {cleaned("bronze_transactions")},
-offered AS (
-    SELECT 'dim_customer' AS dimension, account_id AS member FROM filled WHERE member IS NOT NULL
-    UNION SELECT 'dim_location', location FROM filled
-    UNION SELECT 'dim_transaction_type', transaction_type FROM filled
-    UNION SELECT 'dim_junk', channel || '|' || merchant_id FROM filled
-),
-stored AS (
-    SELECT 'dim_customer' AS dimension, customer_key AS member_key FROM dim_customer
-    UNION SELECT 'dim_location', location_key FROM dim_location
-    UNION SELECT 'dim_transaction_type', transaction_type_key FROM dim_transaction_type
-    UNION SELECT 'dim_junk', junk_key FROM dim_junk
-)
-SELECT * FROM (SELECT dimension, md5(member) AS member_key, member FROM offered)
-ANTI JOIN stored USING (dimension, member_key)
-"""
+STREAM_DIMENSION_INSERTS = f"SELECT * FROM {unstored_members(cleaned('bronze_transactions'))}"
 
 STREAM_DAILY_TOTALS_LATE_SPLIT = f"""
 SELECT transaction_day,

@@ -17,7 +17,7 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import for_each_batch, keep_current, replay
+from tallyhouse.streaming.base import MicroBatch, for_each_batch, keep_current, replay
 
 DAY_TOTALS = schema(
     transaction_day=DATE,
@@ -31,6 +31,7 @@ QUARTER_HOURS = schema(
 )
 
 _SLIDE = "15 minutes"
+_TRAFFIC_INPUT = ["transaction_date", "channel", "transaction_amount", "login_attempts"]
 
 
 def total_days(bronze: DataFrame, totals: Table, checkpoint: Location) -> DataStreamWriter:
@@ -45,14 +46,14 @@ def total_days(bronze: DataFrame, totals: Table, checkpoint: Location) -> DataSt
         ]
     days = _with_arrival(bronze).groupBy("transaction_day").agg(*measures)
 
-    def store(batch) -> None:
+    def store(batch: MicroBatch) -> None:
         totals.replace(batch.rows.where("on_time_rows + late_rows > 0"))
 
     return for_each_batch(days, checkpoint, store).outputMode("complete")
 
 
 def set_aside(bronze: DataFrame, folder: Location, checkpoint: Location) -> DataStreamWriter:
-    """A writer that copies rows to the Parquet folders ``arrival=late`` and ``arrival=unreadable``."""
+    """A writer that copies rows to the folders ``arrival=late`` and ``arrival=unreadable``."""
     return (
         _with_arrival(bronze)
         .where("arrival != 'on_time'")
@@ -85,7 +86,9 @@ def sliding_windows(quarter_hours: DataFrame, length: str = "1 hour") -> DataFra
     return (
         quarter_hours.groupBy(F.window("start", length, _SLIDE), "channel")
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .selectExpr("window.start AS window_start", "channel", "window.end AS window_end", *measures)
+        .selectExpr(
+            "window.start AS window_start", "channel", "window.end AS window_end", *measures
+        )
     )
 
 
@@ -108,7 +111,8 @@ def stream_sliding_channel_totals(spark: SparkSession, data_dir: str) -> DataFra
     folder = work_folder(spark, "stream-windows")
     totals = Table(folder / "quarter-hours", QUARTER_HOURS)
     job = partial(total_quarter_hours, totals=totals, checkpoint=folder / "checkpoint")
-    replay(read_table(spark, data_dir, "silver_history"), "transaction_id", folder, job)
+    silver = read_table(spark, data_dir, "silver_history")
+    replay(silver.select(_TRAFFIC_INPUT), "transaction_amount", folder, job)
     return sliding_windows(totals.read())
 
 

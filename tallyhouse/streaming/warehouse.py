@@ -6,7 +6,7 @@ from tallyhouse.plans.star import CALENDAR, calendar
 from tallyhouse.schemas import BRONZE
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import drain
-from tallyhouse.streaming.ingest import ingest
+from tallyhouse.streaming.ingest import LandingStream
 from tallyhouse.streaming.load import FactStream, append_new_rows, insert_members
 
 
@@ -17,9 +17,12 @@ def load_new_files(warehouse: Warehouse) -> None:
     another, so the fact never holds a key before its dimension does.
     """
     spark, published, folder = warehouse.spark, warehouse.published, warehouse.root / "streams"
-    drain(ingest(warehouse.landing, folder / "bronze", folder / "archive", folder / "ingest"))
+    files = LandingStream(warehouse.landing, folder / "ingest")
+    files.ingest_arrived()
+    if not files.bronze.exists():
+        return
 
-    bronze = spark.readStream.schema(BRONZE).parquet(str(folder / "bronze"))
+    bronze = spark.readStream.schema(BRONZE).parquet(str(files.bronze))
     published[CALENDAR].write_once(partial(calendar, spark))
     drain(
         append_new_rows(bronze, warehouse.silver, folder / "silver"),

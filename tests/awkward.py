@@ -84,7 +84,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             rng, [_bronze(rng, repeated_ids) for _ in range(400)] + _device_chain(rng)
         ),
         "silver_history": _with_copies(rng, [_silver(rng, repeated_ids) for _ in range(600)]),
-        "fact_published": _with_copies(rng, [_fact(rng, x) for x in rng.choices(repeated_ids, k=200)]),
+        "fact_published": _with_copies(
+            rng, [_fact(rng, x) for x in rng.choices(repeated_ids, k=200)]
+        ),
         "fact_staged": [_fact(rng, x) for x in [*rng.sample(ids, 60), None]],
         "landing_lines": _landing_lines(rng, repeated_ids),
         "export_lines": _export_lines(rng, repeated_ids),

@@ -3,9 +3,11 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.catalog import find_queries
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.jdbc import SqlWarehouse, embedded_database
 from tests.awkward import HEADER
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -49,6 +51,18 @@ def test_from_a_csv_export_to_a_report(spark, run, tmp_path, warehouse):
         assert SqlWarehouse(spark, options).row_count("fact_transactions") == 5
 
 
+def test_a_table_is_imported_from_parquet(spark, run, tmp_path, warehouse):
+    places = spark.sql("SELECT 'Northtown' AS Location, 'k' AS location_key")
+    places.write.parquet(str(tmp_path / "old"))
+    run("import-table", warehouse.root, "dim_location", tmp_path / "old")
+    assert rows_of(warehouse.gold["dim_location"].read()) == [("k", "Northtown")]
+
+
+def test_queries_are_listed_with_their_purpose(run):
+    listed = dict(line.split(maxsplit=1) for line in run("queries").splitlines())
+    assert listed.keys() == find_queries().keys()
+
+
 def test_extract_fails_without_a_batch_file(run, warehouse):
     with pytest.raises(SystemExit) as exit_status:
         run("extract", warehouse.root)

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.batches import FIRST_DAY
 from tallyhouse.plans import summary
 from tallyhouse.plans.archive import archive_successful
-from tallyhouse.plans.catch_up import backfill, catch_up
-from tallyhouse.plans.daily import run_day
+from tallyhouse.plans.backfill import backfill_fact, backfill_star
+from tallyhouse.plans.catch_up import catch_up
+from tallyhouse.plans.daily import run_day, run_days
 from tallyhouse.plans.dimensions import add_new_members
-from tallyhouse.plans.extract import extract
+from tallyhouse.plans.extract import extract_all
+from tallyhouse.plans.migrate import IMPORTABLE, import_table
 from tallyhouse.plans.publish import STAR_TABLES, merge_fact, publish
 from tallyhouse.plans.silver import append_to_silver, clean, compact
 from tallyhouse.plans.star import CUSTOMER, JUNK, calendar
 from tallyhouse.plans.transform import transform
 from tallyhouse.quality.members import fact_orphan_keys
-from tallyhouse.schemas import BATCH_RUNS, BRONZE, FACT, SILVER
+from tallyhouse.schemas import BATCH_RUNS, BRONZE, FACT, FEED_NAMES, SILVER
 from tallyhouse.sources import landing
 from tallyhouse.sources.bronze import Deliveries
 from tallyhouse.sources.files import Location
@@ -55,9 +57,8 @@ def land_two_days(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def extract_all(warehouse: Warehouse) -> None:
-    for file in landing.deliveries_in(warehouse.landing).values():
-        extract(warehouse.bronze, file)
+def extract_two_days(warehouse: Warehouse) -> None:
+    extract_all(warehouse.bronze, landing.deliveries_in(land_two_days(warehouse).landing).values())
 
 
 def runs_of(spark, *states: str):
@@ -81,7 +82,7 @@ def test_two_days_fill_every_layer(spark, loaded):
     assert [len(stored[name]) for name in ("live", "archive", "silver")] == [0, 7, 6]
     assert_same_rows(loaded.gold.fact.read(), [corrected, new, fact_row(None)])
     assert_same_rows(
-        stored["fact_transactions"], [corrected, fact_row("T2"), new, fact_row(None), fact_row(None)]
+        stored["fact_transactions"], [corrected, fact_row("T2"), new, *[fact_row(None)] * 2]
     )
     assert_same_rows(stored["dim_customer"], [(md5(a), a, 40, "Teacher") for a in ("A1", "A2")])
     assert fact_orphan_keys(spark, str(loaded.root)).isEmpty()
@@ -155,7 +156,7 @@ def test_an_incomplete_gold_store_is_not_published(warehouse):
 
 
 def test_catching_up_equals_daily_runs_and_happens_once(spark, warehouse, loaded):
-    extract_all(land_two_days(warehouse))
+    extract_two_days(warehouse)
     transform(warehouse, warehouse.waiting(["bank_batch_0001.json"]))
     runs = runs_of(spark, "failed", "running")
 
@@ -191,7 +192,8 @@ def test_cleaning_keeps_whole_versions_and_reports_the_counts(spark, warehouse,
 
 def test_members_are_added_once_and_never_updated(spark, warehouse):
     def load(dimension, *rows) -> int:
-        return add_new_members(warehouse.gold, dimension, clean(frame(spark, BRONZE, rows))).row_count
+        cleaned = clean(frame(spark, BRONZE, rows))
+        return add_new_members(warehouse.gold, dimension, cleaned).row_count
 
     first = [bronze_row("T2", 1, customer_age=30), bronze_row("T1", 2), bronze_row(None, 1)]
     assert load(CUSTOMER, *first, bronze_row("T3", account_id=None)) == 1
@@ -212,7 +214,7 @@ def test_the_calendar_spans_twelve_years(spark):
 
 
 def test_archiving_moves_successful_batches_once(spark, warehouse):
-    extract_all(land_two_days(warehouse))
+    extract_two_days(warehouse)
     before = rows_of(warehouse.bronze.live().rows)
     runs = runs_of(spark, "success", "failed")
     assert archive_successful(warehouse.bronze, runs) == ["bank_batch_0001.json"]
@@ -222,7 +224,7 @@ def test_archiving_moves_successful_batches_once(spark, warehouse):
 
 
 def test_a_failed_archive_move_is_raised(spark, warehouse):
-    extract_all(land_two_days(warehouse))
+    extract_two_days(warehouse)
     (warehouse.root / "bronze" / "archive" / "file_name=bank_batch_0001.json").write_text("")
     with pytest.raises(FileExistsError):
         archive_successful(warehouse.bronze, runs_of(spark, "success"))
@@ -241,10 +243,40 @@ def test_a_backfill_adds_only_what_is_missing(spark, warehouse):
     fact, stored = warehouse.published.fact, [fact_row("T1", login_attempts=3), fact_row(None)]
     fact.replace(frame(spark, FACT, stored))
     silver = frame(spark, SILVER, [silver_row("T1"), silver_row("T2"), silver_row(None)])
-    assert [backfill(fact, silver).count() for _ in range(2)] == [1, 0]
+    assert [backfill_fact(fact, silver).count() for _ in range(2)] == [1, 0]
     assert_same_rows(fact.read(), [*stored, fact_row("T2")])
 
 
+def test_a_backfill_brings_the_members_that_its_transactions_need(spark, warehouse):
+    run_days(land_two_days(warehouse), through=FIRST_DAY)
+    lost = [
+        silver_row("T8", account_id="A9", customer_age=21, transaction_date=datetime(2026, 5, 2)),
+        silver_row("T9", account_id="A9", customer_age=20, transaction_date=datetime(2026, 5, 1)),
+    ]
+    warehouse.silver.append(frame(spark, SILVER, lost))
+    backfill_star(warehouse)
+    assert fact_orphan_keys(spark, str(warehouse.root)).isEmpty()
+
+    assert run_days(warehouse) == {FIRST_DAY: "already finished", SECOND_DAY: "loaded"}
+    assert (md5("A9"), "A9", 20, "Teacher") in rows_of(warehouse.published["dim_customer"].read())
+
+
+def test_a_warehouse_carries_on_from_imported_tables(spark, folder, loaded):
+    earlier, warehouse = (land_two_days(Warehouse(folder / name)) for name in ("old", "new"))
+    run_day(earlier, FIRST_DAY)
+    tables = {name: earlier.published[name].read() for name in IMPORTABLE if name != "silver"}
+    with_zone = F.col("transaction_date").cast("timestamp")
+    tables["silver"] = earlier.silver.read().withColumn("transaction_date", with_zone)
+    for name, rows in tables.items():
+        shouted = [FEED_NAMES.get(column, column).upper() for column in rows.columns]
+        import_table(warehouse, name, rows.toDF(*shouted))
+
+    run_day(warehouse, SECOND_DAY)
+    assert contents(warehouse) | {"archive": []} == contents(loaded) | {"archive": []}
+    with pytest.raises(FileExistsError):
+        import_table(warehouse, "silver", tables["silver"])
+
+
 def test_compaction_splits_silver_by_month_and_keeps_its_marks(spark, warehouse):
     june = silver_row("T1", transaction_date=datetime(2026, 6, 30, 23, 59))
     rows = [silver_row("T1"), june, silver_row("T2", transaction_date=None)]

@@ -49,7 +49,9 @@ def test_segment_features_ignore_money_that_is_not_finite(spark, awkward_data, e
         assert_same_rows(found, run_sql(data_dir, features))
 
 
-@pytest.mark.parametrize(("amounts", "segments"), [([1.0], 1), ([0.1] * 9, 1), ([1.0, 1.0, 2.0], 2)])
+@pytest.mark.parametrize(
+    ("amounts", "segments"), [([1.0], 1), ([0.1] * 9, 1), ([1.0, 1.0, 2.0], 2)]
+)
 def test_fewer_distinct_customers_than_segments(spark, amounts, segments):
     rows = [fact_row("T", customer_key=str(n), transaction_amount=x) for n, x in enumerate(amounts)]
     found = segment_customers(frame(spark, FACT, rows)).collect()
@@ -57,7 +59,7 @@ def test_fewer_distinct_customers_than_segments(spark, amounts, segments):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_held_out_occupations_are_guessed_far_better_than_by_the_commonest(spark, sample_data, scale):
+def test_guesses_for_held_out_customers_far_beat_the_commonest(spark, sample_data, scale):
     rows = occupation_imputation(spark, str(sample_data / scale)).collect()
     training = Counter(row.stored_occupation for row in rows if row.split == "train")
     [(commonest, _)] = training.most_common(1)
@@ -86,7 +88,8 @@ def test_held_out_occupations_influence_no_prediction(spark, sample_data, tmp_pa
 
 
 def test_every_customer_gets_a_guess_unless_nobody_is_in_training(spark, awkward_data, tmp_path):
-    stored = f"SELECT customer_key, customer_occupation FROM {CUSTOMERS} WHERE customer_key NOT NULL"
+    stored = f"""
+        SELECT customer_key, customer_occupation FROM {CUSTOMERS} WHERE customer_key NOT NULL"""
     found = rows_of(occupation_imputation(spark, awkward_data))
     assert_same_rows([row[:2] for row in found], run_sql(awkward_data, stored))
     assert all(row[3] is not None for row in found)
@@ -145,7 +148,8 @@ def test_planted_anomalies_score_highest_and_name_their_reason(spark):
         arriving("logins", 4, login_attempts=6),
     ]
     usual = [arriving(f"T{account}-{n}", account) for account in range(20) for n in range(10)]
-    scores = score_transactions(frame(spark, BRONZE, usual + planted), frame(spark, SILVER, history))
+    bronze = frame(spark, BRONZE, usual + planted)
+    scores = score_transactions(bronze, frame(spark, SILVER, history))
     top = sorted(scores.collect(), key=lambda row: -row.anomaly_score)[: len(planted)]
     assert {row.transaction_id: row.main_reason for row in top} == {
         row["transaction_id"]: row["transaction_id"] for row in planted
@@ -153,8 +157,9 @@ def test_planted_anomalies_score_highest_and_name_their_reason(spark):
 
 
 def test_every_transaction_gets_a_finite_score(spark, awkward_data, empty_data):
-    expected = """SELECT DISTINCT transaction_id FROM bronze_transactions WHERE transaction_id NOT NULL
-                  UNION ALL SELECT NULL FROM bronze_transactions WHERE transaction_id IS NULL"""
+    expected = """
+        SELECT DISTINCT transaction_id FROM bronze_transactions WHERE transaction_id NOT NULL
+        UNION ALL SELECT NULL FROM bronze_transactions WHERE transaction_id IS NULL"""
     for data_dir in (awkward_data, empty_data):
         scores = transaction_anomaly_scores(spark, data_dir).toArrow()
         assert_same_rows(scores.select(["transaction_id"]), run_sql(data_dir, expected))

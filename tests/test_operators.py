@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
 from tallyhouse.operators.bloom import BloomFilter
-from tallyhouse.operators.dedup import greatest_row
+from tallyhouse.operators.dedup import greatest_row, new_rows
 from tallyhouse.operators.graph import connected_components, nearest_source
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.merge import upsert
@@ -50,6 +50,12 @@ def test_greatest_row_ranks_null_lowest_nan_highest_and_text_by_code_point(spark
         assert_same_rows(greatest_row(table, ["key"], ["batch"]), [rows[0], rows[3], rows[5]])
 
 
+def test_new_rows_are_distinct_and_nulls_match(spark):
+    offered = frame(spark, PAIRS, [("a", 1), ("a", 2), ("a", 2), (None, None), (None, 1)])
+    known = frame(spark, PAIRS, [("a", 1), ("a", 1), (None, None), ("b", 1)])
+    assert_same_rows(new_rows(offered, known), [("a", 2), (None, 1)])
+
+
 def test_look_up_keeps_the_row_count_and_prefers_the_least_value(spark):
     rows = frame(spark, "key string", [("a",), ("a",), ("b",), ("c",), (None,)])
     dimension = frame(spark, PAIRS, [("a", None), ("a", 2), ("a", 1), ("b", None), (None, 5)])
@@ -182,7 +188,7 @@ def test_nearest_source_breaks_ties_by_the_least_source(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     edges, sources = tangled_edges(), ["c000", "c010", "h7", "h10", "r0", "r2", "alone"]
-    offers = [(n, d, source) for source in sources for n, d in distances_from(source, edges).items()]
+    offers = [(n, d, start) for start in sources for n, d in distances_from(start, edges).items()]
     expected = [min(group) for _, group in groupby(sorted(offers), lambda offer: offer[0])]
     result = nearest_source(
         frame(spark, "a string, b string", edges), frame(spark, "node string", zip(sources))

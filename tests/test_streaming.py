@@ -1,6 +1,7 @@
 """The streaming jobs under failures and in any order of arrival."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,12 @@ from tallyhouse.schemas import BRONZE, SILVER
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import accounts, load, totals
 from tallyhouse.streaming.base import drain
-from tallyhouse.streaming.ingest import ingest
+from tallyhouse.streaming.ingest import LandingStream
 from tallyhouse.streaming.warehouse import load_new_files
 from tests.support import (
     assert_same_rows,
     bronze_row,
     fact_row,
-    files_in,
     frame,
     land,
     md5,
@@ -60,22 +60,29 @@ def at(hour: int, minute: int) -> datetime:
     return datetime(2026, 5, 6, hour, minute)
 
 
-def test_ingest_takes_one_file_at_a_time_exactly_once_and_archives(spark, warehouse, checkpoint):
-    bronze, archive = warehouse.root / "bronze", warehouse.root / "archive"
+def test_ingest_takes_one_file_at_a_time_exactly_once_and_archives(warehouse, checkpoint):
+    stream = LandingStream(warehouse.landing, warehouse.root)
     for batch in (1, 2):
         land(warehouse, batch, bronze_row("T", batch), bronze_row("T", batch))
-    drain(ingest(warehouse.landing, bronze, archive, checkpoint))
+    drain(stream.writer())
     forget_last_commit(checkpoint)
     land(warehouse, 3, bronze_row("T", 3))
-    drain(ingest(warehouse.landing, bronze, archive, checkpoint))
+    stream.ingest_arrived()
 
-    assert rows_of(spark.read.parquet(str(bronze)).groupBy("file_name").count()) == [
-        ("bank_batch_0001.json", 2),
-        ("bank_batch_0002.json", 2),
-        ("bank_batch_0003.json", 1),
-    ]
+    expected = {"bank_batch_0001.json": 2, "bank_batch_0002.json": 2, "bank_batch_0003.json": 1}
+    assert dict(rows_of(stream.read().groupBy("file_name").count())) == expected
     assert (checkpoint / "commits").names() == ["0", "1", "2"]
-    assert {path.name for path in files_in(archive)} >= {"bank_batch_0001.json"}
+    assert stream.archive.names() == list(expected) and stream.zone.names() == []
+
+
+def test_a_file_that_reuses_an_ingested_name_is_reported_and_kept(warehouse):
+    stream = LandingStream(warehouse.landing, warehouse.root)
+    land(warehouse, 1, bronze_row("T1"))
+    stream.ingest_arrived()
+    second = land(warehouse, 1, bronze_row("T2"))
+    with pytest.raises(FileExistsError):
+        stream.ingest_arrived()
+    assert second.exists() and stream.read().count() == 1
 
 
 def test_silver_takes_corrections_but_no_redeliveries(feed, warehouse, checkpoint):
@@ -86,10 +93,8 @@ def test_silver_takes_corrections_but_no_redeliveries(feed, warehouse, checkpoin
         [bronze_row("T1", 2), bronze_row(None, 2, transaction_date=None)],
         [bronze_row("T1", 3, customer_age=41)],
     )
-    assert_same_rows(
-        warehouse.silver.read(),
-        [silver_row("T1"), silver_row("T1", customer_age=41), silver_row(None, transaction_date=None)],
-    )
+    versions = [silver_row("T1"), silver_row("T1", customer_age=41)]
+    assert_same_rows(warehouse.silver.read(), [*versions, silver_row(None, transaction_date=None)])
 
 
 def test_an_older_version_never_overwrites_a_newer_one(feed, warehouse, folder):
@@ -144,7 +149,9 @@ def test_a_late_row_does_not_set_the_balance_back(feed, folder, checkpoint):
         [bronze_row("T1")],
         [bronze_row("T2", transaction_date="5/6/2026 09:29"), bronze_row("T3", account_id="A2")],
     )
-    assert_same_rows(balances.read(), [("A1", 100.0, "T1", at(9, 30)), ("A2", 100.0, "T3", at(9, 30))])
+    assert_same_rows(
+        balances.read(), [("A1", 100.0, "T1", at(9, 30)), ("A2", 100.0, "T3", at(9, 30))]
+    )
 
 
 def test_a_repeated_micro_batch_is_counted_once_in_the_windows(feed, folder, checkpoint):
@@ -172,9 +179,9 @@ def test_late_and_unreadable_rows_reach_their_side_outputs_once(spark, feed, fol
 
 
 def test_a_failure_in_a_stream_is_raised(feed, folder, checkpoint):
-    wrong_table = Table(folder / "totals", SILVER)
+    job = partial(totals.total_days, totals=Table(folder / "wrong", SILVER), checkpoint=checkpoint)
     with pytest.raises(StreamingQueryException, match="columns missing"):
-        feed(lambda rows: totals.total_days(rows, wrong_table, checkpoint), BRONZE, [bronze_row("T")])
+        feed(job, BRONZE, [bronze_row("T")])
 
 
 def test_the_streams_together_load_a_warehouse(spark, warehouse):
