@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import transaction_time
 from tallyhouse.functions.numbers import is_finite, signed_log
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.plans.silver import latest_versions
 from tallyhouse.schemas import UNKNOWN
 from tallyhouse.sources.scratch import materialize
@@ -33,6 +33,10 @@ _RAREST = 0.01
 _HOURS_PER_PERIOD = 3
 _MANY_LOGINS = 5
 
+# Habits with a few numbered levels are counted in an account's profile. The others have no bound.
+_LEVELS = {"time": range(24 // _HOURS_PER_PERIOD), "logins": range(_MANY_LOGINS)}
+_OPEN_HABITS = ("place", "device")
+
 
 def score_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Score the latest version of every bronze transaction, and every row without an id.
@@ -44,24 +48,17 @@ def score_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     arriving = materialize(_traits(arriving.withColumn("transaction_date", transaction_time())))
     seen = arriving.union(_traits(silver.withColumn("device_id", F.lit(None).cast("string"))))
 
-    profiles = seen.groupBy("account").agg(
-        *[F.count(trait).alias(f"{trait}_count") for trait in TRAITS],
-        F.sum("amount").alias("amount_total"),
-        F.sum(F.col("amount") ** 2).alias("amount_squares"),
+    scored = arriving
+    for habit in _OPEN_HABITS:
+        uses = seen.groupBy("account", habit).agg(F.count(habit).alias(f"{habit}_uses"))
+        repeated = uses.where(f"{habit}_uses > 1")
+        scored = join_evenly(scored, repeated, ["account", habit], keys_from=arriving)
+    scored = join_evenly(scored, _profiles(seen), ["account"], keys_from=arriving).withColumns(
+        {f"{habit}_uses": F.get(f"{habit}_uses", habit) for habit in _LEVELS}
     )
-    uses = materialize(
-        seen.unpivot("account", list(HABITS), "habit", "value")
-        .where("value IS NOT NULL")
-        .groupBy("account", "habit", "value")
-        .agg(F.count("*").alias("uses"))
-    )
-    common = _common_values(uses)
-    scored = look_up(arriving, profiles, ["account"], profiles.columns[1:])
-    surprises = {"amount": _amount_surprise(seen)}
-    for habit in HABITS:
-        scored = scored.join(_other_uses(uses, habit), ["account", habit], "left")
-        surprises[habit] = _habit_surprise(habit, common[habit])
 
+    surprises = {habit: _habit_surprise(habit, shares) for habit, shares in _common(seen).items()}
+    surprises["amount"] = _amount_surprise(seen)
     parts = {trait: f"{trait}_surprise" for trait in TRAITS}
     reasons = [F.struct(F.col(parts[t]).alias("bits"), F.lit(t).alias("trait")) for t in TRAITS]
     greatest = F.greatest(*reasons)
@@ -95,10 +92,24 @@ def _traits(rows: DataFrame) -> DataFrame:
         "transaction_date",
         amount,
         F.when(is_finite("transaction_amount") & (amount != 0), signed_log(amount)).alias("amount"),
-        F.floor(F.hour("transaction_date") / _HOURS_PER_PERIOD).cast("string").alias("time"),
+        F.floor(F.hour("transaction_date") / _HOURS_PER_PERIOD).cast("int").alias("time"),
         known("location").alias("place"),
         known("device_id").alias("device"),
-        F.when(logins > 0, F.least(logins, F.lit(_MANY_LOGINS)).cast("string")).alias("logins"),
+        F.when(logins > 0, F.least(logins, F.lit(_MANY_LOGINS)) - 1).alias("logins"),
+    )
+
+
+def _profiles(seen: DataFrame) -> DataFrame:
+    """One row of fixed size per account."""
+    uses = [
+        F.array(*[F.count_if(F.col(habit) == level) for level in levels]).alias(f"{habit}_uses")
+        for habit, levels in _LEVELS.items()
+    ]
+    return seen.groupBy("account").agg(
+        *uses,
+        *[F.count(trait).alias(f"{trait}_count") for trait in TRAITS],
+        F.sum("amount").alias("amount_total"),
+        F.sum(F.col("amount") ** 2).alias("amount_squares"),
     )
 
 
@@ -115,31 +126,28 @@ def _amount_surprise(seen: DataFrame) -> Column:
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log2(1 + squared_score / _DEGREES_OF_FREEDOM)
 
 
-def _common_values(uses: DataFrame) -> dict[str, dict[str, float]]:
+def _common(seen: DataFrame) -> dict[str, dict[str, float]]:
     """Per habit, the overall share of each value above ``_RAREST``: fewer than 100 values."""
-    per_value = uses.groupBy("habit", "value").agg(F.sum("uses").alias("uses"))
-    per_habit = uses.groupBy("habit").agg(F.sum("uses").alias("total"))
-    shares = per_value.join(F.broadcast(per_habit), "habit").selectExpr(
-        "habit", "value", "uses / total AS share"
+    counts = materialize(
+        seen.select([F.col(habit).cast("string") for habit in HABITS])
+        .unpivot([], list(HABITS), "habit", "value")
+        .groupBy("habit", "value")
+        .agg(F.count("value").alias("uses"))
     )
+    totals = counts.groupBy("habit").agg(F.sum("uses").alias("total"))
+    shares = counts.join(F.broadcast(totals), "habit").withColumn("share", F.expr("uses / total"))
     common = {habit: {} for habit in HABITS}
-    for habit, value, share in shares.where(F.col("share") > _RAREST).collect():
-        common[habit][value] = share
+    for row in shares.where(F.col("share") > _RAREST).collect():
+        common[row.habit][row.value] = row.share
     return common
 
 
-def _other_uses(uses: DataFrame, habit: str) -> DataFrame:
-    """How often else an account shows a value, where it does at all."""
-    return uses.where((F.col("habit") == habit) & (F.col("uses") > 1)).selectExpr(
-        "account", f"value AS {habit}", f"uses - 1 AS {habit}_others"
-    )
-
-
 def _habit_surprise(habit: str, shares: dict[str, float]) -> Column:
     share = F.lit(_RAREST)
     if shares:
         by_value = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
-        share = F.coalesce(by_value[F.col(habit)], share)
-    expected = F.zeroifnull(f"{habit}_others") + _PRIOR_TRANSACTIONS * share
-    probability = expected / (F.col(f"{habit}_count") - 1 + _PRIOR_TRANSACTIONS)
+        share = F.coalesce(by_value[F.col(habit).cast("string")], share)
+    other_uses = F.zeroifnull(F.col(f"{habit}_uses") - 1)
+    other_rows = F.col(f"{habit}_count") - 1
+    probability = (other_uses + _PRIOR_TRANSACTIONS * share) / (other_rows + _PRIOR_TRANSACTIONS)
     return F.when(F.isnotnull(habit), F.abs(F.log2(probability)))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.plans.star import on_calendar
 from tallyhouse.schemas import DATE, DOUBLE, TEXT, schema
 from tallyhouse.sources.scratch import checkpoint
@@ -24,7 +25,8 @@ def forecast_volume(fact: DataFrame, junk: DataFrame, horizon_days: int = 28) ->
     the slope pools the weekdays. Days without rows count as 0 and only enter through the mean
     days, which follow from the length of the history.
     """
-    days = checkpoint(on_calendar(fact).join(junk, "junk_key").groupBy("channel", "date").count())
+    with_channel = join_evenly(on_calendar(fact), junk, ["junk_key"], "inner")
+    days = checkpoint(with_channel.groupBy("channel", "date").count())
     first, last = days.agg(F.min("date"), F.max("date")).first()
     length = (last - first).days + 1 if first else 0
     if length < SHORTEST_HISTORY.days:

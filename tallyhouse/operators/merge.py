@@ -1,14 +1,16 @@
 """SQL's MERGE (update when matched, else insert) for DataFrames and Parquet tables.
 
-The stored side is by far the larger one. It is therefore searched by its key alone, and whole rows
-are only joined with the matches. These are few, so Spark can usually broadcast them.
+The changes must not repeat a key. A key stored twice stays twice, and nulls overwrite values. A
+null key matches nothing; pass a struct as the key to let nulls match each other.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import FILE, Table, files_of
 
@@ -16,46 +18,47 @@ _KEY = "_key"
 
 
 def find_matches(stored: DataFrame, changes: DataFrame, key: Column, *keep: str) -> DataFrame:
-    """The key of every stored row that a change hits, and the row's columns ``keep``."""
-    return _with_key_in(stored, changes.select(key.alias(_KEY)), key).select(_KEY, *keep)
+    """The distinct keys, with the columns ``keep``, of the stored rows that a change hits."""
+    # Copies of a key compress so well that Spark wouldn't see the skew they cause in the join.
+    keys = stored.select(key.alias(_KEY), *keep).distinct()
+    return keys.join(changes.select(key.alias(_KEY)), _KEY, "left_semi")
 
 
-def merged(
-    stored: DataFrame, changes: DataFrame, key: Column, matches: DataFrame | None = None
-) -> DataFrame:
-    """``stored`` after each change has overwritten all rows with its key, or has been added.
-
-    ``changes`` must not repeat a key. A key stored twice stays twice, and nulls overwrite values.
-    A null key matches nothing; pass a struct as ``key`` to let nulls match each other. Pass the
-    result of ``find_matches`` if it is at hand.
-    """
-    if matches is None:
-        matches = find_matches(stored, changes, key)
-    stored, changes = stored.withColumn(_KEY, key), changes.withColumn(_KEY, key)
-    matched = matches.distinct()
-    unchanged = stored.join(matched, _KEY, "left_anti")
-    updated = matches.select(_KEY).join(changes, _KEY)
-    inserted = changes.join(matched, _KEY, "left_anti")
-    return unchanged.unionByName(updated).unionByName(inserted).drop(_KEY)
+def merged(stored: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
+    """``stored`` after each change has overwritten all rows with its key, or has been added."""
+    inserts = _without_match(changes, find_matches(stored, changes, key), key)
+    return _overwritten(stored, changes, key).unionByName(inserts)
 
 
 def upsert(table: Table, changes: DataFrame, key: Column, marks: dict | None = None) -> None:
-    """Store the result of ``merged``. Of a large table, only files with a match are rewritten.
+    """Merge ``changes`` into ``table``, or create it from them.
 
-    Creates the table if it is missing. ``changes`` is read more than once, so it should come from
-    stored files; ``stage_and_upsert`` takes any frame.
+    A large table is searched by its key alone, and only files with a match are rewritten. Their
+    rows meet just the changes that match. Those are few and, once staged, of a known size, so
+    they can often be broadcast.
+
+    ``changes`` is read more than once and should come from files; see ``stage_and_upsert``.
     """
     if table.is_small():
         table.rewrite(lambda stored: merged(stored, changes, key), marks=marks)
         return
-    with staged(table.spark, find_matches(table.read_with_files(), changes, key, FILE)) as matches:
-        table.rewrite(lambda stored: merged(stored, changes, key, matches), matches, marks)
+    with (
+        staged(table.spark, find_matches(table.read_with_files(), changes, key, FILE)) as matches,
+        staged(table.spark, _with_match(changes, matches, key)) as updates,
+    ):
+        inserts = _without_match(changes, matches, key)
+        table.rewrite(
+            lambda stored: _overwritten(stored, updates, key).unionByName(inserts), matches, marks
+        )
 
 
 def stage_and_upsert(
     table: Table, changes: DataFrame, key: Column, marks: dict | None = None
 ) -> None:
     """Write ``changes`` to a staging table, upsert it and remove it."""
+    if not table.exists():
+        table.replace(changes, marks)
+        return
     with staged(table.spark, changes) as staging:
         upsert(table, staging, key, marks)
 
@@ -69,11 +72,21 @@ def possible_matches(table: Table, rows: DataFrame, key: Column) -> Iterator[Dat
     if table.is_small():
         yield table.read()
         return
+    stored = table.read_with_files().withColumn(_KEY, key)
     wanted = rows.select(key.alias(_KEY)).distinct()
-    found = _with_key_in(table.read_with_files(), wanted, key).select(_KEY, FILE)
-    with staged(table.spark, found) as matches:
-        yield _with_key_in(table.scan(files_of(matches)), matches, key).drop(_KEY)
+    with staged(table.spark, find_matches(stored, wanted, F.col(_KEY), FILE)) as matches:
+        yield _with_match(table.scan(files_of(matches)), matches, key)
+
+
+def _overwritten(stored: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
+    updates = changes.select(key.alias(_KEY), F.struct(*stored.columns).alias("_new"))
+    values = [f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in stored.columns]
+    return join_evenly(stored.withColumn(_KEY, key), updates, [_KEY]).selectExpr(*values)
+
+
+def _with_match(rows: DataFrame, matches: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn(_KEY, key).join(matches, _KEY, "left_semi").drop(_KEY)
 
 
-def _with_key_in(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
-    return rows.withColumn(_KEY, key).join(keys, _KEY, "left_semi")
+def _without_match(rows: DataFrame, matches: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn(_KEY, key).join(matches, _KEY, "left_anti").drop(_KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import greatest_row, new_rows
-from tallyhouse.operators.lookup import key_after_join
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
 from tallyhouse.plans.star import fact_rows
 from tallyhouse.sources.scratch import materialize
@@ -49,8 +49,8 @@ def backfill_fact(fact: Table, silver: DataFrame) -> DataFrame:
     """
     key = "transaction_id"
     missing = materialize(new_rows(silver.select(key), fact.read().select(key)))
-    versions = silver.join(missing, key, "left_semi").withColumn("id", key_after_join(key))
-    written = fact.append(fact_rows(greatest_row(versions, ["id"], ["transaction_date"])))
+    versions = join_evenly(silver, missing, [key], "left_semi").select(silver.columns)
+    written = fact.append(fact_rows(greatest_row(versions, [key], ["transaction_date"])))
     log.info("fact: %d transactions added from silver", written.row_count)
     return fact.scan(written.paths)
 

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.silver import clean, fill_missing, latest_versions
 from tallyhouse.plans.star import (
     CUSTOMER,

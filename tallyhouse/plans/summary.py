@@ -28,12 +28,11 @@ def refresh(summary: Table, fact_before: DataFrame, staged: DataFrame) -> None:
     """
     columns, key = ["transaction_id", "date_key", "transaction_amount"], F.col("transaction_id")
     fact_before, staged = fact_before.select(columns), staged.select(columns)
-    matches = materialize(find_matches(fact_before, staged, key, "date_key"))
-    days = matches.select("date_key").union(staged.select("date_key")).distinct().toDF("day")
+    left = find_matches(fact_before, staged, key, "date_key").select("date_key")
+    days = materialize(left.union(staged.select("date_key")).distinct().toDF("day"))
 
     is_touched = F.col("date_key").eqNullSafe(F.col("day"))
-    after = merged(fact_before, staged, key, matches)
-    totals = summarise(after.join(days, is_touched, "left_semi"))
+    totals = summarise(merged(fact_before.join(days, is_touched, "left_semi"), staged, key))
     changes = days.join(totals, is_touched, "left").select(
         F.col("day").alias("date_key"),
         F.zeroifnull("transactions").alias("transactions"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import key_after_join
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import read_table
@@ -35,12 +35,8 @@ def conflicts(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.count_distinct("batch_id").alias("batches"))
         .where("deliveries > 1")
     )
-    versions = (
-        bronze.join(repeated, "transaction_id", "left_semi")
-        .select(key_after_join(*SILVER.names).alias("version"))
-        .distinct()
-        .select("version.*")
-    )
+    rows = bronze.select(SILVER.names)
+    versions = join_evenly(rows, repeated, ["transaction_id"], "left_semi").distinct()
 
     def name_if_it_differs(name: str) -> Column:
         some_are_null = F.count(name).between(1, F.count("*") - 1)

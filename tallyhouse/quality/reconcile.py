@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import key_after_join
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.schemas import FACT, MEASURE_COLUMNS
 from tallyhouse.sources.snapshot import read_table
 
@@ -15,14 +15,13 @@ def preview_merge(staged: DataFrame, published: DataFrame) -> DataFrame:
     """For each staged row, whether it inserts, updates or repeats, and the columns that change."""
     bit_of = {name: 1 << position for position, name in enumerate(FACT.names[1:])}
     differences = reduce(
-        add, [F.expr(f"if(old.{name} <=> new.{name}, 0, {bit})") for name, bit in bit_of.items()]
+        add, [F.expr(f"if({name} <=> new.{name}, 0, {bit})") for name, bit in bit_of.items()]
     )
+    incoming = staged.select("transaction_id", F.struct(*bit_of).alias("new"))
     matches = (
-        published.alias("old")
-        .join(staged.alias("new"), "transaction_id")
-        .groupBy(key_after_join("transaction_id").alias("id"))
+        join_evenly(published, incoming, ["transaction_id"], "inner")
+        .groupBy("transaction_id")
         .agg(F.count("*").alias("matched_rows"), F.bit_or(differences).alias("changed"))
-        .select("id.*", "matched_rows", "changed")
     )
     changed = F.col("changed")
     action = F.when(changed.isNull(), "insert").when(changed > 0, "update").otherwise("unchanged")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_cents, total_amount
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.operators.quantiles import percentile
 from tallyhouse.plans.star import on_calendar
@@ -16,7 +17,7 @@ DURATION_PERCENTILES = (50, 95, 99)
 def top_merchants(fact: DataFrame, junk: DataFrame, top: int = 10) -> DataFrame:
     """Each channel's merchants with the highest total amount; ties go to the least merchant id."""
     totals = (
-        fact.join(junk, "junk_key")
+        join_evenly(fact, junk, ["junk_key"], "inner")
         .groupBy("channel", "merchant_id")
         .agg(
             F.count("*").alias("transactions"),
@@ -50,8 +51,7 @@ def service_levels(fact: DataFrame, junk: DataFrame) -> DataFrame:
     """
     group = ["year", "month", "channel"]
     histogram = checkpoint(
-        on_calendar(fact)
-        .join(junk, "junk_key", "left")
+        join_evenly(on_calendar(fact), junk, ["junk_key"])
         .withColumns({"year": F.year("date"), "month": F.month("date")})
         .groupBy(*group, F.col("transaction_duration").alias("duration"))
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, time_in_calendar
 from tallyhouse.functions.numbers import is_finite, to_cents, total_amount
 from tallyhouse.operators.dedup import greatest_row
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ordered import with_running_total
 from tallyhouse.plans.star import CUSTOMER, on_calendar
 from tallyhouse.sources.scratch import checkpoint

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.dimensions import read_dimensions
 from tallyhouse.plans.star import DIMENSIONS, calendar
 from tallyhouse.schemas import MEASURE_COLUMNS

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_day
 from tallyhouse.functions.numbers import to_cents, total_amount
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.plans.star import on_calendar
 from tallyhouse.sources.snapshot import read_table
 
@@ -39,8 +40,7 @@ def daily_totals(fact: DataFrame) -> DataFrame:
 def monthly_trend(fact: DataFrame, types: DataFrame) -> DataFrame:
     """Totals per month and type, relative to the month before and the same month a year before."""
     months = (
-        on_calendar(fact)
-        .join(types, "transaction_type_key", "left")
+        join_evenly(on_calendar(fact), types, ["transaction_type_key"])
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "transaction_type")
         .agg(F.count("*").alias("transactions"), to_cents(total_amount()).alias("total_amount"))
     )
@@ -58,8 +58,7 @@ def monthly_trend(fact: DataFrame, types: DataFrame) -> DataFrame:
 def location_ranking(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Per quarter, each known location's rank by amount and its share of the transactions."""
     totals = (
-        on_calendar(fact)
-        .join(locations, "location_key")
+        join_evenly(on_calendar(fact), locations, ["location_key"], "inner")
         .groupBy(F.year("date").alias("year"), F.quarter("date").alias("quarter"), "location")
         .agg(F.count("*").alias("transactions"), to_cents(total_amount()).alias("total_amount"))
     )
@@ -79,9 +78,9 @@ def subtotals(fact: DataFrame, junk: DataFrame, types: DataFrame) -> DataFrame:
     to the eight groupings.
     """
     axes = ["year", "channel", "transaction_type"]
+    with_channel = join_evenly(fact, junk, ["junk_key"])
     cells = (
-        fact.join(junk, "junk_key", "left")
-        .join(types, "transaction_type_key", "left")
+        join_evenly(with_channel, types, ["transaction_type_key"], keys_from=fact)
         .withColumn("year", F.year(calendar_day()))
         .groupBy(*axes, "customer_key")
         .agg(F.count("*").alias("rows"), total_amount().alias("amount"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, nearest_source
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.snapshot import read_table
 
@@ -49,9 +49,7 @@ def account_groups(bronze: DataFrame) -> DataFrame:
     groups = accounts.groupBy("component").agg(
         F.min("account_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return look_up(accounts, groups, ["component"], ["group_id", "group_size"]).select(
-        "account_id", "group_id", "group_size"
-    )
+    return join_evenly(accounts, groups, ["component"]).drop("component")
 
 
 def distance_to_flagged(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.sources.snapshot import read_table
 
 PERCENT_LEVELS = (25, 50, 75, 95, 99)
@@ -14,10 +15,6 @@ KEY_COLUMNS = ("account_id", "device_id", "merchant_id", "location")
 # A percentile's position is off by at most one row in this many.
 _QUANTILE_ACCURACY = 2000
 
-# With this many counters, a count is off by less than 0.1% of the cells.
-_COUNTERS = 3000
-_MERGE_GROUPS = 256
-
 
 def amount_quantiles(silver: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """Per channel, type and percent level, an actual amount at very nearly that position."""
@@ -40,27 +37,7 @@ def hot_keys(
 
     At the default, every value with 1% is reported and none with less than 0.5%.
     """
-    # Sketches are merged in two steps, so that no task has to merge those of all partitions.
-    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-    sketches = (
-        rows.unpivot([], list(columns), "column_name", "key")
-        .where("key IS NOT NULL")
-        .groupBy("column_name", merge_group)
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key, {_COUNTERS}) AS sketch"),
-            F.count("*").alias("cells"),
-        )
-    )
-    merged = f"approx_top_k_combine(sketch, {_COUNTERS})"
-    return (
-        sketches.groupBy("column_name")
-        .agg(
-            F.expr(f"approx_top_k_estimate({merged}, {_COUNTERS}) AS top"),
-            F.sum("cells").alias("total_rows"),
-        )
-        .select("column_name", F.inline("top").alias("key_value", "rows_estimate"), "total_rows")
-        .where(F.col("rows_estimate") >= share * F.col("total_rows"))
-    )
+    return frequent_values(rows, columns, share)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

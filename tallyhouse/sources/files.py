@@ -1,10 +1,13 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import accumulate
 from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -93,3 +96,14 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+def fit_within(spark: SparkSession, paths: Iterable[str], limit: int) -> bool:
+    """Whether the files and folders have at most ``limit`` bytes. Stops as soon as they don't."""
+    sizes = (Location(spark, path).size() for path in paths)
+    return all(total <= limit for total in accumulate(sizes))
+
+
+def plain_path(uri: str) -> str:
+    """A file's URI as reported by Spark, in the form that ``Location.qualified`` gives."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))

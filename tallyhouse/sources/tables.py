@@ -9,20 +9,17 @@ A table has one writer at a time. Data of earlier versions is never deleted here
 """
 
 import json
-import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import accumulate
 from posixpath import basename, dirname
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, fit_within, plain_path
 
 FILE = "_file"
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
@@ -53,7 +50,7 @@ def write_whole(rows: DataFrame, target: Location, partition_by: str | None = No
 
 def files_of(rows: DataFrame) -> list[str]:
     """The files that hold ``rows``, which must derive from ``Table.read_with_files``."""
-    return [_plain_path(row[FILE]) for row in rows.select(FILE).distinct().collect()]
+    return [plain_path(row[FILE]) for row in rows.select(FILE).distinct().collect()]
 
 
 class Journal:
@@ -129,8 +126,7 @@ class Table:
     def is_small(self) -> bool:
         """Whether rewriting the whole table is cheaper than looking for the files to rewrite."""
         limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-        sizes = (Location(self.spark, path).size() for path in self.version().paths)
-        return all(total <= limit for total in accumulate(sizes))
+        return fit_within(self.spark, self.version().paths, limit)
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them, whatever is written later."""
@@ -239,7 +235,7 @@ class Table:
 
     def _paths_without(self, paths: list[str], dropped: set[str]) -> list[str]:
         """``paths`` minus some files; a folder that loses any is listed file by file."""
-        files = {_plain_path(uri) for uri in self.scan(paths).inputFiles()}
+        files = {plain_path(uri) for uri in self.scan(paths).inputFiles()}
         if not dropped <= files:
             raise RuntimeError(f"{self.folder} changed while it was being rewritten")
         opened = {dirname(file) for file in dropped}.intersection(paths)
@@ -277,8 +273,3 @@ class Store:
         """Point session views of the same names at the tables' current versions, for SQL."""
         for name in names or self.folder.names():
             self[name].read().createOrReplaceTempView(name)
-
-
-def _plain_path(uri: str) -> str:
-    """A file's URI as reported by Spark, in the form that ``Location.qualified`` gives."""
-    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))

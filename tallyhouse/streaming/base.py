@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Table
 
 REPLAY_DELIVERIES = 2
+SMALL_STATE_PARTITIONS = 16
 
 
 class MicroBatch:
@@ -25,6 +26,18 @@ class MicroBatch:
         return self.marks.items() <= table.version().marks.items()
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for streams with little state.
+
+    A stream keeps a state store per shuffle partition and commits each one in every micro-batch.
+    """
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(partitions, min(int(spark.conf.get(partitions)), SMALL_STATE_PARTITIONS))
+    return session
+
+
 def for_each_batch(
     stream: DataFrame, checkpoint: Location, handle: Callable[[MicroBatch], object]
 ) -> DataStreamWriter:

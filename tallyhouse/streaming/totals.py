@@ -1,7 +1,7 @@
 """Live totals per day and per sliding window.
 
 Their state has a row per day, or per quarter hour and channel, so it grows with the time covered
-and not with the traffic.
+and not with the traffic. Read their input in a ``small_state_session``.
 """
 
 from functools import partial
@@ -17,7 +17,13 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import MicroBatch, for_each_batch, keep_current, replay
+from tallyhouse.streaming.base import (
+    MicroBatch,
+    for_each_batch,
+    keep_current,
+    replay,
+    small_state_session,
+)
 
 DAY_TOTALS = schema(
     transaction_day=DATE,
@@ -94,6 +100,7 @@ def sliding_windows(quarter_hours: DataFrame, length: str = "1 hour") -> DataFra
 
 def stream_daily_totals_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze as a stream and return the on-time and late totals per transaction day."""
+    spark = small_state_session(spark)
     folder = work_folder(spark, "stream-days")
     totals = Table(folder / "totals", DAY_TOTALS)
     replay(
@@ -108,6 +115,7 @@ def stream_daily_totals_late_split(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_sliding_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay silver as a stream and return each channel's traffic per sliding hour."""
+    spark = small_state_session(spark)
     folder = work_folder(spark, "stream-windows")
     totals = Table(folder / "quarter-hours", QUARTER_HOURS)
     job = partial(total_quarter_hours, totals=totals, checkpoint=folder / "checkpoint")

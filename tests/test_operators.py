@@ -14,7 +14,7 @@ from tallyhouse.operators import ordered
 from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.operators.dedup import greatest_row, new_rows
 from tallyhouse.operators.graph import connected_components, nearest_source
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.joins import join_evenly, look_up
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.quantiles import with_median_and_spread
 from tallyhouse.operators.trailing import with_trailing_sums
@@ -65,6 +65,18 @@ def test_look_up_keeps_the_row_count_and_prefers_the_least_value(spark):
     )
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = frame(spark, "key string, position int, weight int", skewed_rows() * 2)
+    other = frame(spark, PAIRS, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)])
+    assert_same_rows(join_evenly(rows, other, ["key"], how), rows.join(other, "key", how))
+
+
+def test_a_salted_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(ValueError, match="same types"):
+        join_evenly(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("small_table_bytes", [0, 2**30])
 def test_upsert_follows_sql_merge(spark, folder, configure, small_table_bytes):
     configure({SMALL_TABLE_SETTING: small_table_bytes})

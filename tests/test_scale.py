@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import greatest_row
-from tallyhouse.operators.lookup import look_up
-from tallyhouse.operators.merge import possible_matches, upsert
+from tallyhouse.operators.joins import join_evenly, look_up
+from tallyhouse.operators.merge import find_matches, merged, possible_matches, upsert
 from tallyhouse.operators.ordered import SLICE_ROWS_SETTING, with_previous, with_running_total
 from tallyhouse.plans.silver import clean
 from tallyhouse.plans.star import fact_rows
@@ -27,21 +27,20 @@ PARTITIONS = 16
 
 @pytest.fixture
 def lopsided(spark, configure):
-    """Bronze rows of which half share one id and one account, in a session without broadcasts."""
+    """Bronze rows of which half share one id and one account, with no help from Spark."""
     configure(
         {
             SLICE_ROWS_SETTING: 500,
             "spark.sql.shuffle.partitions": PARTITIONS,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            "spark.sql.adaptive.skewJoin.enabled": False,
         }
     )
     key = F.expr("if(id % 2 = 0, 'hot', string(id))")
     usual = {name: F.lit(value) for name, value in bronze_row("T").items()}
     varying = {"transaction_id": key, "account_id": key, "transaction_amount": F.sqrt("id")}
-    return spark.range(ROWS, numPartitions=8).withColumns(usual | varying)
+    return spark.range(ROWS, numPartitions=PARTITIONS).withColumns(usual | varying)
 
 
 def largest_partition(rows) -> int:
@@ -82,17 +81,38 @@ def test_a_busy_accounts_velocity_is_spread_over_tasks(lopsided):
     assert largest_partition(result) < 3 * ROWS / PARTITIONS
 
 
-def test_a_lookup_splits_its_hot_key(lopsided):
-    accounts = lopsided.selectExpr("account_id", "id AS first")
-    assert "skew=true" in final_plan(look_up(lopsided, accounts, ["account_id"], ["first"]))
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_join_spreads_identical_rows(lopsided, how):
+    copies = lopsided.select("account_id")
+    result = join_evenly(copies, copies.distinct(), ["account_id"], how)
+    assert result.count() == ROWS and largest_partition(result) < 3 * ROWS / PARTITIONS
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("1m", True), ("100b", False), ("-1", False)])
+def test_a_dimension_is_broadcast_only_within_the_limit(
+    spark, sample_data, configure, limit, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    data_dir = str(sample_data / "sf0.001")
+    fact, customers = (read_table(spark, data_dir, x) for x in ("fact_published", "dim_customer"))
+    plan = final_plan(look_up(fact, customers, ["customer_key"], ["customer_age"]))
+    assert ("Broadcast" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
 
 
 def test_checks_split_a_hot_id_in_their_joins(lopsided):
-    # Spark measures skew in compressed bytes, so the hot id's rows must weigh as much as others.
-    fact = fact_rows(clean(lopsided.withColumn("account_id", F.expr("string(id)"))))
+    fact = fact_rows(clean(lopsided))
     staged = fact_rows(clean(lopsided.where("id < 2")))
-    assert "skew=true" in final_plan(preview_merge(staged, fact))
-    assert "skew=true" in final_plan(conflicts(lopsided))
+    for check in (preview_merge(staged, fact), conflicts(lopsided)):
+        assert re.search(r"hashpartitioning\(transaction_id#\d+, _salt", final_plan(check))
+
+
+def test_a_merge_spreads_rows_without_a_key_and_finds_a_hot_key_once(lopsided):
+    stored, key = lopsided.select("transaction_id", "id"), F.col("transaction_id")
+    assert rows_of(find_matches(stored, stored.where("id = 0"), key)) == [("hot",)]
+
+    stored = stored.replace("hot", None)
+    result = merged(stored, stored.where("id < 4"), key)
+    assert largest_partition(result) < 3 * ROWS / PARTITIONS
 
 
 @pytest.mark.usefixtures("as_if_large")
