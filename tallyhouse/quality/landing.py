@@ -12,13 +12,14 @@ from tallyhouse.functions import json_lines
 from tallyhouse.functions.dates import transaction_time
 from tallyhouse.functions.numbers import decimal_number, whole_int
 from tallyhouse.schemas import FEED_FIELDS, INT, NUMBER_FIELDS, TEXT, FeedField
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, fit_within, plain_path
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_SMALL_INPUT_BYTES = 256 * 2**20
 _REJECTED = schemas.schema(line_id=schemas.LONG, file_name=TEXT, reason=TEXT, line_text=TEXT)
 
 
@@ -46,7 +47,8 @@ def validate(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its typed record and the first ``reason`` to reject it, or null."""
     line, tokens = F.col("line_text"), F.col("tokens")
     records = (
-        lines.where(json_lines.has_content(line))
+        _on_all_cores(lines)
+        .where(json_lines.has_content(line))
         .withColumn("tokens", json_lines.field_tokens(line, FEED_FIELDS))
         .withColumns({field.column: _value(tokens[field.column], field) for field in FEED_FIELDS})
     )
@@ -143,7 +145,16 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _objects(lines: DataFrame, tokens: Column) -> DataFrame:
     """Add ``tokens`` through a generator: a filter on a plain column would parse lines again."""
-    return lines.withColumn("tokens", F.explode_outer(F.array(tokens)))
+    return _on_all_cores(lines).withColumn("tokens", F.explode_outer(F.array(tokens)))
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal out an input of too few splits: parsing a line costs far more than moving it."""
+    spark = lines.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, lines.inputFiles()
+    if 0 < len(files) < cores and fit_within(spark, map(plain_path, files), _SMALL_INPUT_BYTES):
+        return lines.repartition(cores, "line_id")
+    return lines
 
 
 def _value(token: Column, field: FeedField) -> Column:

@@ -1,16 +1,14 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.graph import TASK_EDGES_SETTING
-from tallyhouse.operators.ordered import SLICE_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import SMALL_TABLE_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_data_folder
+from tests.support import AS_IF_LARGE, changed_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,33 +42,13 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths meant for large ones."""
-    configure(
-        {
-            SLICE_ROWS_SETTING: 16,
-            SMALL_TABLE_SETTING: 0,
-            TASK_EDGES_SETTING: 30,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 30,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

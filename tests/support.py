@@ -3,7 +3,8 @@
 import hashlib
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -16,9 +17,36 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.batches import BATCH_FILE_FORMAT, BATCH_ID_FORMAT
+from tallyhouse.operators.graph import TASK_EDGES_SETTING
+from tallyhouse.operators.ordered import SLICE_ROWS_SETTING
 from tallyhouse.plans.publish import STAR_TABLES
+from tallyhouse.sources.tables import SMALL_TABLE_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 
+# Settings that make small inputs take the paths meant for large ones.
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: 16,
+    SMALL_TABLE_SETTING: 0,
+    TASK_EDGES_SETTING: 30,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 30,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def md5(text: str) -> str:
     return hashlib.md5(text.encode()).hexdigest()

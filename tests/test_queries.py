@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import find_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, changed_settings, run_sql
 
 QUERIES = find_queries()
 
@@ -21,12 +22,27 @@ def sql_for(name: str) -> str | None:
 STATED = [name for name in QUERIES if sql_for(name)]
 
 
-def check(spark, name: str, data_dir) -> None:
-    result, expected = QUERIES[name](spark, str(data_dir)), run_sql(data_dir, sql_for(name))
+def check(spark, name: str, data_dir: str) -> None:
+    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, sql_for(name))
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, sample_data, awkward_data, empty_data):
+    """The selected queries' checks on one data folder, running side by side to save time."""
+    kind = request.param
+    folders = {"sample": str(sample_data / "sf0.01"), "awkward": awkward_data, "empty": empty_data}
+    tests = [item for item in request.session.items if "checks" in item.fixturenames]
+    selected = [t.callspec.params["name"] for t in tests if t.callspec.params["checks"] == kind]
+    with (
+        changed_settings(spark, AS_IF_LARGE if kind == "awkward" else {}),
+        ThreadPoolExecutor(6) as pool,
+    ):
+        yield {name: pool.submit(check, spark, name, folders[kind]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_the_queries_without_sql_are_those_tested_by_other_means():
     assert set(QUERIES) - set(STATED) == {
         "approx_active_customers",
@@ -42,16 +58,5 @@ def test_the_queries_without_sql_are_those_tested_by_other_means():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data / "sf0.01")
-
-
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_a_query_equals_its_sql(checks, name):
+    checks[name].result()

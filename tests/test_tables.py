@@ -63,6 +63,19 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert table.superseded() == []
 
 
+def test_a_replacement_fails_rather_than_lose_rows_appended_meanwhile(spark, table, monkeypatch):
+    def write_while_another_appends(*arguments):
+        other = Table(table.folder, IDS)
+        other.append(spark.range(5, 6))
+        return other.write(*arguments)
+
+    table.replace(spark.range(1))
+    monkeypatch.setattr(table, "write", write_while_another_appends)
+    with pytest.raises(FileExistsError):
+        table.replace(table.read())
+    assert ids(table.read()) == [0, 5]
+
+
 def test_rows_of_another_type_are_refused(spark, table):
     with pytest.raises(ValueError, match="id"):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
