@@ -74,7 +74,11 @@ def score_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An anomaly score, with its parts, for every bronze transaction."""
+    """An anomaly score, with its parts, for every bronze transaction.
+
+    Higher is more unusual. Sort by ``anomaly_score`` for a review queue; ``main_reason`` tells
+    where to look.
+    """
     bronze = read_table(spark, data_dir, "bronze_transactions")
     return score_transactions(bronze, read_table(spark, data_dir, "silver_history"))
 

@@ -59,6 +59,10 @@ def forecast_volume(fact: DataFrame, junk: DataFrame, horizon_days: int = 28) ->
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's expected transactions for the four weeks after the published fact ends."""
+    """Each channel's expected transactions for the four weeks after the published fact ends.
+
+    The forecast is a straight trend plus a weekday pattern, and isn't clipped at 0. Less than two
+    weeks of history give no rows.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return forecast_volume(fact, read_table(spark, data_dir, "dim_junk"))

@@ -95,7 +95,10 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def occupation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted occupation for every stored customer, learnt from the training split alone."""
+    """A predicted occupation for every stored customer, learnt from the training split alone.
+
+    The guesses are meant for the ``split`` 'unknown'. Those for 'test' show how far to trust them.
+    """
     customers = read_table(spark, data_dir, CUSTOMER.name)
     fact = read_table(spark, data_dir, "fact_published")
     features = checkpoint(customer_features(customers, fact))

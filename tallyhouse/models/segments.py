@@ -43,7 +43,11 @@ def segment_customers(fact: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of the published fact's customers."""
+    """Five segments of the published fact's customers.
+
+    There is one row per customer. The segments' numbers carry no meaning and may change when the
+    data does.
+    """
     return segment_customers(read_table(spark, data_dir, "fact_published"))
 
 

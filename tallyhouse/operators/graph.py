@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_evenly
 from tallyhouse.sources.scratch import checkpoint, materialize
 
 TASK_EDGES_SETTING = "spark.tallyhouse.edgesPerTask"
@@ -67,8 +68,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _relabel(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Give the nodes of a pass the components that later passes found for their roots."""
-    final = upper.toDF("component", "final")
-    return lower.join(checkpoint(final), "component", "left").select(
+    final = materialize(upper.toDF("component", "final"))
+    return join_evenly(lower, final, ["component"]).select(
         "node", F.coalesce("final", "component").alias("component")
     )
 
@@ -126,26 +127,26 @@ def _search_small_components(
     A row is either an edge, or a frontier node ``a`` with its ``source``.
     """
     limit = _edges_per_task(edges)
-    components = checkpoint(connected_components(edges).withColumnRenamed("node", "a"))
+    components = materialize(connected_components(edges).withColumnRenamed("node", "a"))
+    starts = frontier.withColumnRenamed("node", "a")
+    rows = edges.select("a", "b").unionByName(starts, allowMissingColumns=True)
     rows = checkpoint(
-        edges.select("a", "b")
-        .unionByName(frontier.withColumnRenamed("node", "a"), allowMissingColumns=True)
-        .join(components, "a", "left")
-        .withColumn("component", F.coalesce("component", "a"))
+        join_evenly(rows, components, ["a"]).withColumn("component", F.coalesce("component", "a"))
     )
-    reached = checkpoint(
+    sizes = materialize(
         rows.groupBy("component")
         .agg(F.count("*").alias("size"), F.count("source").alias("sources"))
         .where("sources > 0")
     )
     fits = F.col("size") <= limit
-    small_rows, large = reached.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
+    small_rows, large = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
 
+    reached = join_evenly(rows, sizes, ["component"], "inner")
     parallelism = edges.sparkSession.sparkContext.defaultParallelism
     bundles = max(parallelism, (small_rows or 0) // limit + 1)
     return (
-        _search_in_tasks(rows.join(reached.where(fits), "component", "left_semi"), bundles),
-        checkpoint(rows.join(reached.where(~fits), "component", "left_semi")) if large else None,
+        _search_in_tasks(reached.where(fits), bundles),
+        materialize(reached.where(~fits).select("a", "b", "source")) if large else None,
     )
 
 

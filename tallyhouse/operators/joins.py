@@ -28,13 +28,13 @@ def join_evenly(
 ) -> DataFrame:
     """A left, inner, semi or anti join with a side ``other`` that has few rows per key.
 
-    If the files that ``other`` is derived from are within the session's broadcast limit, it is
-    broadcast. Otherwise one pass finds the hot keys, null included, and these are salted. That
-    pass reads ``keys_from``, if there is a cheaper frame than ``rows`` with the same keys.
+    If the files that ``other`` comes from are within the session's broadcast limit, Spark is left
+    to broadcast it. Otherwise one pass finds the hot keys, null included, and these are salted.
+    That pass reads ``keys_from``, if there is a cheaper frame than ``rows`` with the same keys.
     """
     spark, files = rows.sparkSession, other.inputFiles()
     if files and fit_within(spark, map(plain_path, files), _broadcast_limit(spark)):
-        return rows.join(F.broadcast(other), list(on), how)
+        return rows.join(other, list(on), how)
 
     if rows.select(*on).dtypes != other.select(*on).dtypes:
         raise ValueError(f"{on} must have the same types on both sides, to hash alike")

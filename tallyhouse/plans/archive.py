@@ -22,7 +22,11 @@ def archive_successful(bronze: Bronze, runs: DataFrame) -> list[str]:
 
 
 def archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the done batches of a live copy of bronze; per batch, the rows in each place."""
+    """Archive the done batches of a live copy of bronze; per batch, the rows in each place.
+
+    A batch is done once the scheduler's log has a successful run for it. It moves whole, so one of
+    its two counts is 0.
+    """
     bronze = new_warehouse(spark, "archive").bronze
     rows = read_table(spark, data_dir, "bronze_transactions")
     bronze.restore(rows.withColumn("file_name", file_of_batch(F.col("batch_id"))))

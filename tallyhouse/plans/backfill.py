@@ -56,7 +56,10 @@ def backfill_fact(fact: Table, silver: DataFrame) -> DataFrame:
 
 
 def fact_backfill_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the published fact from the silver history; returns the rows that were added."""
+    """Repair the published fact from the silver history; returns the rows that were added.
+
+    Transactions whose publishing failed are restored; those already published aren't touched.
+    """
     fact = start_from(new_warehouse(spark, "backfill").published.fact, data_dir, "fact_published")
     return backfill_fact(fact, read_table(spark, data_dir, "silver_history"))
 

@@ -83,6 +83,9 @@ class BatchFolder:
 
 
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Cut the captured exports into batches, store them and tell which line went where."""
+    """Cut the captured exports into batches, store them and tell which line went where.
+
+    Only the last batch can be short. All records carry the time of this run as ``ingested_at``.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     return BatchFolder(work_folder(spark, "batches")).write(lines, batch_size)

@@ -55,7 +55,11 @@ def publish_batches(warehouse: Warehouse, cleaned: DataFrame, marks: dict) -> No
 
 
 def catch_up_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bronze batches without a successful run into the published star; one row each."""
+    """Load the bronze batches without a successful run into the published star; one row each.
+
+    A row tells how many of the batch's rows were read and kept, how many ids it updated and
+    inserted, and how large the published fact is after it.
+    """
     warehouse = new_warehouse(spark, "catch-up")
     start_dimensions(warehouse.gold, data_dir)
     start_from(warehouse.published.fact, data_dir, "fact_published")

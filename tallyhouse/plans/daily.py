@@ -66,7 +66,11 @@ def arrived_files(warehouse: Warehouse, through: date = date.max) -> dict[date,
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for every captured landing file; returns the published fact afterwards."""
+    """Run the daily job for every captured landing file; returns the published fact afterwards.
+
+    The days run in order on top of the stored dimensions and the published fact, so a later file's
+    version of a transaction replaces an earlier one. Files outside the schedule are left alone.
+    """
     warehouse = _warehouse_with_landing_files(spark, data_dir)
     start_dimensions(warehouse.gold, data_dir)
     start_from(warehouse.published.fact, data_dir, "fact_published")
@@ -77,20 +81,20 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load the captured landing files into an empty warehouse, with mishaps.
 
-    The first day stops after silver and is restarted, and the last day is run twice. The result
-    has, per file, its rows in bronze and in silver and the size of the published fact after it.
+    The first day with rows stops after silver and is restarted, and the last day is run twice.
+    The result has, per file, its rows in bronze and in silver and the size of the published fact
+    after it. These must be the counts of an undisturbed load.
     """
     warehouse = _warehouse_with_landing_files(spark, data_dir)
-    days = list(arrived_files(warehouse))
+    files, has_stopped = arrived_files(warehouse), False
     counts = [no_rows(spark, _LAYER_COUNTS)]
-    for day in days:
+    for day, path in files.items():
         file, earlier = batches.file_for_day(day), warehouse.silver.version()
-        if day == days[0]:
-            extract(warehouse.bronze, landing.find_delivery(warehouse.landing, file))
+        if not has_stopped and extract(warehouse.bronze, path):
             append_to_silver(warehouse.silver, warehouse.waiting([file]))
-            warehouse = Warehouse(warehouse.root)
+            warehouse, has_stopped = Warehouse(warehouse.root), True
         run_day(warehouse, day)
-        if day == days[-1]:
+        if day == max(files):
             run_day(warehouse, day)
         counts.append(_count(warehouse.silver.read_added_since(earlier), file, "silver_rows"))
         counts.append(_count(warehouse.published.fact.read(), file, "published_rows"))

@@ -79,17 +79,27 @@ def start_dimensions(
 
 
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add bronze's unseen accounts to the customer dimension and return it, new rows flagged."""
+    """Add bronze's unseen accounts to the customer dimension and return it, new rows flagged.
+
+    A new customer gets the age and occupation of the account's first batch. Stored rows stay as
+    they are, even if their attributes have changed since.
+    """
     return _load_and_flag(spark, data_dir, CUSTOMER, _cleaned_bronze(spark, data_dir))
 
 
 def dim_junk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add bronze's unseen channel and merchant pairs and return the dimension, new rows flagged."""
+    """Add bronze's unseen channel and merchant pairs and return the dimension, new rows flagged.
+
+    If a '|' inside a value gives several pairs the same key, the least pair stands for it.
+    """
     return _load_and_flag(spark, data_dir, JUNK, _cleaned_bronze(spark, data_dir))
 
 
 def dim_location_and_type_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add bronze's unseen locations and types and return both dimensions, new rows flagged."""
+    """Add bronze's unseen locations and types and return both dimensions, new rows flagged.
+
+    Every spelling is a member of its own, and a missing value is the member 'Unknown'.
+    """
     pairs = _cleaned_bronze(spark, data_dir).select("location", "transaction_type").distinct()
     offered = checkpoint(pairs)
 
@@ -102,7 +112,10 @@ def dim_location_and_type_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every bronze row in the stored dimensions, to see which precede their members."""
+    """Look up every bronze row in the stored dimensions, to see which precede their members.
+
+    A row is ``resolved`` if all four dimensions know it. The dimensions aren't changed.
+    """
     bronze = read_table(spark, data_dir, "bronze_transactions")
     return resolve_keys(bronze, read_dimensions(spark, data_dir))
 

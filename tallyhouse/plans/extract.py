@@ -38,7 +38,11 @@ def extract_all(bronze: Bronze, batch_files: Iterable[Location]) -> list[int]:
 
 
 def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every captured landing file into an empty bronze table and return that table."""
+    """Extract every captured landing file into an empty bronze table and return that table.
+
+    Each line that isn't blank becomes a row with its ``file_name``. Nothing is rejected here: what
+    doesn't fit the schema is null, and ``landing_quarantine`` shows what that loses.
+    """
     warehouse = new_warehouse(spark, "extract")
     landing.write_deliveries(read_table(spark, data_dir, "landing_lines"), warehouse.landing)
     extract_all(warehouse.bronze, landing.deliveries_in(warehouse.landing).values())

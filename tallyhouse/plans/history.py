@@ -57,7 +57,11 @@ def stale_attributes(customers: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's versions, with validity periods, from the silver history."""
+    """Every account's versions, with validity periods, from the silver history.
+
+    A version is valid from its first observation until the next version begins. The last one has no
+    end and ``is_current``.
+    """
     return customer_versions(read_table(spark, data_dir, "silver_history"))
 
 

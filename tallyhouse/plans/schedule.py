@@ -56,7 +56,10 @@ def backlog(bronze: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def resolve_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch number and landing file of every logged run."""
+    """The batch number and landing file of every logged run.
+
+    A run without a date, or for a day outside the schedule, is not ``in_range`` and has no file.
+    """
     return resolve_runs(read_table(spark, data_dir, "batch_runs"))
 
 

@@ -83,7 +83,11 @@ def compact(silver: Table) -> DataFrame:
 
 
 def clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all of bronze into an empty silver table and return that table."""
+    """Clean all of bronze into an empty silver table and return that table.
+
+    There is one row per transaction id: its latest version, with missing values filled and the date
+    read. The counts before and after are logged.
+    """
     silver = new_warehouse(spark, "clean").silver
     bronze = read_table(spark, data_dir, "bronze_transactions")
     append_to_silver(silver, Deliveries.named("bronze_transactions", bronze))
@@ -91,7 +95,10 @@ def clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the silver history; one row per month with its rows before and after."""
+    """Compact the silver history; one row per month with its rows before and after.
+
+    Only rows that are equal in every column are dropped, so all versions of a transaction stay.
+    """
     silver = new_warehouse(spark, "compaction").silver
     return compact(start_from(silver, data_dir, "silver_history"))
 

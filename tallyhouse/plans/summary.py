@@ -42,7 +42,10 @@ def refresh(summary: Table, fact_before: DataFrame, staged: DataFrame) -> None:
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the published fact's summary, refresh it for the staged fact and show both states."""
+    """Store the published fact's summary, refresh it for the staged fact and show both states.
+
+    There is one row per date key. A correction that moves a transaction changes two days.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     summary = Table(work_folder(spark, "daily-summary"), SUMMARY)
     summary.replace(summarise(fact))

@@ -52,7 +52,11 @@ def refresh_gold(
 
 
 def transform_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform all of bronze in one run, on top of the stored dimensions; returns the fact."""
+    """Transform all of bronze in one run, on top of the stored dimensions; returns the fact.
+
+    On the way, silver gets the cleaned rows and the dimensions their new members, so every hashed
+    key of the fact has a member. There is one row per transaction id.
+    """
     warehouse = new_warehouse(spark, "transform")
     start_dimensions(warehouse.gold, data_dir)
     bronze = read_table(spark, data_dir, "bronze_transactions")

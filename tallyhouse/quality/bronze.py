@@ -102,15 +102,26 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each of bronze's columns."""
+    """A profile of each of bronze's columns.
+
+    Nulls, NaN and empty text are counted apart. Ranges cover finite numbers only.
+    """
     return profile_columns(read_table(spark, data_dir, "bronze_transactions"))
 
 
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning would hide in each bronze batch."""
+    """What cleaning would hide in each bronze batch.
+
+    In silver, a filled 0 or 'Unknown' looks like a real value, so these counts can only be taken
+    before. There is one row per batch.
+    """
     return batch_quality(read_table(spark, data_dir, "bronze_transactions"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the transactions of each bronze delivery day are."""
+    """How late the transactions of each bronze delivery day are.
+
+    A row is late if it comes more than a day after its transaction. It then reopens a day that
+    reports have already shown. Rows with an unreadable time are left out.
+    """
     return late_arrivals(read_table(spark, data_dir, "bronze_transactions"))

@@ -55,10 +55,18 @@ def conflicts(bronze: DataFrame) -> DataFrame:
 
 
 def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows duplicate removal takes out of each bronze batch."""
+    """How many rows duplicate removal takes out of each bronze batch.
+
+    Each batch is judged alone. Removed rows that aren't ``identical_copies`` held other values, or
+    had no id.
+    """
     return duplicates_per_batch(read_table(spark, data_dir, "bronze_transactions"))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze transactions that were delivered in more than one version."""
+    """The bronze transactions that were delivered in more than one version.
+
+    For these it matters which version survives. There is one row per id, which names the columns
+    that differ.
+    """
     return conflicts(read_table(spark, data_dir, "bronze_transactions"))

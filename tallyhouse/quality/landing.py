@@ -127,19 +127,30 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def landing_lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number fields of the captured landing lines, cast tolerantly."""
+    """The number fields of the captured landing lines, cast tolerantly.
+
+    There is one row per JSON object. It shows what a producer's quoted numbers, or ages like 45.0,
+    would otherwise cost: the load turns them into null and then 0.
+    """
     return lenient_numbers(read_table(spark, data_dir, "landing_lines"))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the captured landing lines and return the rejected ones."""
+    """Screen the captured landing lines and return the rejected ones.
+
+    The ``reason`` is the first of 'malformed', 'missing_id', 'missing_account', 'wrong_type' and
+    'bad_date' that applies. The line is kept unchanged, so that it can be fixed and sent again.
+    """
     quarantine = Quarantine(work_folder(spark, "quarantine"))
     quarantine.screen(read_table(spark, data_dir, "landing_lines"))
     return quarantine.rejected()
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that arrive in each captured landing file."""
+    """The fields and JSON types that arrive in each captured landing file.
+
+    A renamed or retyped field doesn't fail the load, it just turns null. This is where it shows.
+    """
     return schema_drift(read_table(spark, data_dir, "landing_lines"))
 
 

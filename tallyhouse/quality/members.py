@@ -112,7 +112,11 @@ def spelling_variants(bronze: DataFrame) -> DataFrame:
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact's keys that lead nowhere; no rows if the star is sound."""
+    """The published fact's keys that lead nowhere; no rows if the star is sound.
+
+    An inner join would silently drop these fact rows. There is one row per dimension and key, with
+    all null keys as one.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return orphan_keys(fact, read_dimensions(spark, data_dir))
 
@@ -128,11 +132,17 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def junk_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel and merchant pairs that reports would count as one."""
+    """The channel and merchant pairs that reports would count as one.
+
+    Their key joins both values with '|', so ('a|b', 'c') and ('a', 'b|c') cannot be told apart.
+    """
     bronze = read_table(spark, data_dir, "bronze_transactions")
     return key_collisions(bronze, read_table(spark, data_dir, JUNK.name))
 
 
 def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze spellings that would become dimension members of their own for no good reason."""
+    """The bronze spellings that would become dimension members of their own for no good reason.
+
+    There is one row per column and spelling, with the commonest one of its kind as a proposal.
+    """
     return spelling_variants(read_table(spark, data_dir, "bronze_transactions"))

@@ -65,12 +65,20 @@ def reconcile(silver: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the staged fact would do to the published fact, row by row."""
+    """What merging the staged fact would do to the published fact, row by row.
+
+    The ``action`` is 'insert', 'update' or 'unchanged'. Nothing is written, so a large correction
+    can be reviewed first.
+    """
     staged = read_table(spark, data_dir, "fact_staged")
     return preview_merge(staged, read_table(spark, data_dir, "fact_published"))
 
 
 def silver_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the published fact disagrees with the silver history."""
+    """Where the published fact disagrees with the silver history.
+
+    There is one row per id with a ``finding``: 'missing_in_fact', 'missing_in_silver',
+    'repeated_in_fact', or 'measures_differ' if none of its silver versions agrees with the fact.
+    """
     silver = read_table(spark, data_dir, "silver_history")
     return reconcile(silver, read_table(spark, data_dir, "fact_published"))

@@ -73,17 +73,26 @@ def service_levels(fact: DataFrame, junk: DataFrame) -> DataFrame:
 
 
 def top_merchants_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest merchants of each channel in the published fact."""
+    """The ten largest merchants of each channel in the published fact.
+
+    Size is the total amount over all time. Each merchant comes with its number of customers.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return top_merchants(fact, read_table(spark, data_dir, "dim_junk"))
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each channel is used, from silver, as the fact keeps no time of day."""
+    """When each channel is used, from silver, as the fact keeps no time of day.
+
+    There is one row per channel, weekday and hour, with its share of the channel's transactions.
+    """
     return weekly_rhythm(read_table(spark, data_dir, "silver_history"))
 
 
 def channel_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly durations and login retries of each channel in the published fact."""
+    """Monthly durations and login retries of each channel in the published fact.
+
+    A retry is a transaction that took more than one login attempt. The percentiles are exact.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return service_levels(fact, read_table(spark, data_dir, "dim_junk"))

@@ -142,23 +142,37 @@ def closing_balances(silver: DataFrame) -> DataFrame:
 
 
 def age_occupation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact by its customers' age band and occupation."""
+    """The published fact by its customers' age band and occupation.
+
+    Customers count with their stored attributes, which are those first seen. Rows without a known
+    customer form a null group.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return demographic_totals(fact, read_table(spark, data_dir, CUSTOMER.name))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and amount scores for the customers of the published fact."""
+    """Recency, frequency and amount scores for the customers of the published fact.
+
+    Recency is counted back from the fact's last day, not from today, so a rerun scores alike.
+    """
     return value_scores(read_table(spark, data_dir, "fact_published"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retention of the customers of the published fact."""
+    """Monthly retention of the customers of the published fact.
+
+    Each cohort has a row for every month from its first to the fact's last, quiet ones included.
+    """
     return retention(read_table(spark, data_dir, "fact_published"))
 
 
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly snapshot of closing balances from the silver history."""
+    """A monthly snapshot of closing balances from the silver history.
+
+    There is one row per account and month. In a month without transactions, the balance
+    ``is_carried`` over.
+    """
     return closing_balances(read_table(spark, data_dir, "silver_history"))
 
 

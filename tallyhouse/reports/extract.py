@@ -31,7 +31,10 @@ def flatten(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def star_flat_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the published star as one flat table and return that table."""
+    """Write the published star as one flat table and return that table.
+
+    It has exactly the fact's rows, for a dashboard tool that shouldn't have to join.
+    """
     rows = flatten(read_table(spark, data_dir, "fact_published"), read_dimensions(spark, data_dir))
     extract = Table(work_folder(spark, "flat-extract"), rows.schema)
     extract.replace(rows)

@@ -98,24 +98,40 @@ def subtotals(fact: DataFrame, junk: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def daily_totals_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact per day, from its first day to its last."""
+    """The published fact per day, from its first day to its last.
+
+    Days without rows show zeros, so that charts and the seven-day mean don't skip them. Rows whose
+    key isn't a day of the calendar are left out.
+    """
     return daily_totals(read_table(spark, data_dir, "fact_published"))
 
 
 def monthly_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact per month and transaction type, with its trend."""
+    """The published fact per month and transaction type, with its trend.
+
+    A ratio is null if the earlier month has no rows of the type or a total of 0. Keys without a
+    member are shown as one null type.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return monthly_trend(fact, read_table(spark, data_dir, "dim_transaction_type"))
 
 
 def quarterly_location_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations of the published fact, ranked within each quarter."""
+    """The locations of the published fact, ranked within each quarter.
+
+    Equal amounts share a rank. Rows without a known location or day are left out, also of the
+    shares.
+    """
     fact = read_table(spark, data_dir, "fact_published")
     return location_ranking(fact, read_table(spark, data_dir, "dim_location"))
 
 
 def year_channel_type_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact by year, channel and type, with all subtotals."""
+    """The published fact by year, channel and type, with all subtotals.
+
+    A null in a column is a subtotal if ``grouping_level`` has its bit: 4 for year, 2 for channel
+    and 1 for type. Otherwise it stands for keys without a member.
+    """
     return subtotals(
         read_table(spark, data_dir, "fact_published"),
         read_table(spark, data_dir, "dim_junk"),

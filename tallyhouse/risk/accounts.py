@@ -115,20 +115,34 @@ def double_charges(silver: DataFrame, within: timedelta = timedelta(minutes=10))
 
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balances in the silver history that point to lost, altered or zero-filled rows."""
+    """The balances in the silver history that point to lost, altered or zero-filled rows.
+
+    A debit should lower the balance before it by its amount, and a credit raise it. Those that miss
+    by more than half a cent are returned.
+    """
     return balance_breaks(read_table(spark, data_dir, "silver_history"))
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly and daily velocity at every moment of the silver history."""
+    """Hourly and daily velocity at every moment of the silver history.
+
+    There is one row per account and time, as input for rules on bursts of activity. A transaction
+    that is exactly an hour or a day old no longer counts.
+    """
     return velocity(read_table(spark, data_dir, "silver_history"))
 
 
 def account_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts in the silver history that are unusual for their account and type."""
+    """The amounts in the silver history that are unusual for their account and type.
+
+    The ``score`` rests on medians, so the outliers themselves don't distort what counts as usual.
+    """
     return amount_outliers(read_table(spark, data_dir, "silver_history"))
 
 
 def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges in the silver history, which duplicate removal cannot see."""
+    """Likely double charges in the silver history, which duplicate removal cannot see.
+
+    Each row is a charge within ten minutes of an equal one, and names that earlier charge.
+    """
     return double_charges(read_table(spark, data_dir, "silver_history"))

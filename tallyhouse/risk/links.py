@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, nearest_source
 from tallyhouse.operators.joins import join_evenly
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 from tallyhouse.sources.snapshot import read_table
 
 FLAGGED_LOGIN_ATTEMPTS = 5
@@ -45,7 +45,7 @@ def shared_values(bronze: DataFrame) -> DataFrame:
 
 def account_groups(bronze: DataFrame) -> DataFrame:
     """Each account's group of accounts connected by devices, named after its least account."""
-    accounts = checkpoint(_accounts(connected_components(_device_edges(bronze))))
+    accounts = materialize(_accounts(connected_components(_device_edges(bronze))))
     groups = accounts.groupBy("component").agg(
         F.min("account_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -68,17 +68,29 @@ def distance_to_flagged(
 
 
 def shared_devices_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices and network addresses in bronze that several accounts use."""
+    """The devices and network addresses in bronze that several accounts use.
+
+    Sharing may be a public terminal or a taken-over account; the ``main_account`` is the likely
+    owner.
+    """
     return shared_values(read_table(spark, data_dir, "bronze_transactions"))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of bronze accounts that are connected by shared devices."""
+    """The groups of bronze accounts that are connected by shared devices.
+
+    There is one row per account, alone in its group if it shares nothing. Chains of any length
+    count, and so do the busiest devices.
+    """
     return account_groups(read_table(spark, data_dir, "bronze_transactions"))
 
 
 def risk_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely bronze accounts are linked to an account with many login attempts."""
+    """How closely bronze accounts are linked to an account with many login attempts.
+
+    Each account with such a link has its number of ``hops``, 0 if it is flagged itself, and the
+    nearest flagged account.
+    """
     return distance_to_flagged(read_table(spark, data_dir, "bronze_transactions"))
 
 

@@ -54,7 +54,11 @@ def active_customers(day_sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the published fact's daily sketches and answer all periods from them."""
+    """Store the published fact's daily sketches and answer all periods from them.
+
+    Distinct counts cannot be added up over days, but sketches can. Transactions are counted
+    exactly.
+    """
     sketches = Table(work_folder(spark, "day-sketches"), DAY_SKETCHES)
     sketches.replace(sketch_days(read_table(spark, data_dir, "fact_published")))
     return active_customers(sketches.read())

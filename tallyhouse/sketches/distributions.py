@@ -41,10 +41,16 @@ def hot_keys(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount percentiles of the silver history, for setting limits and alert thresholds."""
+    """Amount percentiles of the silver history, for setting limits and alert thresholds.
+
+    An estimate's position in its group is off by at most 0.05% of the group's rows.
+    """
     return amount_quantiles(read_table(spark, data_dir, "silver_history"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts, devices, merchants and locations that dominate bronze."""
+    """The accounts, devices, merchants and locations that dominate bronze.
+
+    These skew joins and averages, and often turn out to be test accounts or default values.
+    """
     return hot_keys(read_table(spark, data_dir, "bronze_transactions"))

@@ -33,7 +33,11 @@ class KnownIds:
 
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a filter of the published ids and screen bronze's ids against it."""
+    """Store a filter of the published ids and screen bronze's ids against it.
+
+    An id that isn't ``maybe_published`` can be appended without a merge. Fewer than 1% of the new
+    ids are mistaken for known ones.
+    """
     known = KnownIds(work_folder(spark, "known-ids"))
     known.rebuild(read_table(spark, data_dir, "fact_published"))
     return known.screen(read_table(spark, data_dir, "bronze_transactions"))

@@ -64,7 +64,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the captured exports as CSV files and read them into typed records."""
+    """Restore the captured exports as CSV files and read them into typed records.
+
+    Headers and blank lines give no row. A missing field or a bad number is null, surplus fields are
+    ignored, and text is left as it is.
+    """
     lines = read_table(spark, data_dir, "export_lines").sortWithinPartitions("file_name", "line_id")
     return read_exports(landing.write_deliveries(lines, work_folder(spark, "exports")))
 

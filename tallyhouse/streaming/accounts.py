@@ -82,7 +82,10 @@ def track_sessions(
 
 
 def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze as a stream and return the table of current balances."""
+    """Replay bronze as a stream and return the table of current balances.
+
+    Each account shows the balance of its latest transaction, not of the last one to arrive.
+    """
     folder = work_folder(spark, "stream-balances")
     balances = Table(folder / "balances", BALANCES)
     job = partial(track_balances, balances=balances, checkpoint=folder / "checkpoint")
@@ -92,7 +95,10 @@ def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay silver as a stream and return all sessions, those still open included."""
+    """Replay silver as a stream and return all sessions, those still open included.
+
+    A session ends with a pause of more than 30 minutes. The order of arrival doesn't matter.
+    """
     folder = work_folder(spark, "stream-sessions")
     sessions = Table(folder / "sessions", SESSIONS)
     job = partial(track_sessions, sessions=sessions, checkpoint=folder / "checkpoint")

@@ -59,7 +59,10 @@ class LandingStream:
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the captured landing files into bronze, with a restart halfway; returns bronze."""
+    """Stream the captured landing files into bronze, with a restart halfway; returns bronze.
+
+    The rows are those that batch extraction gives, and all files end up in the archive.
+    """
     folder = work_folder(spark, "stream-ingest")
     outbox, stream = folder / "outbox", LandingStream(folder / "landing", folder)
     names = landing.write_deliveries(read_table(spark, data_dir, "landing_lines"), outbox).names()

@@ -89,7 +89,11 @@ class FactStream:
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze as a stream into an empty silver table and return that table."""
+    """Replay bronze as a stream into an empty silver table and return that table.
+
+    It holds each distinct cleaned row once, however long after the first a copy arrives.
+    Corrections differ in some column and therefore stay.
+    """
     warehouse = new_warehouse(spark, "stream-silver")
     silver = warehouse.silver
     job = partial(append_new_rows, silver=silver, checkpoint=warehouse.root / "checkpoint")
@@ -98,7 +102,10 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dimension_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze as a stream into the stored dimensions and return the members added."""
+    """Replay bronze as a stream into the stored dimensions and return the members added.
+
+    Unlike in the daily load, a version that is later corrected still offers its members.
+    """
     warehouse = new_warehouse(spark, "stream-dimensions")
     gold = start_dimensions(warehouse.gold, data_dir)
     stored = {dimension: gold[dimension.name].version() for dimension in DIMENSIONS}
@@ -113,7 +120,10 @@ def stream_dimension_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze as a stream into the published fact and return the fact afterwards."""
+    """Replay bronze as a stream into the published fact and return the fact afterwards.
+
+    Batches arrive out of order, yet each id ends up with its latest version.
+    """
     warehouse = new_warehouse(spark, "stream-fact")
     fact = start_from(warehouse.published.fact, data_dir, "fact_published")
     job = FactStream(fact, warehouse.root / "fact-stream").writer

@@ -99,7 +99,10 @@ def sliding_windows(quarter_hours: DataFrame, length: str = "1 hour") -> DataFra
 
 
 def stream_daily_totals_late_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay bronze as a stream and return the on-time and late totals per transaction day."""
+    """Replay bronze as a stream and return the on-time and late totals per transaction day.
+
+    Late rows and those with an unreadable time are also copied to side outputs, for follow-up.
+    """
     spark = small_state_session(spark)
     folder = work_folder(spark, "stream-days")
     totals = Table(folder / "totals", DAY_TOTALS)
@@ -114,7 +117,11 @@ def stream_daily_totals_late_split(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_sliding_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay silver as a stream and return each channel's traffic per sliding hour."""
+    """Replay silver as a stream and return each channel's traffic per sliding hour.
+
+    A window begins every quarter hour, so a transaction counts in four. Late rows still reach
+    theirs.
+    """
     spark = small_state_session(spark)
     folder = work_folder(spark, "stream-windows")
     totals = Table(folder / "quarter-hours", QUARTER_HOURS)
