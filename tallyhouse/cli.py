@@ -50,9 +50,9 @@ def _deliver(warehouse: Warehouse, batches: str, number: int) -> None:
     batching.BatchFolder(Location(warehouse.spark, batches)).deliver(number, warehouse.landing)
 
 
-def _daily(warehouse: Warehouse, run_date: date) -> None:
+def _daily(warehouse: Warehouse, run_date: date, options_file: str | None) -> None:
     """Load one day's landing file from end to end."""
-    daily.run_day(warehouse, run_date)
+    daily.run_day(warehouse, run_date, _connect(warehouse, options_file) if options_file else None)
 
 
 def _extract(warehouse: Warehouse, batch_file: str, lenient_ints: bool) -> None:
@@ -72,8 +72,7 @@ def _publish(warehouse: Warehouse) -> None:
 
 def _publish_remote(warehouse: Warehouse, options_file: str) -> None:
     """Publish gold to a SQL warehouse over JDBC."""
-    options = json.loads(Location(warehouse.spark, options_file).read_text())
-    remote.publish_remote(warehouse.gold, SqlWarehouse(warehouse.spark, options))
+    remote.publish_remote(warehouse.gold, _connect(warehouse, options_file))
 
 
 def _archive(warehouse: Warehouse, runs: str | None) -> None:
@@ -137,6 +136,11 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
         _show(result)
 
 
+def _connect(warehouse: Warehouse, options_file: str) -> SqlWarehouse:
+    options = json.loads(Location(warehouse.spark, options_file).read_text())
+    return SqlWarehouse(warehouse.spark, options)
+
+
 def _read_runs(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.read.schema(BATCH_RUNS).parquet(path) if path else no_rows(spark, BATCH_RUNS)
 
@@ -171,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("batches", help="folder written by split-export")
     argument("number", type=int, help="batch number")
 
-    add(_daily)("run_date", type=_day, help="ISO date; a time of day is ignored")
+    argument = add(_daily)
+    argument("run_date", type=_day, help="ISO date; a time of day is ignored")
+    argument("--remote", dest="options_file", help="publish there instead; see publish-remote")
 
     argument = add(_extract)
     argument("batch_file")

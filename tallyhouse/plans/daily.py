@@ -11,11 +11,13 @@ from tallyhouse.functions import batches
 from tallyhouse.plans.dimensions import start_dimensions
 from tallyhouse.plans.extract import extract, extract_all
 from tallyhouse.plans.publish import publish
+from tallyhouse.plans.remote import publish_remote
 from tallyhouse.plans.silver import append_to_silver
 from tallyhouse.plans.transform import transform
 from tallyhouse.schemas import LONG, TEXT, schema
 from tallyhouse.sources import landing
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.jdbc import SqlWarehouse
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,11 +27,12 @@ log = logging.getLogger(__name__)
 _LAYER_COUNTS = schema(file_name=TEXT, bronze_rows=LONG, silver_rows=LONG, published_rows=LONG)
 
 
-def run_day(warehouse: Warehouse, run_date: date) -> str:
+def run_day(warehouse: Warehouse, run_date: date, remote: SqlWarehouse | None = None) -> str:
     """Load the batch of ``run_date``. Returns 'loaded', 'empty', 'already finished' or 'no batch'.
 
     Every step notes in its own table that it is done, so a stopped run is simply started again.
     Bronze is archived after publishing: whatever hasn't reached the readers is still live.
+    With ``remote``, the star is published there instead of to the warehouse's own store.
     """
     file = batches.file_for_day(run_date)
     if file is None:
@@ -39,7 +42,10 @@ def run_day(warehouse: Warehouse, run_date: date) -> str:
     else:
         extract(warehouse.bronze, landing.find_delivery(warehouse.landing, file))
         if transform(warehouse, warehouse.waiting([file])):
-            publish(warehouse.gold, warehouse.published)
+            if remote:
+                publish_remote(warehouse.gold, remote)
+            else:
+                publish(warehouse.gold, warehouse.published)
         outcome = "loaded" if file in warehouse.bronze else "empty"
         if outcome == "loaded":
             warehouse.finish([file])

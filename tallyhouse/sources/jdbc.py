@@ -1,5 +1,6 @@
 """A SQL warehouse reached over JDBC: executors move the rows, and statements run remotely."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import cached_property
@@ -7,8 +8,11 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tallyhouse.functions.numbers import is_finite
+from tallyhouse.schemas import DOUBLE
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location
 
@@ -88,6 +92,26 @@ class SqlWarehouse:
         """Create a table and let the executors fill it. Spark quotes the column names."""
         rows.write.format("jdbc").options(**self._options).save(dbtable=table)
 
+    @contextmanager
+    def staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """The name of a temporary table with ``rows``, in the types that ``table`` should have.
+
+        SQL has no NaN or infinity; these are sent as null. ``rows`` must come straight from files,
+        so that a retried task numbers them as it did before.
+        """
+        doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
+        rows = rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
+        expected = rows.count()
+        with self._temporary_name(table) as upload, self._temporary_name(table) as staging:
+            self.create_from(upload, rows.withColumn("row_id", F.monotonically_increasing_id()))
+            self.create_empty(staging, rows.schema)
+            # An executor that is lost just after committing has its rows sent a second time.
+            has_repeats = self.row_count(upload) > expected
+            self.execute(f"INSERT INTO {staging} {self._typed(upload, rows.schema, has_repeats)}")
+            if self.row_count(staging) != expected:
+                raise RuntimeError(f"the upload for {table} has the wrong size; publish again")
+            yield staging
+
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
         with self._connection() as connection:
@@ -95,6 +119,26 @@ class SqlWarehouse:
                 connection.createStatement().execute(statement)
             connection.commit()
 
+    def _typed(self, upload: str, schema: StructType, drop_repeats: bool) -> str:
+        """A query for an upload's rows. Spark sends text as large objects, which don't compare."""
+        names = ", ".join(f'"{name}"' for name in schema.names)
+        casts = ", ".join(
+            f'CAST("{field.name}" AS {self.dialect.column_type(field.dataType)}) AS "{field.name}"'
+            for field in schema
+        )
+        select = "SELECT DISTINCT" if drop_repeats else "SELECT"
+        return f'SELECT {names} FROM ({select} "row_id", {casts} FROM {upload}) uploaded'
+
+    @contextmanager
+    def _temporary_name(self, table: str) -> Iterator[str]:
+        """A table name of this run's own. If a table has it when the block ends, it is dropped."""
+        name = f"{table}_{uuid.uuid4().hex[:12].upper()}"
+        try:
+            yield name
+        finally:
+            if self.has_table(name):
+                self.execute(f"DROP TABLE {name}")
+
     def _folded(self, name: str) -> str:
         return name.upper() if self._folds_to_upper_case else name.lower()
 
