@@ -4,46 +4,39 @@ A *token* is a top-level value as text that still shows its JSON type: a string
 behind an apostrophe, any other value is its JSON text, and a JSON null is null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyhouse.schemas import TEXT, FeedField, schema
+from tallyhouse.schemas import INT, TEXT, FeedField, schema
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 
-UNPARSED = "unparsed"
-
 
 def has_content(line: Column) -> Column:
     """Whether a line holds more than white space."""
     return line.rlike(r"\S")
 
 
-def typed_record(line: Column, fields: Iterable[FeedField]) -> Column:
-    """A line as a struct of the fields' columns.
+def typed_record(line: Column, fields: Sequence[FeedField], ints_as: DataType = INT) -> Column:
+    """A line as a struct of the fields' columns. All are null unless it is one JSON object.
 
-    A value of the wrong type is null; so is every value of a line that isn't one JSON object.
+    A value of the wrong type is null, and then the extra field ``misfit`` holds the line.
     """
-    parsed = F.from_json(line, schema(**{f.name: f.kind for f in fields}), _STRICT_JSON)
-    return F.when(_is_one_value(line), parsed.cast(schema(**{f.column: f.kind for f in fields})))
-
-
-def field_tokens(line: Column, fields: Iterable[FeedField]) -> Column:
-    """A line as a struct of the fields' tokens, named by column. See ``is_object``."""
-    in_line = schema(**{_STRING_MARK + f.name: TEXT for f in fields}, **{UNPARSED: TEXT})
-    renamed = schema(**{f.column: TEXT for f in fields}, **{UNPARSED: TEXT})
-    options = _STRICT_JSON | {"columnNameOfCorruptRecord": UNPARSED}
-    parsed = F.from_json(_mark_strings(line), in_line, options)
+    kinds = {field: ints_as if field.kind == INT else field.kind for field in fields}
+    in_line = schema(**{field.name: kind for field, kind in kinds.items()}, misfit=TEXT)
+    renamed = schema(**{field.column: kind for field, kind in kinds.items()}, misfit=TEXT)
+    parsed = F.from_json(line, in_line, _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
     return F.when(_is_one_value(line), parsed.cast(renamed))
 
 
-def is_object(tokens: Column) -> Column:
-    """Whether the result of ``field_tokens`` came from one complete JSON object."""
-    return tokens.isNotNull() & tokens[UNPARSED].isNull()
+def is_object(record: Column) -> Column:
+    """Whether the result of ``typed_record`` came from one complete JSON object."""
+    return record.isNotNull() & (record["misfit"].isNull() | _as_map(record["misfit"]).isNotNull())
 
 
 def all_tokens(line: Column) -> Column:
@@ -51,8 +44,7 @@ def all_tokens(line: Column) -> Column:
 
     The result is an array of (key, value), or null unless the line is one complete JSON object.
     """
-    parsed = F.from_json(_mark_strings(line), "map<string,string>", _STRICT_JSON)
-    return F.when(_is_one_value(line), F.map_entries(parsed))
+    return F.when(_is_one_value(line), F.map_entries(_as_map(_mark_strings(line))))
 
 
 def string_of(token: Column) -> Column:
@@ -60,11 +52,6 @@ def string_of(token: Column) -> Column:
     return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(2)))
 
 
-def number_of(token: Column) -> Column:
-    """The value of a number token; null for other tokens."""
-    return token.try_cast("double")
-
-
 def kind_of(token: Column) -> Column:
     """A token's JSON type. Numbers written with a point or an exponent are 'decimal'."""
     return (
@@ -78,6 +65,10 @@ def kind_of(token: Column) -> Column:
     )
 
 
+def _as_map(line: Column) -> Column:
+    return F.from_json(line, "map<string,string>", _STRICT_JSON)
+
+
 def _is_one_value(line: Column) -> Column:
     """``from_json`` ignores whatever follows the first value, so the values are counted first."""
     return F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2

@@ -6,20 +6,22 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tallyhouse import schemas
 from tallyhouse.functions import json_lines
 from tallyhouse.functions.dates import transaction_time
-from tallyhouse.functions.numbers import decimal_number, whole_int
-from tallyhouse.schemas import FEED_FIELDS, INT, NUMBER_FIELDS, TEXT, FeedField
+from tallyhouse.functions.numbers import decimal_number
+from tallyhouse.schemas import DOUBLE, FEED_FIELDS, INT, NUMBER_FIELDS, TEXT
 from tallyhouse.sources.files import Location, fit_within, plain_path
+from tallyhouse.sources.landing import with_bronze_columns
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_SMALL_INPUT_BYTES = 256 * 2**20
+_SMALL_INPUT_BYTES = 64 * 2**20
 _REJECTED = schemas.schema(line_id=schemas.LONG, file_name=TEXT, reason=TEXT, line_text=TEXT)
 
 
@@ -28,16 +30,18 @@ def lenient_numbers(lines: DataFrame) -> DataFrame:
 
     ``recovered_fields`` counts the values that the strict schema would have lost.
     """
+    # A variant takes any JSON value and remembers its type.
+    as_written = [field._replace(kind=VariantType()) for field in NUMBER_FIELDS]
+    record = F.col("record")
     values, is_recovered = {}, []
-    for field in NUMBER_FIELDS:
-        token = F.col(f"tokens.{field.column}")
-        quoted = decimal_number(json_lines.string_of(token))
-        values[field.column] = F.coalesce(quoted, json_lines.number_of(token)).try_cast(field.kind)
-        is_strict = token.try_cast(field.kind).isNotNull()
-        is_recovered.append((F.col(field.column).isNotNull() & ~is_strict).cast("int"))
+    for _, column, kind in NUMBER_FIELDS:
+        values[column] = decimal_number(record[column].try_cast("string")).try_cast(kind)
+        json_type = F.schema_of_variant(record[column])
+        is_misfit = json_type != "BIGINT" if kind == INT else json_type == "STRING"
+        is_recovered.append((F.isnotnull(column) & is_misfit).cast("int"))
     return (
-        _objects(lines, json_lines.field_tokens(F.col("line_text"), NUMBER_FIELDS))
-        .where(json_lines.is_object(F.col("tokens")))
+        _parsed_once(lines, "record", json_lines.typed_record(F.col("line_text"), as_written))
+        .where(json_lines.is_object(record))
         .withColumns(values)
         .select("line_id", *values, reduce(add, is_recovered).alias("recovered_fields"))
     )
@@ -45,24 +49,22 @@ def lenient_numbers(lines: DataFrame) -> DataFrame:
 
 def validate(lines: DataFrame) -> DataFrame:
     """Each non-blank line with its typed record and the first ``reason`` to reject it, or null."""
-    line, tokens = F.col("line_text"), F.col("tokens")
-    records = (
+    line, record = F.col("line_text"), F.col("record")
+    records = with_bronze_columns(
         _on_all_cores(lines)
         .where(json_lines.has_content(line))
-        .withColumn("tokens", json_lines.field_tokens(line, FEED_FIELDS))
-        .withColumns({field.column: _value(tokens[field.column], field) for field in FEED_FIELDS})
-    )
-    loses_a_number = reduce(
-        or_, [tokens[name].isNotNull() & F.col(name).isNull() for name in schemas.NUMBER_COLUMNS]
+        .withColumn("record", json_lines.typed_record(line, FEED_FIELDS, ints_as=DOUBLE))
     )
+    is_no_int = [record[name].isNotNull() & F.isnull(name) for name in schemas.NUMBER_COLUMNS]
+    loses_a_number = reduce(or_, is_no_int, record["misfit"].isNotNull())
     reason = (
-        F.when(~json_lines.is_object(tokens), "malformed")
+        F.when(~json_lines.is_object(record), "malformed")
         .when(F.expr("coalesce(transaction_id, '') = ''"), "missing_id")
         .when(F.expr("coalesce(account_id, '') = ''"), "missing_account")
         .when(loses_a_number, "wrong_type")
         .when(transaction_time().isNull(), "bad_date")
     )
-    return records.withColumn("reason", reason).drop("tokens")
+    return records.withColumn("reason", reason).drop("record")
 
 
 class Quarantine:
@@ -99,7 +101,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     shape and only the distinct shapes are taken apart.
     """
     shapes = (
-        _objects(lines, json_lines.all_tokens(F.col("line_text")))
+        _parsed_once(lines, "tokens", json_lines.all_tokens(F.col("line_text")))
         .where("tokens IS NOT NULL")
         .groupBy(
             "file_name",
@@ -154,9 +156,9 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, "landing_lines"))
 
 
-def _objects(lines: DataFrame, tokens: Column) -> DataFrame:
-    """Add ``tokens`` through a generator: a filter on a plain column would parse lines again."""
-    return _on_all_cores(lines).withColumn("tokens", F.explode_outer(F.array(tokens)))
+def _parsed_once(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column through a generator. A filter on a plain one would parse each line again."""
+    return _on_all_cores(lines).withColumn(name, F.explode_outer(F.array(parsed)))
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
@@ -166,10 +168,3 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
     if 0 < len(files) < cores and fit_within(spark, map(plain_path, files), _SMALL_INPUT_BYTES):
         return lines.repartition(cores, "line_id")
     return lines
-
-
-def _value(token: Column, field: FeedField) -> Column:
-    if field.kind == TEXT:
-        return F.coalesce(json_lines.string_of(token), token)
-    number = json_lines.number_of(token)
-    return whole_int(number) if field.kind == INT else number

@@ -72,16 +72,17 @@ def to_bronze(lines: DataFrame, *keep: Column, strict_ints: bool = True) -> Data
     Spark's JSON reader would turn an array into several rows and accept text after an object.
     An int written like 45.0 is null, unless ``strict_ints`` is turned off.
     """
-    relaxed = [] if strict_ints else [f.column for f in FEED_FIELDS if f.kind == INT]
-    fields = [f._replace(kind=DOUBLE) if f.column in relaxed else f for f in FEED_FIELDS]
     line = F.col("value")
-    return (
-        lines.where(has_content(line))
-        .select(*keep, typed_record(line, fields).alias("record"))
-        .select("*", "record.*")
-        .drop("record")
-        .withColumns({name: whole_int(F.col(name)) for name in relaxed})
-    )
+    record = typed_record(line, FEED_FIELDS, ints_as=INT if strict_ints else DOUBLE)
+    records = lines.where(has_content(line)).select(*keep, record.alias("record"))
+    return with_bronze_columns(records).drop("record")
+
+
+def with_bronze_columns(records: DataFrame) -> DataFrame:
+    """Add the fields of the struct ``record``. Ints that were read as doubles must be whole."""
+    rows = records.select("*", "record.*").drop("misfit")
+    widened = [f.column for f in FEED_FIELDS if rows.schema[f.column].dataType != f.kind]
+    return rows.withColumns({name: whole_int(F.col(name)) for name in widened})
 
 
 def _unescape(text: Column) -> Column:

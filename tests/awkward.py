@@ -51,6 +51,7 @@ ODD_JSON_LINES = [
     *['{"TransactionID":"T1"}{"TransactionID":"T2"}', '{"TransactionID":"T1"},{}'],
     *["{'TransactionID':'T1'}", '{"TransactionID":"T1","TransactionAmount":NaN}'],
     '{"TransactionID":"tab\tinside","AccountID":"A1"}',
+    *['{"TransactionID":"T1","Location":"tab\t"}', '{"TransactionID":"T1","AccountID":\'A1\'}'],
     ' {"AccountID": "A1", "TransactionID": "T\\u00e9\\/\\"\\\\", "TransactionDate": 5} ',
     '{"TransactionID":7,"AccountID":true,"Location":{"a":[1,2]},"Channel":["x"],"MerchantID":1.5}',
     '{"transactionid":"T1","Terminal":{"TransactionID":"T2"},"":1,"\'TransactionID":null}',
@@ -62,6 +63,7 @@ ODD_JSON_LINES = [
         for n, value in enumerate(
             ["45", "45.0", "12.5", "-12.5", "1e2", "2147483647", "2147483648", "-2147483648"]
             + ["1" * 30, '"45"', '" 4.5 "', '"1e2"', '"NaN"', '"1d"', '"n/a"', '""', "true", "[1]"]
+            + ["-0", "0.0", "1.5E-9", "0.000000012", "null", '{"a":1,"a":2}']
         )
     ),
 ]

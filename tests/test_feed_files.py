@@ -90,6 +90,17 @@ def test_every_line_is_either_accepted_or_rejected(spark, folder):
     assert_same_rows(quarantine.accepted(), [(0, "f", *bronze_row("T1", customer_age=45).values())])
 
 
+def test_an_accepted_record_is_what_extraction_makes_of_its_line(spark, folder):
+    text = json_line(bronze_row("T1", location={"town": "Northtown"}, merchant_id=7))
+    lines = frame(spark, TEXT_LINES, [(0, "f", text.replace("{", '{"misfit": "x", ', 1))])
+    quarantine = Quarantine(folder)
+    quarantine.screen(lines)
+    assert_same_rows(
+        quarantine.accepted().drop("line_id", "file_name"),
+        landing.to_bronze(lines.selectExpr("line_text AS value")),
+    )
+
+
 def test_export_fields_are_found_by_their_trimmed_names(spark, tmp_path):
     first, *others = EXPORT_FIELDS
     fields, row = [first, *reversed(others)], bronze_row("T1")
