@@ -12,6 +12,7 @@ from tallyhouse.catalog import find_queries
 from tallyhouse.plans import archive, batching, catch_up, daily, extract, publish, remote, silver
 from tallyhouse.plans.backfill import backfill_star
 from tallyhouse.plans.migrate import IMPORTABLE, import_table
+from tallyhouse.plans.star import DIMENSIONS
 from tallyhouse.plans.transform import transform
 from tallyhouse.schemas import BATCH_RUNS
 from tallyhouse.session import build_session
@@ -104,8 +105,11 @@ def _import_table(warehouse: Warehouse, table: str, source: str) -> None:
 
 
 def _compact(warehouse: Warehouse) -> None:
-    """Rewrite silver by month, without identical rows."""
+    """Rewrite silver by month without identical rows, and merge the dimensions' small files."""
     _show(silver.compact(warehouse.silver))
+    for store in (warehouse.gold, warehouse.published):
+        for dimension in DIMENSIONS:
+            store[dimension.name].merge_files()
 
 
 def _status(warehouse: Warehouse) -> None:

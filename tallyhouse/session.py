@@ -10,11 +10,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # One day's load generates more classes than the default of 100, so each day would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down plan building.
@@ -30,6 +27,15 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session like ``spark`` but for some settings. ``spark`` itself stays as it is."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

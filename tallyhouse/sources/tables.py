@@ -224,6 +224,11 @@ class Table:
         written = self.write(change(self.scan(touched)))
         self._commit(base, kept + written.paths, base.marks | (marks or {}))
 
+    def merge_files(self) -> None:
+        """Replace the many small files that appends leave by fewer, well-sized ones."""
+        if len(self.version().paths) > 1:
+            self.rewrite(lambda rows: rows.hint("rebalance"))
+
     def superseded(self) -> list[str]:
         """The table's own folders and files that only earlier versions use, for a retention job."""
         current = set(self.version().paths)

@@ -14,7 +14,13 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import staged, work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.base import MicroBatch, for_each_batch, keep_current, replay
+from tallyhouse.streaming.base import (
+    MicroBatch,
+    for_each_batch,
+    keep_current,
+    large_state_session,
+    replay,
+)
 
 BALANCES = schema(
     account_id=TEXT, account_balance=DOUBLE, transaction_id=TEXT, balance_time=WALL_CLOCK
@@ -37,8 +43,9 @@ _SESSION_INPUT = ["account_id", "transaction_date", "transaction_amount", "login
 def track_balances(bronze: DataFrame, balances: Table, checkpoint: Location) -> DataStreamWriter:
     """A writer that keeps each account's newest balance, in whatever order rows arrive.
 
-    The state has one row per account. A date outside the calendar is taken for a typing error,
-    which would otherwise pin the balance for years.
+    The state has one row per account, so read ``bronze`` in a ``large_state_session``. A date
+    outside the calendar is taken for a typing error, which would otherwise pin the balance for
+    years.
     """
     usable = bronze.withColumn("balance_time", transaction_time()).where(
         F.isnotnull("account_id")
@@ -86,6 +93,7 @@ def stream_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each account shows the balance of its latest transaction, not of the last one to arrive.
     """
+    spark = large_state_session(spark)
     folder = work_folder(spark, "stream-balances")
     balances = Table(folder / "balances", BALANCES)
     job = partial(track_balances, balances=balances, checkpoint=folder / "checkpoint")

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.merge import stage_and_upsert
+from tallyhouse.session import session_with
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Table
 
 REPLAY_DELIVERIES = 2
 SMALL_STATE_PARTITIONS = 16
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class MicroBatch:
     """One micro-batch. After a failure, Spark hands over the same one again."""
@@ -31,11 +39,13 @@ def small_state_session(spark: SparkSession) -> SparkSession:
 
     A stream keeps a state store per shuffle partition and commits each one in every micro-batch.
     """
-    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set(partitions, min(int(spark.conf.get(partitions)), SMALL_STATE_PARTITIONS))
-    return session
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), SMALL_STATE_PARTITIONS)
+    return session_with(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
+def large_state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for streams whose state may outgrow the executors' memory."""
+    return session_with(spark, _STATE_ON_DISK)
 
 
 def for_each_batch(

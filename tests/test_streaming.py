@@ -11,7 +11,7 @@ from tallyhouse.quality.members import fact_orphan_keys
 from tallyhouse.schemas import BRONZE, SILVER
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import accounts, load, totals
-from tallyhouse.streaming.base import drain
+from tallyhouse.streaming.base import drain, small_state_session
 from tallyhouse.streaming.ingest import LandingStream
 from tallyhouse.streaming.warehouse import load_new_files
 from tests.support import (
@@ -178,6 +178,13 @@ def test_late_and_unreadable_rows_reach_their_side_outputs_once(spark, feed, fol
     assert rows_of(aside) == [("late", "late"), ("no date", "unreadable")]
 
 
+def test_a_streams_session_inherits_settings_and_leaves_the_callers_alone(spark, configure):
+    settings = {"spark.sql.shuffle.partitions": "5000", "spark.tallyhouse.sliceRows": "7"}
+    configure(settings)
+    assert list(map(small_state_session(spark).conf.get, settings)) == ["16", "7"]
+    assert list(map(spark.conf.get, settings)) == ["5000", "7"]
+
+
 def test_a_failure_in_a_stream_is_raised(feed, folder, checkpoint):
     job = partial(totals.total_days, totals=Table(folder / "wrong", SILVER), checkpoint=checkpoint)
     with pytest.raises(StreamingQueryException, match="columns missing"):

@@ -101,6 +101,16 @@ def test_a_rewrite_touches_only_the_files_it_needs(spark, table):
     assert ids(spark.read.parquet(*superseded)) == [*range(10, 20), *range(30, 40)]
 
 
+def test_merging_files_keeps_rows_and_marks(spark, table):
+    table.merge_files()
+    assert not table.exists()
+    for number in range(3):
+        table.append(spark.range(2), {"last": number})
+    table.merge_files()
+    assert ids(table.read()) == [0, 0, 0, 1, 1, 1] and table.version().marks == {"last": 2}
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_adopted_files_are_never_changed(spark, folder, table):
     source = folder / "source"
     spark.range(0, 4, numPartitions=2).write.parquet(str(source))
