@@ -21,6 +21,7 @@ _DELIVERY_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def transaction_time(column: str = "transaction_date") -> Column:
     """Text read strictly as ``M/d/yyyy HH:mm``; null for any other shape or an impossible time."""
+    # ``try_to_timestamp`` would shift a time that the session's zone skips for daylight saving.
     # Text of another shape takes the second branch, which leaves the groups empty.
     iso = F.regexp_replace(column, rf"(?s)^(?:{_TRANSACTION_TIME}|.*)", "$3-$1-$2 $4")
     return iso.try_cast("timestamp_ntz")

@@ -105,7 +105,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.append(_count(warehouse.silver.read_added_since(earlier), file, "silver_rows"))
         counts.append(_count(warehouse.published.fact.read(), file, "published_rows"))
 
-    bronze = warehouse.bronze.live().rows.union(warehouse.bronze.archived().rows)
+    bronze = warehouse.bronze.all_rows()
     counts.append(bronze.groupBy("file_name").agg(F.count("*").alias("bronze_rows")))
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)

@@ -48,6 +48,9 @@ class Bronze:
     def __contains__(self, file: str) -> bool:
         return any((zone / folder_name(file)).exists() for zone in (self._live, self._archive))
 
+    def exists(self) -> bool:
+        return self._live.exists()
+
     def append(self, file: str, rows: DataFrame) -> int:
         """Add a file's rows, whole or not at all, and count them. No rows add no partition."""
         return write_whole(rows, self._live / folder_name(file))
@@ -66,6 +69,10 @@ class Bronze:
     def archived(self) -> Deliveries:
         return self._read(self._archive, None)
 
+    def all_rows(self) -> DataFrame:
+        """The live and the archived rows."""
+        return self.live().rows.union(self.archived().rows)
+
     def archive(self, files: Iterable[str]) -> list[str]:
         """Move the live partitions of ``files`` to the archive; returns the names moved.
 

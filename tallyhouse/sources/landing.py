@@ -66,6 +66,12 @@ def read_lines(location: Location) -> DataFrame:
     return location.spark.read.options(**LINE_OPTIONS).text(str(location))
 
 
+def numbered_lines(location: Location) -> DataFrame:
+    """The same lines as ``line_text``, with their ``file_name`` and a unique ``line_id``."""
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return read_lines(location).select(line_id, file_name(), F.col("value").alias("line_text"))
+
+
 def to_bronze(lines: DataFrame, *keep: Column, strict_ints: bool = True) -> DataFrame:
     """Parse JSON lines with the feed's schema: one bronze row per line that isn't blank.
 

@@ -8,6 +8,7 @@ starts out pointing at the data folder's files.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLES
+from tallyhouse.sources import landing
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.tables import Table
@@ -20,9 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet = root / f"{name}.parquet"
     if parquet.exists():
         return spark.read.schema(TABLES[name]).parquet(str(parquet))
-    if name == "bronze_transactions" and (root / "bronze").exists():
-        bronze = Warehouse(root).bronze
-        return bronze.live().rows.union(bronze.archived().rows).drop("file_name")
+    warehouse = Warehouse(root)
+    if name == "landing_lines" and warehouse.landing.exists():
+        return landing.numbered_lines(warehouse.landing)
+    if name == "bronze_transactions" and warehouse.bronze.exists():
+        return warehouse.bronze.all_rows().drop("file_name")
+    if name == "batch_runs" and warehouse.bronze.exists():
+        return warehouse.ledger.as_runs()
     return _warehouse_table(root, name).read()
 
 

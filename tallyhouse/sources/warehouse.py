@@ -2,6 +2,10 @@
 
 from collections.abc import Container, Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import batches
 from tallyhouse.schemas import SILVER
 from tallyhouse.sources.bronze import Bronze, Deliveries
 from tallyhouse.sources.files import Location
@@ -12,11 +16,24 @@ class Ledger:
     """The lasting record of the batch files whose load has finished."""
 
     def __init__(self, folder: Location):
+        self.spark = folder.spark
         self._journal = Journal(folder)
 
     def finished(self) -> set[str]:
         return set(self._journal.latest()[1].get("finished", []))
 
+    def as_runs(self) -> DataFrame:
+        """The finished batches in the form of a scheduler's log: one successful run for each."""
+        number = F.col("id")
+        day = F.date_add(F.lit(batches.FIRST_DAY), (number - 1).cast("int"))
+        scheduled = self.spark.range(1, batches.LAST_BATCH + 1, numPartitions=1)
+        return scheduled.where(batches.batch_file(number).isin(self.finished())).select(
+            number.alias("run_id"),
+            day.cast("timestamp_ntz").alias("logical_date"),
+            F.lit("scheduled").alias("run_type"),
+            F.lit("success").alias("run_state"),
+        )
+
     def record(self, files: Iterable[str]) -> None:
         number, document = self._journal.latest()
         before = set(document.get("finished", []))

@@ -18,9 +18,11 @@ from tallyhouse.plans.dimensions import add_new_members
 from tallyhouse.plans.extract import extract_all
 from tallyhouse.plans.migrate import IMPORTABLE, import_table
 from tallyhouse.plans.publish import STAR_TABLES, merge_fact, publish
+from tallyhouse.plans.schedule import pending_batches
 from tallyhouse.plans.silver import append_to_silver, clean, compact
 from tallyhouse.plans.star import CUSTOMER, JUNK, calendar
 from tallyhouse.plans.transform import transform
+from tallyhouse.quality.landing import landing_quarantine
 from tallyhouse.quality.members import fact_orphan_keys
 from tallyhouse.schemas import BATCH_RUNS, BRONZE, FACT, FEED_NAMES, SILVER
 from tallyhouse.sources import landing
@@ -172,6 +174,17 @@ def test_catching_up_equals_daily_runs_and_happens_once(spark, warehouse, loaded
     assert files_in(warehouse.root) == before
 
 
+def test_checks_read_a_warehouses_landing_zone_and_ledger(spark, warehouse):
+    run_day(land_two_days(warehouse), FIRST_DAY)
+    extract_two_days(warehouse)
+    root = str(warehouse.root)
+    assert rows_of(pending_batches(spark, root)) == [("BANK-BATCH-0002", 3, 0, 0)]
+    assert rows_of(landing_quarantine(spark, root).select("file_name", "reason")) == [
+        ("bank_batch_0001.json", "missing_id"),
+        ("bank_batch_0002.json", "missing_id"),
+    ]
+
+
 def test_cleaning_keeps_whole_versions_and_reports_the_counts(spark, warehouse, caplog):
     rows = [
         bronze_row("T1", 1, location="Zeetown"),
