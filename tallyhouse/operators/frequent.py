@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With this many counters, a count is off by about 0.1% of the cells at most.
@@ -10,17 +10,20 @@ _COUNTERS = 3000
 _MERGE_GROUPS = 256
 
 
+def merge_group() -> Column:
+    """An extra grouping key, so that no task has to merge the sketches of all partitions."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values estimated to fill at least ``share`` of their column's non-null cells.
 
     Each comes as ``column_name``, ``key_value``, ``rows_estimate`` and ``total_rows``.
     """
-    # Sketches are merged in two steps, so that no task has to merge those of all partitions.
-    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     sketches = (
         rows.unpivot([], list(columns), "column_name", "key")
         .where("key IS NOT NULL")
-        .groupBy("column_name", merge_group)
+        .groupBy("column_name", merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(key, {_COUNTERS}) AS sketch"),
             F.count("*").alias("cells"),

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.operators.frequent import frequent_values, merge_group
 from tallyhouse.sources.snapshot import read_table
 
 PERCENT_LEVELS = (25, 50, 75, 95, 99)
 KEY_COLUMNS = ("account_id", "device_id", "merchant_id", "location")
 
-# A percentile's position is off by at most one row in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a percentile within 0.04% of the rows, 99 times out of 100.
+_SKETCH_SIZE = 8192
 
 
 def amount_quantiles(silver: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) -> DataFrame:
     """Per channel, type and percent level, an actual amount at very nearly that position."""
-    fractions = [level / 100 for level in levels]
-    estimates = F.percentile_approx("transaction_amount", fractions, _QUANTILE_ACCURACY)
+    group = ["channel", "transaction_type"]
+    sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit([level / 100 for level in levels]))
     by_level = F.map_from_arrays(F.lit(list(levels)), "estimates")
     return (
         silver.where(is_finite("transaction_amount"))
-        .groupBy("channel", "transaction_type")
-        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+        .groupBy(*group, merge_group())
+        .agg(F.kll_sketch_agg_double("transaction_amount", _SKETCH_SIZE).alias("sketch"))
+        .groupBy(group)
+        .agg(F.kll_sketch_get_n_double(sketch).alias("row_count"), estimates.alias("estimates"))
         .select("*", F.explode(by_level).alias("percent_level", "amount_estimate"))
-        .select("channel", "transaction_type", "percent_level", "row_count", "amount_estimate")
+        .select(*group, "percent_level", "row_count", "amount_estimate")
     )
 
 
@@ -43,7 +46,8 @@ def hot_keys(
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles of the silver history, for setting limits and alert thresholds.
 
-    An estimate's position in its group is off by at most 0.05% of the group's rows.
+    Groups of up to a few thousand rows are exact. Beyond that, estimates vary slightly between
+    runs.
     """
     return amount_quantiles(read_table(spark, data_dir, "silver_history"))
 

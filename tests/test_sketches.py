@@ -56,6 +56,16 @@ def test_amount_quantiles(spark, data_dir):
         assert first - slack <= level * size / 100 <= last + slack
 
 
+def test_quantiles_of_a_group_far_larger_than_a_sketch_stay_close_and_ordered(spark):
+    size = 3_000_000
+    silver = spark.range(0, size, numPartitions=300).selectExpr(
+        "'ATM' AS channel", "'Debit' AS transaction_type", "double(id) AS transaction_amount"
+    )
+    found = sorted(row[2:] for row in distributions.amount_quantiles(silver).collect())
+    assert [row[:2] for row in found] == [(level, size) for level in distributions.PERCENT_LEVELS]
+    assert all(abs(amount - level * size / 100) <= 0.002 * size for level, _, amount in found)
+
+
 def test_hot_keys(spark, data_dir):
     found = rows_of(distributions.approx_hot_keys(spark, data_dir))
     bronze = run_sql(data_dir, "FROM bronze_transactions")
