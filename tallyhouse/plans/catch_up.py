@@ -67,8 +67,9 @@ def catch_up_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_table(spark, data_dir, "bronze_transactions")
     file = file_of_batch(F.col("batch_id")).alias("file_name")
     # There is at most one name per scheduled batch, and one for all other rows.
-    files = bronze.select("batch_id").distinct().agg(F.collect_set(file)).first()[0]
-    deliveries = Deliveries(bronze.select("*", file), sorted(files))
+    sizes = dict(bronze.groupBy("batch_id").count().groupBy(file).sum("count").collect())
+    log.info("bronze: %d rows from %d files", sum(sizes.values()), len(sizes))
+    deliveries = Deliveries(bronze.select("*", file), sorted(sizes))
     return catch_up(warehouse, read_table(spark, data_dir, "batch_runs"), deliveries)
 
 

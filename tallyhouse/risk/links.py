@@ -18,15 +18,20 @@ _ACCOUNT, _DEVICE = "a", "d"
 
 
 def shared_values(bronze: DataFrame) -> DataFrame:
-    """Each device or address with several accounts, and the account that uses it most."""
+    """Each device or address with several accounts, and the account that uses it most.
+
+    Most values belong to one account, so the shared ones are found first, without the ids.
+    """
     place = ["kind", "shared_value"]
     uses = (
         _with_account(bronze)
         .withColumnsRenamed({"device_id": "device", "ip_address": "ip"})
         .unpivot(["account_id", "transaction_id"], ["device", "ip"], *place)
         .where("shared_value != ''")
-        .distinct()
     )
+    users = uses.groupBy(place).agg(F.count_distinct("account_id").alias("accounts"))
+    shared = materialize(users.where("accounts > 1").select(place))
+    uses = join_evenly(uses, shared, place, "left_semi").distinct()
     # One row per account and one per transaction, as several accounts may claim the same id.
     tallies = uses.groupingSets(
         [[*place, "account_id"], [*place, "transaction_id"]], *place, "account_id", "transaction_id"
