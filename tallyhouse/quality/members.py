@@ -17,17 +17,16 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     """Per dimension, each fact key that is null or has no member, with its number of fact rows."""
     keys = {dimension.name: dimension.key for dimension in DIMENSIONS} | {CALENDAR: "date_key"}
     tables = {**dimensions, CALENDAR: calendar(fact.sparkSession)}
-    used = (
-        fact.select([F.col(key).cast("string").alias(name) for name, key in keys.items()])
-        .unpivot([], list(keys), "dimension", "key_value")
-        .groupBy("dimension", "key_value")
-        .agg(F.count("*").alias("fact_rows"))
-    )
-    stored = [
-        tables[name].select(F.lit(name), F.col(key).cast("string")) for name, key in keys.items()
-    ]
-    members = reduce(DataFrame.union, stored).toDF("dimension", "key_value")
-    return used.join(members.distinct(), ["dimension", "key_value"], "left_anti")
+
+    def orphans(name: str, key: str) -> DataFrame:
+        used = fact.groupBy(key).agg(F.count("*").alias("fact_rows"))
+        return used.join(tables[name].select(key).distinct(), key, "left_anti").select(
+            F.lit(name).alias("dimension"),
+            F.col(key).cast("string").alias("key_value"),
+            "fact_rows",
+        )
+
+    return reduce(DataFrame.union, [orphans(name, key) for name, key in keys.items()])
 
 
 def faulty_keys(dimensions: Mapping[str, DataFrame]) -> DataFrame:
