@@ -1,4 +1,4 @@
-"""The library's queries: its public functions from ``(spark, data_dir)`` to a DataFrame."""
+"""The warehouse's queries: its public functions from ``(spark, data_dir)`` to a DataFrame."""
 
 import importlib
 import inspect
@@ -7,18 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallyhouse
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("models", "plans", "quality", "reports", "risk", "sketches", "sources", "streaming")
+
 
 def find_queries() -> dict[str, Query]:
     """All queries by name. A new one is found as soon as it is written."""
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if inspect.isfunction(member) and not name.startswith("_") and _is_query(member):
-                found[name] = member
+    for package in (importlib.import_module(f"tallyhouse.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if inspect.isfunction(member) and not name.startswith("_") and _is_query(member):
+                    found[name] = member
     return dict(sorted(found.items()))
 
 
