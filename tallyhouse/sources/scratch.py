@@ -59,5 +59,5 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), compression="zstd")
     return spark.read.schema(rows.schema).parquet(str(folder))
