@@ -43,7 +43,8 @@ def join_evenly(
     is_hot = key.isin([row.key_value for row in frequent.collect()])
     salts = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The partition tells copies apart. Unlike a random number, it is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
