@@ -1,22 +1,21 @@
 """Connected components and distances in an undirected graph.
 
-Graphs are frames of edges with the text columns ``a`` and ``b``. The functions that run inside
-tasks are nested, so Spark ships them by value and executors needn't have this package installed.
+Graphs are frames of edges with the text columns ``a`` and ``b``. No task holds more than about
+``spark.tallyhouse.edgesPerTask`` of them at a time. Intermediate tables are removed at the end.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import graph_tasks
 from tallyhouse.operators.joins import join_evenly
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import Stage, materialize, staging_area
 
 TASK_EDGES_SETTING = "spark.tallyhouse.edgesPerTask"
 TASK_EDGES = 250_000
 
-_FIRST_LEVELS = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node``, with a ``component`` that is the same for all connected nodes.
@@ -25,183 +24,104 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots together, which gives a much smaller graph for the next pass. The number of passes
     grows with the logarithm of the graph's size, not with the length of its chains.
     """
-    levels = []
-    while True:
-        roots = _contract_in_tasks(edges, seed=len(levels))
-        # A node has at most one root per task that saw it.
-        level = checkpoint(roots.groupBy("node").agg(F.collect_set("root").alias("roots")))
-        levels.append(level.select("node", F.array_min("roots").alias("component")))
-        shared = level.where(F.size("roots") > 1)
-        if shared.isEmpty():
-            return reduce(_relabel, reversed(levels))
-        edges = shared.select(
-            F.array_min("roots").alias("a"), F.explode("roots").alias("b")
-        ).where("a != b")
+    with staging_area(edges.sparkSession) as stage:
+        return materialize(_contract(edges, stage, with_depths=False).drop("depths"))
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Per ``node`` connected to a source, the nearest ``source`` and its ``distance`` in edges.
 
-    ``sources`` has the column ``node``; of equally near sources the least counts. Components that
-    fit in a task are searched there, however deep they are. Larger ones are searched with joins
-    for some levels. What is left of them then tends to fall apart, and is treated the same way.
+    ``sources`` has the column ``node``; of equally near sources the least counts. The edges are cut
+    once into ``neighbourhoods``. In a round, each is searched to its full depth, and only what is
+    found for the nodes on its border is passed on. So a path costs a round for each neighbourhood
+    that it crosses, and not for each edge.
     """
-    frontier = sources.select("node", F.col("node").alias("source"))
-    found, distance, levels = [], 0, _FIRST_LEVELS
-    while True:
-        in_tasks, large = _search_small_components(edges, frontier)
-        found.append(in_tasks.withColumn("distance", F.col("distance") + distance))
-        if large is None:
-            return reduce(DataFrame.unionByName, found)
-        settled, edges, frontier = _search_with_joins(large, levels)
-        found.append(settled.withColumn("distance", F.col("distance") + distance))
-        distance, levels = distance + levels, levels * 2
+    labels = sources.selectExpr("node", "struct(0 AS distance, node AS source) AS label")
+    with staging_area(edges.sparkSession) as stage:
+        placed = neighbourhoods(stage(edges), stage)
+        ends = placed.select(F.explode(F.array("a", "b")).alias("node"), "part")
+        members = stage(ends.groupBy("node").agg(F.collect_set("part").alias("parts")))
+        border = members.where("size(parts) > 1").select("node")
+
+        labels = news = stage(labels)
+        while not news.isEmpty():
+            offers = _search(placed, members, news).join(border, "node", "left_semi")
+            rivals = offers.withColumn("known", F.lit(False)).union(labels.select("*", F.lit(True)))
+            best, before = F.min("label"), F.min(F.when(F.col("known"), F.col("label")))
+            is_old = best.eqNullSafe(before).alias("old")
+            compared = stage(rivals.groupBy("node").agg(best.alias("label"), is_old))
+            labels, news = compared.drop("old"), compared.where("NOT old").drop("old")
+        found = _search(placed, members, labels).union(labels).groupBy("node")
+        return materialize(found.agg(F.min("label").alias("label")).select("node", "label.*"))
+
+
+def neighbourhoods(edges: DataFrame, stage: Stage) -> DataFrame:
+    """The edges with a ``part``, such that parts are of equal size and few paths leave them.
+
+    The edges are ordered by component and by depth in it, and the order is cut into ranges. This
+    keeps small components and stretches of a chain together, and splits the edges of a hub.
+    """
+    places = _contract(edges, stage, with_depths=True).withColumnRenamed("node", "a")
+    parts = edges.count() // _edges_per_task(edges) + 1
+    return stage(
+        join_evenly(edges, stage(places), ["a"])
+        .repartitionByRange(parts, "component", "depths", "a", "b")
+        .select("a", "b", F.spark_partition_id().alias("part"))
+    )
 
 
 def _edges_per_task(edges: DataFrame) -> int:
     return int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(TASK_EDGES)))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+def _contract(edges: DataFrame, stage: Stage, with_depths: bool) -> DataFrame:
+    """Each ``node`` with its ``component``, and its ``depths`` below the roots of all passes."""
+    levels = []
+    while True:
+        roots = _contract_in_tasks(edges, len(levels), with_depths)
+        # A node has at most one root per task that saw it.
+        least = F.min(F.struct("root", "depth")).alias("least")
+        level = stage(roots.groupBy("node").agg(least, F.collect_set("root").alias("roots")))
+        levels.append(
+            level.selectExpr("node", "least.root AS component", "array(least.depth) AS depths")
+        )
+        shared = level.where("size(roots) > 1")
+        if shared.isEmpty():
+            return reduce(partial(_relabel, stage), reversed(levels))
+        edges = shared.selectExpr("least.root AS a", "explode(roots) AS b").where("a != b")
 
 
-def _relabel(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    """Give the nodes of a pass the components that later passes found for their roots."""
-    final = materialize(upper.toDF("component", "final"))
-    return join_evenly(lower, final, ["component"]).select(
-        "node", F.coalesce("final", "component").alias("component")
+def _relabel(stage: Stage, upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """Give the nodes of a pass what later passes found for their roots."""
+    final = stage(upper.toDF("component", "final", "above"))
+    return join_evenly(lower, final, ["component"]).selectExpr(
+        "node",
+        "coalesce(final, component) AS component",
+        "coalesce(concat(above, depths), depths) AS depths",
     )
 
 
-def _contract_in_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Pairs of ``node`` and ``root``, from the components within bounded runs of edges."""
-    limit = _edges_per_task(edges)
-
-    def contract(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def roots_of(run):
-            table = pa.Table.from_batches(run)
-            ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
-            coded = ends.cast(pa.large_string()).combine_chunks().dictionary_encode()
-            priority = np.empty(len(coded.dictionary), np.int64)
-            priority[coded.indices] = np.concatenate([table["a_priority"], table["b_priority"]])
-            by_priority = np.argsort(priority, kind="stable")
-            nodes = coded.dictionary.take(by_priority)
-            a, b = np.argsort(by_priority)[coded.indices].reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            return pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
-
-        run, size = [], 0
-        for batch in batches:
-            run.append(batch)
-            size += batch.num_rows
-            if size >= limit:
-                yield roots_of(run)
-                run, size = [], 0
-        if size:
-            yield roots_of(run)
-
+def _contract_in_tasks(edges: DataFrame, seed: int, with_depths: bool) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``depth``, from the components in bounded runs of edges."""
+    contract = partial(graph_tasks.contract_runs, _edges_per_task(edges), with_depths)
     # Rebalancing keeps a node's edges together but splits those of a hub. Sorting makes a retried
     # task see the same runs. Roots go by a hash, or a chain in id order would shrink slowly.
     return (
-        _both_ways(edges)
+        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .hint("rebalance", "a")
         .sortWithinPartitions("a", "b")
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .mapInArrow(contract, "node string, root string")
+        .mapInArrow(contract, "node string, root string, depth int")
     )
 
 
-def _search_small_components(
-    edges: DataFrame, frontier: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """The nodes found in small components, and the rows of the large ones, if any is reached.
-
-    A row is either an edge, or a frontier node ``a`` with its ``source``.
-    """
-    limit = _edges_per_task(edges)
-    components = materialize(connected_components(edges).withColumnRenamed("node", "a"))
-    starts = frontier.withColumnRenamed("node", "a")
-    rows = edges.select("a", "b").unionByName(starts, allowMissingColumns=True)
-    rows = checkpoint(
-        join_evenly(rows, components, ["a"]).withColumn("component", F.coalesce("component", "a"))
-    )
-    sizes = materialize(
-        rows.groupBy("component")
-        .agg(F.count("*").alias("size"), F.count("source").alias("sources"))
-        .where("sources > 0")
-    )
-    fits = F.col("size") <= limit
-    small_rows, large = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
-
-    reached = join_evenly(rows, sizes, ["component"], "inner")
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    bundles = max(parallelism, (small_rows or 0) // limit + 1)
-    return (
-        _search_in_tasks(reached.where(fits), bundles),
-        materialize(reached.where(~fits).select("a", "b", "source")) if large else None,
-    )
-
-
-def _search_in_tasks(rows: DataFrame, bundles: int) -> DataFrame:
-    """Breadth-first search within bundles of whole small components."""
-
-    def search(table):
-        import pyarrow as pa
-
-        neighbours, found = {}, {}
-        for a, b, source in zip(*(table[name].to_pylist() for name in ("a", "b", "source"))):
-            if b is None:
-                found[a] = (0, source)
-            else:
-                neighbours.setdefault(a, []).append(b)
-                neighbours.setdefault(b, []).append(a)
-        # Starting with the least source makes it the first to arrive among equally near ones.
-        queue = sorted(found, key=found.get)
-        for node in queue:
-            distance, source = found[node]
-            for neighbour in neighbours.get(node, ()):
-                if neighbour not in found:
-                    found[neighbour] = (distance + 1, source)
-                    queue.append(neighbour)
-        distances, sources = zip(*found.values())
-        return pa.table(
-            {"node": list(found), "distance": pa.array(distances, pa.int32()), "source": sources}
-        )
-
+def _search(placed: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best ``label`` of each ``node`` in each part, for the parts in which ``labels`` start."""
+    starts = labels.join(members, "node").selectExpr("node AS a", "label.*", "explode(parts) part")
+    reached = placed.join(starts.select("part").distinct(), "part", "left_semi")
     return (
-        rows.select("a", "b", "source", F.pmod(F.xxhash64("component"), bundles).alias("bundle"))
-        .repartition(bundles, "bundle")
-        .groupBy("bundle")
-        .applyInArrow(search, "node string, distance int, source string")
+        reached.unionByName(starts, allowMissingColumns=True)
+        .groupBy("part")
+        .applyInArrow(graph_tasks.search, "node string, distance int, source string")
+        .selectExpr("node", "struct(distance, source) AS label")
     )
-
-
-def _search_with_joins(rows: DataFrame, levels: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Some levels of breadth-first search: the nodes settled, the edges left and the frontier."""
-    edges = rows.where("b IS NOT NULL").select("a", "b")
-    steps = _both_ways(edges).toDF("node", "neighbour")
-    frontier = rows.where("b IS NULL").selectExpr("a AS node", "source")
-    passed = []
-    for distance in range(levels):
-        passed.append(frontier.withColumn("distance", F.lit(distance)))
-        # In an undirected graph, a neighbour is new unless it is in one of the last two levels.
-        frontier = materialize(
-            steps.join(frontier, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(reduce(DataFrame.union, passed[-2:]), "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            break
-    settled = materialize(reduce(DataFrame.union, passed))
-    for end in "ab":
-        edges = edges.join(settled.select(F.col("node").alias(end)), end, "left_anti")
-    return settled, materialize(edges), frontier

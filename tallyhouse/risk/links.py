@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, nearest_source
 from tallyhouse.operators.joins import join_evenly
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import materialize, staging_area
 from tallyhouse.sources.snapshot import read_table
 
 FLAGGED_LOGIN_ATTEMPTS = 5
@@ -63,7 +63,11 @@ def distance_to_flagged(
     """The device links from each account to the nearest one with that many login attempts."""
     flagged = _with_account(bronze).where(F.col("login_attempts") >= login_attempts)
     sources = flagged.select(_node(_ACCOUNT, "account_id").alias("node")).distinct()
-    nearest = nearest_source(checkpoint(_device_edges(bronze)), sources)
+    with staging_area(bronze.sparkSession) as stage:
+        edges = stage(_device_edges(bronze))
+        # Most devices have a single account and so link nothing.
+        shared = stage(edges.groupBy("b").count().where("count > 1").select("b"))
+        nearest = nearest_source(join_evenly(edges, shared, ["b"], "left_semi"), sources)
     # A link between two accounts is two edges, with the device in between.
     return _accounts(nearest).select(
         "account_id",

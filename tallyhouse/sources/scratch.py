@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -58,6 +60,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, folder)
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``materialize``, all of whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(spark, rows))
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(str(folder), compression="zstd")
     return spark.read.schema(rows.schema).parquet(str(folder))
