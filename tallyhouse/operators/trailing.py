@@ -1,15 +1,14 @@
 """Sums over trailing spans of time."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros
 
-_SPANS_PER_BLOCK = 7
-
 
 def with_trailing_sums(
     moments: DataFrame,
@@ -20,34 +19,32 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add ``<value>_<span>``: the sum over the key's rows in (time - span, time].
 
-    ``moments`` has one row per key and time. Time is cut into blocks, each of which also gets the
-    end of the block before, so a busy key is spread over many tasks. A sum is the difference of
-    two running totals, which costs the same for a crowded span as for an empty one.
+    ``moments`` has one row per key and time. Time is cut into blocks of one span, and a sum is the
+    start of the row's own block plus the end of the block before. Nothing is subtracted, so no
+    value outside the span can round the sum. A busy key is spread over many tasks, and a crowded
+    span costs the same as an empty one.
     """
-    micros = {name: span // timedelta(microseconds=1) for name, span in spans.items()}
-    longest = max(micros.values())
-    block = longest * _SPANS_PER_BLOCK
-
-    def block_at(offset: int):
-        shifted = F.col("_micros") + offset
-        return shifted - F.pmod(shifted, F.lit(block))
-
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_micros")
-
-    def total_until(value: str, offset: int):
-        return F.zeroifnull(
-            F.sum(value).over(in_block.rangeBetween(Window.unboundedPreceding, offset))
-        )
-
-    sums = {
-        f"{value}_{name}": total_until(value, 0) - total_until(value, -span)
-        for name, span in micros.items()
-        for value in values
-    }
-    return (
-        moments.withColumn("_micros", epoch_micros(F.col(time)))
-        .withColumn("_block", F.explode(F.sequence(block_at(0), block_at(longest), F.lit(block))))
-        .withColumns(sums)
-        .where(F.col("_block") == block_at(0))
-        .drop("_micros", "_block")
+    lengths = {name: span // timedelta(microseconds=1) for name, span in spans.items()}
+    at, delay = F.col("_at"), F.col("_delay")
+
+    def block(length: int) -> Column:
+        return at - F.pmod(at, F.lit(length))
+
+    # Each row is repeated one span later, at the moment when it drops out of that span's sum.
+    rows = (
+        moments.withColumn("_delay", F.explode(F.lit(sorted({0, *lengths.values()}))))
+        .withColumn("_at", epoch_micros(F.col(time)) + delay)
+        .withColumn("_block", block(math.lcm(*lengths.values())))
+        .repartition(*keys, "_block")
     )
+    sums = {}
+    for name, length in lengths.items():
+        rows = rows.withColumn(f"_block_{length}", block(length))
+        in_block = Window.partitionBy(*keys, "_block", f"_block_{length}")
+        arrived = in_block.orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
+        lingering = in_block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
+        for value in values:
+            own = F.sum(F.when(delay == 0, F.col(value))).over(arrived)
+            earlier = F.sum(F.when(delay == length, F.col(value))).over(lingering)
+            sums[f"{value}_{name}"] = F.zeroifnull(own) + F.zeroifnull(earlier)
+    return rows.withColumns(sums).where(delay == 0).select(*moments.columns, *sums)

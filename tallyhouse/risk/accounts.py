@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite_or_zero, is_finite, to_cents
+from tallyhouse.functions.numbers import is_finite, to_cents, total_amount
 from tallyhouse.operators.ordered import with_previous
 from tallyhouse.operators.quantiles import with_median_and_spread
 from tallyhouse.operators.trailing import with_trailing_sums
@@ -15,9 +15,6 @@ from tallyhouse.sources.snapshot import read_table
 
 VELOCITY_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
 
-# Amounts from here on are summed apart, so that they can't swallow the cents of later windows.
-_OUTSIZE_AMOUNT = 1e9
-
 # The modified z-score of Iglewicz and Hoaglin: its scale, and the limit they recommend.
 _SCORE_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
@@ -46,26 +43,16 @@ def balance_breaks(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
 def velocity(silver: DataFrame) -> DataFrame:
     """At each moment an account transacts, its count and amount over the last hour and day."""
-    amount = finite_or_zero("transaction_amount")
-    is_outsize = F.abs(amount) >= _OUTSIZE_AMOUNT
     moments = (
         silver.dropna(subset=["account_id", "transaction_date"])
         .distinct()
         .groupBy("account_id", "transaction_date")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum(F.when(~is_outsize, amount)).alias("ordinary"),
-            F.sum(F.when(is_outsize, amount)).alias("outsize"),
-        )
-    )
-    sums = with_trailing_sums(
-        moments, ["account_id"], "transaction_date", moments.columns[2:], VELOCITY_SPANS
+        .agg(F.count("*").alias("transactions"), total_amount().alias("amount"))
     )
-    measures = []
-    for span in VELOCITY_SPANS:
-        total = to_cents(F.col(f"ordinary_{span}") + F.col(f"outsize_{span}"))
-        measures += [f"transactions_{span}", total.alias(f"amount_{span}")]
-    return sums.select("account_id", "transaction_date", *measures)
+    values = ["transactions", "amount"]
+    sums = with_trailing_sums(moments, ["account_id"], "transaction_date", values, VELOCITY_SPANS)
+    amounts = [f"amount_{span}" for span in VELOCITY_SPANS]
+    return sums.withColumns({name: to_cents(F.col(name)) for name in amounts}).drop(*values)
 
 
 def amount_outliers(
