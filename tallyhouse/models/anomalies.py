@@ -6,19 +6,21 @@ account with few of those is judged mostly by what is usual for everyone. The sc
 in bits, and the greatest surprise is given as the reason.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import transaction_time
 from tallyhouse.functions.numbers import is_finite, signed_log
+from tallyhouse.operators.dedup import greatest_row
 from tallyhouse.operators.joins import join_evenly
+from tallyhouse.operators.merge import without_keys
 from tallyhouse.plans.silver import latest_versions
 from tallyhouse.schemas import UNKNOWN
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import read_table
 
-HABITS = ("time", "place", "device", "logins")
-TRAITS = ("amount", *HABITS)
+HABITS = ("time", "place", "device")
+TRAITS = ("amount", *HABITS, "logins")
 
 # Everyone's behaviour weighs as much as this many of the account's own transactions.
 _PRIOR_TRANSACTIONS = 4.0
@@ -27,38 +29,34 @@ _PRIOR_TRANSACTIONS = 4.0
 _DEGREES_OF_FREEDOM = 8
 _LEAST_VARIANCE = 0.01
 
-# No value counts as rarer than this overall, or a new device would outweigh everything else.
-_RAREST = 0.01
-
 _HOURS_PER_PERIOD = 3
-_MANY_LOGINS = 5
-
-# Habits with a few numbered levels are counted in an account's profile. The others have no bound.
-_LEVELS = {"time": range(24 // _HOURS_PER_PERIOD), "logins": range(_MANY_LOGINS)}
-_OPEN_HABITS = ("place", "device")
 
 
 def score_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Score the latest version of every bronze transaction, and every row without an id.
 
-    Habits are learnt from these and from silver. A missing value is no surprise.
+    Habits are learnt from these and from silver. Neither a copy nor an earlier version of a
+    transaction vouches for it. A missing value is no surprise.
     """
     has_id = F.isnotnull("transaction_id")
     arriving = latest_versions(bronze.where(has_id)).unionByName(bronze.where(~has_id))
     arriving = materialize(_traits(arriving.withColumn("transaction_date", transaction_time())))
-    seen = arriving.union(_traits(silver.withColumn("device_id", F.lit(None).cast("string"))))
+    history = _traits(silver.withColumn("device_id", F.lit(None).cast("string")))
+    seen = materialize(_once_each(arriving, history))
 
-    scored = arriving
-    for habit in _OPEN_HABITS:
+    scored, commonness = arriving, _commonness(seen)
+    for habit in HABITS:
         uses = seen.groupBy("account", habit).agg(F.count(habit).alias(f"{habit}_uses"))
         repeated = uses.where(f"{habit}_uses > 1")
+        overall = commonness.where(F.col("habit") == habit).drop("habit")
         scored = join_evenly(scored, repeated, ["account", habit], keys_from=arriving)
-    scored = join_evenly(scored, _profiles(seen), ["account"], keys_from=arriving).withColumns(
-        {f"{habit}_uses": F.get(f"{habit}_uses", habit) for habit in _LEVELS}
-    )
+        scored = join_evenly(
+            scored, overall.toDF(habit, f"{habit}_share"), [habit], keys_from=arriving
+        )
+    scored = join_evenly(scored, _profiles(seen), ["account"], keys_from=arriving)
 
-    surprises = {habit: _habit_surprise(habit, shares) for habit, shares in _common(seen).items()}
-    surprises["amount"] = _amount_surprise(seen)
+    surprises = {habit: _habit_surprise(habit) for habit in HABITS}
+    surprises |= {"amount": _amount_surprise(seen), "logins": _login_surprise(seen)}
     parts = {trait: f"{trait}_surprise" for trait in TRAITS}
     reasons = [F.struct(F.col(parts[t]).alias("bits"), F.lit(t).alias("trait")) for t in TRAITS]
     greatest = F.greatest(*reasons)
@@ -96,22 +94,26 @@ def _traits(rows: DataFrame) -> DataFrame:
         "transaction_date",
         amount,
         F.when(is_finite("transaction_amount") & (amount != 0), signed_log(amount)).alias("amount"),
-        F.floor(F.hour("transaction_date") / _HOURS_PER_PERIOD).cast("int").alias("time"),
+        F.floor(F.hour("transaction_date") / _HOURS_PER_PERIOD).cast("string").alias("time"),
         known("location").alias("place"),
         known("device_id").alias("device"),
-        F.when(logins > 0, F.least(logins, F.lit(_MANY_LOGINS)) - 1).alias("logins"),
+        F.when(logins > 0, logins).alias("logins"),
     )
 
 
+def _once_each(arriving: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct rows of both, without the earlier versions of the arriving transactions."""
+    ids = arriving.select("transaction_id").dropna()
+    rows = arriving.unionByName(without_keys(history, ids, "transaction_id"))
+    # Silver has no devices, so a row's copy there differs from it in that alone.
+    return greatest_row(rows, [name for name in rows.columns if name != "device"])
+
+
 def _profiles(seen: DataFrame) -> DataFrame:
     """One row of fixed size per account."""
-    uses = [
-        F.array(*[F.count_if(F.col(habit) == level) for level in levels]).alias(f"{habit}_uses")
-        for habit, levels in _LEVELS.items()
-    ]
     return seen.groupBy("account").agg(
-        *uses,
         *[F.count(trait).alias(f"{trait}_count") for trait in TRAITS],
+        F.count_if(F.col("logins") > 1).alias("retries"),
         F.sum("amount").alias("amount_total"),
         F.sum(F.col("amount") ** 2).alias("amount_squares"),
     )
@@ -130,28 +132,36 @@ def _amount_surprise(seen: DataFrame) -> Column:
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log2(1 + squared_score / _DEGREES_OF_FREEDOM)
 
 
-def _common(seen: DataFrame) -> dict[str, dict[str, float]]:
-    """Per habit, the overall share of each value above ``_RAREST``: fewer than 100 values."""
+def _login_surprise(seen: DataFrame) -> Column:
+    """Retrying a login is a habit. Of the retried ones, 1 in n(n - 1) takes n attempts."""
+    attempts = F.col("logins").cast("double")
+    retries, logins = seen.agg(F.count_if(attempts > 1), F.count(attempts)).first()
+    other_retries = F.col("retries") - (attempts > 1).cast("int")
+    retried = _mixed(other_retries, F.col("logins_count") - 1, F.lit((retries + 1) / (logins + 2)))
+    chance = F.when(attempts == 1, 1 - retried).otherwise(retried / attempts / (attempts - 1))
+    return F.abs(F.log2(chance))
+
+
+def _commonness(seen: DataFrame) -> DataFrame:
+    """For every ``habit`` and ``value``, the ``share`` of all uses that go to values no commoner.
+
+    A value's own share would shrink as the bank grows, until any new device outweighed all else.
+    """
     counts = materialize(
-        seen.select([F.col(habit).cast("string") for habit in HABITS])
-        .unpivot([], list(HABITS), "habit", "value")
-        .groupBy("habit", "value")
-        .agg(F.count("value").alias("uses"))
+        seen.unpivot([], list(HABITS), "habit", "value").dropna().groupBy("habit", "value").count()
     )
-    totals = counts.groupBy("habit").agg(F.sum("uses").alias("total"))
-    shares = counts.join(F.broadcast(totals), "habit").withColumn("share", F.expr("uses / total"))
-    common = {habit: {} for habit in HABITS}
-    for row in shares.where(F.col("share") > _RAREST).collect():
-        common[row.habit][row.value] = row.share
-    return common
-
-
-def _habit_surprise(habit: str, shares: dict[str, float]) -> Column:
-    share = F.lit(_RAREST)
-    if shares:
-        by_value = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
-        share = F.coalesce(by_value[F.col(habit).cast("string")], share)
+    # Among n uses there are fewer than sqrt(2n) different counts, so these windows stay small.
+    uses, in_habit = F.sum(F.sum("count")), Window.partitionBy("habit")
+    share = uses.over(in_habit.orderBy("count")) / uses.over(in_habit)
+    shares = counts.groupBy("habit", "count").agg(share.alias("share"))
+    return materialize(join_evenly(counts, shares, ["habit", "count"]).drop("count"))
+
+
+def _habit_surprise(habit: str) -> Column:
     other_uses = F.zeroifnull(F.col(f"{habit}_uses") - 1)
-    other_rows = F.col(f"{habit}_count") - 1
-    probability = (other_uses + _PRIOR_TRANSACTIONS * share) / (other_rows + _PRIOR_TRANSACTIONS)
-    return F.when(F.isnotnull(habit), F.abs(F.log2(probability)))
+    return F.abs(F.log2(_mixed(other_uses, F.col(f"{habit}_count") - 1, F.col(f"{habit}_share"))))
+
+
+def _mixed(own_hits: Column, own_rows: Column, overall: Column) -> Column:
+    """A chance estimated from the account's other transactions and from everyone's."""
+    return (own_hits + _PRIOR_TRANSACTIONS * overall) / (own_rows + _PRIOR_TRANSACTIONS)

@@ -16,9 +16,7 @@ from tallyhouse.sources.snapshot import read_table
 
 FEATURES = ("age", "log_amount", "log_balance")
 
-# An occupation of fewer training customers than this is taken for a stray spelling and never
-# guessed. The model therefore has at most 1000 rows, however many customers there are.
-LEAST_SHARE = 0.001
+MAX_EXAMPLES = 200_000
 
 # Keys are hashes, so their first digit holds out a quarter of the customers at random.
 _TEST_KEYS = "^[0-3]"
@@ -56,11 +54,13 @@ def customer_features(customers: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> DataFrame:
-    """Per occupation, its number of customers and each feature's mean and variance."""
-    size, *overall = training.agg(
-        F.count("*"), *[F.array(F.avg(name), F.var_pop(name)) for name in FEATURES]
-    ).first()
+def fit(training: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Per occupation, however rare, its number of customers and each feature's mean and variance.
+
+    At most ``max_examples`` customers are learnt from, chosen by hash. This also bounds the model.
+    """
+    training = checkpoint(training.orderBy(F.xxhash64(CUSTOMER.key)).limit(max_examples))
+    overall = training.agg(*[F.array(F.avg(name), F.var_pop(name)) for name in FEATURES]).first()
     moments = []
     for name, (mean, variance) in zip(FEATURES, overall):
         weight = F.count(name) / (F.count(name) + _PRIOR_CUSTOMERS)
@@ -69,12 +69,9 @@ def fit(training: DataFrame) -> DataFrame:
             (weight * own_mean + (1 - weight) * (mean or 0.0)).alias(f"{name}_mean"),
             (weight * own_variance + (1 - weight) * (variance or 1.0)).alias(f"{name}_variance"),
         ]
-    occupations = training.groupBy(F.col("stored_occupation").alias("occupation")).agg(
+    return training.groupBy(F.col("stored_occupation").alias("occupation")).agg(
         F.count("*").alias("customers"), *moments
     )
-    by_size = F.struct(-F.col("customers"), "occupation")
-    is_commonest = F.col("occupation") == occupations.agg(F.min_by("occupation", by_size)).scalar()
-    return occupations.where(is_commonest | (F.col("customers") >= LEAST_SHARE * size))
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:

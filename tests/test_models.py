@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.functions.sql import AMOUNT
 from tallyhouse.models.anomalies import score_transactions, transaction_anomaly_scores
 from tallyhouse.models.forecast import forecast_volume
-from tallyhouse.models.occupations import occupation_imputation
+from tallyhouse.models.occupations import fit, occupation_imputation, predict
 from tallyhouse.models.segments import customer_segments, segment_customers
 from tallyhouse.reports.sql import CUSTOMERS
 from tallyhouse.schemas import BRONZE, DIM_JUNK, FACT, SILVER
@@ -99,6 +99,19 @@ def test_every_customer_gets_a_guess_unless_nobody_is_in_training(spark, awkward
     assert rows_of(untrained) == [("0a", "Teacher", "test", None)]
 
 
+def test_a_rare_occupation_is_predicted_if_it_stands_apart(spark):
+    features = spark.range(12_000).selectExpr(
+        "string(id) AS customer_key",
+        "if(id < 8, 'Sage', if(id % 2 = 0, 'Clerk', 'Nurse')) AS stored_occupation",
+        "double(if(id < 8, 100, 25 + id % 31)) AS age",
+        "1.0D AS log_amount",
+        "1.0D AS log_balance",
+    )
+    guesses = predict(features, fit(features)).where("predicted_occupation = 'Sage'")
+    assert [row.stored_occupation for row in guesses.collect()] == ["Sage"] * 8
+    assert sum(row.customers for row in fit(features, max_examples=100).collect()) == 100
+
+
 @pytest.mark.parametrize("history_days", [13, 14, 40])
 def test_the_forecast_equals_ordinary_least_squares(spark, history_days):
     first, rng = date(2027, 2, 20), random.Random(7)
@@ -156,6 +169,25 @@ def test_planted_anomalies_score_highest_and_name_their_reason(spark):
     }
 
 
+def test_the_score_keeps_rising_with_the_login_attempts_even_without_devices(spark):
+    attempts = [*[1] * 80, *[2] * 19, 5, 500]
+    rows = [bronze_row(f"T{n}", login_attempts=a, device_id=None) for n, a in enumerate(attempts)]
+    found = score_transactions(frame(spark, BRONZE, rows), frame(spark, SILVER, []))
+    scores = dict(rows_of(found.select("transaction_id", "anomaly_score")))
+    assert scores["T0"] < scores["T80"] < scores["T99"] < scores["T100"]
+
+
+def test_neither_copies_nor_earlier_versions_vouch_for_a_transaction(spark):
+    def scores(arriving: list[dict], history: list[dict]) -> list[tuple]:
+        bronze, silver = frame(spark, BRONZE, arriving), frame(spark, SILVER, history)
+        return rows_of(score_transactions(bronze, silver).select("anomaly_score"))
+
+    odd, usual = [bronze_row("odd", location="Far")], [silver_row(f"T{n}") for n in range(20)]
+    versions = [silver_row("odd", location="Far", transaction_amount=n + 1.0) for n in range(9)]
+    assert_same_rows(scores(odd, usual * 3 + versions), scores(odd, usual))
+    assert scores([], usual) == []
+
+
 def test_every_transaction_gets_a_finite_score(spark, awkward_data, empty_data):
     expected = """
         SELECT DISTINCT transaction_id FROM bronze_transactions WHERE transaction_id NOT NULL
