@@ -4,6 +4,7 @@ A *token* is a top-level value as text that still shows its JSON type: a string
 behind an apostrophe, any other value is its JSON text, and a JSON null is null.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ from tallyhouse.schemas import INT, TEXT, FeedField, schema
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
+# A field is known to be top-level if the objects after it are nested less deeply than this.
+_NESTING = 12
 
 
 def has_content(line: Column) -> Column:
@@ -25,12 +29,14 @@ def has_content(line: Column) -> Column:
 def typed_record(line: Column, fields: Sequence[FeedField], ints_as: DataType = INT) -> Column:
     """A line as a struct of the fields' columns. All are null unless it is one JSON object.
 
-    A value of the wrong type is null, and then the extra field ``misfit`` holds the line.
+    A value of the wrong type is null, and then the extra field ``misfit`` holds the line. A number
+    in a text field keeps the digits that it was written with.
     """
     kinds = {field: ints_as if field.kind == INT else field.kind for field in fields}
     in_line = schema(**{field.name: kind for field, kind in kinds.items()}, misfit=TEXT)
     renamed = schema(**{field.column: kind for field, kind in kinds.items()}, misfit=TEXT)
-    parsed = F.from_json(line, in_line, _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
+    quoted = _quote_numbers(line, [field.name for field in fields if field.kind == TEXT])
+    parsed = F.from_json(quoted, in_line, _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
     return F.when(_is_one_value(line), parsed.cast(renamed))
 
 
@@ -70,8 +76,27 @@ def _as_map(line: Column) -> Column:
 
 
 def _is_one_value(line: Column) -> Column:
-    """``from_json`` ignores whatever follows the first value, so the values are counted first."""
-    return F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    """``from_json`` ignores whatever follows the first value, so the values are counted first.
+
+    A line with a bracket could close the counting array itself, and would then give the same count
+    whatever is put after it.
+    """
+
+    def values(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(closing)))
+
+    return (values(",0]") == 2) & (~line.contains("]") | (values("]") == 1))
+
+
+def _quote_numbers(line: Column, names: Sequence[str]) -> Column:
+    """Put quotes around the numbers in these top-level fields; the parser would round them."""
+    if not names:
+        return line
+    balanced = ""
+    for _ in range(_NESTING):
+        balanced = rf'(?:{_STRING_LITERAL}|[^"{{}}]++|\{{{balanced}\}})*+'
+    field = rf'"(?:{"|".join(map(re.escape, names))})"\s*:\s*'
+    return F.regexp_replace(line, rf"({field})({_NUMBER})(?={balanced}\}}\s*\z)", '$1"$2"')
 
 
 def _mark_strings(line: Column) -> Column:

@@ -1,5 +1,7 @@
 """The source system's CSV exports, whose header names are padded with spaces."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,54 +15,54 @@ from tallyhouse.sources.snapshot import read_table
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
 _CELLS = schema(**{f"cell_{index}": TEXT for index in range(len(EXPORT_FIELDS))})
-_NAMES = [field.name for field in EXPORT_FIELDS]
+_NAMES = tuple(field.name for field in EXPORT_FIELDS)
 
 
 def read_exports(location: Location) -> DataFrame:
     """Typed records, with their ``file_name``, from a CSV file or a folder of them.
 
-    Fields are found by the trimmed names in the first header, so the files must share a layout.
-    Without a complete header, the usual order applies. Header lines are recognised wherever they
-    stand, which lets a file come in parts or be a concatenation of several.
+    Fields are found by the trimmed names in the header, and files with differing headers are
+    refused. Without a complete header, the usual order applies. Header lines are recognised
+    wherever they stand, which lets a file come in parts or be a concatenation of several.
     """
-    cells = location.spark.read.schema(_CELLS).csv(
-        str(location), recursiveFileLookup=True, **_CSV_OPTIONS
-    )
-    is_header = _is_header(F.col("cell_0"))
-    names = [(name or "").strip() for name in cells.where(is_header).first() or ()]
-    if set(names) != set(_NAMES):
-        names = _NAMES
-    return cells.where(~is_header).select(
-        landing.file_name(),
-        *[_typed(F.col(f"cell_{names.index(field.name)}"), field) for field in EXPORT_FIELDS],
-    )
+    lines, line = read_export_lines(location).drop("line_id"), F.col("line_text")
+    headers = lines.where(_is_header(line)).select(_cells(line).alias("cells"))
+    names = F.array(*[F.trim(f"cells.{cell}") for cell in _CELLS.names]).alias("names")
+    complete = headers.select(names).where(F.sort_array("names") == F.lit(sorted(_NAMES)))
+    layouts = [row.names for row in complete.distinct().take(2)]
+    if len(layouts) > 1:
+        raise ValueError(f"the headers in {location} differ: {layouts}")
+    return parse_records(lines.where(is_record(line)), *layouts)
 
 
 def read_export_lines(location: Location) -> DataFrame:
-    """The lines of export files, with a ``line_id`` that rises within each file."""
+    """The lines of export files, with a ``line_id`` that rises within each file.
+
+    A line ends with LF or CR LF. A carriage return anywhere else is part of its line.
+    """
     # Within a split, the counter rises with the line; a split's offset places it in its file.
     line_id = F.struct(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("counter"),
     )
-    return location.spark.read.text(str(location), recursiveFileLookup=True).select(
-        line_id.alias("line_id"), landing.file_name(), F.col("value").alias("line_text")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return landing.read_lines(location).select(
+        line_id.alias("line_id"), landing.file_name(), line.alias("line_text")
     )
 
 
 def is_record(line: Column) -> Column:
     """Whether a line of an export is neither blank nor a header."""
-    return has_content(line) & ~_is_header(F.substring_index(line, ",", 1))
+    return has_content(line) & ~_is_header(line)
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by the typed fields of the record, taken in the usual order."""
-    cells = F.from_csv("line_text", F.lit(_CELLS.simpleString()), _CSV_OPTIONS)
-    fields = [
-        _typed(F.col(f"cells.cell_{index}"), field) for index, field in enumerate(EXPORT_FIELDS)
-    ]
-    return lines.withColumn("cells", cells).select("*", *fields).drop("line_text", "cells")
+def parse_records(lines: DataFrame, names: Sequence[str] = _NAMES) -> DataFrame:
+    """Replace ``line_text`` by the typed fields of the record, whose cells have these names."""
+    fields = [_typed(F.col(f"cells.cell_{names.index(f.name)}"), f) for f in EXPORT_FIELDS]
+    parsed = lines.withColumn("cells", _cells(F.col("line_text")))
+    return parsed.select("*", *fields).drop("line_text", "cells")
 
 
 def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,12 @@ def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exports(landing.write_deliveries(lines, work_folder(spark, "exports")))
 
 
-def _is_header(first_cell: Column) -> Column:
-    return F.trim(first_cell).eqNullSafe(_NAMES[0])
+def _cells(line: Column) -> Column:
+    return F.from_csv(line, F.lit(_CELLS.simpleString()), _CSV_OPTIONS)
+
+
+def _is_header(line: Column) -> Column:
+    return line.rlike(rf'^ *("?) *{_NAMES[0]} *\1 *(,|\z)')
 
 
 def _typed(cell: Column, field: FeedField) -> Column:

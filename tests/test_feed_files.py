@@ -5,11 +5,12 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import batching
 from tallyhouse.plans.extract import extract
 from tallyhouse.plans.sql import BATCH_ASSIGNMENTS
-from tallyhouse.quality.landing import Quarantine
+from tallyhouse.quality.landing import Quarantine, lenient_numbers, schema_drift, validate
 from tallyhouse.schemas import EXPORT_FIELDS, FEED_FIELDS, TEXT_LINES
 from tallyhouse.sources import exports, landing
 from tallyhouse.sources.files import Location
@@ -45,6 +46,50 @@ def test_extraction_types_each_value_on_its_own(spark, warehouse, caplog):
     )
 
 
+def test_a_line_that_closes_a_bracket_of_its_own_is_malformed_everywhere(spark):
+    broken = ['{"TransactionID":"A"},{"TransactionID":"B"}]', '{"TransactionID":"A"},1] junk']
+    texts = [*broken, '{"TransactionID":"A]","Extra":[1]}']
+    lines = frame(spark, TEXT_LINES, [(n, "f", text) for n, text in enumerate(texts)])
+
+    rows = landing.to_bronze(lines.selectExpr("line_text AS value"))
+    assert_same_rows(rows, [(None,) * 18, (None,) * 18, ("A]", *[None] * 17)])
+    reasons = validate(lines).select("line_id", "reason")
+    assert rows_of(reasons) == [(0, "malformed"), (1, "malformed"), (2, "missing_account")]
+    assert rows_of(lenient_numbers(lines).select("line_id")) == [(2,)]
+    assert rows_of(schema_drift(lines).select("line_count").distinct()) == [(1,)]
+
+
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    lines = {
+        '{"TransactionID":12345678.90}': "12345678.90",
+        '{"Extra":{"a":"}"}, "TransactionID" : 1e3 , "More":{"b":{}}}': "1e3",
+        '{"TransactionID":12345678901234567.25,"Location":"{\\""}': "12345678901234567.25",
+        '{"TransactionID":-0}': "-0",
+        '{"TransactionID":{"TransactionID":1.5}}': '{"TransactionID":1.5}',
+        '{"TransactionID":"\\"Location\\":1.50"}': '"Location":1.50',
+        '{"TransactionID":007}': None,
+        '{"TransactionID":1.}': None,
+    }
+    rows = landing.to_bronze(frame(spark, "value string", zip(lines)), F.col("value"))
+    assert dict(rows_of(rows.select("value", "transaction_id"))) == lines
+
+
+def test_only_a_line_feed_ends_a_line_of_an_export(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\r\nT1,A1\r\nT3,A\rB,2\n".encode())
+    records = exports.read_exports(Location(spark, tmp_path))
+    shown = records.select("transaction_id", "account_id", "transaction_amount")
+    assert rows_of(shown) == [("T1", "A1", None), ("T3", "A\rB", 2.0)]
+    assert exports.read_export_lines(Location(spark, tmp_path)).count() == 3
+
+
+def test_exports_with_differing_headers_are_refused(spark, tmp_path):
+    first, *others = HEADER.split(",")
+    (tmp_path / "a.csv").write_text(HEADER)
+    (tmp_path / "b.csv").write_text(",".join([first, *reversed(others)]))
+    with pytest.raises(ValueError, match="headers"):
+        exports.read_exports(Location(spark, tmp_path))
+
+
 def test_lenient_extraction_keeps_whole_decimals(spark, warehouse):
     file = land(warehouse, 1, '{"CustomerAge":45.0,"LoginAttempts":1.5,"TransactionDuration":9}')
     extract(warehouse.bronze, Location(spark, file), strict_ints=False)
