@@ -24,6 +24,12 @@ CALENDAR = """(
     FROM generate_series(DATE '2019-01-01', DATE '2030-12-31', INTERVAL 1 DAY) days(day)
 )"""
 
+CALENDAR_COLUMNS = """
+    date_key, date, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day,
+    dayname(date) AS day_name, (dayofweek(date) + 1)::INT AS day_of_week,
+    weekofyear(date)::INT AS week_of_year, quarter(date)::INT AS quarter,
+    isodow(date) > 5 AS is_weekend"""
+
 # The non-blank landing lines; ``doc`` is null unless the line is one complete JSON object.
 LANDING_OBJECTS = r"""(
     SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')

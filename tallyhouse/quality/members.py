@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.batches import batch_number, is_scheduled
 from tallyhouse.functions.dates import key_in_calendar
 from tallyhouse.plans.dimensions import read_dimensions
 from tallyhouse.plans.star import CALENDAR, DIMENSIONS, JUNK, calendar
 from tallyhouse.schemas import CATEGORY_COLUMNS, UNKNOWN
 from tallyhouse.sources.snapshot import read_table
 
+_THIN_SHARE = 0.2
+_THIN_DEVIATIONS = 4
+
 
 def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension, each fact key that is null or has no member, with its number of fact rows."""
@@ -50,16 +54,40 @@ def faulty_keys(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def days_covered(fact: DataFrame) -> DataFrame:
-    """The calendar with each day's fact rows. A gap is an empty day between days with rows."""
-    counts = fact.where(key_in_calendar()).groupBy("date_key").count()
-    days = calendar(fact.sparkSession).join(F.broadcast(counts), "date_key", "left")
+def days_covered(fact: DataFrame, runs: DataFrame) -> DataFrame:
+    """The calendar with each day's ``fact_rows``, the ``usual_rows`` around it, and its gaps.
+
+    A missed day is seldom empty, as other batches bring a few of its rows. It ``is_gap`` for one of
+    two reasons. 'no_successful_run': the batch of the next morning, which holds the day, never
+    succeeded, though the log had begun and a later batch is published. 'low_volume': the day has
+    far fewer rows than the median of the week before and after.
+    """
+    counts = fact.where(key_in_calendar()).groupBy("date_key").agg(F.count("*").alias("fact_rows"))
+    run_day = F.col("logical_date")
+    outcomes = (
+        runs.where(is_scheduled(batch_number(run_day)))
+        .groupBy(F.date_sub(run_day.cast("date"), 1).alias("date"))
+        .agg(F.bool_or(F.col("run_state") == "success").alias("succeeded"))
+    )
+    days = calendar(fact.sparkSession)
+
     # These windows have no partitions, but they see exactly one row per calendar day.
-    rows_before = F.count("count").over(Window.orderBy("date")) > 0
-    rows_after = F.count("count").over(Window.orderBy(F.desc("date"))) > 0
-    return days.withColumns(
-        {"fact_rows": F.zeroifnull("count"), "is_gap": F.isnull("count") & rows_before & rows_after}
-    ).drop("count")
+    in_order, backwards = Window.orderBy("date"), Window.orderBy(F.desc("date"))
+    rows, usual = F.col("fact_rows"), F.col("usual_rows")
+    log_has_begun = F.count("succeeded").over(in_order) > 0
+    later_is_published = F.bool_or(F.col("succeeded") & (rows > 0)).over(backwards)
+    # Small counts differ a lot by chance, with a standard deviation of their square root.
+    is_thin = (rows < _THIN_SHARE * usual) & (usual - rows > _THIN_DEVIATIONS * F.sqrt(usual))
+    is_missed = F.expr("succeeded IS NOT TRUE") & log_has_begun & later_is_published
+    reason = F.when(is_missed, "no_successful_run").when(is_thin, "low_volume")
+    return (
+        days.join(F.broadcast(counts), "date_key", "left")
+        .join(F.broadcast(outcomes), "date", "left")
+        .fillna(0, "fact_rows")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(in_order.rowsBetween(-7, 7)))
+        .select(*days.columns, rows, usual, reason.alias("gap_reason"))
+        .withColumn("is_gap", F.isnotnull("gap_reason"))
+    )
 
 
 def key_collisions(bronze: DataFrame, junk: DataFrame) -> DataFrame:
@@ -127,7 +155,8 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the published rows of each day, to find days that were missed."""
-    return days_covered(read_table(spark, data_dir, "fact_published"))
+    fact = read_table(spark, data_dir, "fact_published")
+    return days_covered(fact, read_table(spark, data_dir, "batch_runs"))
 
 
 def junk_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tallyhouse.functions.sql import (
     CALENDAR,
+    CALENDAR_COLUMNS,
     DECIMAL_SHAPE,
     DELIVERY_TIME,
     LANDING_OBJECTS,
@@ -236,16 +237,23 @@ FROM {STORED_MEMBERS} GROUP BY dimension, member_key HAVING finding IS NOT NULL
 """
 
 CALENDAR_COVERAGE = f"""
-WITH days AS (
+WITH runs AS (
+    SELECT logical_date::DATE - 1 AS date, bool_or(run_state = 'success') AS succeeded
+    FROM batch_runs WHERE logical_date::DATE - DATE '2026-05-07' BETWEEN 0 AND 999 GROUP BY ALL
+), counted AS (
     SELECT date_key, date, count(junk_key) AS fact_rows
     FROM {CALENDAR} LEFT JOIN fact_published USING (date_key) GROUP BY ALL
+), days AS (
+    SELECT *, median(fact_rows) OVER (ORDER BY date ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING) usual
+    FROM counted LEFT JOIN runs USING (date)
+)
+SELECT *, gap_reason IS NOT NULL AS is_gap FROM (
+    SELECT {CALENDAR_COLUMNS}, fact_rows, usual AS usual_rows, CASE
+        WHEN succeeded IS NOT TRUE AND date >= (SELECT min(date) FROM runs)
+             AND date < (SELECT max(date) FROM days WHERE succeeded AND fact_rows > 0)
+        THEN 'no_successful_run'
+        WHEN fact_rows < 0.2 * usual AND usual - fact_rows > 4 * sqrt(usual) THEN 'low_volume'
+    END AS gap_reason
+    FROM days
 )
-SELECT date_key, date, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day,
-       dayname(date) AS day_name, (dayofweek(date) + 1)::INT AS day_of_week,
-       weekofyear(date)::INT AS week_of_year, quarter(date)::INT AS quarter,
-       isodow(date) > 5 AS is_weekend, fact_rows,
-       coalesce(fact_rows = 0 AND date BETWEEN (SELECT min(date) FROM days WHERE fact_rows > 0)
-                                           AND (SELECT max(date) FROM days WHERE fact_rows > 0),
-                false) AS is_gap
-FROM days
 """
