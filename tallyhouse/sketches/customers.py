@@ -1,23 +1,21 @@
 """Distinct active customers for any period, from one stored HyperLogLog sketch per day."""
 
-import zlib
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tallyhouse.plans.star import on_calendar
 from tallyhouse.schemas import DATE, LONG, schema
+from tallyhouse.session import session_with
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
 
 DAY_SKETCHES = schema(date=DATE, transactions=LONG, customers=BinaryType())
 
-# 2**15 registers give a standard error of 0.6%. Compressed, a day takes less than 17 kB.
+# 2**15 registers give a standard error of 0.6%. With this codec, a day takes under 20 kB.
 _LOG_REGISTERS = 15
+CODEC = "zstd"
 
 
 def sketch_days(fact: DataFrame) -> DataFrame:
@@ -32,7 +30,6 @@ def sketch_days(fact: DataFrame) -> DataFrame:
             F.count("*").alias("transactions"),
             F.hll_sketch_agg(customer, _LOG_REGISTERS).alias("customers"),
         )
-        .withColumn("customers", _each_sketch(zlib.compress))
     )
 
 
@@ -43,8 +40,7 @@ def active_customers(day_sketches: DataFrame) -> DataFrame:
         " AS (period_kind, period_start)"
     )
     return (
-        day_sketches.withColumn("customers", _each_sketch(zlib.decompress))
-        .selectExpr(periods, "transactions", "customers")
+        day_sketches.selectExpr(periods, "transactions", "customers")
         .groupBy("period_kind", "period_start")
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -59,16 +55,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts cannot be added up over days, but sketches can. Transactions are counted
     exactly.
     """
+    spark = session_with(spark, {"spark.sql.parquet.compression.codec": CODEC})
     sketches = Table(work_folder(spark, "day-sketches"), DAY_SKETCHES)
     sketches.replace(sketch_days(read_table(spark, data_dir, "fact_published")))
     return active_customers(sketches.read())
-
-
-def _each_sketch(convert: Callable[[bytes], bytes]) -> Column:
-    """Spark has no compression function. This one sees only a row per day."""
-
-    @F.arrow_udf(BinaryType())
-    def converted(sketches: pa.Array) -> pa.Array:
-        return pa.array(map(convert, sketches.to_pylist()), pa.binary())
-
-    return converted("customers")

@@ -29,12 +29,14 @@ def test_active_customers(spark, data_dir):
     assert all(abs(found[period] - n) <= max(2, 0.05 * n) for period, n in expected.items())
 
 
-def test_day_sketches_stay_small_and_combine(spark):
+def test_day_sketches_stay_small_and_combine(spark, tmp_path):
     fact = spark.range(600_000).selectExpr(
         "string(id % 400000) AS customer_key", "int(20270101 + id div 300000) AS date_key"
     )
-    sketches = customers.sketch_days(fact)
-    assert all(len(day.customers) < 20_000 for day in sketches.collect())
+    stored = str(tmp_path / "sketches")
+    customers.sketch_days(fact).write.parquet(stored, None, "date", customers.CODEC)
+    sketches = spark.read.parquet(stored)
+    assert max(day.stat().st_size for day in tmp_path.rglob("*.parquet")) < 20_000
     month = customers.active_customers(sketches).where("period_kind = 'month'").first()
     assert month.customers_estimate == pytest.approx(400_000, rel=0.03)
 
