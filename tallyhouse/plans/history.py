@@ -26,15 +26,16 @@ def customer_versions(silver: DataFrame) -> DataFrame:
         .drop("previous")
     )
 
-    versions = with_running_total(changes, ["account_id"], ["transaction_date"]).select(
+    numbered = with_running_total(changes, ["account_id"], ["transaction_date"])
+    # Read backwards, the row before a version is the one that ends it.
+    backwards = checkpoint(numbered.withColumn("countdown", -F.col("running_total")))
+    return with_previous(backwards, ["account_id"], ["countdown", "transaction_date"]).select(
         "account_id",
         F.col("running_total").cast("int").alias("version"),
         *CUSTOMER.attributes,
         F.col("transaction_date").alias("valid_from"),
-    )
-    ends = versions.selectExpr("account_id", "version - 1 AS version", "valid_from AS valid_to")
-    return versions.join(ends, ["account_id", "version"], "left").withColumn(
-        "is_current", F.col("valid_to").isNull()
+        F.col("previous.transaction_date").alias("valid_to"),
+        F.isnull("previous").alias("is_current"),
     )
 
 
