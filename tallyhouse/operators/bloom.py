@@ -1,7 +1,7 @@
-"""A Bloom filter kept as a table, so that it can be larger than any one machine's memory.
+"""Blocked Bloom filters (Putze, Sanders and Singler, 2007): a value sets a few bits in one block.
 
-It is a blocked filter (Putze, Sanders and Singler, 2007): a value sets a few bits within one
-256-bit block, and a block is a row. Building is an aggregation and probing is a single join.
+``BloomFilter`` is a table with a row per block, so it can be larger than any one machine's memory,
+and probing it is a join. ``may_be_among`` is of bounded size and is probed without a shuffle.
 """
 
 from functools import reduce
@@ -18,6 +18,9 @@ _WORDS = ["word_0", "word_1", "word_2", "word_3"]
 # 16 bits per value, two of them set in each word: about 0.15% false positives.
 _VALUES_PER_BLOCK = 16
 
+# The filter that every task gets has at most this many 64-bit words, which is 16 MiB.
+MAX_SHARED_WORDS = 2**21
+
 BLOCKS = schema(block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
@@ -50,6 +53,26 @@ class BloomFilter(NamedTuple):
         )
 
 
+def may_be_among(rows: DataFrame, key: str) -> Column:
+    """A condition for any frame: false if its ``key`` is null or surely not a key of ``rows``.
+
+    Up to eight million keys, about 1 in 200 others passes too. Beyond that, more and more do.
+    """
+    code, word = f"xxhash64({key})", F.col("word")
+    places = (f"int(shiftright({code}, {shift}) & 63)" for shift in (40, 46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    size = min(rows.count() * len(_WORDS) // _VALUES_PER_BLOCK + 1, MAX_SHARED_WORDS)
+    slot = F.expr(f"pmod({code}, {size})").alias("slot")
+    words = (
+        rows.select(slot, bits.alias("word"))
+        .union(rows.sparkSession.range(size, numPartitions=1).select("id", F.lit(0)))
+        .groupBy("slot")
+        .agg(F.bit_or(word).alias("word"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", word)))["word"])
+    )
+    return F.expr(key).isNotNull() & (words.scalar()[slot].bitwiseAND(bits) == bits)
+
+
 def _block(column: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(block_count)).alias("block")
 

@@ -1,92 +1,44 @@
-"""SQL's MERGE (update when matched, else insert) for DataFrames and Parquet tables.
+"""Applying a few changes to many stored rows, without shuffling the rows that they don't touch.
 
-The changes must not repeat a key. A key stored twice stays twice, and nulls overwrite values. A
-null key matches nothing; pass a struct as the key to let nulls match each other.
+Keys are SQL expressions. A null key matches nothing; use a struct to let nulls match each other.
+The changes are read more than once and should come from files.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import may_be_among
 from tallyhouse.operators.joins import join_evenly
-from tallyhouse.sources.scratch import staged
-from tallyhouse.sources.tables import FILE, Table, files_of
 
 _KEY = "_key"
 
 
-def find_matches(stored: DataFrame, changes: DataFrame, key: Column, *keep: str) -> DataFrame:
-    """The distinct keys, with the columns ``keep``, of the stored rows that a change hits."""
+def with_match_flag(changes: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a stored row has the change's key. Only the stored keys are read."""
     # Copies of a key compress so well that Spark wouldn't see the skew they cause in the join.
-    keys = stored.select(key.alias(_KEY), *keep).distinct()
-    return keys.join(changes.select(key.alias(_KEY)), _KEY, "left_semi")
-
-
-def merged(stored: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
-    """``stored`` after each change has overwritten all rows with its key, or has been added."""
-    inserts = _without_match(changes, find_matches(stored, changes, key), key)
-    return _overwritten(stored, changes, key).unionByName(inserts)
-
-
-def upsert(table: Table, changes: DataFrame, key: Column, marks: dict | None = None) -> None:
-    """Merge ``changes`` into ``table``, or create it from them.
-
-    A large table is searched by its key alone, and only files with a match are rewritten. Their
-    rows meet just the changes that match. Those are few and, once staged, of a known size, so
-    they can often be broadcast.
-
-    ``changes`` is read more than once and should come from files; see ``stage_and_upsert``.
-    """
-    if table.is_small():
-        table.rewrite(lambda stored: merged(stored, changes, key), marks=marks)
-        return
-    with (
-        staged(table.spark, find_matches(table.read_with_files(), changes, key, FILE)) as matches,
-        staged(table.spark, _with_match(changes, matches, key)) as updates,
-    ):
-        inserts = _without_match(changes, matches, key)
-        table.rewrite(
-            lambda stored: _overwritten(stored, updates, key).unionByName(inserts), matches, marks
-        )
-
-
-def stage_and_upsert(
-    table: Table, changes: DataFrame, key: Column, marks: dict | None = None
-) -> None:
-    """Write ``changes`` to a staging table, upsert it and remove it."""
-    if not table.exists():
-        table.replace(changes, marks)
-        return
-    with staged(table.spark, changes) as staging:
-        upsert(table, staging, key, marks)
-
-
-@contextmanager
-def possible_matches(table: Table, rows: DataFrame, key: Column) -> Iterator[DataFrame]:
-    """Stored rows that include all which share a key with ``rows``; valid inside the block.
-
-    A small table is returned whole. Of a large one, only files with a match are read in full.
-    """
-    if table.is_small():
-        yield table.read()
-        return
-    stored = table.read_with_files().withColumn(_KEY, key)
-    wanted = rows.select(key.alias(_KEY)).distinct()
-    with staged(table.spark, find_matches(stored, wanted, F.col(_KEY), FILE)) as matches:
-        yield _with_match(table.scan(files_of(matches)), matches, key)
+    known = stored.where(may_be_among(changes, key)).select(F.expr(key).alias(_KEY)).distinct()
+    keyed = changes.where(f"{key} IS NOT NULL").join(known, F.expr(key) == F.col(_KEY), "left")
+    keyless = changes.where(f"{key} IS NULL").withColumn(flag, F.lit(False))
+    return keyed.withColumn(flag, F.isnotnull(_KEY)).drop(_KEY).union(keyless)
 
 
-def _overwritten(stored: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
-    updates = changes.select(key.alias(_KEY), F.struct(*stored.columns).alias("_new"))
+def overwritten(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``stored`` after each change has overwritten all rows with its key. Changes differ in key."""
+    may_change = may_be_among(changes, key)
+    updates = changes.select(F.expr(key).alias(_KEY), F.struct(*stored.columns).alias("_new"))
     values = [f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in stored.columns]
-    return join_evenly(stored.withColumn(_KEY, key), updates, [_KEY]).selectExpr(*values)
+    met = join_evenly(stored.where(may_change).withColumn(_KEY, F.expr(key)), updates, [_KEY])
+    return stored.where(~may_change).union(met.selectExpr(*values))
 
 
-def _with_match(rows: DataFrame, matches: DataFrame, key: Column) -> DataFrame:
-    return rows.withColumn(_KEY, key).join(matches, _KEY, "left_semi").drop(_KEY)
+def with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose column ``key`` has one of the distinct values in ``wanted``."""
+    candidates = stored.where(may_be_among(wanted, key))
+    return join_evenly(candidates, wanted.select(key), [key], "left_semi").select(stored.columns)
 
 
-def _without_match(rows: DataFrame, matches: DataFrame, key: Column) -> DataFrame:
-    return rows.withColumn(_KEY, key).join(matches, _KEY, "left_anti").drop(_KEY)
+def without_keys(stored: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose column ``key`` has none of the distinct values in ``unwanted``."""
+    may_go = may_be_among(unwanted, key)
+    spared = join_evenly(stored.where(may_go), unwanted.select(key), [key], "left_anti")
+    return stored.where(~may_go).unionByName(spared)

@@ -1,12 +1,12 @@
 """The stored per-day summary of the published fact, and keeping it right after a merge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_cents, total_amount
-from tallyhouse.operators.merge import find_matches, merged, stage_and_upsert
+from tallyhouse.operators.bloom import may_be_among
 from tallyhouse.schemas import DOUBLE, INT, LONG, schema
-from tallyhouse.sources.scratch import materialize, work_folder
+from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
 
@@ -23,22 +23,36 @@ def summarise(fact: DataFrame) -> DataFrame:
 def refresh(summary: Table, fact_before: DataFrame, staged: DataFrame) -> None:
     """Update the days that staged rows enter or leave. A day that loses all rows shows zeros.
 
-    These days are summed afresh instead of being adjusted by differences, so errors don't build
-    up over many merges and repeating a refresh does no harm.
+    The fact is read once. Its rows are summed per day in that scan, apart from the few whose id
+    may be staged. Days are summed afresh instead of being adjusted by differences, so errors don't
+    build up over many merges and repeating a refresh does no harm.
     """
-    columns, key = ["transaction_id", "date_key", "transaction_amount"], F.col("transaction_id")
-    fact_before, staged = fact_before.select(columns), staged.select(columns)
-    left = find_matches(fact_before, staged, key, "date_key").select("date_key")
-    days = materialize(left.union(staged.select("date_key")).distinct().toDF("day"))
-
-    is_touched = F.col("date_key").eqNullSafe(F.col("day"))
-    totals = summarise(merged(fact_before.join(days, is_touched, "left_semi"), staged, key))
-    changes = days.join(totals, is_touched, "left").select(
-        F.col("day").alias("date_key"),
-        F.zeroifnull("transactions").alias("transactions"),
-        F.zeroifnull("total_amount").alias("total_amount"),
+    key = "transaction_id"
+
+    def grouped(rows: DataFrame, own_id: Column, name: str) -> DataFrame:
+        totals = F.struct("date_key", F.count("*").alias("rows"), total_amount().alias("amount"))
+        return rows.groupBy("date_key", own_id.alias(key)).agg(totals.alias(name)).drop("date_key")
+
+    old = grouped(fact_before, F.when(may_be_among(staged, key), F.col(key)), "old")
+    effects = """CASE
+        WHEN new IS NULL THEN array((old.date_key, old.rows, old.amount, false))
+        WHEN old IS NULL THEN array((new.date_key, new.rows, new.amount, true))
+        ELSE array(
+            (old.date_key, 0L AS rows, 0D AS amount, true),
+            (new.date_key, old.rows, old.rows * new.amount AS amount, true)
+        )
+    END"""
+    changes = (
+        old.join(grouped(staged, F.col(key), "new"), key, "full")
+        .selectExpr(f"inline({effects}) AS (date_key, rows, amount, is_touched)")
+        .groupBy("date_key")
+        .agg(
+            F.sum("rows").alias("transactions"),
+            to_cents(F.sum("amount")).alias("total_amount"),
+            F.bool_or("is_touched").alias("is_touched"),
+        )
     )
-    stage_and_upsert(summary, changes, F.struct("date_key"))
+    summary.stage_and_upsert(changes.where("is_touched").drop("is_touched"), "struct(date_key)")
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The bronze table: typed but uncleaned rows, in one Parquet partition per landing file."""
 
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Container, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import DELIVERED
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import deliveries_in, folder_name
-from tallyhouse.sources.tables import no_rows, write_whole
+from tallyhouse.sources.tables import Journal, no_rows, write_whole
 
 
 class Deliveries(NamedTuple):
@@ -44,12 +44,13 @@ class Bronze:
         self.spark = folder.spark
         self._live = folder / "live"
         self._archive = folder / "archive"
+        self._withdrawals = Journal(folder / "withdrawn")
 
     def __contains__(self, file: str) -> bool:
         return any((zone / folder_name(file)).exists() for zone in (self._live, self._archive))
 
     def exists(self) -> bool:
-        return self._live.exists()
+        return self._live.exists() or self._archive.exists()
 
     def append(self, file: str, rows: DataFrame) -> int:
         """Add a file's rows, whole or not at all, and count them. No rows add no partition."""
@@ -66,6 +67,9 @@ class Bronze:
         """The deliveries that wait, or only those with the given names."""
         return self._read(self._live, only)
 
+    def live_files(self) -> list[str]:
+        return list(deliveries_in(self._live))
+
     def archived(self) -> Deliveries:
         return self._read(self._archive, None)
 
@@ -84,9 +88,30 @@ class Bronze:
             live[name].move_to(self._archive / folder_name(name))
         return moved
 
+    def withdraw(self, batch_ids: Iterable[str]) -> None:
+        """Set batches aside for good: their rows stay on disk, but no reader gets them again."""
+        before = self.withdrawn()
+        if (after := sorted({*before, *batch_ids})) != before:
+            self._withdrawals.add(self._withdrawals.latest()[0] + 1, {"batches": after})
+
+    def withdrawn(self) -> list[str]:
+        """The sorted ids of the batches that were set aside."""
+        return self._withdrawals.latest()[1].get("batches", [])
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        batch, withdrawn = F.col("batch_id"), self.withdrawn()
+        return rows.where(batch.isNull() | ~batch.isin(withdrawn)) if withdrawn else rows
+
+    def copy_to(self, target: "Bronze", change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the changed live and archived rows to the zones that ``target`` lacks so far."""
+        for own, zone in ((self.archived(), target._archive), (self.live(), target._live)):
+            if not zone.exists():
+                write_whole(change(own.rows), zone, partition_by="file_name")
+        target.withdraw(self.withdrawn())
+
     def _read(self, zone: Location, only: Container[str] | None) -> Deliveries:
         files = [name for name in deliveries_in(zone) if only is None or name in only]
         if not files:
             return Deliveries(no_rows(self.spark, DELIVERED), [])
         rows = self.spark.read.schema(DELIVERED).parquet(str(zone)).select(*DELIVERED.names)
-        return Deliveries(rows.where(F.col("file_name").isin(files)), files)
+        return Deliveries(self.without_withdrawn(rows).where(F.col("file_name").isin(files)), files)

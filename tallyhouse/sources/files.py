@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import accumulate
@@ -54,6 +54,16 @@ class Location:
         finally:
             self._file_system.delete(child._hadoop_path, True)
 
+    def filled_child(self, prefix: str, fill: Callable) -> tuple["Location", int]:
+        """A new child, and the rows that ``fill`` wrote to it. Without any, it is removed again."""
+        child, count = self.unique_child(prefix), 0
+        try:
+            count = fill(child)
+        finally:
+            if not count:
+                self._file_system.delete(child._hadoop_path, True)
+        return child, count
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()

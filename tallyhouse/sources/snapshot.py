@@ -11,7 +11,7 @@ from tallyhouse.schemas import TABLES
 from tallyhouse.sources import landing
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import work_folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, Version
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(root)
     if name == "landing_lines" and warehouse.landing.exists():
         return landing.numbered_lines(warehouse.landing)
-    if name == "bronze_transactions" and warehouse.bronze.exists():
-        return warehouse.bronze.all_rows().drop("file_name")
-    if name == "batch_runs" and warehouse.bronze.exists():
+    if name == "bronze_transactions" and warehouse.has_bronze():
+        return warehouse.all_bronze().drop("file_name")
+    if name == "batch_runs" and warehouse.has_bronze():
         return warehouse.ledger.as_runs()
     return _warehouse_table(root, name).read()
 
@@ -36,8 +36,8 @@ def start_from(table: Table, data_dir: str, name: str) -> Table:
     root = Location(table.spark, data_dir)
     parquet = root / f"{name}.parquet"
     if parquet.exists():
-        return table.adopt([parquet.qualified()])
-    return table.adopt(_warehouse_table(root, name).version().paths)
+        return table.adopt(Version(0, [parquet.qualified()], {}))
+    return table.adopt(_warehouse_table(root, name).version())
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

@@ -1,31 +1,41 @@
 """Parquet tables that change in one step.
 
 Every write goes to a new folder. It becomes visible when a small numbered JSON file is added
-that lists the folders and files making up the table. Readers therefore see the old or the new
-state, and a failed write changes nothing. The same file holds *marks*: notes on which input the
-table already contains, by which a restarted job avoids writing anything twice.
+that lists the folders making up the table. Readers therefore see the old or the new state, and a
+failed write changes nothing. The same file holds *marks*: notes on which input the table already
+contains, by which a restarted job avoids writing anything twice.
+
+An upsert rewrites no stored row. It adds a folder of *corrections*, which reading applies and
+``compact`` folds in.
 
 A table has one writer at a time. Data of earlier versions is never deleted here.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import partial
 from posixpath import basename, dirname
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.sources.files import Location, fit_within, plain_path
+from tallyhouse.operators.dedup import first_row
+from tallyhouse.operators.merge import overwritten, with_match_flag
+from tallyhouse.sources.files import Location, fit_within
+from tallyhouse.sources.scratch import staged
 
-FILE = "_file"
-SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
-SMALL_TABLE_BYTES = 32 * 2**20
+# Corrections carry the number of the version that brought them, so that the latest one wins.
+CORRECTED_IN = "corrected_in"
 
 _VERSIONS = "versions"
+_MATCHED = "matched"
+# After so many corrections, a table folds them in if it isn't this many times their size.
+_FOLD_EVERY = 16
+_FOLD_FACTOR = 5
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,26 +43,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
+def write_counted(rows: DataFrame, target: Location, partition_by: str | None = None) -> int:
+    """Write a new Parquet folder and count its rows in the same pass."""
+    seen = Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    counted.write.parquet(str(target), partitionBy=partition_by)
+    return seen.get["rows"]
+
+
 def write_whole(rows: DataFrame, target: Location, partition_by: str | None = None) -> int:
     """Write a Parquet folder that appears complete or not at all, and count its rows.
 
     Without rows, there is no folder.
     """
-    seen = Observation()
-    counted = rows.observe(seen, F.count("*").alias("rows"))
     with target.parent().temporary_child("_writing") as draft:
-        counted.write.parquet(str(draft), partitionBy=partition_by)
-        row_count = seen.get["rows"]
+        row_count = write_counted(rows, draft, partition_by)
         if row_count:
             draft.move_to(target)
     return row_count
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """The files that hold ``rows``, which must derive from ``Table.read_with_files``."""
-    return [plain_path(row[FILE]) for row in rows.select(FILE).distinct().collect()]
-
-
 class Journal:
     """A folder of numbered JSON documents, of which the last one counts."""
 
@@ -89,6 +99,10 @@ class Version(NamedTuple):
     number: int
     paths: list[str]
     marks: dict
+    corrections: Sequence[str] = ()
+    #: The SQL expression by which corrections find their rows.
+    key: str | None = None
+    is_merge: bool = False
 
 
 class Written(NamedTuple):
@@ -109,7 +123,10 @@ class Table:
 
     def version(self) -> Version:
         number, document = self._versions.latest()
-        return Version(number, document.get("paths", []), document.get("marks", {}))
+        return Version(number, **(document or {"paths": [], "marks": {}}))
+
+    def first_version(self) -> Version:
+        return Version(1, **self._versions.read(1)) if self.exists() else self.version()
 
     def history(self) -> Iterator[Version]:
         """All versions, newest first. Their data can be read until a retention job removes it."""
@@ -123,56 +140,54 @@ class Table:
         paths = self.version().paths
         return bool(paths) and not self.scan(paths).isEmpty()
 
-    def is_small(self) -> bool:
-        """Whether rewriting the whole table is cheaper than looking for the files to rewrite."""
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-        return fit_within(self.spark, self.version().paths, limit)
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them, whatever is written later."""
-        return self.scan(self.version().paths)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows, by default the current ones. Later writes don't change the frame."""
+        version = version or self.version()
+        rows = self.scan(version.paths)
+        if not version.corrections:
+            return rows
+        numbered = schemas.joined(self.schema, schemas.schema(**{CORRECTED_IN: schemas.INT}))
+        changes = self.scan(version.corrections, numbered).withColumn("_of", F.expr(version.key))
+        return overwritten(rows, first_row(changes, ["_of"], [F.desc(CORRECTED_IN)]), version.key)
 
     def read_added_since(self, earlier: Version) -> DataFrame:
-        """The rows that were appended after an earlier version."""
+        """The rows that were appended after an earlier version, as they were written."""
         known = set(earlier.paths)
         return self.scan([path for path in self.version().paths if path not in known])
 
-    def read_with_files(self) -> DataFrame:
-        """The current rows, each with the file that holds it, as ``rewrite`` needs them."""
-        paths = self.version().paths
-        file = F.col("_metadata.file_path") if paths else F.lit("")
-        return self.scan(paths).withColumn(FILE, file)
+    def partitions(self) -> set[str]:
+        """The values of the table's partitions."""
+        return set(filter(None, map(_partition_of, self.version().paths)))
 
     def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The partitions with these values, and whatever was written without partitions."""
-
-        def wanted(path: str) -> bool:
-            _, is_partition, value = basename(path).partition("=")
-            return not is_partition or value in values
+        """The rows written to the partitions with these values, or without partitions."""
+        version = self.version()
+        paths = [path for path in version.paths if _is_among(path, values)]
+        return self.read(version._replace(paths=paths))
 
-        return self.scan(list(filter(wanted, self.version().paths)))
-
-    def scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+    def scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some of the table's folders or files."""
         schema = schema or self.schema
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def adopt(self, paths: list[str]) -> "Table":
-        """Add existing Parquet data, by qualified paths, without copying it. It is only read."""
-        base = self.version()
-        self._commit(base, base.paths + paths, base.marks)
+    def adopt(self, data: Version) -> "Table":
+        """Start with the Parquet data that a version lists, without copying it. It is only read."""
+        self._commit(data._replace(number=0, marks={}))
         return self
 
     def append(
         self, rows: DataFrame, marks: dict | None = None, partition_by: str | None = None
     ) -> Written:
-        """Add ``rows`` and ``marks``. Without rows, the table stays as it is."""
+        """Add ``rows`` and ``marks``. Without rows, the table stays as it is.
+
+        Corrections that aren't folded in yet apply to these rows too.
+        """
         base = self.version()
         written = self.write(rows, partition_by)
         if written.row_count:
-            self._commit(base, base.paths + written.paths, base.marks | (marks or {}))
+            self._commit(base._replace(paths=base.paths + written.paths), marks)
         return written
 
     def replace(
@@ -181,14 +196,53 @@ class Table:
         """Create the table or swap it whole, marks included. ``rows`` may read the table."""
         base = self.version()
         written = self.write(rows, partition_by)
-        self._commit(base, written.paths, marks or {})
+        self._commit(Version(base.number, written.paths, {}), marks)
         return written
 
+    def replace_partitions(
+        self, values: Collection[str], rows: DataFrame, partition_by: str, marks: dict | None = None
+    ) -> None:
+        """Put ``rows`` in the place of those of ``read_partitions(values)``, and add ``marks``."""
+        base = self.version()
+        kept = [path for path in base.paths if not _is_among(path, values)]
+        self._commit(base._replace(paths=kept + self.write(rows, partition_by).paths), marks)
+
+    def upsert(self, changes: DataFrame, key: str, marks: dict | None = None) -> None:
+        """SQL's MERGE: each change overwrites all rows with its ``key``, or else is added.
+
+        The changes must not repeat a key, and should come from files; see ``stage_and_upsert``. A
+        null key matches nothing, unless it is wrapped in a struct. Only the changes are written.
+        Of the stored rows only the key is read, and hardly any but the matching keys are shuffled.
+        """
+        base = self.version()
+        if base.key not in (None, key):
+            raise ValueError(f"{self.folder} has corrections by {base.key}; compact it first")
+        flagged = with_match_flag(changes, self.scan(base.paths), key, _MATCHED)
+        written = self.write(flagged.withColumn(CORRECTED_IN, F.lit(base.number + 1)), _MATCHED)
+        added = [path for path in written.paths if path.endswith("=false")]
+        corrections = [*base.corrections, *(path for path in written.paths if path not in added)]
+        merged = base._replace(paths=base.paths + added, corrections=corrections, key=key)
+        self._commit(merged, marks, is_merge=True)
+
+        if corrections and len(corrections) % _FOLD_EVERY == 0:
+            size = sum(Location(self.spark, path).size() for path in corrections)
+            if fit_within(self.spark, base.paths, _FOLD_FACTOR * size):
+                self.compact()
+
+    def stage_and_upsert(self, changes: DataFrame, key: str, marks: dict | None = None) -> None:
+        """Write ``changes`` to a staging table, upsert it and remove it."""
+        if not self.exists():
+            self.replace(changes, marks)
+            return
+        with staged(self.spark, changes) as staging:
+            self.upsert(staging, key, marks)
+
     def write(self, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Store ``rows`` in a new folder that readers don't see yet; see ``switch_to``."""
         self._check_columns(rows)
-        target = self.folder.unique_child("data")
-        row_count = write_whole(rows, target, partition_by)
+        target, row_count = self.folder.filled_child(
+            "data", partial(write_counted, rows, partition_by=partition_by)
+        )
         if not row_count:
             return Written([], 0)
         folders = [target / name for name in target.names()] if partition_by else [target]
@@ -196,7 +250,7 @@ class Table:
 
     def switch_to(self, written: Written, marks: dict | None = None) -> None:
         """Make the result of ``write`` the whole table."""
-        self._commit(self.version(), written.paths, marks or {})
+        self._commit(Version(self.version().number, written.paths, {}), marks)
 
     def write_once(self, rows: Callable[[], DataFrame]) -> bool:
         """Fill the table if it is missing or empty. Returns whether it was written."""
@@ -205,48 +259,27 @@ class Table:
         self.replace(rows())
         return True
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        holding: DataFrame | None = None,
-        marks: dict | None = None,
-    ) -> None:
-        """Replace files by ``change(all rows of those files)`` and add ``marks``.
-
-        If ``holding`` is given, as rows derived from ``read_with_files``, only the files that
-        hold these rows are read and replaced.
-        """
-        base = self.version()
-        touched, kept = base.paths, []
-        if holding is not None:
-            touched = files_of(holding)
-            kept = self._paths_without(base.paths, set(touched))
-        written = self.write(change(self.scan(touched)))
-        self._commit(base, kept + written.paths, base.marks | (marks or {}))
-
-    def merge_files(self) -> None:
-        """Replace the many small files that appends leave by fewer, well-sized ones."""
-        if len(self.version().paths) > 1:
-            self.rewrite(lambda rows: rows.hint("rebalance"))
-
-    def superseded(self) -> list[str]:
-        """The table's own folders and files that only earlier versions use, for a retention job."""
-        current = set(self.version().paths)
-        partly_used = {dirname(path) for path in current}
+    def compact(self, partition: Column | None = None) -> None:
+        """Fold in the corrections and merge small files, into a folder per ``partition`` value."""
+        version = self.version()
+        if len(version.paths) + len(version.corrections) < 2:
+            return
+        if partition is None:
+            self.replace(self.read(version).hint("rebalance"), version.marks)
+        else:
+            rows = self.read(version).withColumn("part", partition)
+            self.replace(rows.hint("rebalance", "part"), version.marks, "part")
+
+    def superseded(self, kept: Iterable[Version] = ()) -> list[str]:
+        """The table's own folders that only earlier versions use, other than those ``kept``."""
+        versions = [self.version(), *kept]
+        used = {path for version in versions for path in (*version.paths, *version.corrections)}
+        partly_used = {dirname(path) for path in used}
         stored = []
         for folder in (self.folder / name for name in self.folder.names() if name != _VERSIONS):
             is_split = folder.qualified() in partly_used
             stored += [folder / name for name in folder.names()] if is_split else [folder]
-        return [path for path in map(Location.qualified, stored) if path not in current]
-
-    def _paths_without(self, paths: list[str], dropped: set[str]) -> list[str]:
-        """``paths`` minus some files; a folder that loses any is listed file by file."""
-        files = {plain_path(uri) for uri in self.scan(paths).inputFiles()}
-        if not dropped <= files:
-            raise RuntimeError(f"{self.folder} changed while it was being rewritten")
-        opened = {dirname(file) for file in dropped}.intersection(paths)
-        remainder = {file for file in files if dirname(file) in opened}
-        return sorted(remainder.union(paths) - opened - dropped)
+        return [path for path in map(Location.qualified, stored) if path not in used]
 
     def _check_columns(self, rows: DataFrame) -> None:
         offered = {field.name: field.dataType for field in rows.schema}
@@ -254,8 +287,20 @@ class Table:
         if wrong:
             raise ValueError(f"columns missing or of another type than in {self.folder}: {wrong}")
 
-    def _commit(self, base: Version, paths: list[str], marks: dict) -> None:
-        self._versions.add(base.number + 1, {"paths": paths, "marks": marks})
+    def _commit(self, changed: Version, marks: dict | None = None, is_merge: bool = False) -> None:
+        """Add the successor of the version whose number ``changed`` still has."""
+        marks = changed.marks | (marks or {})
+        document = changed._replace(marks=marks, is_merge=is_merge)._asdict()
+        self._versions.add(document.pop("number") + 1, document)
+
+
+def _partition_of(path: str) -> str | None:
+    name, is_partition, value = basename(path).partition("=")
+    return value if is_partition and name != _MATCHED else None
+
+
+def _is_among(path: str, values: Collection[str]) -> bool:
+    return (value := _partition_of(path)) is None or value in values
 
 
 class Store:

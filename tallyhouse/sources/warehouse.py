@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import batches
-from tallyhouse.schemas import SILVER
+from tallyhouse.schemas import DELIVERED, SILVER
 from tallyhouse.sources.bronze import Bronze, Deliveries
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import Journal, Store, Table
+from tallyhouse.sources.tables import Journal, Store, Table, Version
 
 
 class Ledger:
@@ -54,10 +54,32 @@ class Warehouse:
         self.gold = Store(root / "gold")
         self.published = Store(root / "published")
         self.ledger = Ledger(root / "ledger")
+        self.streams = root / "streams"
+        self._streamed_bronze = self.streams / "ingest" / "bronze"
+
+    def has_bronze(self) -> bool:
+        return self.bronze.exists() or self._streamed_bronze.exists()
+
+    def all_bronze(self) -> DataFrame:
+        """All delivered rows with their ``file_name``: live, archived or streamed."""
+        rows = self.bronze.all_rows()
+        if not self._streamed_bronze.exists():
+            return rows
+        streamed = self.spark.read.schema(DELIVERED).parquet(str(self._streamed_bronze))
+        return rows.union(self.bronze.without_withdrawn(streamed))
+
+    def fact_before_loads(self) -> Version:
+        """The published fact that the warehouse took over; empty if it began with a merge."""
+        first = self.published.fact.first_version()
+        return Version(0, [], {}) if first.is_merge else first
+
+    def published_files(self) -> set[str]:
+        """The deliveries that have reached the readers, here or in a remote warehouse."""
+        return self.ledger.finished().union(self.published.fact.version().marks)
 
     def waiting(self, only: Container[str] | None = None) -> Deliveries:
-        """The live bronze deliveries that haven't reached the published fact."""
-        return self.bronze.live(only).without(self.published.fact.version().marks)
+        """The live bronze deliveries that haven't been published."""
+        return self.bronze.live(only).without(self.published_files())
 
     def finish(self, files: list[str]) -> None:
         """Archive the bronze rows of published files and record the files as finished."""
@@ -65,6 +87,5 @@ class Warehouse:
         self.ledger.record(files)
 
     def finish_published(self) -> None:
-        """Finish every live file that has reached the published fact."""
-        published = self.published.fact.version().marks
-        self.finish(self.bronze.live(only=published).files)
+        """Finish every live file that has been published."""
+        self.finish(self.bronze.live(only=self.published_files()).files)

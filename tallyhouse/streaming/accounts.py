@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import epoch_micros, time_in_calendar, transaction_time
+from tallyhouse.functions.dates import (
+    epoch_micros,
+    month_label,
+    month_start,
+    time_in_calendar,
+    transaction_time,
+)
 from tallyhouse.functions.numbers import is_finite, total_amount
 from tallyhouse.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, schema
 from tallyhouse.sources.files import Location
@@ -36,6 +42,7 @@ SESSIONS = schema(
 
 SESSION_GAP = timedelta(minutes=30)
 
+_UNTIL = "_to_"
 _BALANCE_INPUT = ["account_id", "account_balance", "transaction_id", "transaction_date", "batch_id"]
 _SESSION_INPUT = ["account_id", "transaction_date", "transaction_amount", "login_attempts"]
 
@@ -63,26 +70,24 @@ def track_sessions(
 ) -> DataStreamWriter:
     """A writer that keeps each account's sessions; a pause longer than ``gap`` ends one.
 
-    A late row may extend or join sessions of any age, so the table itself is the state. Only its
-    files with a session near the new rows are rewritten.
+    A late row may extend or join sessions of any age, so the table itself is the state. It is laid
+    out by the months in which sessions start and end, and only a batch's own months are rewritten.
     """
     pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    first, last = F.col("first_time"), F.col("last_time")
+    one_month = F.expr("INTERVAL 1 MONTH")
+    reach = F.sequence(month_start(first - pause), month_start(last + pause), one_month)
+    own_months = F.concat_ws(_UNTIL, month_label(first), month_label(last))
 
     def extend(batch: MicroBatch) -> None:
         if batch.is_in(sessions):
             return
         with staged(sessions.spark, _fragments(batch.rows, gap)) as fragments:
-            reach = fragments.groupBy(F.col("account_id").alias("account")).agg(
-                (F.min("first_time") - pause).alias("earliest"),
-                (F.max("last_time") + pause).alias("latest"),
-            )
-            is_near = "account_id = account AND last_time >= earliest AND first_time <= latest"
-            near = sessions.read_with_files().join(reach, F.expr(is_near), "left_semi")
-            sessions.rewrite(
-                lambda stored: _join_up(stored.union(fragments), pause),
-                None if sessions.is_small() else near,
-                batch.marks,
-            )
+            reached = fragments.select(F.explode(reach.cast("array<string>"))).distinct()
+            near = _overlapping(sessions.partitions(), [month for (month,) in reached.collect()])
+            joined = _join_up(sessions.read_partitions(near).union(fragments), pause)
+            placed = joined.withColumn("months", own_months).hint("rebalance", "months")
+            sessions.replace_partitions(near, placed, "months", batch.marks)
 
     usable = silver.select(_SESSION_INPUT).dropna(subset=["account_id", "transaction_date"])
     return for_each_batch(usable, checkpoint, extend)
@@ -115,6 +120,12 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read()
 
 
+def _overlapping(partitions: set[str], months: list[str]) -> set[str]:
+    """The partitions whose range of months includes one of ``months``."""
+    ranges = {name: name.split(_UNTIL) for name in partitions}
+    return {name for name, (start, end) in ranges.items() if any(start <= m <= end for m in months)}
+
+
 def _fragments(rows: DataFrame, gap: timedelta) -> DataFrame:
     """Rows within one slot of the gap's length surely share a session, so they are summed first.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.merge import stage_and_upsert
 from tallyhouse.session import session_with
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Table
@@ -61,8 +60,9 @@ def keep_current(
     aggregate: DataFrame, table: Table, keys: Sequence[str], checkpoint: Location
 ) -> DataStreamWriter:
     """A writer that upserts the changed groups of a streaming aggregation into ``table``."""
+    key = f"struct({', '.join(keys)})"
     return for_each_batch(
-        aggregate, checkpoint, lambda batch: stage_and_upsert(table, batch.rows, F.struct(*keys))
+        aggregate, checkpoint, lambda batch: table.stage_and_upsert(batch.rows, key)
     ).outputMode("update")
 
 

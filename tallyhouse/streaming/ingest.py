@@ -16,22 +16,21 @@ class LandingStream:
     """Appends landing files to the Parquet folder ``bronze``, one at a time and exactly once.
 
     The other streaming jobs can read that folder as their source. Files must appear in the zone
-    whole, by a rename.
+    whole, by a rename. Spark can only count part files, so the stream watches an ``intake`` folder
+    that holds one delivery at a time. A micro-batch is thus one whole delivery, read in parallel.
     """
 
     def __init__(self, zone: Location, folder: Location):
         self.zone = zone
+        self.intake = folder / "intake"
         self.bronze = folder / "bronze"
         self.archive = folder / "archive"
         self._checkpoint = folder / "checkpoint"
 
     def writer(self) -> DataStreamWriter:
-        lines = self.zone.spark.readStream.options(
-            maxFilesPerTrigger=1,
-            # By default, a file that is a week older than the newest one would be skipped silently.
-            maxFileAge="36500d",
-            **landing.LINE_OPTIONS,
-        ).text(str(self.zone))
+        # By default, a file that is a week older than the newest one would be skipped silently.
+        reader = self.zone.spark.readStream.options(maxFileAge="36500d", **landing.LINE_OPTIONS)
+        lines = reader.text(str(self.intake))
         return (
             landing.to_bronze(lines, landing.file_name())
             .writeStream.format("parquet")
@@ -39,16 +38,17 @@ class LandingStream:
         )
 
     def ingest_arrived(self) -> None:
-        """Ingest the files that are in the zone now, then move them to ``archive``.
+        """Ingest and archive what a stopped run left in the intake, then the files in the zone.
 
         Spark's own ``cleanSource`` would leave the last file behind and only log a failed move.
-        A file that reuses an archived name is not read again; its move raises.
+        A file that reuses an archived name would not be read again, so it raises and stays.
         """
-        arrived = self.zone.names()
-        if arrived:
-            drain(self.writer())
-        for name in arrived:
-            (self.zone / name).move_to(self.archive / name)
+        self._empty_intake()
+        for name in self.zone.names():
+            if (self.archive / name).exists():
+                raise FileExistsError(f"{name} was ingested before")
+            (self.zone / name).move_to(self.intake / name)
+            self._empty_intake()
 
     def read(self) -> DataFrame:
         """The rows ingested so far, with their ``file_name``."""
@@ -57,6 +57,11 @@ class LandingStream:
             return no_rows(spark, DELIVERED)
         return spark.read.schema(DELIVERED).parquet(str(self.bronze))
 
+    def _empty_intake(self) -> None:
+        for name in self.intake.names():
+            drain(self.writer())
+            (self.intake / name).move_to(self.archive / name)
+
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured landing files into bronze, with a restart halfway; returns bronze.

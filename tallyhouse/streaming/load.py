@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.bloom import may_be_among
 from tallyhouse.operators.dedup import greatest_row, new_rows
-from tallyhouse.operators.merge import possible_matches, upsert
 from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
 from tallyhouse.plans.silver import clean, fill_missing
 from tallyhouse.plans.star import DIMENSIONS, Dimension, fact_rows
 from tallyhouse.schemas import BRONZE, SILVER
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.scratch import staged, staging_area
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.streaming.base import MicroBatch, for_each_batch, replay
@@ -31,13 +32,20 @@ _MEMBER_COLUMNS = [
 
 
 def append_new_rows(bronze: DataFrame, silver: Table, checkpoint: Location) -> DataStreamWriter:
-    """A writer that cleans rows and appends those that silver doesn't hold yet."""
-    # The hash only narrows the search; the rows it finds are compared in all columns.
-    fingerprint = F.xxhash64("transaction_id", "transaction_date", "transaction_amount")
+    """A writer that cleans rows and appends those that silver doesn't hold yet.
+
+    Identical rows share a date, so silver is laid out by month and only a batch's months are read.
+    """
+    month = month_label(F.col("transaction_date"))
+    # This only narrows the search; the rows that it lets through are compared in all columns.
+    telling = "struct(transaction_id, transaction_date, transaction_amount)"
 
     def append(batch: MicroBatch) -> None:
-        with possible_matches(silver, batch.rows, fingerprint) as known:
-            silver.append(new_rows(batch.rows, known))
+        with staged(silver.spark, batch.rows) as arrived:
+            months = {label for (label,) in arrived.select(month).distinct().collect()}
+            known = silver.read_partitions(months).where(may_be_among(arrived, telling))
+            fresh = new_rows(arrived, known).withColumn("month", month)
+            silver.append(fresh.hint("rebalance", "month"), partition_by="month")
 
     return for_each_batch(clean(bronze).select(SILVER.names), checkpoint, append)
 
@@ -55,7 +63,7 @@ def insert_members(bronze: DataFrame, store: Store, checkpoint: Location) -> Dat
 class FactStream:
     """Merges bronze rows into a fact table so that an id's latest version wins whenever it comes.
 
-    The fact doesn't say which version it holds, so the winners are also kept in ``versions``. Rows
+    The fact doesn't say which version it holds, so ``versions`` keeps each id's winner. Rows
     without an id cannot be merged and go to ``quarantine``.
     """
 
@@ -78,14 +86,17 @@ class FactStream:
 
     def _merge(self, batch: MicroBatch) -> None:
         """Safe to repeat: a row beats its own stored copy, so it is merged again."""
-        key = F.col("transaction_id")
-        arrived = batch.rows.where(key.isNotNull()).withColumn("is_new", F.lit(True))
-        with possible_matches(self.versions, arrived, key) as earlier:
-            rivals = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            winners = greatest_row(rivals, ["transaction_id"], ["batch_id"])
-            written = self.versions.append(winners.where("is_new").drop("is_new"))
-        if written.row_count:
-            upsert(self.fact, fact_rows(clean(self.versions.scan(written.paths))), key)
+        key = "transaction_id"
+        with staging_area(self.fact.spark) as stage:
+            arrived = stage(batch.rows.dropna(subset=[key]))
+            earlier = self.versions.read().where(may_be_among(arrived, key))
+            rivals = arrived.withColumn("is_new", F.lit(True))
+            rivals = rivals.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            latest = greatest_row(rivals, [key], ["batch_id"])
+            winners = stage(latest.where("is_new").drop("is_new"))
+            upserts = {self.versions: winners, self.fact: fact_rows(clean(winners))}
+            steps = [partial(table.upsert, rows, key) for table, rows in upserts.items()]
+            run_together(self.fact.spark, steps)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import partial
 
 from tallyhouse.plans.star import CALENDAR, calendar
 from tallyhouse.schemas import BRONZE
+from tallyhouse.sources.landing import deliveries_in
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import drain
 from tallyhouse.streaming.ingest import LandingStream
@@ -16,7 +17,7 @@ def load_new_files(warehouse: Warehouse) -> None:
     This replaces the daily job, which must not run on the same warehouse. The steps follow one
     another, so the fact never holds a key before its dimension does.
     """
-    spark, published, folder = warehouse.spark, warehouse.published, warehouse.root / "streams"
+    spark, published, folder = warehouse.spark, warehouse.published, warehouse.streams
     files = LandingStream(warehouse.landing, folder / "ingest")
     files.ingest_arrived()
     if not files.bronze.exists():
@@ -29,3 +30,4 @@ def load_new_files(warehouse: Warehouse) -> None:
         insert_members(bronze, published, folder / "dimensions"),
     )
     drain(FactStream(published.fact, folder / "fact").writer(bronze))
+    warehouse.ledger.record(deliveries_in(files.archive))

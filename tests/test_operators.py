@@ -11,15 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
-from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.bloom import BloomFilter, may_be_among
 from tallyhouse.operators.dedup import greatest_row, new_rows
 from tallyhouse.operators.graph import connected_components, nearest_source
 from tallyhouse.operators.joins import join_evenly, look_up
-from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.quantiles import with_median_and_spread
 from tallyhouse.operators.trailing import with_trailing_sums
 from tallyhouse.schemas import INT, TEXT, schema
-from tallyhouse.sources.tables import SMALL_TABLE_SETTING, Table
+from tallyhouse.sources.tables import Table
 from tests.support import assert_same_rows, frame, rows_of
 
 PAIRS = schema(key=TEXT, value=INT)
@@ -77,18 +76,19 @@ def test_a_salted_join_refuses_keys_of_different_types(spark):
         join_evenly(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_upsert_follows_sql_merge(spark, folder, configure, small_table_bytes):
-    configure({SMALL_TABLE_SETTING: small_table_bytes})
-    table, key = Table(folder, PAIRS), F.col("key")
-    upsert(table, frame(spark, PAIRS, [("twice", 1), ("kept", 2), (None, 3)]), key)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_upsert_follows_sql_merge(spark, folder, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    table = Table(folder, PAIRS)
+    table.upsert(frame(spark, PAIRS, [("twice", 1), ("kept", 2), (None, 3)]), "key")
     table.append(frame(spark, PAIRS, [("twice", 4)]))
 
-    upsert(table, frame(spark, PAIRS, [("twice", None), ("kept ", 5), (None, 6)]), key)
+    table.upsert(frame(spark, PAIRS, [("twice", None), ("kept ", 5), (None, 6)]), "key")
     others = [("twice", None), ("twice", None), ("kept", 2), ("kept ", 5)]
     assert_same_rows(table.read(), [*others, (None, 3), (None, 6)])
 
-    upsert(table, frame(spark, PAIRS, [(None, 7)]), F.struct("key"))
+    table.compact()
+    table.upsert(frame(spark, PAIRS, [(None, 7)]), "struct(key)")
     assert_same_rows(table.read(), [*others, (None, 7), (None, 7)])
 
 
@@ -160,6 +160,16 @@ def test_the_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     assert maybe[True] == 50_000 and maybe[False] < 150
 
 
+@pytest.mark.parametrize(("most_words", "most_strangers"), [(2**21, 500), (8, 50_000)])
+def test_the_shared_filter_loses_no_key_even_when_full(
+    spark, monkeypatch, most_words, most_strangers
+):
+    monkeypatch.setattr("tallyhouse.operators.bloom.MAX_SHARED_WORDS", most_words)
+    passed = spark.range(100_000).where(may_be_among(spark.range(50_000), "id"))
+    members, strangers = passed.selectExpr("count_if(id < 50000)", "count_if(id >= 50000)").first()
+    assert members == 50_000 and strangers <= most_strangers
+
+
 def tangled_edges() -> list[tuple[str, str]]:
     """A long chain in id order, a shuffled one, a hub, a ring, a loop and a repeated edge."""
     shuffled = random.Random(6).sample([f"s{n}" for n in range(40)], 40)

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import graph
 from tallyhouse.operators.dedup import greatest_row
 from tallyhouse.operators.joins import join_evenly, look_up
-from tallyhouse.operators.merge import find_matches, merged, possible_matches, upsert
+from tallyhouse.operators.merge import overwritten, with_match_flag
 from tallyhouse.operators.ordered import SLICE_ROWS_SETTING, with_previous, with_running_total
 from tallyhouse.plans.silver import clean
 from tallyhouse.plans.star import fact_rows
@@ -16,10 +17,11 @@ from tallyhouse.quality.duplicates import conflicts
 from tallyhouse.quality.reconcile import preview_merge
 from tallyhouse.reports.periods import daily_totals_calendar
 from tallyhouse.risk.accounts import velocity
-from tallyhouse.schemas import LONG, schema
+from tallyhouse.schemas import LONG, TEXT, schema
+from tallyhouse.sources.scratch import shared_folder, staging_area
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
-from tests.support import bronze_row, final_plan, rows_of
+from tests.support import bronze_row, files_in, final_plan, rows_of, shuffled_rows
 
 ROWS = 60_000
 PARTITIONS = 16
@@ -106,24 +108,52 @@ def test_checks_split_a_hot_id_in_their_joins(lopsided):
         assert re.search(r"hashpartitioning\(transaction_id#\d+, _salt", final_plan(check))
 
 
-def test_a_merge_spreads_rows_without_a_key_and_finds_a_hot_key_once(lopsided):
-    stored, key = lopsided.select("transaction_id", "id"), F.col("transaction_id")
-    assert rows_of(find_matches(stored, stored.where("id = 0"), key)) == [("hot",)]
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_a_merge_spreads_the_rows_of_a_hot_or_missing_key(lopsided, hot_id):
+    stored = lopsided.select("transaction_id", "id").replace("hot", hot_id)
+    result = overwritten(stored, stored.where("id < 2"), "transaction_id")
+    assert result.count() == ROWS and largest_partition(result) < 3 * ROWS / PARTITIONS
 
-    stored = stored.replace("hot", None)
-    result = merged(stored, stored.where("id < 4"), key)
-    assert largest_partition(result) < 3 * ROWS / PARTITIONS
+
+def test_a_merge_finds_a_hot_key_once_and_shuffles_hardly_any_other(lopsided):
+    stored = lopsided.select("transaction_id", "id")
+    flagged = with_match_flag(stored.where("id < 2"), stored, "transaction_id", "matched")
+    assert rows_of(flagged) == [("1", 1, True), ("hot", 0, True)]
+    assert shuffled_rows(flagged) < ROWS / 50
+    assert shuffled_rows(overwritten(stored, stored.where("id = 1"), "transaction_id")) < ROWS / 50
+
+
+def test_corrections_in_all_months_write_a_fraction_of_the_fact(spark, folder):
+    def size(files) -> int:
+        return sum(file.stat().st_size for file in files)
+
+    table = Table(folder, schema(id=LONG, value=TEXT))
+    rows = spark.range(200_000).selectExpr("id", "md5(string(id)) AS value", "id % 24 AS month")
+    table.replace(rows, partition_by="month")
+    before = files_in(folder)
+    table.upsert(rows.where("id % 499 = 0").selectExpr("id", "'new' AS value"), "id")
+
+    assert size(files_in(folder) - before) < size(before) / 100
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("value") == "new"))) == [
+        (200_000, 401)
+    ]
+
+
+def test_a_hubs_edges_are_spread_over_parts(spark, configure):
+    configure({graph.TASK_EDGES_SETTING: 2000})
+    edges = spark.range(18_000).selectExpr("if(id % 3 = 0, 'hub', hex(id + 1)) a", "hex(id) b")
+    with staging_area(spark) as stage:
+        sizes = dict(rows_of(graph.neighbourhoods(edges, stage).groupBy("part").count()))
+    assert sum(sizes.values()) == 18_000 and max(sizes.values()) < 3000
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_only_files_with_a_match_are_read_in_full_or_rewritten(spark, folder):
-    table, key = Table(folder, schema(id=LONG, value=LONG)), F.col("id")
-    table.replace(spark.range(0, 40, numPartitions=4).withColumn("value", key))
-    before = set(table.read().inputFiles())
-    changes = spark.range(15, 55, 30).withColumn("value", -key)
+def test_a_long_chain_is_searched_in_few_rounds_and_tidies_up(spark, configure, monkeypatch):
+    configure({graph.TASK_EDGES_SETTING: 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 500})
+    search, rounds = graph._search, []
+    monkeypatch.setattr(graph, "_search", lambda *given: rounds.append(1) or search(*given))
+    chain = spark.range(5000).selectExpr("md5(string(id)) AS a", "md5(string(id + 1)) AS b")
+    before = set(shared_folder(spark).names())
 
-    with possible_matches(table, changes, key) as found:
-        assert rows_of(found) == [(15, 15)] and len(before & set(found.inputFiles())) == 1
-    upsert(table, changes, key)
-    assert len(before - set(table.read().inputFiles())) == 1
-    assert rows_of(table.read().where("value < 0")) == [(15, -15), (45, -45)]
+    found = graph.nearest_source(chain, spark.sql("SELECT md5('0') AS node"))
+    assert found.where("node = md5(string(distance))").count() == 5001 and len(rounds) < 25
+    assert not [name for name in set(shared_folder(spark).names()) - before if "staging" in name]

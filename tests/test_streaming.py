@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.schedule import pending_batches
+from tallyhouse.quality.duplicates import dedup_stats
 from tallyhouse.quality.members import fact_orphan_keys
 from tallyhouse.schemas import BRONZE, SILVER
+from tallyhouse.sources.landing import write_deliveries
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import accounts, load, totals
 from tallyhouse.streaming.base import drain, small_state_session
@@ -64,6 +67,7 @@ def test_ingest_takes_one_file_at_a_time_exactly_once_and_archives(warehouse, ch
     stream = LandingStream(warehouse.landing, warehouse.root)
     for batch in (1, 2):
         land(warehouse, batch, bronze_row("T", batch), bronze_row("T", batch))
+    (stream.zone / "bank_batch_0001.json").move_to(stream.intake / "bank_batch_0001.json")
     drain(stream.writer())
     forget_last_commit(checkpoint)
     land(warehouse, 3, bronze_row("T", 3))
@@ -75,6 +79,17 @@ def test_ingest_takes_one_file_at_a_time_exactly_once_and_archives(warehouse, ch
     assert stream.archive.names() == list(expected) and stream.zone.names() == []
 
 
+def test_a_delivery_of_several_parts_is_one_micro_batch(spark, warehouse, checkpoint):
+    lines = spark.range(96, numPartitions=4).selectExpr("hex(id % 8) file_name", "'{}' line_text")
+    for half in ("file_name < '4'", "file_name >= '4'"):
+        write_deliveries(lines.where(half), warehouse.landing)
+        stream = LandingStream(warehouse.landing, warehouse.root)
+        stream.ingest_arrived()
+    assert len((stream.archive / "file_name=0").names()) == 4
+    assert len((checkpoint / "commits").names()) == 8
+    assert rows_of(stream.read().groupBy("file_name").count()) == [(str(n), 12) for n in range(8)]
+
+
 def test_a_file_that_reuses_an_ingested_name_is_reported_and_kept(warehouse):
     stream = LandingStream(warehouse.landing, warehouse.root)
     land(warehouse, 1, bronze_row("T1"))
@@ -97,6 +112,18 @@ def test_silver_takes_corrections_but_no_redeliveries(feed, warehouse, checkpoin
     assert_same_rows(warehouse.silver.read(), [*versions, silver_row(None, transaction_date=None)])
 
 
+def test_a_batch_reads_only_its_own_month_of_silver(feed, warehouse, checkpoint):
+    job = partial(load.append_new_rows, silver=warehouse.silver, checkpoint=checkpoint)
+    feed(job, BRONZE, [bronze_row("T1"), bronze_row("T2", transaction_date="6/1/2026 00:00")])
+    # The damage is made up for the test: reading June would now fail.
+    [june] = Path(str(warehouse.root)).glob("silver/*/month=2026-06-01/*.parquet")
+    june.write_text("not parquet")
+
+    feed(job, BRONZE, [bronze_row("T1", 2), bronze_row("T3", 2)])
+    may = warehouse.silver.read_partitions(["2026-05-01"])
+    assert_same_rows(may, [silver_row("T1"), silver_row("T3")])
+
+
 def test_an_older_version_never_overwrites_a_newer_one(feed, warehouse, folder):
     job = load.FactStream(warehouse.published.fact, folder)
     feed(
@@ -141,6 +168,22 @@ def test_a_late_row_joins_two_sessions(feed, folder, checkpoint):
     )
 
 
+def test_a_batch_rewrites_only_the_sessions_of_its_months(feed, folder, checkpoint):
+    def deliver(*times: datetime) -> set[str]:
+        job = partial(accounts.track_sessions, sessions=sessions, checkpoint=checkpoint)
+        feed(job, SILVER, [silver_row("T", transaction_date=time) for time in times])
+        return set(sessions.version().paths)
+
+    sessions, midnight = Table(folder / "sessions", accounts.SESSIONS), datetime(2026, 6, 1)
+    april, last_of_may = datetime(2026, 4, 10), datetime(2026, 5, 31, 23, 40)
+    [untouched] = deliver(april, last_of_may) & deliver(midnight) & deliver(at(9, 0))
+    assert untouched.endswith("2026-04-01")
+    assert_same_rows(
+        sessions.read().select("first_time", "last_time"),
+        [(april, april), (at(9, 0), at(9, 0)), (last_of_may, midnight)],
+    )
+
+
 def test_a_late_row_does_not_set_the_balance_back(feed, folder, checkpoint):
     balances = Table(folder / "balances", accounts.BALANCES)
     feed(
@@ -201,3 +244,5 @@ def test_the_streams_together_load_a_warehouse(spark, warehouse):
     assert_same_rows(warehouse.published.fact.read(), expected)
     assert warehouse.silver.read().count() == 3
     assert fact_orphan_keys(spark, str(warehouse.root)).isEmpty()
+    assert dedup_stats(spark, str(warehouse.root)).count() == 2
+    assert pending_batches(spark, str(warehouse.root)).isEmpty()

@@ -9,10 +9,11 @@ from tallyhouse.plans.publish import probe
 from tallyhouse.schemas import DIM_LOCATION, LONG, schema
 from tallyhouse.sources import scratch
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import Journal, Store, Table
+from tallyhouse.sources.tables import Journal, Store, Table, Version
 from tests.support import files_in, frame, rows_of
 
 IDS = schema(id=LONG)
+PAIRS = schema(id=LONG, value=LONG)
 
 
 @pytest.fixture
@@ -88,25 +89,41 @@ def test_write_once_fills_only_a_missing_or_empty_table(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
-def test_a_rewrite_touches_only_the_files_it_needs(spark, table):
-    table.replace(spark.range(0, 40, numPartitions=4))
-    before = set(table.read().inputFiles())
-    for target in (15, 35):
-        holding = table.read_with_files().where(F.col("id") == target)
-        table.rewrite(lambda rows, target=target: rows.where(F.col("id") != target), holding)
+def test_corrections_are_applied_in_order_and_folded_in_by_compaction(spark, folder):
+    def rows(*pairs):
+        return frame(spark, PAIRS, pairs)
 
-    assert ids(table.read()) == [n for n in range(40) if n not in (15, 35)]
-    assert len(before & set(table.read().inputFiles())) == 2
-    superseded = table.superseded()
-    assert ids(spark.read.parquet(*superseded)) == [*range(10, 20), *range(30, 40)]
+    table = Table(folder, PAIRS)
+    table.replace(rows((1, 0), (2, 0), (2, 0), (3, 0)), {"loaded": True})
+    first = table.version()
+    table.upsert(rows((2, 1), (4, 1)), "id")
+    table.upsert(rows((2, 2), (3, 2), (4, 2)), "id")
+    expected = [(1, 0), (2, 2), (2, 2), (3, 2), (4, 2)]
+    assert rows_of(table.read()) == expected and table.superseded() == []
+    with pytest.raises(ValueError, match="compact it first"):
+        table.upsert(rows((1, 1)), "value")
+
+    table.compact(partition=F.col("value"))
+    assert rows_of(table.read()) == expected and not table.version().corrections
+    assert rows_of(table.read_partitions(["0"])) == [(1, 0)]
+    assert table.version().marks == first.marks
+    assert (len(table.superseded()), len(table.superseded(kept=[first]))) == (3, 2)
+
+
+def test_a_table_that_consists_mostly_of_corrections_folds_them_in(spark, folder, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables._FOLD_EVERY", 3)
+    table = Table(folder, PAIRS)
+    for value in range(5):
+        table.stage_and_upsert(frame(spark, PAIRS, [(1, value)]), "id")
+    assert rows_of(table.read()) == [(1, 4)] and len(table.version().corrections) == 1
 
 
 def test_merging_files_keeps_rows_and_marks(spark, table):
-    table.merge_files()
+    table.compact()
     assert not table.exists()
     for number in range(3):
         table.append(spark.range(2), {"last": number})
-    table.merge_files()
+    table.compact()
     assert ids(table.read()) == [0, 0, 0, 1, 1, 1] and table.version().marks == {"last": 2}
     assert len(table.read().inputFiles()) == 1
 
@@ -115,8 +132,8 @@ def test_adopted_files_are_never_changed(spark, folder, table):
     source = folder / "source"
     spark.range(0, 4, numPartitions=2).write.parquet(str(source))
     before = files_in(source)
-    table.adopt([source.qualified()])
-    table.rewrite(lambda rows: rows.where("id > 0"), table.read_with_files().where("id = 0"))
+    table.adopt(Version(0, [source.qualified()], {}))
+    table.replace(table.read().where("id > 0"))
     assert ids(table.read()) == [1, 2, 3]
     assert files_in(source) == before and table.superseded() == []
 
