@@ -1,5 +1,6 @@
 """How days, batch numbers, batch ids and landing file names correspond."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ def file_for_day(day: date) -> str | None:
     return BATCH_FILE_FORMAT % number if 1 <= number <= LAST_BATCH else None
 
 
+def scheduled_among(files: Iterable[str]) -> list[str]:
+    """Those of the names that are landing files of scheduled batches, in batch order."""
+    return sorted({BATCH_FILE_FORMAT % n for n in range(1, LAST_BATCH + 1)}.intersection(files))
+
+
 def batch_number(run_time: Column) -> Column:
     """The number of the batch that a run for this date loads, whatever the time of day."""
     return F.datediff(run_time.cast("date"), F.lit(FIRST_DAY)) + 1

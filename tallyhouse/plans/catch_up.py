@@ -14,7 +14,7 @@ from tallyhouse.plans.publish import publish
 from tallyhouse.plans.schedule import pending_rows
 from tallyhouse.plans.silver import append_to_silver
 from tallyhouse.plans.star import fact_rows
-from tallyhouse.plans.transform import refresh_gold
+from tallyhouse.plans.transform import refresh_gold, without_overtaken
 from tallyhouse.session import run_together
 from tallyhouse.sources.bronze import Deliveries
 from tallyhouse.sources.scratch import checkpoint
@@ -39,18 +39,18 @@ def catch_up(
     fact_before = warehouse.published.fact.read()
     cleaned = append_to_silver(warehouse.silver, pending, per_batch=True)
 
-    load = partial(publish_batches, warehouse, cleaned, pending.marks)
+    load = partial(publish_batches, warehouse, cleaned, pending)
     count = partial(_report, pending.rows, cleaned, fact_before)
     _, report = run_together(warehouse.spark, [load, count])
     warehouse.finish(unfinished.files)
     return report
 
 
-def publish_batches(warehouse: Warehouse, cleaned: DataFrame, marks: dict) -> None:
+def publish_batches(warehouse: Warehouse, cleaned: DataFrame, deliveries: Deliveries) -> None:
     """Take the cleaned rows of many batches through gold and publishing, later batches winning."""
     if cleaned.inputFiles():
-        fact = fact_rows(_last_versions(cleaned))
-        refresh_gold(warehouse.gold, cleaned, fact, marks, F.asc_nulls_first("batch_id"))
+        fact = fact_rows(without_overtaken(warehouse, _last_versions(cleaned), deliveries.files))
+        refresh_gold(warehouse.gold, cleaned, fact, deliveries.marks, F.asc_nulls_first("batch_id"))
         publish(warehouse.gold, warehouse.published)
 
 

@@ -31,8 +31,10 @@ def run_day(warehouse: Warehouse, run_date: date, remote: SqlWarehouse | None =
     """Load the batch of ``run_date``. Returns 'loaded', 'empty', 'already finished' or 'no batch'.
 
     Every step notes in its own table that it is done, so a stopped run is simply started again.
-    Bronze is archived after publishing: whatever hasn't reached the readers is still live.
-    With ``remote``, the star is published there instead of to the warehouse's own store.
+    Bronze is archived after publishing: whatever hasn't reached the readers is still live. Earlier
+    days that stopped halfway are finished first, and a day that comes late never undoes a later
+    correction. With ``remote``, the star is published there instead of to the warehouse's own
+    store.
     """
     file = batches.file_for_day(run_date)
     if file is None:
@@ -41,14 +43,11 @@ def run_day(warehouse: Warehouse, run_date: date, remote: SqlWarehouse | None =
         outcome = "already finished"
     else:
         extract(warehouse.bronze, landing.find_delivery(warehouse.landing, file))
-        if transform(warehouse, warehouse.waiting([file])):
-            if remote:
-                publish_remote(warehouse.gold, remote)
-            else:
-                publish(warehouse.gold, warehouse.published)
         outcome = "loaded" if file in warehouse.bronze else "empty"
         if outcome == "loaded":
-            warehouse.finish([file])
+            live = batches.scheduled_among(warehouse.bronze.live_files())
+            for due in [*(earlier for earlier in live if earlier < file), file]:
+                _load(warehouse, due, remote)
     log.info("%s: %s", run_date, outcome)
     return outcome
 
@@ -114,6 +113,17 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load(warehouse: Warehouse, file: str, remote: SqlWarehouse | None) -> None:
+    waiting = warehouse.waiting([file])
+    transform(warehouse, waiting)
+    if waiting.files and file in warehouse.gold.fact.version().marks:
+        if remote:
+            publish_remote(warehouse.gold, remote)
+        else:
+            publish(warehouse.gold, warehouse.published)
+    warehouse.finish([file])
+
+
 def _warehouse_with_landing_files(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark, "daily")
     landing.write_deliveries(read_table(spark, data_dir, "landing_lines"), warehouse.landing)

@@ -4,7 +4,10 @@ import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.batches import scheduled_among
+from tallyhouse.operators.bloom import may_be_among
 from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
 from tallyhouse.plans.silver import append_to_silver
 from tallyhouse.plans.star import CALENDAR, calendar, fact_rows
@@ -26,7 +29,24 @@ def transform(warehouse: Warehouse, deliveries: Deliveries | None = None) -> int
     cleaned = append_to_silver(warehouse.silver, deliveries)
     if not cleaned.inputFiles():
         return 0
-    return refresh_gold(warehouse.gold, cleaned, fact_rows(cleaned), deliveries.marks)
+    fact = fact_rows(without_overtaken(warehouse, cleaned, deliveries.files))
+    return refresh_gold(warehouse.gold, cleaned, fact, deliveries.marks)
+
+
+def without_overtaken(warehouse: Warehouse, cleaned: DataFrame, files: list[str]) -> DataFrame:
+    """The cleaned rows of ``files``, but none whose id a later batch has published already.
+
+    A day that is loaded late then leaves the fact as it would be after loading in order.
+    """
+    own = scheduled_among(files)
+    published = scheduled_among(warehouse.published_files().difference(own))
+    later = [name for name in published if own and name > own[0]]
+    if not later:
+        return cleaned
+    key, file = "transaction_id", F.col("file_name")
+    rivals = warehouse.all_bronze().where(file.isin(own + later) & may_be_among(cleaned, key))
+    overtaken = rivals.groupBy(key).agg(F.max(file).isin(later).alias("is_later")).where("is_later")
+    return cleaned.join(overtaken, key, "left_anti")
 
 
 def refresh_gold(
