@@ -7,42 +7,69 @@ from functools import cached_property
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyhouse.functions.numbers import is_finite
-from tallyhouse.schemas import DOUBLE
+from tallyhouse.schemas import DOUBLE, TEXT
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location
 
+SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
+
 
 class Dialect(NamedTuple):
     """The few places where databases depart from standard SQL."""
 
-    text_type: str = "VARCHAR(32672)"
+    text_length: int = 32672
     rename: str = "ALTER TABLE {old} RENAME TO {new}"
     # Needed where each rename commits by itself, so that two would briefly leave no table.
     swap: str | None = None
     has_indexes: bool = True
+    has_nan_and_infinity: bool = False
 
     def column_type(self, kind: DataType) -> str:
-        special = {"string": self.text_type, "double": "DOUBLE PRECISION"}
+        special = {"string": f"VARCHAR({self.text_length})", "double": "DOUBLE PRECISION"}
         return special.get(kind.simpleString(), kind.simpleString().upper())
 
+    def is_misfit(self, field: StructField) -> Column:
+        """Whether the database would cut or change the field's value."""
+        if field.dataType == TEXT:
+            return F.octet_length(field.name) > self.text_length
+        if field.dataType == DOUBLE and not self.has_nan_and_infinity:
+            return ~is_finite(field.name)
+        return F.lit(False)
+
 
 # By the word after "jdbc:" in a URL. Other databases get the defaults.
 DIALECTS = {
     "derby": Dialect(rename="RENAME TABLE {old} TO {new}"),
-    "snowflake": Dialect("VARCHAR", swap="ALTER TABLE {old} SWAP WITH {new}", has_indexes=False),
+    "postgresql": Dialect(text_length=10_485_760, has_nan_and_infinity=True),
+    "snowflake": Dialect(
+        text_length=16_777_216,
+        swap="ALTER TABLE {old} SWAP WITH {new}",
+        has_indexes=False,
+        has_nan_and_infinity=True,
+    ),
 }
 
 
+def configured_options(spark: SparkSession) -> dict[str, str]:
+    """The connection options in the session's settings, like ``spark.tallyhouse.jdbc.url``."""
+    return {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+
+
 class SqlWarehouse:
-    """The current schema of a JDBC connection.
+    """One schema of a database.
 
     ``options`` are those of Spark's JDBC source: ``url`` and, as needed, ``user``, ``password``,
     ``numPartitions`` (the number of parallel connections) and so on. They are never logged.
+    One more, ``schema``, names an existing schema to use instead of the connection's current one.
     """
 
     def __init__(
@@ -51,6 +78,13 @@ class SqlWarehouse:
         self.spark = spark
         self.dialect = dialect or DIALECTS.get(options["url"].split(":")[1], Dialect())
         self._options = {"batchsize": "10000", "numPartitions": "32", **options}
+        self.schema = self._options.pop("schema", None)
+        if self.schema and not self.schema.isidentifier():
+            raise ValueError(f"{self.schema!r} is not a plain schema name")
+
+    def qualified(self, table: str) -> str:
+        """The name by which a connection that has another current schema finds the table."""
+        return f"{self.schema}.{table}" if self.schema else table
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists, in whatever case the database folds its name to."""
@@ -74,7 +108,7 @@ class SqlWarehouse:
     def read(self, table: str, **options: str) -> DataFrame:
         """A table's rows. Pass Spark's partitioning options to read a large one in parallel."""
         reader = self.spark.read.format("jdbc").options(**(self._options | options))
-        return reader.load(dbtable=table)
+        return reader.load(dbtable=self.qualified(table))
 
     def create_empty(self, table: str, schema: StructType, indexed: str | None = None) -> None:
         """Create a table with column names in the case that the database folds names to.
@@ -90,18 +124,16 @@ class SqlWarehouse:
 
     def create_from(self, table: str, rows: DataFrame) -> None:
         """Create a table and let the executors fill it. Spark quotes the column names."""
-        rows.write.format("jdbc").options(**self._options).save(dbtable=table)
+        rows.write.format("jdbc").options(**self._options).save(dbtable=self.qualified(table))
 
     @contextmanager
     def staged(self, table: str, rows: DataFrame) -> Iterator[str]:
         """The name of a temporary table with ``rows``, in the types that ``table`` should have.
 
-        SQL has no NaN or infinity; these are sent as null. ``rows`` must come straight from files,
-        so that a retried task numbers them as it did before.
+        A value that the database cannot hold is refused before anything is sent. ``rows`` must come
+        straight from files, so that a retried task numbers them as it did before.
         """
-        doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
-        rows = rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
-        expected = rows.count()
+        expected = self._count_if_all_fit(table, rows)
         with self._temporary_name(table) as upload, self._temporary_name(table) as staging:
             self.create_from(upload, rows.withColumn("row_id", F.monotonically_increasing_id()))
             self.create_empty(staging, rows.schema)
@@ -119,6 +151,13 @@ class SqlWarehouse:
                 connection.createStatement().execute(statement)
             connection.commit()
 
+    def _count_if_all_fit(self, table: str, rows: DataFrame) -> int:
+        misfits = [F.count_if(self.dialect.is_misfit(field)) for field in rows.schema]
+        row_count, *counts = rows.agg(F.count("*"), *misfits).first()
+        if refused := {name: count for name, count in zip(rows.columns, counts) if count}:
+            raise ValueError(f"{table} cannot hold overlong or non-finite values: {refused}")
+        return row_count
+
     def _typed(self, upload: str, schema: StructType, drop_repeats: bool) -> str:
         """A query for an upload's rows. Spark sends text as large objects, which don't compare."""
         names = ", ".join(f'"{name}"' for name in schema.names)
@@ -158,6 +197,9 @@ class SqlWarehouse:
         factory = jdbc.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options)
         connection = factory.apply(-1)
         try:
+            if self.schema:
+                is_upper = connection.getMetaData().storesUpperCaseIdentifiers()
+                connection.setSchema(self.schema.upper() if is_upper else self.schema.lower())
             connection.setAutoCommit(False)
             try:
                 yield connection
