@@ -9,9 +9,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import find_queries
-from tallyhouse.plans import archive, batching, catch_up, daily, extract, publish, remote, silver
+from tallyhouse.functions.dates import calendar_day, month_label
+from tallyhouse.plans import (
+    archive,
+    batching,
+    catch_up,
+    daily,
+    extract,
+    publish,
+    remote,
+    share,
+    silver,
+)
 from tallyhouse.plans.backfill import backfill_star
-from tallyhouse.plans.migrate import IMPORTABLE, import_table
+from tallyhouse.plans.erasure import erase_expired
+from tallyhouse.plans.migrate import IMPORTABLE, import_tables
+from tallyhouse.plans.rollback import roll_back
 from tallyhouse.plans.star import DIMENSIONS
 from tallyhouse.plans.transform import transform
 from tallyhouse.schemas import BATCH_RUNS
@@ -51,9 +64,13 @@ def _deliver(warehouse: Warehouse, batches: str, number: int) -> None:
     batching.BatchFolder(Location(warehouse.spark, batches)).deliver(number, warehouse.landing)
 
 
-def _daily(warehouse: Warehouse, run_date: date, options_file: str | None) -> None:
+def _daily(
+    warehouse: Warehouse, run_date: date, options_file: str | None, schema: str | None
+) -> None:
     """Load one day's landing file from end to end."""
     daily.run_day(warehouse, run_date, _connect(warehouse, options_file) if options_file else None)
+    if schema and warehouse.published.fact.exists():
+        share.publish_to_catalog(warehouse.published, schema)
 
 
 def _extract(warehouse: Warehouse, batch_file: str, lenient_ints: bool) -> None:
@@ -66,14 +83,26 @@ def _transform(warehouse: Warehouse) -> None:
     transform(warehouse)
 
 
-def _publish(warehouse: Warehouse) -> None:
+def _publish(warehouse: Warehouse, schema: str | None) -> None:
     """Publish gold to the store that readers use."""
     publish.publish(warehouse.gold, warehouse.published)
+    if schema:
+        share.publish_to_catalog(warehouse.published, schema)
+
+
+def _register(warehouse: Warehouse, schema: str) -> None:
+    """Point the views of a catalog schema at the published tables as they are now."""
+    share.publish_to_catalog(warehouse.published, schema)
+
+
+def _export(warehouse: Warehouse, target: str) -> None:
+    """Write the published star as one plain Parquet folder per table."""
+    share.export_star(warehouse.published, Location(warehouse.spark, target))
 
 
 def _publish_remote(warehouse: Warehouse, options_file: str) -> None:
     """Publish gold to a SQL warehouse over JDBC."""
-    remote.publish_remote(warehouse.gold, _connect(warehouse, options_file))
+    remote.publish_and_record(warehouse, _connect(warehouse, options_file))
 
 
 def _archive(warehouse: Warehouse, runs: str | None) -> None:
@@ -99,17 +128,30 @@ def _backfill(warehouse: Warehouse) -> None:
     backfill_star(warehouse)
 
 
-def _import_table(warehouse: Warehouse, table: str, source: str) -> None:
-    """Start a table from the Parquet data of an earlier pipeline."""
-    import_table(warehouse, table, warehouse.spark.read.parquet(source))
+def _import_tables(warehouse: Warehouse, zone: str, **sources: str | None) -> None:
+    """Start from the Parquet tables of an earlier pipeline."""
+    given = {name: Location(warehouse.spark, path) for name, path in sources.items() if path}
+    import_tables(warehouse, given, zone)
+
+
+def _roll_back(warehouse: Warehouse, batch_ids: list[str]) -> None:
+    """Take faulty batches back out of the published fact and silver, and set them aside."""
+    roll_back(warehouse, batch_ids)
+
+
+def _erase(warehouse: Warehouse, target: str, cutoff: date) -> None:
+    """Write the warehouse anew, without the customers who were last active before a day."""
+    successor = Warehouse(Location(warehouse.spark, target))
+    _show(erase_expired(warehouse, successor, int(f"{cutoff:%Y%m%d}")))
 
 
 def _compact(warehouse: Warehouse) -> None:
-    """Rewrite silver by month without identical rows, and merge the dimensions' small files."""
+    """Rewrite silver and the published fact by month, and merge the dimensions' small files."""
     _show(silver.compact(warehouse.silver))
+    warehouse.published.fact.compact(month_label(calendar_day()))
     for store in (warehouse.gold, warehouse.published):
         for dimension in DIMENSIONS:
-            store[dimension.name].merge_files()
+            store[dimension.name].compact()
 
 
 def _status(warehouse: Warehouse) -> None:
@@ -121,7 +163,8 @@ def _superseded(warehouse: Warehouse) -> None:
     """List the data that only earlier table versions use, for a retention job to remove."""
     stores = (warehouse.gold, warehouse.published)
     for table in [warehouse.silver, *(s[name] for s in stores for name in publish.STAR_TABLES)]:
-        for path in table.superseded():
+        # A rollback needs the fact as it was before the first load.
+        for path in table.superseded(kept=[warehouse.fact_before_loads()]):
             print(path)
 
 
@@ -182,13 +225,16 @@ def _parser() -> argparse.ArgumentParser:
     argument = add(_daily)
     argument("run_date", type=_day, help="ISO date; a time of day is ignored")
     argument("--remote", dest="options_file", help="publish there instead; see publish-remote")
+    argument("--schema", help="then switch this catalog schema's views; see register")
 
     argument = add(_extract)
     argument("batch_file")
     argument("--lenient-ints", action="store_true", help="read 45.0 as 45 instead of null")
 
     add(_transform)
-    add(_publish)
+    add(_publish)("--schema", help="then switch this catalog schema's views; see register")
+    add(_register)("schema", help="created if it is missing")
+    add(_export)("target", help="folder for the six tables")
     add(_publish_remote)("options_file", help="JSON file with the options of Spark's JDBC source")
     add(_archive)("--runs", help="the scheduler's log, as Parquet")
 
@@ -196,9 +242,16 @@ def _parser() -> argparse.ArgumentParser:
     argument("--through", type=_day, help="first extract the landing files up to this date")
     argument("--runs", help="the scheduler's log, as Parquet")
 
-    argument = add(_import_table)
-    argument("table", choices=IMPORTABLE)
-    argument("source", help="Parquet folder; its columns may have the feed's names")
+    argument = add(_import_tables)
+    argument("zone", help="the time zone in which the earlier pipeline read the feed")
+    for name in IMPORTABLE:
+        argument(f"--{name.replace('_', '-')}", help="Parquet folder to take this table from")
+
+    add(_roll_back)("batch_ids", nargs="+", help="such as BANK-BATCH-0570")
+
+    argument = add(_erase)
+    argument("target", help="root folder of the new warehouse")
+    argument("cutoff", type=_day, help="ISO date")
 
     for command in (_stream, _backfill, _compact, _status, _superseded):
         add(command)

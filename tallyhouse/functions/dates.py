@@ -14,6 +14,8 @@ CALENDAR_END = date(2030, 12, 31)
 
 NO_MONTH = "undated"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The feed writes transaction times as M/d/yyyy HH:mm and delivery times as yyyy-MM-dd HH:mm:ss.
 _TRANSACTION_TIME = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d:\d\d)\z"
 _DELIVERY_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -33,9 +35,15 @@ def delivery_time(column: str = "ingested_at") -> Column:
     return F.when(text.rlike(_DELIVERY_TIME), text.try_cast("timestamp_ntz"))
 
 
-def date_key(column: str) -> Column:
+def wall_clock(instant: Column, zone: str) -> Column:
+    """The time that clocks in ``zone`` show at an instant."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def date_key(column: Column | str) -> Column:
     """The day of a date or time as the number yyyyMMdd."""
-    day = F.col(column).cast("date")
+    day = F.to_date(column)
     key = F.year(day).cast("long") * 10000 + F.month(day) * 100 + F.dayofmonth(day)
     return key.try_cast("int")
 
@@ -69,5 +77,5 @@ def month_label(time: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since 1970, so without daylight saving."""
-    elapsed = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = time - F.expr(_EPOCH)
     return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")

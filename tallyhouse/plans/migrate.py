@@ -1,32 +1,95 @@
 """Moving in: starting a warehouse from the tables that an earlier pipeline has built."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
-from tallyhouse.plans.star import DIMENSIONS
-from tallyhouse.schemas import FEED_NAMES
+from tallyhouse.functions.dates import wall_clock
+from tallyhouse.operators.stack import stack_tables
+from tallyhouse.plans.star import CALENDAR, DIMENSIONS, calendar
+from tallyhouse.schemas import FEED_NAMES, TABLES
+from tallyhouse.session import run_together
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.snapshot import new_warehouse
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-IMPORTABLE = ("silver", *(dimension.name for dimension in DIMENSIONS), "fact_transactions")
+IMPORTABLE = ("silver_history", "fact_published", *(dimension.name for dimension in DIMENSIONS))
 
+# Where a snapshot keeps an earlier pipeline's tables, and the zone in which it read its times.
+LEGACY_NAMES = {
+    "silver_history": "legacy_silver",
+    "fact_published": "legacy_fact",
+    "dim_customer": "legacy_dim_customer",
+    "dim_transaction_type": "dim_transaction_type",
+    "dim_location": "legacy_dim_location",
+    "dim_junk": "legacy_dim_junk",
+}
+LEGACY_ZONE = "Europe/Berlin"
 
-def import_table(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """Copy ``rows`` into silver, a gold dimension or the published fact, which must not exist yet.
+_ORIGIN = "imported from"
 
-    Columns may go by the feed's names, in any case. Times with a zone become wall-clock times in
-    the session's zone, which should be the one that they were read in. Returns the row count.
+
+class Imported(NamedTuple):
+    rows_read: int
+    rows_stored: int
+
+
+def import_tables(
+    warehouse: Warehouse, sources: Mapping[str, Location], zone: str
+) -> dict[str, Imported]:
+    """Copy Parquet tables into silver, the published fact and gold's dimensions; add the calendar.
+
+    Columns may go by the feed's names, in any case, and instants become wall-clock times in
+    ``zone``. No other value and no row changes. All tables are checked before any is written. One
+    that came from the same source before is skipped, and one with other rows is refused.
     """
-    others = {"silver": warehouse.silver, "fact_transactions": warehouse.published.fact}
-    table = others[name] if name in others else warehouse.gold[name]
-    if table.exists():
-        raise FileExistsError(f"{table.folder} exists; an import would replace its rows")
+    spark = warehouse.spark
+    spark.range(1).select(wall_clock(F.current_timestamp(), zone)).first()
+    converted = {
+        name: _converted(spark.read.parquet(str(source)), TABLES[name], zone)
+        for name, source in sources.items()
+    }
+    for name, source in sources.items():
+        table = imported_table(warehouse, name)
+        if table.exists() and table.version().marks.get(_ORIGIN) != source.qualified():
+            raise FileExistsError(f"{table.folder} exists; an import would replace its rows")
+
+    def copy(name: str) -> Imported:
+        table = imported_table(warehouse, name)
+        if not table.exists():
+            table.replace(converted[name], {_ORIGIN: sources[name].qualified()})
+        counts = Imported(converted[name].count(), table.read().count())
+        log.info("%s: %d rows read, %d stored", name, *counts)
+        return counts
+
+    warehouse.gold[CALENDAR].write_once(partial(calendar, spark))
+    return dict(zip(sources, run_together(spark, [partial(copy, name) for name in sources])))
+
+
+def imported_table(warehouse: Warehouse, name: str) -> Table:
+    """Where an importable table goes, for the daily job to carry on from it."""
+    others = {"silver_history": warehouse.silver, "fact_published": warehouse.published.fact}
+    return others[name] if name in others else warehouse.gold[name]
+
+
+def legacy_table_import(spark: SparkSession, data_dir: str, zone: str = LEGACY_ZONE) -> DataFrame:
+    """Import a snapshot's six legacy tables into an empty warehouse and return all their rows."""
+    warehouse, folder = new_warehouse(spark, "import"), Location(spark, data_dir)
+    sources = {name: folder / f"{old}.parquet" for name, old in LEGACY_NAMES.items()}
+    import_tables(warehouse, sources, zone)
+    return stack_tables({name: imported_table(warehouse, name).read() for name in sources})
+
 
+def _converted(rows: DataFrame, schema: StructType, zone: str) -> DataFrame:
     renamed = rows.withColumnsRenamed({field: column for column, field in FEED_NAMES.items()})
-    columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in table.schema]
-    row_count = table.replace(renamed.select(columns)).row_count
-    log.info("%s: %d rows imported", name, row_count)
-    return row_count
+    instants = [field.name for field in renamed.schema if field.dataType == TimestampType()]
+    local = renamed.withColumns({name: wall_clock(F.col(name), zone) for name in instants})
+    return local.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

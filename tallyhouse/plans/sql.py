@@ -1,8 +1,8 @@
 """DuckDB SQL that states the result of each load job. The tests compare the two."""
 
-from tallyhouse.functions.sql import AMOUNT, CALENDAR, TRANSACTION_TIME
+from tallyhouse.functions.sql import AMOUNT, CALENDAR, CALENDAR_COLUMNS, TRANSACTION_TIME
 from tallyhouse.reports.sql import CUSTOMERS
-from tallyhouse.schemas import BRONZE, FACT, SILVER
+from tallyhouse.schemas import BRONZE, FACT, FEED_NAMES, MEASURE_COLUMNS, SILVER, TABLES
 from tallyhouse.sources.sql import LANDING_RECORDS
 
 
@@ -324,3 +324,77 @@ LEFT JOIN (SELECT * FROM {_RUNS} WHERE batch_number BETWEEN 1 AND 1000)
     ON batch_id = printf('BANK-BATCH-%04d', batch_number)
 GROUP BY batch_id, waiting_rows HAVING count(*) FILTER (run_state = 'success') = 0
 """
+
+
+def _imported(name: str, source: str) -> str:
+    older = FEED_NAMES | {"transaction_date": "timezone('Europe/Berlin', TransactionDate)"}
+    columns = ", ".join(f"{older.get(column, column)} AS {column}" for column in TABLES[name].names)
+    return f"SELECT '{name}' AS table_name, {columns} FROM {source}"
+
+
+LEGACY_TABLE_IMPORT = " UNION ALL BY NAME ".join(
+    [
+        _imported("silver_history", "legacy_silver"),
+        _imported("fact_published", "legacy_fact"),
+        _imported("dim_customer", "legacy_dim_customer"),
+        _imported("dim_location", "legacy_dim_location"),
+        "SELECT 'dim_transaction_type' AS table_name, * FROM dim_transaction_type",
+        _imported("dim_junk", "legacy_dim_junk"),
+    ]
+)
+
+GOLD_PARQUET_EXPORT = f"""
+SELECT 'fact_transactions' AS table_name, * FROM fact_published
+UNION ALL BY NAME SELECT 'dim_customer' AS table_name, * FROM dim_customer
+UNION ALL BY NAME SELECT 'dim_location' AS table_name, * FROM dim_location
+UNION ALL BY NAME SELECT 'dim_transaction_type' AS table_name, * FROM dim_transaction_type
+UNION ALL BY NAME SELECT 'dim_junk' AS table_name, * FROM dim_junk
+UNION ALL BY NAME SELECT 'dim_date' AS table_name, {CALENDAR_COLUMNS} FROM {CALENDAR}
+"""
+
+_FACT_SIZE = f"""
+'fact_transactions', count(*), count(DISTINCT transaction_id), coalesce(sum({AMOUNT}), 0)
+"""
+
+CATALOG_SCHEMA_PUBLISH = f"""
+SELECT * FROM (VALUES ('gold_layer'), ('gold_trial')) schemas(schema_name), (
+    SELECT 'dim_date' AS table_name, count(*) AS row_count,
+           count(DISTINCT date_key) AS distinct_keys, NULL::DOUBLE AS total_amount FROM {CALENDAR}
+    UNION ALL SELECT 'dim_customer', count(*), count(DISTINCT customer_key), NULL FROM dim_customer
+    UNION ALL SELECT 'dim_location', count(*), count(DISTINCT location_key), NULL FROM dim_location
+    UNION ALL SELECT 'dim_junk', count(*), count(DISTINCT junk_key), NULL FROM dim_junk
+    UNION ALL SELECT 'dim_transaction_type', count(*), count(DISTINCT transaction_type_key), NULL
+    FROM dim_transaction_type
+)
+UNION ALL SELECT 'gold_layer', {_FACT_SIZE} FROM {merged_fact("fact_staged")}
+UNION ALL SELECT 'gold_trial', {_FACT_SIZE} FROM fact_staged
+"""
+
+_IS_WITHDRAWN = "coalesce(regexp_full_match(batch_id, 'BANK-BATCH-057[0-6]'), false)"
+_SOUND_VERSIONS = latest_versions(
+    f"(FROM bronze_transactions WHERE NOT {_IS_WITHDRAWN})",
+    per="transaction_id, if(transaction_id IS NULL, batch_id, NULL)",
+)
+
+BATCH_ROLLBACK = f"""
+SELECT transaction_id, {", ".join(MEASURE_COLUMNS)}, {_IS_WITHDRAWN} AS is_restored
+FROM {merged_fact(fact_rows(cleaned(_SOUND_VERSIONS)))}
+LEFT JOIN (SELECT transaction_id, max(batch_id) AS batch_id FROM bronze_transactions GROUP BY ALL)
+    USING (transaction_id)
+"""
+
+EXPIRED_ACCOUNT_ERASURE = f"""
+SELECT customer_key, max(day) AS last_date_key, count(*) FILTER (place = 1) AS bronze_rows,
+       count(*) FILTER (place = 2) AS silver_rows, count(*) FILTER (place = 3) AS staged_rows,
+       count(*) FILTER (place = 4) AS published_rows, count(*) FILTER (place = 5) AS dimension_rows
+FROM (
+    SELECT 1 AS place, md5(account_id) AS customer_key,
+           strftime({TRANSACTION_TIME}, '%Y%m%d')::INT AS day FROM bronze_transactions
+    UNION ALL SELECT 2, md5(account_id), strftime(transaction_date, '%Y%m%d')::INT
+    FROM silver_history
+    UNION ALL SELECT 3, customer_key, date_key FROM fact_staged
+    UNION ALL SELECT 4, customer_key, date_key FROM fact_published
+    UNION ALL SELECT 5, customer_key, NULL FROM dim_customer
+)
+WHERE customer_key IS NOT NULL GROUP BY ALL HAVING last_date_key < 20270701
+"""

@@ -19,14 +19,13 @@ from tallyhouse import schemas
 from tallyhouse.functions.batches import BATCH_FILE_FORMAT, BATCH_ID_FORMAT
 from tallyhouse.operators.graph import TASK_EDGES_SETTING
 from tallyhouse.operators.ordered import SLICE_ROWS_SETTING
+from tallyhouse.plans.migrate import LEGACY_NAMES
 from tallyhouse.plans.publish import STAR_TABLES
-from tallyhouse.sources.tables import SMALL_TABLE_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 
 # Settings that make small inputs take the paths meant for large ones.
 AS_IF_LARGE = {
     SLICE_ROWS_SETTING: 16,
-    SMALL_TABLE_SETTING: 0,
     TASK_EDGES_SETTING: 30,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 30,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -120,10 +119,13 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
-    """A snapshot with the given rows; the other tables are empty."""
+    """A snapshot with the given rows, and legacy copies of them; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in schemas.TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(schema, tables.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet")
+        if LEGACY_NAMES.get(name, name) != name:
+            pq.write_table(_as_legacy(table), folder / f"{LEGACY_NAMES[name]}.parquet")
     return str(folder)
 
 
@@ -171,6 +173,30 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """The rows that computing a frame sends through shuffles, those of subqueries aside."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    fresh = rows.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
+def _as_legacy(table: pa.Table) -> pa.Table:
+    """The table with the feed's column names, and its times taken as instants in UTC."""
+    instant = pa.timestamp("us", "UTC")
+    columns = [c.cast(instant) if pa.types.is_timestamp(c.type) else c for c in table.columns]
+    return pa.table(columns, [schemas.FEED_NAMES.get(name, name) for name in table.column_names])
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 1e-4:.9g}" for value in row if isinstance(value, float)]

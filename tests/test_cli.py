@@ -50,11 +50,18 @@ def test_from_a_csv_export_to_a_report(spark, run, tmp_path, warehouse):
         run("publish-remote", root, tmp_path / "options.json")
         assert SqlWarehouse(spark, options).row_count("fact_transactions") == 5
 
+    run("roll-back", root, "BANK-BATCH-0003")
+    run("register", root, "from_the_command_line")
+    assert spark.table("from_the_command_line.fact_transactions").count() == 4
+    run("erase", root, tmp_path / "erased", "2026-05-07")
+    run("export", tmp_path / "erased", tmp_path / "plain")
+    assert spark.read.parquet(str(tmp_path / "plain" / "fact_transactions")).isEmpty()
+
 
 def test_a_table_is_imported_from_parquet(spark, run, tmp_path, warehouse):
     places = spark.sql("SELECT 'Northtown' AS Location, 'k' AS location_key")
     places.write.parquet(str(tmp_path / "old"))
-    run("import-table", warehouse.root, "dim_location", tmp_path / "old")
+    run("import-tables", warehouse.root, "UTC", "--dim-location", tmp_path / "old")
     assert rows_of(warehouse.gold["dim_location"].read()) == [("k", "Northtown")]
 
 

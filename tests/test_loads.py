@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.batches import FIRST_DAY
@@ -16,7 +17,7 @@ from tallyhouse.plans.catch_up import catch_up
 from tallyhouse.plans.daily import run_day, run_days
 from tallyhouse.plans.dimensions import add_new_members
 from tallyhouse.plans.extract import extract_all
-from tallyhouse.plans.migrate import IMPORTABLE, import_table
+from tallyhouse.plans.migrate import IMPORTABLE, import_tables, imported_table
 from tallyhouse.plans.publish import STAR_TABLES, merge_fact, publish
 from tallyhouse.plans.schedule import pending_batches
 from tallyhouse.plans.silver import append_to_silver, clean, compact
@@ -277,17 +278,41 @@ def test_a_backfill_brings_the_members_that_its_transactions_need(spark, warehou
 def test_a_warehouse_carries_on_from_imported_tables(spark, folder, loaded):
     earlier, warehouse = (land_two_days(Warehouse(folder / name)) for name in ("old", "new"))
     run_day(earlier, FIRST_DAY)
-    tables = {name: earlier.published[name].read() for name in IMPORTABLE if name != "silver"}
-    with_zone = F.col("transaction_date").cast("timestamp")
-    tables["silver"] = earlier.silver.read().withColumn("transaction_date", with_zone)
-    for name, rows in tables.items():
+    sources = {name: folder / name for name in IMPORTABLE}
+    for name, source in sources.items():
+        rows = imported_table(earlier, name).read()
+        if name == "silver_history":
+            instant = F.expr("timestamp(transaction_date || ' Asia/Tokyo')")
+            rows = rows.withColumn("transaction_date", instant)
         shouted = [FEED_NAMES.get(column, column).upper() for column in rows.columns]
-        import_table(warehouse, name, rows.toDF(*shouted))
+        rows.toDF(*shouted).write.parquet(str(source))
 
+    for broken in (folder / "missing", sources["dim_location"]):
+        with pytest.raises(AnalysisException):
+            import_tables(warehouse, sources | {"dim_junk": broken}, "Asia/Tokyo")
+    assert warehouse.root.names() == ["landing"]
+
+    for _ in range(2):
+        assert import_tables(warehouse, sources, "Asia/Tokyo")["silver_history"] == (3, 3)
     run_day(warehouse, SECOND_DAY)
     assert contents(warehouse) | {"archive": []} == contents(loaded) | {"archive": []}
     with pytest.raises(FileExistsError):
-        import_table(warehouse, "silver", tables["silver"])
+        import_tables(earlier, sources, "Asia/Tokyo")
+
+
+@pytest.mark.parametrize("failing_step", ["extract", "publish"])
+def test_retrying_a_failed_day_keeps_later_corrections(
+    warehouse, loaded, monkeypatch, failing_step
+):
+    def fail(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(f"tallyhouse.plans.daily.{failing_step}", fail)
+        run_day(land_two_days(warehouse), FIRST_DAY)
+    run_day(warehouse, SECOND_DAY)
+    run_day(warehouse, FIRST_DAY)
+    assert contents(warehouse) | {"dim_customer": []} == contents(loaded) | {"dim_customer": []}
 
 
 def test_compaction_splits_silver_by_month_and_keeps_its_marks(spark, warehouse):
