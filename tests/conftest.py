@@ -12,9 +12,11 @@ from tests.support import AS_IF_LARGE, changed_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -26,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -29,17 +29,18 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def checks(request, spark, sample_data, awkward_data, empty_data):
+def checks(request, spark):
     """The selected queries' checks on one data folder, running side by side to save time."""
     kind = request.param
-    folders = {"sample": str(sample_data / "sf0.01"), "awkward": awkward_data, "empty": empty_data}
+    folder = request.getfixturevalue(f"{kind}_data")
+    data_dir = str(folder / "sf0.01") if kind == "sample" else folder
     tests = [item for item in request.session.items if "checks" in item.fixturenames]
     selected = [t.callspec.params["name"] for t in tests if t.callspec.params["checks"] == kind]
     with (
         changed_settings(spark, AS_IF_LARGE if kind == "awkward" else {}),
         ThreadPoolExecutor(6) as pool,
     ):
-        yield {name: pool.submit(check, spark, name, folders[kind]) for name in selected}
+        yield {name: pool.submit(check, spark, name, data_dir) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
