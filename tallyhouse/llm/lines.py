@@ -41,9 +41,9 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
     A row goes if it lost lines and nothing but white space is left.
     """
     stays = (F.size("covered") == 0) | (_bare(F.col("text")) != "")
-    row = F.col("row").withField("text", F.col("text"))
-    # A filter would be pushed below the steps that it depends on, and repeat them for every line.
-    return _cut(docs, window).select(F.inline(F.when(stays, F.array(row))))
+    # A plain filter would be pushed below the steps that it depends on, and repeat them per line.
+    kept = _cut(docs, window).withColumn("stays", F.explode(F.array(stays))).where("stays")
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
