@@ -189,7 +189,7 @@ def _placed_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) ->
         start=offset - F.coalesce(system.tokens, F.lit(0)),
         position=F.col("turns_before") + F.col("nth") - 1,
     )
-    placed = rows.withColumns(sums).join(slices, ["conversation", "slice"])
+    placed = rows.withColumns(sums).join(slices, ["conversation", "slice"], "left")
     return placed.select("conversation", system.alias("system"), turn.alias("turn"))
 
 
