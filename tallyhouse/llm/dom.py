@@ -39,8 +39,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe widget".split()
 )
 
-# Deeper elements count as their ancestor, and further children as an earlier sibling. This bounds
-# the cost of aligning two trees, and no text is lost by it.
+# Deeper elements count as their ancestor, and further children as the earlier ones in turn. This
+# bounds the cost of aligning two trees, and no text is lost by it.
 _MAX_DEPTH = 100
 _MAX_CHILDREN = 50
 
@@ -153,14 +153,15 @@ class _Element:
     children: list["_Element"] = field(default_factory=list)
     #: The tags of the elements with text in this subtree.
     holds: set[str] = field(default_factory=set)
+    reuses: int = 0
 
     def child(self, tag: str, names: str) -> "_Element":
         if self.depth == _MAX_DEPTH:
             return self
         if tag in FLOW or len(self.children) >= _MAX_CHILDREN:
-            for sibling in reversed(self.children):
-                if (sibling.tag, sibling.names) == (tag, names):
-                    return sibling
+            if equals := [one for one in self.children if (one.tag, one.names) == (tag, names)]:
+                self.reuses += 1
+                return equals[self.reuses % len(equals)]
         self.children.append(_Element(tag, names, self, self.depth + 1))
         return self.children[-1]
 

@@ -6,6 +6,7 @@ which the text varies from page to page.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -212,10 +213,11 @@ def _content_node(tree: list[Node], chars: list[int]) -> int:
     # Running text beside a node shows that the node is only a part of the content.
     has_text = {at for at, own in enumerate(chars) if own and not tree[at].furniture}
     has_text |= {node.parent for at, node in enumerate(tree) if node.tag in _PROSE and sums[at]}
+    paragraphs = Counter(node for node, own in zip(tree, chars) if own)
     content = 0
     for at, node in enumerate(tree):
         is_bulk = node.parent == content and sums[at] >= _CONTENT_SHARE * sums[0] > 0
-        if is_bulk and content not in has_text and node.tag not in FLOW:
+        if is_bulk and content not in has_text and node.tag not in FLOW and paragraphs[node] < 2:
             content = at
     return content
 
