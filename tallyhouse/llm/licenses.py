@@ -121,11 +121,14 @@ def train_model(
         return features, np.array([[labels[n] == family for n in chosen] for family in families])
 
     held_out = np.arange(len(labels)) % _HELD_OUT_EVERY == 0
+    is_gram = np.arange(bias + 1) < bias
+    # No weight is negative, so no amount of other text can hide a notice in its paragraph.
     weights = fit_logistic(
         *encoded(np.flatnonzero(~held_out)),
         prior=np.zeros((len(families), bias + 1)),
-        l1=np.where(np.arange(bias + 1) < bias, 0.05, 0.0),
+        l1=np.where(is_gram, 0.05, 0.0),
         l2=0.02,
+        lowest=np.where(is_gram, 0.0, -np.inf),
         steps=150,
     )
     features, targets = encoded(np.flatnonzero(held_out))
@@ -158,10 +161,12 @@ def notice_examples(seed: int = 0) -> Iterator[tuple[str, str]]:
         words = wording.split()
         return " ".join(word for word in words if len(words) < 8 or draw.random() < 0.9)
 
-    def no_notice() -> str:
+    def filler() -> str:
         jumble = " ".join(draw.sample(loose_words, draw.randint(1, 30)))
-        other = grant(draw.choice(texts.OTHER_NAMES))
-        return draw.choice([jumble, jumble, other, draw.choice(texts.LOOKALIKES)])
+        return draw.choice([jumble, jumble, draw.choice(texts.LOOKALIKES)])
+
+    def no_notice() -> str:
+        return filler() if draw.random() < 0.75 else grant(draw.choice(texts.OTHER_NAMES))
 
     # A word of a name proves nothing by itself: "mit" is German, and "sa" is French.
     name_parts = map(_words, chain(*texts.NAMES.values()))
@@ -170,8 +175,8 @@ def notice_examples(seed: int = 0) -> Iterator[tuple[str, str]]:
     while True:
         family = UNKNOWN if draw.random() < 0.4 else draw.choice(list(TEMPLATES))
         parts = [no_notice() if family == UNKNOWN else notice(family)]
-        if draw.random() < 0.3:
-            parts.append(draw.choice(texts.LOOKALIKES))
+        if draw.random() < 0.4:
+            parts.append(filler())
         # An open licence overrides the reservation that often stands before it.
         if family != UNKNOWN and draw.random() < 0.15:
             parts.append("Copyright the authors. All rights reserved")
