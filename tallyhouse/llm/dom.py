@@ -1,7 +1,7 @@
 """Web pages as small trees of block elements, and the alignment of two such trees."""
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
@@ -39,10 +39,14 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe widget".split()
 )
 
-# Deeper elements count as their ancestor, and further children as the earlier ones in turn. This
-# bounds the cost of aligning two trees, and no text is lost by it.
+# Deeper elements count as their ancestor. Beyond the other two limits, elements take turns to count
+# as earlier siblings of their kind. This bounds the cost of aligning two trees and loses no text.
 _MAX_DEPTH = 100
 _MAX_CHILDREN = 50
+_MAX_ELEMENTS = 1000
+
+# Python's parser raises on a number of thousands of digits, which cannot be a character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Node(NamedTuple):
@@ -67,7 +71,7 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     """The tree of the block elements that hold visible text, and that text in page order."""
     parser = _Parser()
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
     parser.close()
     parser.end_block()
 
@@ -153,17 +157,20 @@ class _Element:
     children: list["_Element"] = field(default_factory=list)
     #: The tags of the elements with text in this subtree.
     holds: set[str] = field(default_factory=set)
-    reuses: int = 0
+    by_markup: dict[tuple, deque] = field(default_factory=dict)
 
-    def child(self, tag: str, names: str) -> "_Element":
+    def child(self, tag: str, names: str, crowded: bool) -> "_Element":
         if self.depth == _MAX_DEPTH:
             return self
-        if tag in FLOW or len(self.children) >= _MAX_CHILDREN:
-            if equals := [one for one in self.children if (one.tag, one.names) == (tag, names)]:
-                self.reuses += 1
-                return equals[self.reuses % len(equals)]
-        self.children.append(_Element(tag, names, self, self.depth + 1))
-        return self.children[-1]
+        if crowded := crowded or len(self.children) >= _MAX_CHILDREN:
+            names = min(_FURNITURE_WORDS.intersection(names.split()), default="")
+        equals = self.by_markup.setdefault((tag, names), deque())
+        if equals and (crowded or tag in FLOW):
+            equals.rotate()
+        else:
+            equals.append(_Element(tag, names, self, self.depth + 1))
+            self.children.append(equals[-1])
+        return equals[-1]
 
 
 class _Open(NamedTuple):
@@ -180,7 +187,7 @@ class _Parser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.root = _Element("body", "", None, 0)
+        self.root, self.elements = _Element("body", "", None, 0), 0
         self.stack, self.open_tags = [_Open("", self.root, False, False, 0)], Counter()
         self.blocks, self.pieces, self.all_linked = [], [], True
 
@@ -194,10 +201,12 @@ class _Parser(HTMLParser):
             while self.stack[self.stack[-1].block_at].tag in ended:
                 self.close_up_to(self.stack[self.stack[-1].block_at].tag)
 
-        names, hidden = _describe(dict(attrs)) if attrs else ("", False)
+        names, hidden = _describe(tag, dict(attrs)) if attrs else ("", False)
         _, element, unseen, linked, block_at = self.stack[-1]
         if tag in _BLOCKS:
-            element, block_at = element.child(tag, names), len(self.stack)
+            self.elements += tag not in FLOW
+            element = element.child(tag, names, crowded=self.elements > _MAX_ELEMENTS)
+            block_at = len(self.stack)
         elif names and element.tag not in FLOW:
             hidden = hidden or not _FURNITURE_WORDS.isdisjoint(names.split())
         unseen = unseen or hidden or tag in _UNSEEN
@@ -237,9 +246,11 @@ class _Parser(HTMLParser):
         self.pieces, self.all_linked = [], True
 
 
-def _describe(attributes: dict) -> tuple[str, bool]:
+def _describe(tag: str, attributes: dict) -> tuple[str, bool]:
     """An element's names, without the digits that differ by page, and whether it is hidden."""
-    named = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    # A heading's id tends to repeat its text, and so says nothing about its role.
+    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    named = " ".join(filter(None, map(attributes.get, telling)))
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", named)}
     style = (attributes.get("style") or "").replace(" ", "").lower()
     return " ".join(sorted(words)), "hidden" in attributes or "display:none" in style
@@ -254,6 +265,6 @@ def _is_furniture(element: _Element) -> bool:
         while ancestor and ancestor.tag not in ("article", "main"):
             ancestor = ancestor.parent
         # The header of an article holds its headline.
-        return not (ancestor and HEADINGS & element.holds)
+        return not (element.tag in HEADINGS or (ancestor and HEADINGS & element.holds))
     # A wrapper around the whole page may well be named after the sidebar in it.
     return element.tag not in ("div", "form", "article") or not {"h1", "p"} <= element.holds

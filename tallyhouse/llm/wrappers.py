@@ -180,16 +180,18 @@ class _Wrapper:
             self.varying[slot["slot"]], total[slot["slot"]] = slot["varying"], slot["total"]
             self.template.update((slot["slot"], digest) for digest in slot["constants"])
 
-        varying_below, total_below = (_sums(self.model, own) for own in (self.varying, total))
-        largest = _content_node(self.model, total)
         self.content = _content_node(self.model, self.varying)
-        mostly_constant = varying_below[largest] < _COPIES_SHARE * total_below[largest]
-        holds_headline = any(self.model[at].tag == "h1" for at in _subtree(self.model, largest))
-        is_article = self.model[largest].tag == "article" or (largest and holds_headline)
-        if not varying_below[0] or (mostly_constant and is_article):
+        if self._is_copied_article(largest := _content_node(self.model, total), total):
             self.content, copied = largest, _subtree(self.model, largest)
             self.template = {entry for entry in self.template if entry[0] not in copied}
 
+    def _is_copied_article(self, slot: int, total: list[int]) -> bool:
+        """Whether a slot is constant only because the host's pages all show the same article."""
+        varying, total = _sums(self.model, self.varying), _sums(self.model, total)
+        has_headline = any(self.model[at].tag == "h1" for at in _subtree(self.model, slot))
+        is_article = self.model[slot].tag == "article" or (slot > 0 and has_headline)
+        return not varying[0] or (is_article and varying[slot] < _COPIES_SHARE * total[slot])
+
 
 def _sums(tree: list[Node], chars: list[int]) -> list[int]:
     """The characters in each node's subtree, without those in furniture."""
@@ -251,7 +253,8 @@ def _content_blocks(
         own_chars[at] += 0 if is_constant else prose
 
     content = next((at for at, slot in matched.items() if wrapper and slot == wrapper.content), 0)
-    if not content or not _sums(tree, own_chars)[content] and any(_sums(tree, own_chars)):
+    below = _sums(tree, own_chars)
+    if content == 0 or below[content] == 0 < below[0]:
         content = _content_node(tree, own_chars)
     inside, is_article = _subtree(tree, content), tree[content].tag == "article"
     lacks_headline = all(tree[at].tag != "h1" for at in inside)

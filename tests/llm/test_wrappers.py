@@ -86,7 +86,7 @@ def test_nulls_repeats_huge_pages_and_empty_tables(spark):
     cases = [
         (1, "http://a.example", None, ""),
         (2, "http://a.example", "", ""),
-        (3, None, "just  text", "just text"),
+        (3, None, f"just  text &#{'9' * 5000};", "just text \N{REPLACEMENT CHARACTER}"),
         *[(None, "not a url", "<p>twice", "twice")] * 2,
         (4, "http://deep.example", "".join(f"<div>{n}" for n in numbers), "\n".join(numbers)),
         (5, "http://wide.example", "".join(f"<div>{n}</div>" for n in numbers), "\n".join(numbers)),
