@@ -134,8 +134,8 @@ def train_model(
     features, targets = encoded(np.flatnonzero(held_out))
     scale, shift = _calibration(features.times(weights), targets)
     *by_gram, intercepts = (scale * weights).T.round(4)
-    by_name = dict(zip(vocabulary, np.array(by_gram).tolist()))
-    return LicenseModel(families, (intercepts + shift).tolist(), by_name, templates)
+    used = {g: own.tolist() for g, own in zip(vocabulary, by_gram) if own.any() or g in needed}
+    return LicenseModel(families, (intercepts + shift).tolist(), used, templates)
 
 
 @cache
