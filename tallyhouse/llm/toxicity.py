@@ -15,7 +15,7 @@ from tallyhouse.llm.arrays import small_batches
 from tallyhouse.llm.frames import read_corpus_table, text_or_empty
 from tallyhouse.llm.grammar import CLASS_OF, HARM, INSULT, WORD, Clause, matched_clauses, tokenize
 from tallyhouse.llm.logistic import SparseRows, fit_logistic
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import staged
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 20_000
@@ -78,26 +78,21 @@ def learn_lexicon(
     Rows with a null id or label teach nothing, and if labels conflict, toxic wins. Without examples
     of both kinds, the default lexicon is returned.
     """
-    examples, prior = _examples(docs, labels, max_examples), Lexicon()
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
-        return prior
-
-    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
-    telling = (
-        examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") > 1) & (lift >= _LEAST_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
-        .limit(max_terms)
-    )
-    terms = sorted({*prior.severity, *(row.term for row in telling.collect())})
-    matched = examples.mapInArrow(
-        partial(_weigh_terms, {term: column for column, term in enumerate(terms)}),
-        "content long, toxic boolean, weights map<int, double>",
-    )
-    return _fit(terms, sorted(matched.collect(), key=lambda row: row.content), prior)
+    with staged(docs.sparkSession, _labelled_texts(docs, labels, max_examples)) as labelled:
+        # Repeated ids could bring more texts than there are labels.
+        first = labelled.select("content").orderBy("content").limit(max_examples)
+        examples = labelled.where(F.col("content") <= F.lit(first.agg(F.max("content")).first()[0]))
+        n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+        if not n_toxic or not n_clean:
+            return Lexicon()
+
+        learnt = _telling_terms(examples, n_toxic, n_clean, max_terms)
+        terms = sorted({*Lexicon().severity, *learnt})
+        matched = examples.mapInArrow(
+            partial(_weigh_terms, {term: column for column, term in enumerate(terms)}),
+            "content long, toxic boolean, weights map<int, double>",
+        )
+        return _fit(terms, sorted(matched.collect(), key=lambda row: row.content), Lexicon())
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -123,8 +118,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct labelled texts, each with a hash of its ``content``."""
+def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The distinct texts of ``limit`` labelled ids, each with a hash of its ``content``."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -134,10 +129,20 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
     texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    distinct = materialize(distinct.withColumn("content", F.xxhash64("text")))
-    # Repeated ids could bring more texts than there are labels.
-    last = distinct.select("content").orderBy("content").limit(limit).agg(F.max("content")).first()
-    return distinct.where(F.col("content") <= F.lit(last[0]))
+    return distinct.withColumn("content", F.xxhash64("text"))
+
+
+def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
+    """The words and stems that are far commoner in toxic texts, the most telling ones first."""
+    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
+    telling = (
+        examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where((F.col("toxic") > 1) & (lift >= _LEAST_LIFT))
+        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
+    )
+    return [row.term for row in telling.take(limit)]
 
 
 def _fit(terms: list[str], examples: list, prior: Lexicon) -> Lexicon:
