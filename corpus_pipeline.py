@@ -8,6 +8,7 @@ always read whole. Each stage's result is stored in the shared folder before the
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallyhouse.llm.segmentation import sample_segmentations
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic, learn_lexicon, training_labels
 from tallyhouse.session import build_session
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import staged, work_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +60,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the documents through all stages, into ``output_dir`` or a scratch folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    output_dir = output_dir or str(work_folder(spark, "corpus"))
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in filters:
+            # A stage's input is removed as soon as its result is stored.
+            with held.pop_all():
+                docs = held.enter_context(staged(spark, stage(spark, docs, sf_dir)))
+        last(spark, docs, sf_dir).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 if __name__ == "__main__":
@@ -72,4 +79,4 @@ if __name__ == "__main__":
     parser.add_argument("corpus_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_dir).write.parquet(arguments.output_dir)
+    run(build_session(), arguments.corpus_dir, arguments.output_dir)
