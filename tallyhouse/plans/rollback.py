@@ -35,6 +35,8 @@ def roll_back(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
     Dimensions keep their members. Each table notes what was withdrawn, and bronze sets the batches
     aside last, so a stopped rollback is run again and a finished one changes nothing.
     """
+    if warehouse.streams.exists():
+        raise ValueError("the state of a streamed warehouse cannot be rolled back")
     if warehouse.waiting(warehouse.silver.version().marks).files:
         raise RuntimeError("a load has stopped halfway; finish it before rolling back")
     loaded = warehouse.all_bronze().where(F.col("file_name").isin(warehouse.published_files()))

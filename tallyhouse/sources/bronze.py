@@ -98,10 +98,6 @@ class Bronze:
         """The sorted ids of the batches that were set aside."""
         return self._withdrawals.latest()[1].get("batches", [])
 
-    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
-        batch, withdrawn = F.col("batch_id"), self.withdrawn()
-        return rows.where(batch.isNull() | ~batch.isin(withdrawn)) if withdrawn else rows
-
     def copy_to(self, target: "Bronze", change: Callable[[DataFrame], DataFrame]) -> None:
         """Write the changed live and archived rows to the zones that ``target`` lacks so far."""
         for own, zone in ((self.archived(), target._archive), (self.live(), target._live)):
@@ -114,4 +110,6 @@ class Bronze:
         if not files:
             return Deliveries(no_rows(self.spark, DELIVERED), [])
         rows = self.spark.read.schema(DELIVERED).parquet(str(zone)).select(*DELIVERED.names)
-        return Deliveries(self.without_withdrawn(rows).where(F.col("file_name").isin(files)), files)
+        if withdrawn := self.withdrawn():
+            rows = rows.where(F.isnull("batch_id") | ~F.col("batch_id").isin(withdrawn))
+        return Deliveries(rows.where(F.col("file_name").isin(files)), files)

@@ -65,8 +65,7 @@ class Warehouse:
         rows = self.bronze.all_rows()
         if not self._streamed_bronze.exists():
             return rows
-        streamed = self.spark.read.schema(DELIVERED).parquet(str(self._streamed_bronze))
-        return rows.union(self.bronze.without_withdrawn(streamed))
+        return rows.union(self.spark.read.schema(DELIVERED).parquet(str(self._streamed_bronze)))
 
     def fact_before_loads(self) -> Version:
         """The published fact that the warehouse took over; empty if it began with a merge."""
