@@ -15,6 +15,9 @@ from tests.support import AS_IF_LARGE, changed_settings, write_data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs generate much code, and each file that they write costs a process.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, on which no result may depend.
