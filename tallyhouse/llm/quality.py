@@ -44,7 +44,6 @@ RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", 1.0, low=True, high=True),
     Rule("symbols", "try_divide(n_symbols, n_words)", 0.03, high=True),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_words)", 0.02, high=True),
-    Rule("repeated_phrases", "try_divide(n_repeat_words, n_words)", 0.055, high=True),
     Rule("stutter", "try_divide(n_stutters, n_words)", 0.07, high=True),
 )
 

@@ -39,16 +39,17 @@ def test_thresholds_follow_the_source_and_small_groups_follow_their_language(
     spark, configure, lookup_bytes
 ):
     configure({LOOKUP_BYTES_SETTING: lookup_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
+    stuttered = " ".join(f"{word} {word}" for word in prose(1, 20).split())
     rows = [(n, prose(n, 100), "en", "news") for n in range(60)]
     rows += [(n, formulas(n), "en", "maths") for n in range(100, 120)]
     rows += [(n, formulas(n), None, None) for n in range(200, 220)]
     rows += [(n, formulas(n), "en", "news") for n in range(-15, 0)]
     rows += [(-100, formulas(1), "en", "tiny"), (300, formulas(1), None, "tiny")]
-    rows += [(-200, formulas(1), "xx", "tiny"), (-300, "so so " + prose(1, 20) * 9, "en", "news")]
+    rows += [(-200, formulas(1), "xx", "tiny"), (-300, stuttered, "en", "news")]
 
     rejected = judged(spark, rows, min_group=20).where("NOT kept").select("doc_id", "broken")
     symbols = dict.fromkeys([*range(-15, 0), -100, -200], ["symbols"])
-    assert dict(rejected.collect()) == symbols | {-300: ["repeated_phrases"]}
+    assert dict(rejected.collect()) == symbols | {-300: ["stutter"]}
 
 
 def test_merged_sketches_give_the_median_of_all_values(spark):
