@@ -1,6 +1,5 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it can spell words."""
 
-import re
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -9,10 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tallyhouse.llm.arrays import Ragged, fuse, offsets_of
+from tallyhouse.llm.arrays import Ragged, offsets_of
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_SPELLING = " \N{DOUBLE QUESTION MARK} ".encode()
+# A multiplier for a 64-bit Lehmer generator, from Steele and Vigna (2021).
+_LEHMER_FACTOR = np.uint64(0xF1357AEA2E62A9C5)
 
 
 class Vocabulary:
@@ -36,12 +37,13 @@ class Vocabulary:
             for piece in ids
             if not any(is_special(piece) for is_special in special)
         }
-        if any(re.search(rb"[^ ] ", spelling) for spelling in ordinary.values()):
-            raise ValueError(f"{model_path} has pieces that span words")
+        #: By ``first << 8 | second``, whether some piece has these two bytes in a row.
+        self.spans = np.zeros(1 << 16, bool)
+        self.spans[[a << 8 | b for piece in ordinary.values() for a, b in pairwise(piece)]] = True
         single_bytes = {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
         spellings = ordinary | single_bytes | {self.unknown_id: _UNKNOWN_SPELLING}
         self.spellings = pa.array([spellings.get(piece, b"") for piece in ids], pa.large_binary())
-        self.sizes = pc.binary_length(self.spellings).to_numpy().astype(np.int32)
+        self.sizes = pc.binary_length(self.spellings).to_numpy().astype(np.int16)
 
         self.log_probs = np.array([model.get_score(piece) for piece in ids])
         if (self.log_probs == self.log_probs.round()).all():
@@ -67,8 +69,8 @@ class Vocabulary:
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, without the space that encoding puts in front."""
-        flat = ids.values.fill_null(self.unknown_id).to_numpy()
-        known = np.where((flat >= 0) & (flat < len(self.sizes)), flat, self.unknown_id)
+        flat = ids.values.fill_null(self.unknown_id).to_numpy().view(np.uint32)
+        known = np.where(flat < len(self.sizes), flat, self.unknown_id)
         pieces = pa.ListArray.from_arrays(ids.offsets, self.spellings.take(known))
         joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
         shortened = pc.binary_replace_slice(joined, start=0, stop=1, replacement=b"")
@@ -76,111 +78,127 @@ class Vocabulary:
 
 
 class Lattice:
-    """The segmentations of some words: a node per byte, and an edge per piece that starts there.
+    """The segmentations of some words: a node per suffix, and an edge per piece that starts it.
 
-    The edges of node ``n`` are ``first[n]:first[n + 1]``. Each has its ``source``, ``piece``,
-    ``size`` and ``target``, which is ``end`` after a word's last byte. ``log_prob`` is the chance
-    of the edge given its source, if a path weighs its pieces' probabilities to the power ``alpha``.
+    The edges of node ``n`` are ``first[n]:first[n + 1]``. Each has its ``piece``, and the first
+    edge ``onward`` from its target or else -1, at the end of a word. ``log_prob`` is the chance of
+    the edge given its node, if a path weighs its pieces' probabilities to the power ``alpha``.
     """
 
     def __init__(self, words: Ragged, vocabulary: Vocabulary, trie: np.ndarray, alpha: float):
-        # Nodes are numbered by the bytes left in their word, so that edges lead to earlier ones.
-        self.end = len(words.values)
-        left = np.repeat(words.offsets[1:], words.sizes) - np.arange(self.end)
-        left = left.astype(np.min_scalar_type(left.max(initial=0)))
-        place = np.argsort(left, kind="stable").astype(np.int32)
-        left = left[place].astype(np.int32)
-        node_at = np.zeros(self.end + 1, np.int32)
-        node_at[place] = np.arange(self.end)
-        self.word_starts = node_at[words.offsets[:-1]]
-        node_at[words.offsets] = self.end
-
+        # What can follow a byte depends only on the rest of its word, so equal rests share a node.
+        node_at, place, left = _shared_suffixes(words)
         self.first, self.piece = _matching_pieces(words.values, place, left, vocabulary, trie)
-        self.source = np.repeat(np.arange(self.end, dtype=np.int32), np.diff(self.first))
-        self.size = vocabulary.sizes.take(self.piece)
-        self.target = node_at.take(place.take(self.source) + self.size)
-        self.log_prob = self._normalized((alpha * vocabulary.log_probs).take(self.piece), left)
+        self.word_edges = self.first[node_at[words.offsets[:-1]]]
+
+        node_at[words.offsets] = len(place)
+        target = node_at.take(place.repeat(np.diff(self.first)) + vocabulary.sizes.take(self.piece))
+        self.onward = np.append(self.first[:-1], -1).astype(np.int32).take(target)
+        weights = (alpha * vocabulary.log_probs).take(self.piece)
+        self.log_prob = self._normalized(weights, target, left)
         self.cumulative = self._cumulative_chances()
 
     def siblings(self, edge: int) -> range:
-        """All edges that have the source of ``edge``."""
-        return range(*self.first[self.source[edge] : self.source[edge] + 2])
+        """All edges that leave the same node as ``edge``."""
+        node = self.first.searchsorted(edge, "right")
+        return range(self.first[node - 1], self.first[node])
 
     def finish_word(self, edge: int, uniform: Callable[[], float]) -> list[int]:
         """A random path from the target of ``edge`` to the end of its word."""
         walk = []
-        while (node := self.target[edge]) != self.end:
-            edge, chance = self.first[node], uniform()
-            while chance >= self.cumulative[edge]:
+        while (edge := self.onward.item(edge)) >= 0:
+            chance = uniform() * 2**31
+            while chance >= self.cumulative.item(edge):
                 edge += 1
             walk.append(edge)
         return walk
 
-    def draw_paths(self, words: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> tuple:
-        """A random path through each of the ``words``, which lie end to end at ``places``.
-
-        Returns the place and the edge of every step. A path depends only on its word and seed.
-        """
-        edge_at = np.full(places[-1], -1, np.int32)
-        node, place = self.word_starts.take(words), places[:-1]
-        while len(node):
-            seeds = fuse(seeds, 1)
-            chance = (seeds >> 11).view(np.int64) * 2.0**-53
-            edge = self.first.take(node)
+    def draw_paths(self, words: np.ndarray, seeds: np.ndarray) -> Ragged:
+        """The edges of a random path through each of the ``words``, from its seed alone."""
+        edge, word, seeds = self.word_edges.take(words), np.arange(len(words)), seeds | 1
+        steps, lengths = [], np.zeros(len(words), np.int32)
+        while len(edge):
+            seeds *= _LEHMER_FACTOR
+            chance = (seeds >> 33).astype(np.uint32)
             later = np.flatnonzero(chance >= self.cumulative.take(edge))
             while len(later):
-                edge[later] += 1
-                later = later[chance[later] >= self.cumulative.take(edge[later])]
-            edge_at[place] = edge
-            node = self.target.take(edge)
-            going = np.flatnonzero(node != self.end)
-            node, seeds = node[going], seeds[going]
-            place = place[going] + self.size.take(edge[going])
-        steps = np.flatnonzero(edge_at >= 0)
-        return steps, edge_at[steps]
-
-    def _normalized(self, weights: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The backward pass: each edge's share in the weight of all paths from its source."""
-        onward = np.zeros(self.end + 1)
-        for low, high in pairwise([*np.flatnonzero(np.diff(left, prepend=0)).tolist(), self.end]):
+                edge[later] = tried = edge.take(later) + 1
+                later = later.compress(chance.take(later) >= self.cumulative.take(tried))
+            steps.append((word, edge))
+            lengths[word], edge = len(steps), self.onward.take(edge)
+            going = np.flatnonzero(edge >= 0)
+            edge, word, seeds = np.int64(edge.take(going)), word.take(going), seeds.take(going)
+
+        offsets = offsets_of(lengths)
+        edges = np.empty(offsets[-1], np.int64)
+        for done, (word, edge) in enumerate(steps):
+            edges[done:][offsets.take(word)] = edge
+        return Ragged(edges, offsets)
+
+    def _normalized(self, weights: np.ndarray, target: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The backward pass: each edge's share in the weight of all paths from its node."""
+        totals = np.zeros(len(left) + 1)
+        for low, high in pairwise([*np.flatnonzero(np.diff(left, prepend=0)).tolist(), len(left)]):
             firsts, edges = self.first[low:high], slice(self.first[low], self.first[high])
-            weights[edges] += onward.take(self.target[edges])
-            onward[low:high] = np.logaddexp.reduceat(weights[edges], firsts - edges.start)
-        weights -= onward.take(self.source)
+            weights[edges] += totals.take(target[edges])
+            totals[low:high] = np.logaddexp.reduceat(weights[edges], firsts - edges.start)
+        weights -= totals[:-1].repeat(np.diff(self.first))
         return weights
 
     def _cumulative_chances(self) -> np.ndarray:
-        """Running sums within each node, so that rounding doesn't depend on the other words."""
+        """Running sums within each node, out of 2**31. The other words cannot affect them."""
         chances = np.exp(self.log_prob)
         edge, last = self.first[:-1], self.first[1:] - 1
-        chances[last] = np.inf
+        chances[last] = 1
         while len(edge):
             going = np.flatnonzero(edge + 1 < last)
             edge, last = edge[going] + 1, last[going]
             chances[edge] += chances[edge - 1]
-        return chances
+        return (chances * 2**31).astype(np.uint32)
+
+
+def _shared_suffixes(words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the suffix at each byte; and by number, a suffix's place and its length.
+
+    The words are sorted by their last bytes, and neighbours share what suffixes they can. Shorter
+    suffixes come first, so every edge of the lattice leads to an earlier node.
+    """
+    start, at = words.offsets[:-1], words.offsets[1:]
+    order = np.lexsort([words.values.take(at - n, mode="clip") for n in range(8, 0, -1)])
+    start, at, number = start.take(order), at.take(order), np.zeros_like(order)
+    number_at, places, count = np.zeros(len(words.values) + 1, np.int32), [at[:0]], 0
+    while len(at):
+        at = at - 1
+        is_new = np.diff(number << 8 | words.values.take(at), prepend=-1) != 0
+        number_at[at] = number = is_new.cumsum() + (count - 1)
+        places.append(at.compress(is_new))
+        count += len(places[-1])
+        longer = np.flatnonzero(at > start)
+        start, at, number = start.take(longer), at.take(longer), number.take(longer)
+    lengths = np.arange(len(places), dtype=np.int32).repeat([len(level) for level in places])
+    return number_at, np.concatenate(places), lengths
 
 
 def _matching_pieces(
     data: np.ndarray, place: np.ndarray, left: np.ndarray, vocabulary: Vocabulary, trie: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's first edge and each edge's piece, longest first; a byte if no piece fits."""
-    node, state = np.arange(len(data)), np.zeros(len(data), np.int64)
-    degree, matches = np.zeros(len(data), np.int16), []
+    node, state = np.arange(len(place)), np.zeros(len(place), np.int64)
+    degree, matches = np.zeros(len(place), np.int16), []
     while len(node):
-        state = trie.take(state << 8 | data.take(place[node] + len(matches))).astype(np.int64)
-        piece = vocabulary.piece_of_state[state]
+        state = np.int64(trie.take(state << 8 | data.take(place.take(node) + len(matches))))
+        piece = vocabulary.piece_of_state.take(state)
         complete = np.flatnonzero(piece >= 0)
-        matches.append((node[complete], piece[complete]))
+        matches.append((node.take(complete), piece.take(complete)))
         degree[matches[-1][0]] += 1
-        going = np.flatnonzero((state > 0) & (left[node] > len(matches)))
-        node, state = node[going], state[going]
+        going = np.flatnonzero((state > 0) & (left.take(node) > len(matches)))
+        node, state = node.take(going), state.take(going)
     stuck = np.flatnonzero(degree == 0)
     matches.append((stuck, vocabulary.byte_ids[data[place[stuck]]]))
 
     first = offsets_of(np.maximum(degree, 1))
     free, pieces = first.copy(), np.empty(first[-1], np.int32)
     for node, piece in reversed(matches):
-        slots = free[node]
+        slots = free.take(node)
         pieces[slots], free[node] = piece, slots + 1
     return first, pieces

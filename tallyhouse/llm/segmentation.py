@@ -19,18 +19,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.arrays import Ragged, enumerate_ranges, fuse, offsets_of, small_batches
 from tallyhouse.llm.frames import read_corpus_table, text_or_empty
 from tallyhouse.llm.lattice import Lattice, Vocabulary
+from tallyhouse.schemas import BOOLEAN, DOUBLE, INT, schema
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 4
 ALPHA = 0.5
 
 _BATCH_BYTES = 1 << 20
-_RESULT = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
+_RESULT = schema(
+    sample=INT,
+    ids=ArrayType(INT, containsNull=False),
+    log_prob=DOUBLE,
+    log_inclusion=DOUBLE,
+    round_trips=BOOLEAN,
+)
 
 
 def sample_segmentations(
@@ -59,7 +66,7 @@ def sample_segmentations(
     rows = docs.select("doc_id", text_or_empty(), F.xxhash64("doc_id", F.lit(seed)).alias("seed"))
     return rows.mapInArrow(
         partial(_encode, _vocabulary(model_path), samples, alpha),
-        StructType([rows.schema["doc_id"], *StructType.fromDDL(_RESULT)]),
+        StructType([rows.schema["doc_id"], *_RESULT]),
     )
 
 
@@ -99,17 +106,17 @@ def _encode_batch(
 ) -> pa.RecordBatch:
     texts = batch["text"].cast(pa.large_binary())
     seeds = batch["seed"].to_numpy().view(np.uint64)
-    text_places, word_places, codes, distinct = _split_words(texts)
+    words, distinct = _split_words(texts, vocabulary)
     lattice = Lattice(distinct, vocabulary, trie, alpha)
 
     # The random descents that the searches will need are drawn for the whole batch at once.
-    owners, numbers = enumerate_ranges(np.diff(np.searchsorted(word_places, text_places)))
+    owners, numbers = enumerate_ranges(words.sizes)
     word_seeds = fuse(seeds[owners], numbers)
-    descents = [lattice.draw_paths(codes, word_places, fuse(word_seeds, n)) for n in range(samples)]
+    descents = [lattice.draw_paths(words.values, fuse(word_seeds, n)) for n in range(samples)]
     found = [
         (row, *sample)
-        for row, (start, end) in enumerate(pairwise(text_places))
-        for sample in _Search(lattice, seeds.item(row), start, end).run(descents)
+        for row, (start, end) in enumerate(pairwise(words.offsets.tolist()))
+        for sample in _Search(lattice, seeds.item(row)).run(descents, start, end)
     ]
     rows, ranks, paths, log_probs, log_inclusions = zip(*found)
     ids = pa.ListArray.from_arrays(
@@ -127,16 +134,17 @@ def _encode_batch(
     )
 
 
-def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]:
-    """Where texts and words start in the batch, each word's code, and the distinct words.
+def _split_words(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Ragged, Ragged]:
+    """The words of each text as numbers, and by number the bytes of each distinct word.
 
-    A text gets a space in front, and a word includes the spaces before it.
+    A text gets a space in front. A word ends wherever no piece can span two bytes, so all
+    segmentations pass through its ends.
     """
     spaced = [b" " + text if text else b"" for text in texts.to_pylist()]
     data, text_places = b"".join(spaced), offsets_of([len(text) for text in spaced])
-    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    values = np.frombuffer(data, np.uint8)
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = is_space[1:] & ~is_space[:-1]
+    opens[1:-1] = ~vocabulary.spans.take(values[:-1].astype(np.uint16) << 8 | values[1:])
     opens[text_places] = True
     word_places = np.flatnonzero(opens)
 
@@ -144,7 +152,8 @@ def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, R
     coded = pa.Array.from_buffers(texts.type, len(word_places) - 1, buffers).dictionary_encode()
     offsets = offsets_of(pc.binary_length(coded.dictionary).to_numpy())
     spelled = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8, offsets[-1])
-    return text_places, word_places, coded.indices.to_numpy(), Ragged(spelled, offsets)
+    first_words = word_places.searchsorted(text_places)
+    return Ragged(np.int64(coded.indices), first_words), Ragged(spelled, offsets)
 
 
 class _Detours(NamedTuple):
@@ -168,21 +177,28 @@ class _Search:
     which is a plain random draw from the set. All that it passes on the way joins the agenda.
     """
 
-    def __init__(self, lattice: Lattice, seed: int, start: int, end: int):
-        self.lattice, self.start, self.end = lattice, start, end
+    def __init__(self, lattice: Lattice, seed: int):
+        self.lattice = lattice
         self.random = random.Random(seed).random
         self.agenda, self.arrivals = [], count()
 
-    def run(self, descents: list) -> Iterator[tuple[int, np.ndarray, float, float]]:
-        """The rank, edges, log probability and log inclusion of one sample per descent."""
-        found, score, prefix = [], self._gumbel(), np.empty(0, np.int32)
-        for places, edges in descents:
+    def run(self, descents: list[Ragged], start: int, end: int) -> Iterator[tuple]:
+        """The rank, edges, log probability and log inclusion of one sample per descent.
+
+        The text consists of the words ``start:end`` of the descents.
+        """
+        found, score, prefix = [], self._gumbel(), []
+        for edges, word_starts in descents:
             if found:
                 priority, _, leading = heapq.heappop(self.agenda)
                 score, prefix = -priority, self._expand(leading, -priority)
-            path = self._complete(prefix, places, edges)
-            costs = -np.cumulative_sum(self.lattice.log_prob.take(path), include_initial=True)
-            found.append((path, -costs.item(-1)))
+            walked = prefix and prefix + self.lattice.finish_word(prefix[-1], self.random)
+            reached = start + sum(self.lattice.onward.item(edge) < 0 for edge in walked)
+            onward = edges[word_starts.item(reached) : word_starts.item(end)]
+            path = np.concatenate([np.int64(walked), onward])
+            costs = np.zeros(len(path) + 1)
+            np.negative(self.lattice.log_prob.take(path)).cumsum(out=costs[1:])
+            found.append((path, 0.0 - costs.item(-1)))
             self._push(_Detours(path, costs, len(prefix), len(path)), score)
             if not self.agenda:
                 break
@@ -191,36 +207,31 @@ class _Search:
         for rank, (path, log_prob) in enumerate(found):
             yield rank, path, log_prob, _log_gumbel_survival(threshold - log_prob)
 
-    def _expand(self, detours: _Detours, score: float) -> np.ndarray:
+    def _expand(self, detours: _Detours, score: float) -> list[int]:
         """The edges of the set's best path up to its turn. The rest of the set joins the agenda."""
         path, costs, first, end, turn = detours
         depth = first
         if turn is None:
-            drawn = costs[first] - math.log1p(self.random() * math.expm1(costs[first] - costs[end]))
-            depth = min(costs.searchsorted(drawn, "right"), costs.searchsorted(costs[end])) - 1
-            turns = [edge for edge in self.lattice.siblings(path[depth]) if edge != path[depth]]
+            low, high = costs.item(first), costs.item(end)
+            drawn = low - math.log1p(self.random() * math.expm1(low - high))
+            depth = int(costs.searchsorted(min(drawn, math.nextafter(high, 0)), "right")) - 1
+            taken = path.item(depth)
+            turns = [edge for edge in self.lattice.siblings(taken) if edge != taken]
             turn = max(turns, key=lambda edge: self.lattice.log_prob.item(edge) + self._gumbel())
             self._push(_Detours(path, costs, first, depth), score)
             self._push(_Detours(path, costs, depth + 1, end), score)
             for other in turns:
                 if other != turn:
                     self._push(_Detours(path, costs, depth, depth + 1, other), score)
-        return np.append(path[:depth], np.int32(turn))
-
-    def _complete(self, prefix: np.ndarray, places: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """A random path with this prefix: to the end of its word, and on along a drawn descent."""
-        if len(prefix):
-            prefix = np.append(prefix, np.int32(self.lattice.finish_word(prefix[-1], self.random)))
-        reached = self.start + self.lattice.size.take(prefix).sum()
-        return np.append(prefix, edges[slice(*places.searchsorted([reached, self.end]))])
+        return [*path[:depth].tolist(), turn]
 
     def _push(self, detours: _Detours, bound: float) -> None:
         """Enter a set, unless it is empty, with a perturbed score drawn to lie below ``bound``."""
         _, costs, first, end, turn = detours
         if turn is not None:
             log_share = self.lattice.log_prob.item(turn)
-        elif costs[end] > costs[first]:
-            log_share = math.log(-math.expm1(costs[first] - costs[end]))
+        elif (log_staying := costs.item(first) - costs.item(end)) < 0:
+            log_share = math.log(-math.expm1(log_staying))
         else:
             return
         free = log_share - costs.item(first) + self._gumbel()
