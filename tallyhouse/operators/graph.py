@@ -76,19 +76,21 @@ def _edges_per_task(edges: DataFrame) -> int:
 
 def _contract(edges: DataFrame, stage: Stage, with_depths: bool) -> DataFrame:
     """Each ``node`` with its ``component``, and its ``depths`` below the roots of all passes."""
-    levels = []
+    levels, arcs = [], _by_tail(edges)
     while True:
-        roots = _contract_in_tasks(edges, len(levels), with_depths)
+        roots = _contract_in_tasks(arcs, len(levels), with_depths)
         # A node has at most one root per task that saw it.
         least = F.min(F.struct("root", "depth")).alias("least")
         level = stage(roots.groupBy("node").agg(least, F.collect_set("root").alias("roots")))
         levels.append(
             level.selectExpr("node", "least.root AS component", "array(least.depth) AS depths")
         )
-        shared = level.where("size(roots) > 1")
-        if shared.isEmpty():
+        ties = level.selectExpr("least.root AS a", "explode(roots) AS b").where("a != b")
+        n_ties = ties.count()
+        if not n_ties:
             return reduce(partial(_relabel, stage), reversed(levels))
-        edges = shared.selectExpr("least.root AS a", "explode(roots) AS b").where("a != b")
+        # The graph shrinks, and a full task contracts far more than many nearly empty ones.
+        arcs = _by_tail(ties).coalesce(2 * n_ties // _edges_per_task(edges) + 1)
 
 
 def _relabel(stage: Stage, upper: DataFrame, lower: DataFrame) -> DataFrame:
@@ -101,15 +103,18 @@ def _relabel(stage: Stage, upper: DataFrame, lower: DataFrame) -> DataFrame:
     )
 
 
-def _contract_in_tasks(edges: DataFrame, seed: int, with_depths: bool) -> DataFrame:
-    """Rows of ``node``, ``root`` and ``depth``, from the components in bounded runs of edges."""
-    contract = partial(graph_tasks.contract_runs, _edges_per_task(edges), with_depths)
-    # Rebalancing keeps a node's edges together but splits those of a hub. Sorting makes a retried
-    # task see the same runs. Roots go by a hash, or a chain in id order would shrink slowly.
+def _by_tail(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions. A node's arcs stay together, but those of a hub are split."""
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+
+
+def _contract_in_tasks(arcs: DataFrame, seed: int, with_depths: bool) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``depth``, from the components in bounded runs of arcs."""
+    contract = partial(graph_tasks.contract_runs, _edges_per_task(arcs), with_depths)
+    # Sorting makes a retried task see the same runs. Roots go by a hash, or a chain in id order
+    # would shrink slowly.
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
-        .sortWithinPartitions("a", "b")
+        arcs.sortWithinPartitions("a", "b")
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
         .mapInArrow(contract, "node string, root string, depth int")
     )
