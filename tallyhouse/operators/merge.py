@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bloom import may_be_among
+from tallyhouse.operators.dedup import first_row
 from tallyhouse.operators.joins import join_evenly
 
 _KEY = "_key"
@@ -22,9 +23,16 @@ def with_match_flag(changes: DataFrame, stored: DataFrame, key: str, flag: str)
     return keyed.withColumn(flag, F.isnotnull(_KEY)).drop(_KEY).union(keyless)
 
 
-def overwritten(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``stored`` after each change has overwritten all rows with its key. Changes differ in key."""
+def overwritten(
+    stored: DataFrame, changes: DataFrame, key: str, latest_by: str | None = None
+) -> DataFrame:
+    """``stored`` after each change has overwritten all rows with its key.
+
+    Changes may share a key only if there is a column ``latest_by``, whose greatest value wins.
+    """
     may_change = may_be_among(changes, key)
+    if latest_by:
+        changes = first_row(changes.withColumn(_KEY, F.expr(key)), [_KEY], [F.desc(latest_by)])
     updates = changes.select(F.expr(key).alias(_KEY), F.struct(*stored.columns).alias("_new"))
     values = [f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in stored.columns]
     met = join_evenly(stored.where(may_change).withColumn(_KEY, F.expr(key)), updates, [_KEY])

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.operators.dedup import first_row
 from tallyhouse.operators.merge import overwritten, with_match_flag
 from tallyhouse.sources.files import Location, fit_within
 from tallyhouse.sources.scratch import staged
@@ -147,8 +146,8 @@ class Table:
         if not version.corrections:
             return rows
         numbered = schemas.joined(self.schema, schemas.schema(**{CORRECTED_IN: schemas.INT}))
-        changes = self.scan(version.corrections, numbered).withColumn("_of", F.expr(version.key))
-        return overwritten(rows, first_row(changes, ["_of"], [F.desc(CORRECTED_IN)]), version.key)
+        latest_by = CORRECTED_IN if len(version.corrections) > 1 else None
+        return overwritten(rows, self.scan(version.corrections, numbered), version.key, latest_by)
 
     def read_added_since(self, earlier: Version) -> DataFrame:
         """The rows that were appended after an earlier version, as they were written."""
