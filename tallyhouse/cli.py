@@ -34,7 +34,7 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.jdbc import SqlWarehouse
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.warehouse import load_new_files
+from tallyhouse.streaming.warehouse import fact_stream, load_new_files
 
 _ROWS_SHOWN = 50
 
@@ -149,6 +149,7 @@ def _compact(warehouse: Warehouse) -> None:
     """Rewrite silver and the published fact by month, and merge the dimensions' small files."""
     _show(silver.compact(warehouse.silver))
     warehouse.published.fact.compact(month_label(calendar_day()))
+    fact_stream(warehouse).compact()
     for store in (warehouse.gold, warehouse.published):
         for dimension in DIMENSIONS:
             store[dimension.name].compact()

@@ -14,16 +14,17 @@ from tallyhouse.functions.dates import month_label
 from tallyhouse.operators.bloom import may_be_among
 from tallyhouse.operators.dedup import greatest_row, new_rows
 from tallyhouse.plans.dimensions import extend_dimensions, start_dimensions
-from tallyhouse.plans.silver import clean, fill_missing
+from tallyhouse.plans.silver import clean, fill_missing, latest_versions
 from tallyhouse.plans.star import DIMENSIONS, Dimension, fact_rows
 from tallyhouse.schemas import BRONZE, SILVER
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.scratch import staged, staging_area
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.snapshot import new_warehouse, read_table, start_from
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.streaming.base import MicroBatch, for_each_batch, replay
 
+_KEY = "transaction_id"
 _MEMBER_COLUMNS = [
     "batch_id",
     "transaction_id",
@@ -63,7 +64,7 @@ def insert_members(bronze: DataFrame, store: Store, checkpoint: Location) -> Dat
 class FactStream:
     """Merges bronze rows into a fact table so that an id's latest version wins whenever it comes.
 
-    The fact doesn't say which version it holds, so ``versions`` keeps each id's winner. Rows
+    The fact doesn't say which version it holds, so the winners are also kept in ``versions``. Rows
     without an id cannot be merged and go to ``quarantine``.
     """
 
@@ -76,6 +77,12 @@ class FactStream:
     def writer(self, bronze: DataFrame) -> DataStreamWriter:
         return for_each_batch(bronze.select(BRONZE.names), self._checkpoint, self._handle)
 
+    def compact(self) -> None:
+        """Drop the versions that were beaten, and order the others by batch."""
+        if self.versions.exists():
+            current = latest_versions(self.versions.read())
+            self.versions.replace(current.repartitionByRange("batch_id", _KEY))
+
     def _handle(self, batch: MicroBatch) -> None:
         steps = [partial(self._set_aside, batch), partial(self._merge, batch)]
         run_together(self.fact.spark, steps)
@@ -86,17 +93,28 @@ class FactStream:
 
     def _merge(self, batch: MicroBatch) -> None:
         """Safe to repeat: a row beats its own stored copy, so it is merged again."""
-        key = "transaction_id"
-        with staging_area(self.fact.spark) as stage:
-            arrived = stage(batch.rows.dropna(subset=[key]))
-            earlier = self.versions.read().where(may_be_among(arrived, key))
-            rivals = arrived.withColumn("is_new", F.lit(True))
-            rivals = rivals.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            latest = greatest_row(rivals, [key], ["batch_id"])
-            winners = stage(latest.where("is_new").drop("is_new"))
-            upserts = {self.versions: winners, self.fact: fact_rows(clean(winners))}
-            steps = [partial(table.upsert, rows, key) for table, rows in upserts.items()]
-            run_together(self.fact.spark, steps)
+        with staged(self.fact.spark, batch.rows.dropna(subset=[_KEY])) as arrived:
+            earlier = self._earlier_versions(arrived).withColumn("is_new", F.lit(False))
+            rivals = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)
+            winners = greatest_row(rivals, [_KEY], ["batch_id"]).where("is_new")
+            written = self.versions.append(winners.drop("is_new"))
+        if written.row_count:
+            self.fact.upsert(fact_rows(clean(self.versions.scan(written.paths))), _KEY)
+
+    def _earlier_versions(self, arrived: DataFrame) -> DataFrame:
+        """The stored versions that may beat an arrived row, as far as it takes to tell.
+
+        The batch decides, unless it is the same. So the other columns are read only for the batches
+        that have arrived, and Parquet skips the rest of the history by its statistics.
+        """
+        batch = F.col("batch_id")
+        least, greatest, has_null = arrived.agg(
+            F.min(batch), F.max(batch), F.bool_or(batch.isNull())
+        ).first()
+        may_tie = batch.between(least, greatest) | (batch.isNull() & bool(has_null))
+        stored = self.versions.read().where(may_be_among(arrived, _KEY))
+        outlines = stored.select(_KEY, batch)
+        return stored.where(may_tie).unionByName(outlines, allowMissingColumns=True)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

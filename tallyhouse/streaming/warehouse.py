@@ -29,5 +29,10 @@ def load_new_files(warehouse: Warehouse) -> None:
         append_new_rows(bronze, warehouse.silver, folder / "silver"),
         insert_members(bronze, published, folder / "dimensions"),
     )
-    drain(FactStream(published.fact, folder / "fact").writer(bronze))
+    drain(fact_stream(warehouse).writer(bronze))
     warehouse.ledger.record(deliveries_in(files.archive))
+
+
+def fact_stream(warehouse: Warehouse) -> FactStream:
+    """The stream that keeps a warehouse's published fact current."""
+    return FactStream(warehouse.published.fact, warehouse.streams / "fact")

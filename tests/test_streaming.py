@@ -137,6 +137,16 @@ def test_an_older_version_never_overwrites_a_newer_one(feed, warehouse, folder):
         [fact_row("T1", transaction_amount=5.0), fact_row("T2", transaction_amount=2.0)],
     )
     assert_same_rows(job.quarantine.read(), [bronze_row(None)])
+    job.compact()
+    assert job.versions.read().count() == 2
+
+
+@pytest.mark.parametrize("batch_id", ["BANK-BATCH-0001", None])
+def test_versions_of_one_batch_are_compared_across_deliveries(feed, warehouse, folder, batch_id):
+    job = load.FactStream(warehouse.published.fact, folder)
+    versions = [bronze_row("T", batch_id=batch_id, transaction_amount=x) for x in (9.0, 1.0)]
+    feed(job.writer, BRONZE, *([version] for version in versions))
+    assert_same_rows(job.fact.read(), [fact_row("T", transaction_amount=9.0)])
 
 
 def test_streamed_members_are_inserted_once_and_stay_unchanged(feed, warehouse, checkpoint):
