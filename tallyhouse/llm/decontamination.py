@@ -30,7 +30,7 @@ from tallyhouse.llm.arrays import (
     offsets_of,
     small_batches,
 )
-from tallyhouse.llm.frames import document_key, join_lookup, read_corpus_table, text_or_empty
+from tallyhouse.llm.frames import document_key, read_corpus_table, text_or_empty, without_documents
 from tallyhouse.sources.scratch import materialize
 
 _FILTER_BITS = 22
@@ -88,9 +88,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows, with all their columns, in whose own text ``find_leaks`` finds no item."""
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    leaking = _matches(docs, items, search).select("key").distinct()
-    return join_lookup(rows, leaking, "key", "left_anti").select("row.*")
+    return without_documents(docs, _matches(docs, items, search))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

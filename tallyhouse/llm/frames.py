@@ -64,3 +64,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left")
     if size <= int(rows.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(LOOKUP_BYTES))):
         return rows.join(F.broadcast(lookup), on, how)
     return join_evenly(rows, lookup, [on], how)
+
+
+def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``document_key`` is no ``key`` of ``rejected``."""
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return join_lookup(rows, rejected.select("key").distinct(), "key", "left_anti").select("row.*")

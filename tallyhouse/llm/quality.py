@@ -10,7 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import join_lookup, read_corpus_table, text_or_empty
+from tallyhouse.llm.frames import (
+    document_key,
+    join_lookup,
+    read_corpus_table,
+    text_or_empty,
+    without_documents,
+)
 from tallyhouse.sources.scratch import materialize
 
 MIN_WORDS = 10
@@ -66,29 +72,18 @@ def judge_quality(
     or source is a group of its own. Repeated rows each count and each get a row, and a value on a
     threshold passes. Other columns are ignored, and no rows give no rows.
     """
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = materialize(
-        docs.select("doc_id", "lang", "source", text_counts(text_or_empty()).alias("counts"))
-        .select("doc_id", "counts.*", F.struct("lang", "source").alias("group"))
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
-    )
-    sketches = quantile_sketches(measured.where("NOT base_failed"), rules)
+    verdicts = _verdicts(docs, rules, spreads, min_group)
+    return verdicts.select("key.doc_id", "*").drop("key")
 
-    def verdict(rule: Rule) -> Column:
-        usual, value = F.try_element_at("usual", F.lit(rule.name)), F.expr(rule.measure)
-        leeway = spreads * F.greatest(usual["spread"], F.lit(rule.least_spread))
-        too_low, too_high = value < usual["median"] - leeway, value > usual["median"] + leeway
-        return F.when((too_low & rule.low) | (too_high & rule.high), rule.name)
 
-    broken = F.array_compact(F.array(*map(verdict, rules)))
-    return join_lookup(measured, usual_values(sketches, min_group), "group").select(
-        "doc_id",
-        *_COUNTS[:-1],
-        "base_failed",
-        (~F.col("base_failed") & (F.size(broken) == 0)).alias("kept"),
-        broken.alias("broken"),
-        _COUNTS[-1],
-    )
+def drop_low_quality(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    spreads: float = SPREADS,
+    min_group: int = MIN_GROUP,
+) -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps."""
+    return without_documents(docs, _verdicts(docs, rules, spreads, min_group).where("NOT kept"))
 
 
 def adaptive_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +135,33 @@ def usual_values(sketches: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     return chosen.select("group", F.coalesce("of_group", "of_language", "of_corpus").alias("usual"))
 
 
+def _verdicts(docs: DataFrame, rules: Sequence[Rule], spreads: float, min_group: int) -> DataFrame:
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    counts = text_counts(text_or_empty()).alias("counts")
+    measured = materialize(
+        docs.select(document_key().alias("key"), "lang", "source", counts)
+        .select("key", "counts.*", F.struct("lang", "source").alias("group"))
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    )
+    sketches = quantile_sketches(measured.where("NOT base_failed"), rules)
+
+    def verdict(rule: Rule) -> Column:
+        usual, value = F.try_element_at("usual", F.lit(rule.name)), F.expr(rule.measure)
+        leeway = spreads * F.greatest(usual["spread"], F.lit(rule.least_spread))
+        too_low, too_high = value < usual["median"] - leeway, value > usual["median"] + leeway
+        return F.when((too_low & rule.low) | (too_high & rule.high), rule.name)
+
+    broken = F.array_compact(F.array(*map(verdict, rules)))
+    return join_lookup(measured, usual_values(sketches, min_group), "group").select(
+        "key",
+        *_COUNTS[:-1],
+        "base_failed",
+        (~F.col("base_failed") & (F.size(broken) == 0)).alias("kept"),
+        broken.alias("broken"),
+        _COUNTS[-1],
+    )
+
+
 def _summaries(sketches: DataFrame, scope: str, least_texts: int) -> DataFrame:
     """Medians and spreads from the sketches merged by ``scope``, where they have enough texts."""
     sketch = Window.partitionBy(scope, "rule")

@@ -11,9 +11,13 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 
+def described(spark, rows):
+    schema = "doc_id long, text string, lang string, source string"
+    return with_clashing_columns(frame(spark, schema, rows))
+
+
 def judged(spark, rows, **settings):
-    docs = frame(spark, "doc_id long, text string, lang string, source string", rows)
-    return judge_quality(with_clashing_columns(docs), **settings)
+    return judge_quality(described(spark, rows), **settings)
 
 
 def formulas(seed: int) -> str:
@@ -69,6 +73,12 @@ def test_null_ids_repeats_long_texts_and_empty_tables(spark):
     assert judged(spark, []).isEmpty()
 
 
+def test_filtering_goes_by_each_rows_own_text_and_keeps_all_columns(spark):
+    sound = [(n % 3 or None, prose(n, 50), "en", None) for n in range(6)]
+    docs = described(spark, [*sound, (1, formulas(1), "en", None), (None, None, "en", None)])
+    assert rows_of(quality.drop_low_quality(docs)) == rows_of(described(spark, sound))
+
+
 def test_the_query_agrees_with_the_labels(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
