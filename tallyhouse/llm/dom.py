@@ -32,11 +32,11 @@ _ENDED_BY = {
 
 # The tags, and the words in a class, id or role, by which a page marks what isn't its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup related replies share sidebar social subscribe widget".split()
 )
 
 # Deeper elements count as their ancestor. Beyond the other two limits, elements take turns to count
@@ -189,17 +189,19 @@ class _Parser(HTMLParser):
         super().__init__()
         self.root, self.elements = _Element("body", "", None, 0), 0
         self.stack, self.open_tags = [_Open("", self.root, False, False, 0)], Counter()
-        self.blocks, self.pieces, self.all_linked = [], [], True
+        self.blocks = []
+        # The text of the block that is being read, and the element that it lies in.
+        self.pieces, self.all_linked, self.owner = [], True, self.root
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if (tag in _BLOCKS or tag in ("br", "hr")) and not self.stack[-1].unseen:
+        # A block within an unseen inline element, such as a button, doesn't end the text around it.
+        is_shielded = self.stack[-1].unseen and not self.open_block().unseen
+        if (tag in _BLOCKS or tag in ("br", "hr")) and not is_shielded:
             self.end_block()
+            while tag in _BLOCKS and self.open_block().tag in ("p", *_ENDED_BY.get(tag, ())):
+                self.close_up_to(self.open_block().tag)
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS:
-            ended = ("p", *_ENDED_BY.get(tag, ()))
-            while self.stack[self.stack[-1].block_at].tag in ended:
-                self.close_up_to(self.stack[self.stack[-1].block_at].tag)
 
         names, hidden = _describe(tag, dict(attrs)) if attrs else ("", False)
         _, element, unseen, linked, block_at = self.stack[-1]
@@ -207,28 +209,30 @@ class _Parser(HTMLParser):
             self.elements += tag not in FLOW
             element = element.child(tag, names, crowded=self.elements > _MAX_ELEMENTS)
             block_at = len(self.stack)
-        elif names and element.tag not in FLOW:
-            hidden = hidden or not _FURNITURE_WORDS.isdisjoint(names.split())
+        elif names:
+            unwanted = _ADVERT_WORDS if element.tag in FLOW else _FURNITURE_WORDS
+            hidden = hidden or not unwanted.isdisjoint(names.split())
         unseen = unseen or hidden or tag in _UNSEEN
         self.stack.append(_Open(tag, element, unseen, linked or tag == "a", block_at))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self.open_block().unseen:
             self.end_block()
-            if self.open_tags[tag]:
-                self.close_up_to(tag)
-        elif self.open_tags[tag]:
-            element = self.stack[-1].element
+        if self.open_tags[tag]:
             self.close_up_to(tag)
-            if self.stack[-1].element is not element:
-                self.end_block(element)
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1].unseen:
+        innermost = self.stack[-1]
+        if not innermost.unseen:
+            if innermost.element is not self.owner:
+                self.end_block()
             self.pieces.append(data)
-            if self.all_linked and not self.stack[-1].linked:
-                self.all_linked = data.isspace()
+            self.owner = innermost.element
+            self.all_linked = self.all_linked and (innermost.linked or data.isspace())
+
+    def open_block(self) -> _Open:
+        return self.stack[self.stack[-1].block_at]
 
     def close_up_to(self, tag: str) -> None:
         closed = None
@@ -236,9 +240,9 @@ class _Parser(HTMLParser):
             closed = self.stack.pop().tag
             self.open_tags[closed] -= 1
 
-    def end_block(self, element: _Element | None = None) -> None:
+    def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            element, tags = element or self.stack[-1].element, set()
+            element, tags = self.owner, set()
             self.blocks.append((element, text, self.all_linked))
             while element and not (tags := tags | {element.tag}) <= element.holds:
                 element.holds |= tags

@@ -47,6 +47,11 @@ def test_broken_markup_and_character_references():
     assert [node.tag for node in tree] == ["body", "h1", "p", "ul", "li"]
 
 
+def test_unseen_elements_and_inline_adverts_leave_their_paragraph_whole():
+    markup = "<p>a<button><div>no</div></button> b<span class=ad>no</span> c<p hidden>no<p>d"
+    assert [block.text for block in parse_page(markup)[1]] == ["a b c", "d"]
+
+
 def test_tree_matching_skips_an_inserted_node():
     model, _ = parse_page("<div><h2>a</h2><p>b</div><div><ul><li>c</ul></div>")
     tree, _ = parse_page("<div>new</div><div><p>b</div><div><ul><li>c</ul></div>")
