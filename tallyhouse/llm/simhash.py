@@ -51,7 +51,9 @@ def drop_near_duplicates(
     It is the one with the least id, nulls last. Ties go by a hash of the row.
     """
     leaders = _groups(docs, shingle_words, max_distance).where("key = leader").select("key")
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # With the very type of the stored keys, one shuffle of the rows serves both of the next steps.
+    key = document_key().cast(leaders.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     single = first_row(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))])
     return single.join(leaders.distinct(), "key", "left_semi").select("row.*")
 
