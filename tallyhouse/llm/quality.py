@@ -1,13 +1,12 @@
 """Quality rules whose thresholds adapt to each language and source."""
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from operator import eq
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import (
@@ -164,28 +163,34 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], spreads: float, min_group:
 
 def _summaries(sketches: DataFrame, scope: str, least_texts: int) -> DataFrame:
     """Medians and spreads from the sketches merged by ``scope``, where they have enough texts."""
-    sketch = Window.partitionBy(scope, "rule")
-    ranked = (
-        sketches.groupBy(scope, "rule", "bucket")
-        .agg(F.sum("texts").alias("texts"))
-        .withColumn("rank", F.sum("texts").over(sketch.orderBy("bucket")))
-        .withColumn("total", F.sum("texts").over(sketch))
-        .where(F.col("total") >= least_texts)
-    )
-    value = F.exp(F.col("bucket") * math.log(_BUCKET_RATIO))
-    lower, median, upper = (
-        F.min(F.when(F.col("rank") >= share * F.col("total"), value)) for share in (0.25, 0.5, 0.75)
-    )
+    lower, median, upper = (_quantile(share) for share in (0.25, 0.5, 0.75))
     # Junk lies on one side, so the nearer quartile stays sound until half of a group is junk.
     spread = 2 * F.least(median - lower, upper - median)
+    # However many texts it counts, a sketch has no more than a few thousand buckets.
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "texts"))).alias("buckets")
     return (
-        ranked.groupBy(scope, "rule")
-        .agg(F.struct(median.alias("median"), spread.alias("spread")).alias("usual"))
+        sketches.groupBy(scope, "rule", "bucket")
+        .agg(F.sum("texts").alias("texts"))
+        .groupBy(scope, "rule")
+        .agg(buckets, F.sum("texts").alias("total"))
+        .where(F.col("total") >= least_texts)
+        .withColumn("usual", F.struct(median.alias("median"), spread.alias("spread")))
         .groupBy(scope)
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "usual"))).alias(f"of_{scope}"))
     )
 
 
+def _quantile(share: float) -> Column:
+    """The value of the first of the sorted ``buckets`` to reach this share of their ``total``."""
+
+    def advance(reached: Column, one: Column) -> Column:
+        further = F.struct(one.bucket.alias("bucket"), (reached.texts + one.texts).alias("texts"))
+        return F.when(reached.texts < share * F.col("total"), further).otherwise(reached)
+
+    nothing = F.expr("struct(0 AS bucket, 0L AS texts)")
+    return F.pow(_BUCKET_RATIO, F.aggregate("buckets", nothing, advance).bucket)
+
+
 def _count(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
