@@ -30,7 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 4
 ALPHA = 0.5
 
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 18
 _RESULT = schema(
     sample=INT,
     ids=ArrayType(INT, containsNull=False),
