@@ -26,9 +26,10 @@ def read_exports(location: Location) -> DataFrame:
     wherever they stand, which lets a file come in parts or be a concatenation of several.
     """
     lines, line = read_export_lines(location).drop("line_id"), F.col("line_text")
-    headers = lines.where(_is_header(line)).select(_cells(line).alias("cells"))
-    names = F.array(*[F.trim(f"cells.{cell}") for cell in _CELLS.names]).alias("names")
-    complete = headers.select(names).where(F.sort_array("names") == F.lit(sorted(_NAMES)))
+    cells = F.slice(F.split(line, ","), 1, len(_NAMES))
+    names = F.transform(cells, lambda cell: F.btrim(cell, F.lit(' "'))).alias("names")
+    headers = lines.where(_is_header(line)).select(names)
+    complete = headers.where(F.sort_array("names") == F.lit(sorted(_NAMES)))
     layouts = [row.names for row in complete.distinct().take(2)]
     if len(layouts) > 1:
         raise ValueError(f"the headers in {location} differ: {layouts}")
@@ -61,8 +62,8 @@ def is_record(line: Column) -> Column:
 def parse_records(lines: DataFrame, names: Sequence[str] = _NAMES) -> DataFrame:
     """Replace ``line_text`` by the typed fields of the record, whose cells have these names."""
     fields = [_typed(F.col(f"cells.cell_{names.index(f.name)}"), f) for f in EXPORT_FIELDS]
-    parsed = lines.withColumn("cells", _cells(F.col("line_text")))
-    return parsed.select("*", *fields).drop("line_text", "cells")
+    cells = F.from_csv("line_text", F.lit(_CELLS.simpleString()), _CSV_OPTIONS)
+    return lines.withColumn("cells", cells).select("*", *fields).drop("line_text", "cells")
 
 
 def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,6 @@ def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exports(landing.write_deliveries(lines, work_folder(spark, "exports")))
 
 
-def _cells(line: Column) -> Column:
-    return F.from_csv(line, F.lit(_CELLS.simpleString()), _CSV_OPTIONS)
-
-
 def _is_header(line: Column) -> Column:
     return line.rlike(rf'^ *("?) *{_NAMES[0]} *\1 *(,|\z)')
 
