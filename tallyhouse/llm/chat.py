@@ -20,6 +20,7 @@ _MARKER_TOKENS = 3
 _REST_OF_MARKER = r"(?=\\*+(?:turn|says|/turn)>)"
 # Prefix sums are taken within slices of 1,024 turn numbers, and then across the slices.
 _SLICE_BITS = 10
+_SLICE = ["conversation", "slice"]
 _LAST_SLICE = (1 << 63) - 1
 
 
@@ -39,15 +40,16 @@ def chat_windows(
     Every turn is new in exactly one window. Before its new turns, a window repeats the system turn
     that opens the conversation, and as many of the latest turns as fit in ``history_tokens``.
 
-    A row has ``conv_id``, the position ``first_turn`` of its first new turn, the formatted
-    ``text``, its ``n_turns``, how many of them are repeated (``n_repeated``) and its ``n_tokens``.
-    The loss mask ``loss_spans`` covers the texts of the new assistant turns, in code points from 0.
-    Nothing is cut short: a turn that cannot fit stands alone with the system turn and is
-    ``over_budget``.
+    A row has ``conv_id``, the position ``first_turn`` of its first new turn among the
+    conversation's ``conv_turns``, the formatted ``text``, its ``n_turns``, how many of them are
+    repeated (``n_repeated``) and its ``n_tokens``. The loss mask ``loss_spans`` covers the texts of
+    the new assistant turns, in code points from 0. Nothing is cut short: a turn that cannot fit
+    stands alone with the system turn and is ``over_budget``.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     repeated rows are repeated turns. Rows without an id form one conversation. Other columns are
-    ignored, and no rows give no rows. A long conversation is spread over tasks.
+    ignored, and no rows give no rows. Texts are shuffled once, and a second time only where a long
+    conversation is spread over tasks.
     """
     if window_tokens < 1 or history_tokens < 0:
         raise ValueError("a window needs at least one token, and its history cannot be negative")
@@ -59,17 +61,10 @@ def chat_windows(
 
     # A turn belongs to the cell in which it starts, and is lent to the next if it may be history.
     start = F.col("turn.start")
-    cells = (
+    cells = _gathered(
         _placed_turns(turns, count_tokens)
         .withColumn("cell", F.explode(F.sequence(cell(start), cell(start + history))))
         .withColumn("own", F.when(F.col("cell") == cell(start), F.greatest(start, F.lit(0))))
-        .groupBy("conversation", "cell")
-        .agg(
-            F.any_value("system").alias("system"),
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.min("own").alias("begin"),
-        )
-        .where("begin IS NOT NULL")
     )
     # Only a cell's last turn can overrun the room. It then gets a span of its own.
     begin, last = F.col("begin"), F.element_at("turns", -1)
@@ -82,6 +77,7 @@ def chat_windows(
     members = F.filter("turns", lambda turn: (turn["start"] >= earliest) & (turn["start"] < end))
     windows = cells.withColumn("span", F.explode(spans)).select(
         "conversation",
+        "conv_turns",
         begin.alias("begin"),
         F.concat(F.array_compact(F.array("system")), members).alias("turns"),
     )
@@ -119,33 +115,48 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         "loss_spans",
         lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"])),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    part = F.struct("first_turn", F.array_join(lines, "").alias("turns"), "loss")
-    loss = F.array_join("parts.loss", "")
+    lines = F.transform("new_turns", lambda one: F.concat_ws("\n", one.role, one.text, F.lit("")))
+    # Most conversations are a single window, of which only the digests need to be shuffled.
+    is_whole = F.size("new_turns") == F.col("conv_turns")
+    whole = F.when(is_whole, _digests(F.col("turns"), F.col("loss")))
+    part = F.when(~is_whole, F.struct("first_turn", "turns", "loss"))
+    joined = _digests(F.array_join("parts.turns", ""), F.array_join("parts.loss", ""))
     return (
-        windows.withColumns({"turns": new_turns, "loss": F.array_join(targets, "")})
+        windows.withColumn("new_turns", new_turns)
+        .withColumns({"turns": F.array_join(lines, ""), "loss": F.array_join(targets, "")})
         .groupBy("conv_id")
         .agg(
+            F.any_value(whole).alias("whole"),
             F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.size("new_turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
             F.sum(F.length(text)).alias("formatted_chars"),
+            F.count("*").alias("n_windows"),
         )
+        .withColumn("digests", F.coalesce("whole", joined))
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
+            F.lower(F.hex("digests.turns")).alias("turns_sha256"),
+            "loss_chars",
+            F.lower(F.hex("digests.loss")).alias("loss_sha256"),
             "formatted_chars",
-            F.size("parts").cast("long").alias("n_windows"),
+            "n_windows",
         )
     )
 
 
+def _digests(turns: Column, loss: Column) -> Column:
+    return F.struct(
+        F.unhex(F.sha2(turns, 256)).alias("turns"), F.unhex(F.sha2(loss, 256)).alias("loss")
+    )
+
+
 def _placed_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each formatted ``turn`` with its place, beside its ``conversation`` and its ``system`` turn.
 
-    Token offsets count from the end of the system turn.
+    Token offsets count from the end of the system turn. The rows are partitioned by ``slice``, and
+    a conversation of several slices ``is_split``.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -155,42 +166,78 @@ def _placed_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) ->
         text_or_empty(),
     )
     tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKER_TOKENS
-    rows = rows.withColumn("tokens", tokens.cast("long"))
+    rows = rows.withColumn("tokens", tokens.cast("long")).repartition(*_SLICE)
+
+    in_slice = Window.partitionBy(*_SLICE, "is_split").orderBy("turn", "role", "text")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "position": F.zeroifnull("turns_before") + F.row_number().over(so_far) - 1,
+        "reached": F.zeroifnull("tokens_before") + F.sum("tokens").over(so_far),
+        "opening": F.coalesce("opening", F.first(_opening()).over(so_far)),
+        "conv_turns": F.coalesce("conv_turns", F.count("*").over(whole)),
+    }
 
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    across = Window.partitionBy("conversation").orderBy("slice")
-    slices = (
-        rows.groupBy("conversation", "slice")
+    opening = F.col("opening")
+    system = F.when(opening.role == "system", _turn(opening, -opening.tokens, F.lit(0)))
+    turn = _turn(
+        F.struct("role", "text", "tokens"),
+        start=F.col("reached") - F.col("tokens") - F.zeroifnull(system.tokens),
+        position=F.col("position"),
+    )
+    # Were the turns broadcast, they would follow the offsets into one task per conversation.
+    return (
+        rows.join(_slice_offsets(rows).hint("merge"), _SLICE, "left")
+        .withColumn("is_split", F.isnotnull("turns_before"))
+        .withColumns(sums)
+        .select(*_SLICE, "is_split", "conv_turns", system.alias("system"), turn.alias("turn"))
+    )
+
+
+def _slice_offsets(rows: DataFrame) -> DataFrame:
+    """What each slice must know of the others, for the conversations that have several."""
+    whole = Window.partitionBy("conversation")
+    across = whole.orderBy("slice")
+    return (
+        rows.groupBy(*_SLICE)
         .agg(
             F.count("*").alias("turns"),
             F.sum("tokens").alias("tokens"),
-            F.min(F.struct("turn", "role", system_text, "tokens")).alias("opening"),
+            F.min(_opening()).alias("opening"),
         )
-        .select(
-            "conversation",
-            "slice",
-            (F.sum("turns").over(across) - F.col("turns")).alias("turns_before"),
-            (F.sum("tokens").over(across) - F.col("tokens")).alias("tokens_before"),
-            F.first("opening").over(across).alias("opening"),
+        .withColumns(
+            {
+                "turns_before": F.sum("turns").over(across) - F.col("turns"),
+                "tokens_before": F.sum("tokens").over(across) - F.col("tokens"),
+                "opening": F.first("opening").over(across),
+                "conv_turns": F.sum("turns").over(whole),
+            }
         )
+        .where("conv_turns > turns")
+        .drop("turns", "tokens")
     )
-    within = (
-        Window.partitionBy("conversation", "slice")
-        .orderBy("turn", "role", "text")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {"nth": F.row_number().over(within), "reached": F.sum("tokens").over(within)}
 
-    opening = F.col("opening")
-    system = F.when(opening.role == "system", _turn(opening, -opening.tokens, F.lit(0)))
-    offset = F.col("tokens_before") + F.col("reached") - F.col("tokens")
-    turn = _turn(
-        F.struct("role", "text", "tokens"),
-        start=offset - F.coalesce(system.tokens, F.lit(0)),
-        position=F.col("turns_before") + F.col("nth") - 1,
-    )
-    placed = rows.withColumns(sums).join(slices, ["conversation", "slice"], "left")
-    return placed.select("conversation", system.alias("system"), turn.alias("turn"))
+
+def _opening() -> Column:
+    """A turn as a candidate for the first one. Only a system turn needs its text."""
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
+    return F.struct("turn", "role", system_text, "tokens")
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    """The sorted ``turns`` of each cell that has turns of its own, and where these ``begin``."""
+
+    def gather(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "cell").agg(
+            F.any_value("conv_turns").alias("conv_turns"),
+            F.any_value("system").alias("system"),
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.min("own").alias("begin"),
+        )
+
+    in_place = gather(placed.where("NOT is_split"), *_SLICE).drop("slice")
+    shuffled = gather(placed.where("is_split"), "conversation")
+    return in_place.union(shuffled).where("begin IS NOT NULL")
 
 
 def _turn(row: Column, start: Column, position: Column) -> Column:
@@ -224,6 +271,7 @@ def _rendered(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conversation.conv_id",
         new_turns[0].position.alias("first_turn"),
+        "conv_turns",
         F.array_join(blocks, "").alias("text"),
         F.size("turns").alias("n_turns"),
         (F.size("turns") - F.size(new_turns)).alias("n_repeated"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import chat_windows, conversation_digests, parse_turns
 from tests.llm.support import with_clashing_columns
-from tests.support import final_plan, frame, rows_of, run_sql
+from tests.support import final_plan, frame, rows_of, run_sql, shuffled_rows
 
 
 def conversations(spark, rows):
@@ -94,6 +94,12 @@ def test_one_endless_conversation_is_spread_over_tasks(spark, configure):
     assert sum(load for (load,) in loads) == 40_000 and max(loads) < (10_000,)
 
 
+def test_the_turns_of_short_conversations_are_shuffled_once(spark):
+    columns = ["id % 50 conv_id", "id div 50 turn", "'user' role", "string(id) text"]
+    turns = spark.range(5000).selectExpr(*columns)
+    assert shuffled_rows(chat_windows(turns, window_tokens=6)) < 5500
+
+
 def test_sample_data_is_formatted_without_python(spark, sample_data):
     data_dir = sample_data / "sf0.01"
     windows = chat_windows(spark.read.parquet(str(data_dir / "conversations.parquet")), 400, 100)
