@@ -19,6 +19,8 @@ from tallyhouse.llm.logistic import SparseRows, fit_logistic
 UNKNOWN = "unknown"
 MAX_EXAMPLES = 3000
 MIN_SIMILARITY = 0.8
+# A line break, unless it only wraps a line of 40 characters or more in the middle of a sentence.
+PARAGRAPH_END = r"\n(?<![^\n]{39}[^.!?\s][ \r]{0,2}\n)"
 
 TEMPLATES = {
     family: texts.NAMES.get(family, []) + texts.PASSAGES.get(family, [])
@@ -46,15 +48,16 @@ def scan_licenses(
     docs: DataFrame,
     model: LicenseModel | None = None,
     min_similarity: float = MIN_SIMILARITY,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_END,
 ) -> DataFrame:
     """Per row, ``doc_id``, the sorted ``families`` of its confirmed licences and all ``findings``.
 
-    The text is split into paragraphs at the pattern ``separator``. A finding is a ``paragraph``,
-    numbered from 0, whose likeliest class is a ``family`` and not the unknown class. It has that
-    family's ``probability`` and the ``unknown_probability``. Its ``similarity`` is the largest
-    share of one family template's n-grams that it has; from ``min_similarity`` on it is
-    ``confirmed``. Only the matched n-grams are shuffled, never the texts.
+    The text is split into paragraphs at the pattern ``separator``, which by default keeps the lines
+    of a wrapped notice together. A finding is a ``paragraph``, numbered from 0, whose likeliest
+    class is a ``family`` and not the unknown class. It has that family's ``probability`` and the
+    ``unknown_probability``. Its ``similarity`` is the largest share of one family template's
+    n-grams that it has; from ``min_similarity`` on it is ``confirmed``. Only the matched n-grams
+    are shuffled, never the texts.
 
     A null or empty text has no findings, and long texts are read whole. Ties go to the unknown
     class, and then to the first family by name. Ids are passed on as they are, and repeated rows

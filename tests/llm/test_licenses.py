@@ -1,7 +1,9 @@
 import re
+import textwrap
 from itertools import islice
 
 from tallyhouse.llm import licenses
+from tallyhouse.llm.license_texts import PASSAGES
 from tallyhouse.llm.licenses import UNKNOWN, license_scan, notice_examples, scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import final_plan, rows_of, run_sql
@@ -30,6 +32,16 @@ def test_unseen_wording_is_told_apart(spark):
     assert dict(zip(FAMILY_OF, (min(row.families, default=None) for row in found))) == FAMILY_OF
 
 
+def test_a_notice_wrapped_in_a_comment_is_one_paragraph(spark):
+    families = ["mit", "bsd", "isc", "gpl", "lgpl", "agpl"]
+    comments = (textwrap.wrap(PASSAGES[name][0], 55, subsequent_indent=" * ") for name in families)
+    texts = ["\r\n".join(["Example", *lines]) + ".\r\nAll rights reserved." for lines in comments]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    for row, family in zip(found, families, strict=True):
+        confirmed = [(one.paragraph, one.family) for one in row.findings if one.confirmed]
+        assert confirmed == [(1, family), (2, "proprietary")]
+
+
 def test_held_out_accuracy_and_calibration(spark):
     paragraphs, labels = zip(*islice(notice_examples(seed=1), 300, 1300))
     found = sorted(scan_licenses(documents(spark, enumerate(paragraphs))).collect())
