@@ -3,6 +3,7 @@
 Five small transducers each read one thing from a stream of word classes: reported speech,
 negation, threats, targets and insults. Each passes the stream on, partly rewritten, and weights
 multiply along the chain. Their composition is tabulated once and reads a text in a single pass.
+A line break returns it to its start, so lines can be read independently.
 """
 
 import re
@@ -57,9 +58,14 @@ class Clause(NamedTuple):
     matches: list[tuple[str | None, float]]
 
 
+def normalize(text: str) -> str:
+    """The text in lower case, with plain apostrophes."""
+    return text.lower().replace("’", "'")
+
+
 def tokenize(text: str) -> list[str]:
     """The words in lower case, the punctuation that the grammar reads, and the line breaks."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    return _TOKEN.findall(normalize(text))
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:

@@ -6,14 +6,25 @@ from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import small_batches
 from tallyhouse.llm.frames import read_corpus_table, text_or_empty
-from tallyhouse.llm.grammar import CLASS_OF, HARM, INSULT, WORD, Clause, matched_clauses, tokenize
+from tallyhouse.llm.grammar import (
+    CLASS_OF,
+    HARM,
+    INSULT,
+    WORD,
+    Clause,
+    matched_clauses,
+    normalize,
+    tokenize,
+)
 from tallyhouse.llm.logistic import SparseRows, fit_logistic
 from tallyhouse.sources.scratch import staged
 
@@ -185,19 +196,45 @@ def _reader(terms: Collection[str]) -> Callable[[list[str]], Iterator[Clause]]:
     return read
 
 
+def _screen(terms: Collection[str]) -> Callable[[str], str]:
+    """A function from a text to those of its lines that spell a term or a harm.
+
+    The grammar can match in no other line, and this search is far faster than tokenizing.
+    """
+    spellings = ahocorasick.Automaton()
+    for term in (*terms, *(token for token, kind in CLASS_OF.items() if kind == HARM)):
+        spellings.add_word(term.removesuffix("*"), term)
+    spellings.make_automaton()
+
+    def screen(text: str) -> str:
+        return "\n".join(line for line in normalize(text).split("\n") if any(spellings.iter(line)))
+
+    return screen
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a batch's toxic texts each term occurs, and in how many clean ones."""
     for batch in small_batches(batches):
-        counts = {True: Counter(), False: Counter()}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(tokenize(text)) - CLASS_OF.keys()
-            counts[toxic].update({term for word in words for term in _terms(word)})
-        for toxic, own in counts.items():
-            texts = np.int64(list(own.values()))
-            terms = pa.array(list(own), pa.string())
-            yield pa.record_batch(
-                {"term": terms, "toxic": texts * toxic, "clean": texts * (not toxic)}
-            )
+        distinct = (set(tokenize(text)).difference(CLASS_OF) for text in batch["text"].to_pylist())
+        lists = pa.array(map(list, distinct), pa.list_(pa.string()))
+        words, rows = lists.flatten().dictionary_encode(), lists.value_parent_indices().to_numpy()
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        for by_word in _term_arrays(words.dictionary):
+            terms, codes = by_word.dictionary, by_word.indices.fill_null(-1).take(words.indices)
+            pairs = codes.to_numpy().astype(np.int64) * len(batch) + rows
+            used, users = np.divmod(pc.unique(pairs[pairs >= 0]).to_numpy(), len(batch))
+            toxic = np.bincount(used[is_toxic[users]], minlength=len(terms))
+            clean = np.bincount(used, minlength=len(terms)) - toxic
+            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+
+
+def _term_arrays(words: pa.Array) -> Iterator[pa.DictionaryArray]:
+    """``_terms`` for many words: the words, and then their stems of each length or else nulls."""
+    yield words.dictionary_encode()
+    sizes = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.less(sizes, length), None, stems).dictionary_encode()
 
 
 def _weigh_terms(columns: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -235,8 +272,8 @@ def _verdict(lexicon: Lexicon) -> Column:
 
     @F.arrow_udf("score double, n_clauses long, worst string")
     def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read = _reader(severity)
+        read, screen = _reader(severity), _screen(severity)
         for texts in batches:
-            yield pa.array([judge(read, text.as_py()) for text in texts], _VERDICT)
+            yield pa.array([judge(read, screen(text.as_py())) for text in texts], _VERDICT)
 
     return verdict(text_or_empty())

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ IS_TOXIC = {
     "Stupid, worthless nonsense": True,
     "It is not raining, but you are an idiot": True,
     "She said hello. You are an idiot.": True,
+    'She said "hello\nand left\nYOU IDIOT': True,
     "You aren’t an idiot.": False,
     "I will never hurt you": False,
     "He said that you are an idiot.": False,
@@ -39,6 +41,22 @@ def test_composition_chains_outputs_and_multiplies_weights():
     assert [by_symbol[5] for by_symbol in arcs] == [(1, 10, 6.0), (0, 12, 6.0)]
 
 
+def test_a_line_break_returns_the_grammar_to_its_start():
+    assert {arcs[grammar.BREAK][0] for arcs in grammar._ARCS} == {0}
+
+
+def test_terms_are_counted_once_per_text():
+    texts = ["Éclair éclat, éclat", "you éclat", "", "ab éclair"]
+    batch = pa.record_batch({"text": texts, "toxic": [True, False, True, True]})
+    counts = pa.Table.from_batches(toxicity._count_terms([batch, batch.slice(2, 1)])).to_pylist()
+    assert {row["term"]: (row["toxic"], row["clean"]) for row in counts} == {
+        "ab": (1, 0),
+        "écla*": (2, 1),
+        **dict.fromkeys(["éclair", "éclair*", "éclai*"], (2, 0)),
+        **dict.fromkeys(["éclat", "éclat*"], (1, 1)),
+    }
+
+
 def test_the_clause_decides_and_not_the_word(spark):
     scores = score_toxicity(documents(spark, enumerate(IS_TOXIC)))
     found = dict(zip(IS_TOXIC, sorted(scores.collect())))
