@@ -54,6 +54,13 @@ class Location:
         finally:
             self._file_system.delete(child._hadoop_path, True)
 
+    def child_until_exit(self, prefix: str) -> "Location":
+        """A new folder, which is removed with its content when the application's JVM ends."""
+        child = self.unique_child(prefix)
+        self._file_system.mkdirs(child._hadoop_path)
+        self._file_system.deleteOnExit(child._hadoop_path)
+        return child
+
     def filled_child(self, prefix: str, fill: Callable) -> tuple["Location", int]:
         """A new child, and the rows that ``fill`` wrote to it. Without any, it is removed again."""
         child, count = self.unique_child(prefix), 0

@@ -46,11 +46,12 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+    """Write ``rows`` as Parquet and read them back. The files go when the application ends.
 
     Costs a little more than a checkpoint, but later steps can prune columns and know the size.
     """
-    return _write_and_read(rows.sparkSession, rows, work_folder(rows.sparkSession, "step"))
+    folder = shared_folder(rows.sparkSession).child_until_exit("step")
+    return _write_and_read(rows.sparkSession, rows, folder / "rows")
 
 
 @contextmanager
