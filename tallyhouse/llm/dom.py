@@ -2,11 +2,16 @@
 
 import re
 from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import partial, reduce
 from html.parser import HTMLParser
+from itertools import accumulate, islice
+from math import isqrt
 from typing import NamedTuple
 
+import numpy as np
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that make up running text. Equal siblings among them are one repeating node.
 FLOW = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption".split())
@@ -39,12 +44,14 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "popup related replies share sidebar social subscribe widget".split()
 )
 
-# Deeper elements count as their ancestor. Beyond the other two limits, elements take turns to count
-# as earlier siblings of their kind. This bounds the cost of aligning two trees and loses no text.
+# Deeper elements count as their ancestor. Beyond the other limit, elements take turns to count as
+# earlier siblings of their kind.
 _MAX_DEPTH = 100
-_MAX_CHILDREN = 50
 _MAX_ELEMENTS = 1000
 
+# The first column of an alignment table, which no node matches.
+_NO_TOP = (-1, -1, 0)
+
 # Python's parser raises on a number of thousands of digits, which cannot be a character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -95,57 +102,104 @@ def align(tree: list[Node], model: list[Node]) -> dict[int, int]:
     """The node of ``model`` for each node of ``tree`` that has one, by simple tree matching.
 
     This is the largest matching that keeps parents and the order of siblings (Yang, 1991). Nodes
-    match if they are of the same kind, and count more if their names agree too.
+    match if they are of the same kind, and count more if their names agree too. It is exact for
+    trees of any size, and ties go to the earlier siblings.
     """
-    shapes, numbers = [], {}
-    (own_shape, own_children), (model_shape, model_children) = (
-        _subtree_shapes(nodes, shapes, numbers) for nodes in (tree, model)
-    )
-
-    def table(left: tuple, right: tuple) -> list[list[int]]:
-        best = [[0] * (len(right) + 1)]
-        for one in left:
-            above, row = best[-1], [0]
-            for at, other in enumerate(right):
-                row.append(max(row[at], above[at + 1], above[at] + matching(one, other)))
-            best.append(row)
-        return best
-
-    @cache
-    def matching(one: int, other: int) -> int:
-        (kind, names, left), (other_kind, other_names, right) = shapes[one], shapes[other]
-        if kind != other_kind:
-            return 0
-        return 1 + 2 * (names == other_names) + table(left, right)[-1][-1]
+    if tree == model:
+        return {at: at for at in range(len(tree))}
+    numbers, shared = {}, {node.names for node in tree} & {node.names for node in model}
+    own, usual = _Subtrees(tree, shared, numbers), _Subtrees(model, shared, numbers)
+    scores = _forest_scores(own, usual)
 
     pairs = [(0, 0)]
     for node, counterpart in pairs:
-        best = table(shapes[own_shape[node]][2], shapes[model_shape[counterpart]][2])
-        row, column = len(best) - 1, len(best[0]) - 1
-        while best[row][column]:
-            if best[row][column] == best[row - 1][column]:
-                row -= 1
-            elif best[row][column] == best[row][column - 1]:
-                column -= 1
-            else:
-                row, column = row - 1, column - 1
-                pairs.append((own_children[node][row], model_children[counterpart][column]))
+        left, right = own.children[node], usual.children[counterpart]
+        # Equal subtrees at the start can do no better than to match each other.
+        equal, fewer = 0, min(len(left), len(right))
+        while equal < fewer and own.shapes[left[equal]] == usual.shapes[right[equal]]:
+            equal += 1
+        pairs += zip(left[:equal], right)
+        if equal < fewer:
+            rest = _match_siblings(
+                [own.tops[at] for at in left[equal:]],
+                [usual.tops[at] for at in right[equal:]],
+                scores[own.depths[node] + 1],
+            )
+            pairs += [(left[equal + row], right[equal + column]) for row, column in rest]
     return dict(pairs)
 
 
-def _subtree_shapes(nodes: list[Node], shapes: list, numbers: dict) -> tuple[list, list]:
-    """Each node's number in ``shapes`` and its children. Equal subtrees are compared only once."""
-    shape, children = [0] * len(nodes), [[] for _ in nodes]
-    for at, node in reversed(list(enumerate(nodes))):
-        below = tuple(shape[child] for child in children[at])
-        described = ((node.tag, node.furniture), node.names, below)
-        if described not in numbers:
-            numbers[described] = len(shapes)
-            shapes.append(described)
-        shape[at] = numbers[described]
-        if at:
-            children[node.parent].insert(0, at)
-    return shape, children
+class _Subtrees:
+    """A tree's subtrees by number, so that equal ones are compared only once.
+
+    A *forest* is all that lies below a node, and ``forests`` numbers the distinct ones per depth.
+    A node's *top* has the numbers of its kind, names and forest. Its *shape* is one number for the
+    whole subtree, and compares across the trees that share ``numbers``.
+    """
+
+    def __init__(self, nodes: list[Node], shared_names: set[str], numbers: dict):
+        def number(value) -> int:
+            return numbers.setdefault(value, len(numbers))
+
+        self.depths, self.children = [0], [[] for _ in nodes]
+        for at, node in enumerate(nodes[1:], 1):
+            self.depths.append(self.depths[node.parent] + 1)
+            self.children[node.parent].append(at)
+
+        self.forests = [{} for _ in range(max(self.depths) + 1)]
+        self.tops, self.shapes = [_NO_TOP] * len(nodes), [0] * len(nodes)
+        # Names that the other tree lacks agree with none of its own, so they all score alike.
+        unshared = number(object())
+        for at, node in reversed(list(enumerate(nodes))):
+            kind = number((node.tag, node.furniture))
+            names = number(node.names) if node.names in shared_names else unshared
+            below, known = self.children[at], self.forests[self.depths[at]]
+            forest = known.setdefault(tuple(self.tops[child] for child in below), len(known))
+            self.tops[at] = (kind, names, forest)
+            self.shapes[at] = number((kind, names, tuple(self.shapes[child] for child in below)))
+
+
+def _forest_scores(own: _Subtrees, usual: _Subtrees) -> dict[int, np.ndarray]:
+    """Per depth below the root, the best score of each forest of ``own`` with each of ``usual``."""
+    deepest = min(len(own.forests), len(usual.forests)) - 1
+    scores = {deepest: np.zeros((len(own.forests[deepest]), len(usual.forests[deepest])), np.uint8)}
+    for depth in range(deepest - 1, 0, -1):
+        forests, rows = usual.forests[depth], []
+        columns = np.array([top for forest in forests for top in (_NO_TOP, *forest)]).T.copy()
+        advance = partial(_next_row, columns, scores[depth + 1])
+        # The forests' tables lie side by side. Each starts above any score of the one before it.
+        widths = [len(forest) + 1 for forest in forests]
+        bases = np.arange(len(forests)) * 3 * len(usual.tops)
+        first, ends = np.repeat(bases, widths), np.cumsum(widths) - 1
+        for forest in own.forests[depth]:
+            row = reduce(advance, forest, first)[ends] - bases
+            rows.append(row.astype(np.min_scalar_type(row.max())))
+        scores[depth] = np.array(rows)
+    return scores
+
+
+def _next_row(columns: np.ndarray, below: np.ndarray, above: np.ndarray, top: tuple) -> np.ndarray:
+    """The best scores up to each of the ``columns``, with one sibling more than ``above`` has."""
+    (kind, names, forest), (kinds, all_names, forests) = top, columns
+    gains = (kinds == kind) * (1 + 2 * (all_names == names) + below[forest][forests])
+    row = above.copy()
+    np.maximum(above[1:], above[:-1] + gains[1:], out=row[1:])
+    return np.maximum.accumulate(row, out=row)
+
+
+def _match_siblings(left: list, right: list, below: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The positions that the best matching of two lists of tops pairs, from the last one back."""
+    advance = partial(_next_row, np.array([_NO_TOP, *right]).T.copy(), below)
+    # The table may not fit in memory, so few rows are kept and those between are computed again.
+    stride, column = isqrt(len(left)) + 1, len(right)
+    rows = accumulate(left, advance, initial=np.zeros(len(right) + 1, np.int64))
+    kept = list(zip(range(0, len(left), stride), islice(rows, 0, None, stride)))
+    for start, first in reversed(kept):
+        best = list(accumulate(left[start : start + stride], advance, initial=first))
+        for row in range(len(best) - 1, 0, -1):
+            if best[row][column] > best[row - 1][column]:
+                column = int(best[row].searchsorted(best[row][column])) - 1
+                yield start + row - 1, column
 
 
 @dataclass(eq=False, slots=True)
@@ -162,7 +216,7 @@ class _Element:
     def child(self, tag: str, names: str, crowded: bool) -> "_Element":
         if self.depth == _MAX_DEPTH:
             return self
-        if crowded := crowded or len(self.children) >= _MAX_CHILDREN:
+        if crowded:
             names = min(_FURNITURE_WORDS.intersection(names.split()), default="")
         equals = self.by_markup.setdefault((tag, names), deque())
         if equals and (crowded or tag in FLOW):

@@ -86,6 +86,25 @@ def test_copied_articles_and_paragraphs_that_articles_share_are_no_template(spar
     ]
 
 
+def test_long_articles_without_an_article_tag_come_back_whole(spark):
+    paragraphs = [f"Paragraph {n:03}" for n in range(200)]
+    bodies = [
+        "".join(f'<{tag} class="{name}">{text}</{tag}>' for text in paragraphs)
+        for tag, name in (("div", "para"), ("section", "part"))
+    ]
+    rows = [
+        (n, f"http://{n}.example", f'<div><h1>T</h1></div><div class="body">{body}</div>')
+        for n, body in enumerate(bodies)
+    ]
+    assert extracted(spark, rows) == [(n, "\n".join(["T", *paragraphs])) for n in (0, 1)]
+
+
+def test_tree_matching_pairs_each_of_many_siblings():
+    run = "<div class=para>a</div>" * 300 + "<div class=end>b</div>"
+    model, tree = parse_page(run)[0], parse_page(f"<h2>new</h2>{run}")[0]
+    assert align(tree, model) == {0: 0} | {at + 1: at for at in range(1, 302)}
+
+
 def test_nulls_repeats_huge_pages_and_empty_tables(spark):
     numbers = [str(n) for n in range(30_000)]
     cases = [
