@@ -1,7 +1,7 @@
 """Web pages as small trees of block elements, and the alignment of two such trees."""
 
 import re
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -44,11 +44,6 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "popup related replies share sidebar social subscribe widget".split()
 )
 
-# Deeper elements count as their ancestor. Beyond the other limit, elements take turns to count as
-# earlier siblings of their kind.
-_MAX_DEPTH = 100
-_MAX_ELEMENTS = 1000
-
 # The first column of an alignment table, which no node matches.
 _NO_TOP = (-1, -1, 0)
 
@@ -82,19 +77,15 @@ def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     parser.close()
     parser.end_block()
 
-    nodes, numbers = [], {}
-
-    def number(element: _Element, parent: int) -> None:
+    nodes, numbers, waiting = [], {}, [(parser.root, -1)]
+    while waiting:
+        element, parent = waiting.pop()
         if parent >= 0 and nodes[parent].furniture:
             numbers[element] = parent
         else:
             numbers[element] = len(nodes)
             nodes.append(Node(element.tag, element.names, parent, _is_furniture(element)))
-        for child in element.children:
-            if child.holds:
-                number(child, numbers[element])
-
-    number(parser.root, -1)
+        waiting += [(one, numbers[element]) for one in reversed(element.children) if one.holds]
     return nodes, [Block(numbers[element], *rest) for element, *rest in parser.blocks]
 
 
@@ -207,24 +198,19 @@ class _Element:
     tag: str
     names: str
     parent: "_Element | None"
-    depth: int
+    #: Whether it is an ``article`` or ``main`` element, or lies in one.
+    in_article: bool
     children: list["_Element"] = field(default_factory=list)
     #: The tags of the elements with text in this subtree.
     holds: set[str] = field(default_factory=set)
-    by_markup: dict[tuple, deque] = field(default_factory=dict)
-
-    def child(self, tag: str, names: str, crowded: bool) -> "_Element":
-        if self.depth == _MAX_DEPTH:
-            return self
-        if crowded:
-            names = min(_FURNITURE_WORDS.intersection(names.split()), default="")
-        equals = self.by_markup.setdefault((tag, names), deque())
-        if equals and (crowded or tag in FLOW):
-            equals.rotate()
-        else:
-            equals.append(_Element(tag, names, self, self.depth + 1))
-            self.children.append(equals[-1])
-        return equals[-1]
+    by_markup: dict[tuple, "_Element"] = field(default_factory=dict)
+
+    def child(self, tag: str, names: str) -> "_Element":
+        if tag not in FLOW or (tag, names) not in self.by_markup:
+            in_article = self.in_article or tag in ("article", "main")
+            self.children.append(_Element(tag, names, self, in_article))
+            self.by_markup[tag, names] = self.children[-1]
+        return self.by_markup[tag, names]
 
 
 class _Open(NamedTuple):
@@ -241,7 +227,7 @@ class _Parser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.root, self.elements = _Element("body", "", None, 0), 0
+        self.root = _Element("body", "", None, False)
         self.stack, self.open_tags = [_Open("", self.root, False, False, 0)], Counter()
         self.blocks = []
         # The text of the block that is being read, and the element that it lies in.
@@ -260,8 +246,7 @@ class _Parser(HTMLParser):
         names, hidden = _describe(tag, dict(attrs)) if attrs else ("", False)
         _, element, unseen, linked, block_at = self.stack[-1]
         if tag in _BLOCKS:
-            self.elements += tag not in FLOW
-            element = element.child(tag, names, crowded=self.elements > _MAX_ELEMENTS)
+            element = element.child(tag, names)
             block_at = len(self.stack)
         elif names:
             unwanted = _ADVERT_WORDS if element.tag in FLOW else _FURNITURE_WORDS
@@ -319,10 +304,7 @@ def _is_furniture(element: _Element) -> bool:
     if not marks or "main" in element.holds:
         return False
     if marks == {"header"}:
-        ancestor = element
-        while ancestor and ancestor.tag not in ("article", "main"):
-            ancestor = ancestor.parent
         # The header of an article holds its headline.
-        return not (element.tag in HEADINGS or (ancestor and HEADINGS & element.holds))
+        return not (element.tag in HEADINGS or (element.in_article and HEADINGS & element.holds))
     # A wrapper around the whole page may well be named after the sidebar in it.
     return element.tag not in ("div", "form", "article") or not {"h1", "p"} <= element.holds

@@ -189,7 +189,12 @@ class _Wrapper:
         """Whether a slot is constant only because the host's pages all show the same article."""
         varying, total = _sums(self.model, self.varying), _sums(self.model, total)
         has_headline = any(self.model[at].tag == "h1" for at in _subtree(self.model, slot))
-        is_article = self.model[slot].tag == "article" or (slot > 0 and has_headline)
+        # A container of all the text, around a story that varies, is the page and not its article.
+        story = _subtree(self.model, self.content)
+        varied = {self.model[at].tag for at in story if self.varying[at]}
+        has_story = self.content > slot and "h1" in varied and not varied <= HEADINGS
+        is_page = slot == 0 or (total[slot] == total[0] and has_story)
+        is_article = self.model[slot].tag == "article" or (has_headline and not is_page)
         return not varying[0] or (is_article and varying[slot] < _COPIES_SHARE * total[slot])
 
 
@@ -233,6 +238,9 @@ def _apply_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return tree, wrapper, align(tree, wrapper.model) if wrapper else {0: 0}
 
     for batch in batches:
+        # Trees can be of any size, so the caches hold no more than one batch brings.
+        read_wrapper.cache_clear()
+        fitted.cache_clear()
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             part = batch.slice(start, _PAGES_AT_ONCE)
             texts = pa.array(

@@ -105,6 +105,27 @@ def test_tree_matching_pairs_each_of_many_siblings():
     assert align(tree, model) == {0: 0} | {at + 1: at for at in range(1, 302)}
 
 
+def test_a_large_table_or_deep_nesting_leaves_the_rest_of_a_page_unchanged(spark):
+    cells = [f"Cell {n}" for n in range(1001)]
+    table, story = f"<table><tr><td>{'<td>'.join(cells)}</table>", prose(1, 50)
+    layout = f"<nav>Menu</nav><article><h1>T</h1><p>{story}</p>{{}}</article>"
+    layout += "<article class=teaser><p>Teaser</article>"
+    pages = [
+        ("small", layout.format(""), f"T\n{story}"),
+        ("table", layout.format(table), "\n".join(["T", story, *cells])),
+        ("deep", "<div>" * 2000 + layout.format(""), f"T\n{story}"),
+    ]
+    for n in range(3):
+        markup, text = page(OPAQUE, n)
+        pages.append(("all-deep", "<div>" * 2000 + markup + "<nav>Menu</nav>" * n, text))
+        own = [f"Cell {n} {row}" for row in range(1001 + n)]
+        with_table = OPAQUE.replace("{second}", f"{{second}}<table><td>{'<td>'.join(own)}</table>")
+        pages.append(("all-tables", page(with_table, n)[0], "\n".join([text, *own])))
+
+    rows = [(n, f"http://{host}.example", markup) for n, (host, markup, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [(n, text) for n, (_, _, text) in enumerate(pages)]
+
+
 def test_nulls_repeats_huge_pages_and_empty_tables(spark):
     numbers = [str(n) for n in range(30_000)]
     cases = [
