@@ -34,7 +34,10 @@ _LEAST_VALUE = 1e-6
 class Rule(NamedTuple):
     """A ``measure`` in SQL over the counts, and whether it is bad to be ``low`` or ``high`` in it.
 
-    ``least_spread`` keeps a group in which nearly all texts agree from rejecting any deviation.
+    ``least_spread`` keeps a group in which nearly all texts agree from rejecting any deviation. It
+    stands in for a spread of zero. A mean ``per_word`` also varies by chance, the more so the
+    shorter the text. There it is the least spread for 10 words, and shrinks with the root of the
+    text's length or the group's median length, whichever is less.
     """
 
     name: str
@@ -42,15 +45,18 @@ class Rule(NamedTuple):
     least_spread: float
     low: bool = False
     high: bool = False
+    per_word: bool = False
 
 
 RULES = (
     Rule("length", "ln(greatest(n_words, 1))", 1.0, low=True),
-    Rule("word_length", "try_divide(word_chars, n_words)", 1.0, low=True, high=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03, high=True),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_words)", 0.02, high=True),
-    Rule("stutter", "try_divide(n_stutters, n_words)", 0.07, high=True),
+    Rule("word_length", "try_divide(word_chars, n_words)", 1.0, low=True, high=True, per_word=True),
+    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03, high=True, per_word=True),
+    Rule("duplicate_lines", "try_divide(n_dup_lines, n_words)", 0.02, high=True, per_word=True),
+    Rule("stutter", "try_divide(n_stutters, n_words)", 0.07, high=True, per_word=True),
 )
+# Sketched beside the rules, for each group's median length.
+_WORDS = Rule("_words", "n_words", 0.0)
 
 
 def judge_quality(
@@ -142,11 +148,11 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], spreads: float, min_group:
         .select("key", "counts.*", F.struct("lang", "source").alias("group"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     )
-    sketches = quantile_sketches(measured.where("NOT base_failed"), rules)
+    sketches = quantile_sketches(measured.where("NOT base_failed"), [*rules, _WORDS])
 
     def verdict(rule: Rule) -> Column:
         usual, value = F.try_element_at("usual", F.lit(rule.name)), F.expr(rule.measure)
-        leeway = spreads * F.greatest(usual["spread"], F.lit(rule.least_spread))
+        leeway = spreads * _spread(rule, usual)
         too_low, too_high = value < usual["median"] - leeway, value > usual["median"] + leeway
         return F.when((too_low & rule.low) | (too_high & rule.high), rule.name)
 
@@ -161,6 +167,16 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], spreads: float, min_group:
     )
 
 
+def _spread(rule: Rule, usual: Column) -> Column:
+    """The spread by which a text is judged: its group's, unless chance explains more than that."""
+    if not rule.per_word:
+        return F.when(usual["spread"] > 0, usual["spread"]).otherwise(rule.least_spread)
+    words = F.least("n_words", F.try_element_at("usual", F.lit(_WORDS.name))["median"])
+    by_chance = rule.least_spread * F.sqrt(MIN_WORDS / F.greatest(words, F.lit(MIN_WORDS)))
+    # A sketch cannot see a spread that is narrower than the median's bucket.
+    return F.greatest(usual["spread"], by_chance, usual["median"] * (_BUCKET_RATIO - 1))
+
+
 def _summaries(sketches: DataFrame, scope: str, least_texts: int) -> DataFrame:
     """Medians and spreads from the sketches merged by ``scope``, where they have enough texts."""
     lower, median, upper = (_quantile(share) for share in (0.25, 0.5, 0.75))

@@ -56,6 +56,24 @@ def test_thresholds_follow_the_source_and_small_groups_follow_their_language(
     assert dict(rejected.collect()) == symbols | {-300: ["stutter"]}
 
 
+def test_a_uniform_source_gets_narrow_thresholds_that_allow_for_chance(spark):
+    sound = [prose(n, 180 + n) for n in range(60)]
+    sound += [f"{prose(1, 200)} & {prose(2, 10)}", prose(3, 20_000).replace(" ", " $", 100)]
+    odd = {
+        "symbols": prose(1, 200).replace(" ", " $", 20),
+        "word_length": prose(1, 200).replace("w", "www"),
+        "duplicate_lines": prose(1, 200) + "".join(f"\nagain\nw{n}" for n in range(11)),
+        "stutter": prose(1, 160) + "".join(f" w{n} w{n}" for n in range(100, 120)),
+        "length": prose(1, 20),
+    }
+    rows = [(n, text, "en", "news") for n, text in enumerate([*odd.values(), *sound])]
+    rows += [(n, prose(n, 12), "en", "captions") for n in range(100, 160)]
+    rows += [(160, f"{prose(1, 11)} $5", "en", "captions")]
+
+    rejected = judged(spark, rows).where("NOT kept").select("doc_id", "broken")
+    assert dict(rejected.collect()) == {n: [rule] for n, rule in enumerate(odd)}
+
+
 def test_merged_sketches_give_the_median_of_all_values(spark):
     draw, rule = random.Random(1), Rule("size", "size", 0.0)
     values = [draw.lognormvariate(0, 2) for _ in range(2001)]
