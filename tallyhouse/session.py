@@ -1,11 +1,12 @@
 """Creating a Spark session, and running independent Spark actions side by side in it."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -36,6 +37,16 @@ def session_with(spark: SparkSession, settings: dict) -> SparkSession:
     return session
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session of the same application, as a frame that ``spark`` runs."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import DELIVERED
+from tallyhouse.session import in_session, session_with
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import deliveries_in, folder_name
 from tallyhouse.sources.tables import Journal, no_rows, write_whole
 
+# A task that meets more partitions than this sorts its remaining rows instead of opening more.
+_OPEN_FILES = 64
+
 
 class Deliveries(NamedTuple):
     """Bronze rows with a ``file_name``, and the names of the files that they came from.
@@ -61,7 +65,7 @@ class Bronze:
 
         Bronze is appended file by file, so a copy needs no shuffle to be partitioned again.
         """
-        rows.write.parquet(str(self._live), partitionBy="file_name")
+        _for_copying(rows).write.parquet(str(self._live), partitionBy="file_name")
 
     def live(self, only: Container[str] | None = None) -> Deliveries:
         """The deliveries that wait, or only those with the given names."""
@@ -102,7 +106,7 @@ class Bronze:
         """Write the changed live and archived rows to the zones that ``target`` lacks so far."""
         for own, zone in ((self.archived(), target._archive), (self.live(), target._live)):
             if not zone.exists():
-                write_whole(change(own.rows), zone, partition_by="file_name")
+                write_whole(_for_copying(change(own.rows)), zone, partition_by="file_name")
         target.withdraw(self.withdrawn())
 
     def _read(self, zone: Location, only: Container[str] | None) -> Deliveries:
@@ -113,3 +117,12 @@ class Bronze:
         if withdrawn := self.withdrawn():
             rows = rows.where(F.isnull("batch_id") | ~F.col("batch_id").isin(withdrawn))
         return Deliveries(rows.where(F.col("file_name").isin(files)), files)
+
+
+def _for_copying(rows: DataFrame) -> DataFrame:
+    """``rows``, such that a partitioned write passes each straight on to its partition's file.
+
+    By default, each task would first hold all of its rows to sort them by partition.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}
+    return in_session(session_with(rows.sparkSession, settings), rows)

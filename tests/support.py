@@ -3,7 +3,8 @@
 import hashlib
 import json
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -190,6 +191,22 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(fresh._jdf.queryExecution().executedPlan())
 
 
+def execution_memory(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the tasks of an action take for sorting, grouping and joining."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
+    assert stages
+    return sum(stage.peakExecutionMemory() for stage in stages)
+
+
 def _as_legacy(table: pa.Table) -> pa.Table:
     """The table with the feed's column names, and its times taken as instants in UTC."""
     instant = pa.timestamp("us", "UTC")

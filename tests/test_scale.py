@@ -17,11 +17,12 @@ from tallyhouse.quality.duplicates import conflicts
 from tallyhouse.quality.reconcile import preview_merge
 from tallyhouse.reports.periods import daily_totals_calendar
 from tallyhouse.risk.accounts import velocity
-from tallyhouse.schemas import LONG, TEXT, schema
+from tallyhouse.schemas import DELIVERED, LONG, TEXT, schema
+from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.scratch import shared_folder, staging_area
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import Table
-from tests.support import bronze_row, files_in, final_plan, rows_of, shuffled_rows
+from tests.support import bronze_row, execution_memory, files_in, final_plan, rows_of, shuffled_rows
 
 ROWS = 60_000
 PARTITIONS = 16
@@ -139,6 +140,21 @@ def test_corrections_in_all_months_write_a_fraction_of_the_fact(spark, folder):
     ]
 
 
+def test_bronze_is_restored_and_copied_without_holding_its_rows(spark, lopsided, folder):
+    rows = lopsided.withColumn("file_name", F.expr("'file ' || id % 7")).select(DELIVERED.names)
+    source, target = Bronze(folder / "source"), Bronze(folder / "target")
+    settings = spark.conf.getAll
+
+    def spared(delivered):
+        return delivered.where("account_id != 'hot'")
+
+    assert execution_memory(spark, lambda: source.restore(rows)) == 0
+    source.archive(["file 0", "file 1"])
+    assert execution_memory(spark, lambda: source.copy_to(target, spared)) == 0
+    assert rows_of(target.all_rows()) == rows_of(spared(rows))
+    assert target.archived().files == ["file 0", "file 1"] and spark.conf.getAll == settings
+
+
 def test_a_hubs_edges_are_spread_over_parts(spark, configure):
     configure({graph.TASK_EDGES_SETTING: 2000})
     edges = spark.range(18_000).selectExpr("if(id % 3 = 0, 'hub', hex(id + 1)) a", "hex(id) b")
