@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_row
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.session import size_setting
 from tallyhouse.sources.files import fit_within, plain_path
 
 # A key with this share of the rows is spread over all tasks. There cannot be many such keys.
@@ -33,7 +34,8 @@ def join_evenly(
     That pass reads ``keys_from``, if there is a cheaper frame than ``rows`` with the same keys.
     """
     spark, files = rows.sparkSession, other.inputFiles()
-    if files and fit_within(spark, map(plain_path, files), _broadcast_limit(spark)):
+    limit = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if files and fit_within(spark, map(plain_path, files), limit):
         return rows.join(other, list(on), how)
 
     if rows.select(*on).dtypes != other.select(*on).dtypes:
@@ -61,9 +63,3 @@ def look_up(
     """
     members = first_row(dimension.select(*on, *take), on, [F.asc_nulls_last(name) for name in take])
     return join_evenly(rows, members, on)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

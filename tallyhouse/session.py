@@ -1,5 +1,6 @@
 """Creating a Spark session, and running independent Spark actions side by side in it."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -47,6 +48,13 @@ def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting like ``10m`` stands for."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

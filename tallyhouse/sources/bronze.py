@@ -5,13 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import DELIVERED
-from tallyhouse.session import in_session, session_with
+from tallyhouse.session import in_session, session_with, size_setting
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import deliveries_in, folder_name
 from tallyhouse.sources.tables import Journal, no_rows, write_whole
 
+# The Parquet bytes that one task reads. In memory, bronze rows take some twenty times as much.
+SPLIT_BYTES = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # A task that meets more partitions than this sorts its remaining rows instead of opening more.
 _OPEN_FILES = 64
 
@@ -113,16 +117,33 @@ class Bronze:
         files = [name for name in deliveries_in(zone) if only is None or name in only]
         if not files:
             return Deliveries(no_rows(self.spark, DELIVERED), [])
-        rows = self.spark.read.schema(DELIVERED).parquet(str(zone)).select(*DELIVERED.names)
+        rows = read_bronze(zone, DELIVERED).select(*DELIVERED.names)
         if withdrawn := self.withdrawn():
             rows = rows.where(F.isnull("batch_id") | ~F.col("batch_id").isin(withdrawn))
         return Deliveries(rows.where(F.col("file_name").isin(files)), files)
 
 
+def read_bronze(files: Location, schema: StructType) -> DataFrame:
+    """Bronze rows in splits of at most ``SPLIT_BYTES``, as far as the files' row groups allow.
+
+    Duplicate removal sorts a whole split, so a larger table must give more tasks, not larger ones.
+    """
+    spark = files.spark
+    if size_setting(spark, _SPLIT_SETTING) <= SPLIT_BYTES or files.size() <= SPLIT_BYTES:
+        return spark.read.schema(schema).parquet(str(files))
+    # Files are split by the settings of the session that opened them.
+    reader = session_with(spark, {_SPLIT_SETTING: SPLIT_BYTES})
+    return in_session(spark, reader.read.schema(schema).parquet(str(files)))
+
+
 def _for_copying(rows: DataFrame) -> DataFrame:
     """``rows``, such that a partitioned write passes each straight on to its partition's file.
 
-    By default, each task would first hold all of its rows to sort them by partition.
+    By default, each task would first hold all of its rows to sort them by partition. Row groups
+    are kept small, as a reader cannot split one.
     """
-    settings = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES,
+        "parquet.block.size": SPLIT_BYTES // 2,
+    }
     return in_session(session_with(rows.sparkSession, settings), rows)

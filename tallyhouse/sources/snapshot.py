@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources import landing
+from tallyhouse.sources.bronze import read_bronze
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import work_folder
 from tallyhouse.sources.tables import Table, Version
@@ -20,6 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     root = Location(spark, data_dir)
     parquet = root / f"{name}.parquet"
     if parquet.exists():
+        if name == "bronze_transactions":
+            return read_bronze(parquet, TABLES[name])
         return spark.read.schema(TABLES[name]).parquet(str(parquet))
     warehouse = Warehouse(root)
     if name == "landing_lines" and warehouse.landing.exists():

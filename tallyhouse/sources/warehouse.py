@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import batches
 from tallyhouse.schemas import DELIVERED, SILVER
-from tallyhouse.sources.bronze import Bronze, Deliveries
+from tallyhouse.sources.bronze import Bronze, Deliveries, read_bronze
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Journal, Store, Table, Version
 
@@ -65,7 +65,7 @@ class Warehouse:
         rows = self.bronze.all_rows()
         if not self._streamed_bronze.exists():
             return rows
-        return rows.union(self.spark.read.schema(DELIVERED).parquet(str(self._streamed_bronze)))
+        return rows.union(read_bronze(self._streamed_bronze, DELIVERED))
 
     def fact_before_loads(self) -> Version:
         """The published fact that the warehouse took over; empty if it began with a merge."""

@@ -17,7 +17,7 @@ from tallyhouse.quality.duplicates import conflicts
 from tallyhouse.quality.reconcile import preview_merge
 from tallyhouse.reports.periods import daily_totals_calendar
 from tallyhouse.risk.accounts import velocity
-from tallyhouse.schemas import DELIVERED, LONG, TEXT, schema
+from tallyhouse.schemas import BRONZE, DELIVERED, LONG, TEXT, schema
 from tallyhouse.sources.bronze import Bronze
 from tallyhouse.sources.scratch import shared_folder, staging_area
 from tallyhouse.sources.snapshot import read_table
@@ -155,6 +155,23 @@ def test_bronze_is_restored_and_copied_without_holding_its_rows(spark, lopsided,
     assert target.archived().files == ["file 0", "file 1"] and spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("row_count", [ROWS // 4, ROWS])
+def test_more_bronze_gives_more_tasks_and_not_larger_ones(
+    spark, lopsided, warehouse, tmp_path, configure, monkeypatch, row_count
+):
+    monkeypatch.setattr("tallyhouse.sources.bronze.SPLIT_BYTES", 2**16, raising=False)
+    configure({"spark.sql.files.minPartitionNum": 1})
+    rows = lopsided.where(F.col("id") < row_count).select(BRONZE.names).coalesce(1)
+    snapshot = str(tmp_path / "bronze_transactions.parquet")
+    rows.write.option("parquet.block.size", 2**15).parquet(snapshot)
+    warehouse.bronze.restore(rows.withColumn("file_name", F.lit("one file")))
+
+    stored = warehouse.all_bronze().drop("file_name")
+    for read in (read_table(spark, str(tmp_path), "bronze_transactions"), stored):
+        assert largest_partition(read.select("batch_id")) < ROWS / 6
+        assert read.sparkSession is spark and rows_of(read) == rows_of(rows)
+
+
 def test_a_hubs_edges_are_spread_over_parts(spark, configure):
     configure({graph.TASK_EDGES_SETTING: 2000})
     edges = spark.range(18_000).selectExpr("if(id % 3 = 0, 'hub', hex(id + 1)) a", "hex(id) b")
