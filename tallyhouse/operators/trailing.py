@@ -4,11 +4,14 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros
 
+# The rows that one task sorts. They compress so well that sizing tasks by bytes would crowd them.
+TASK_ROWS = 250_000
+
 
 def with_trailing_sums(
     moments: DataFrame,
@@ -16,6 +19,7 @@ def with_trailing_sums(
     time: str,
     values: Sequence[str],
     spans: Mapping[str, timedelta],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``<value>_<span>``: the sum over the key's rows in (time - span, time].
 
@@ -23,28 +27,48 @@ def with_trailing_sums(
     start of the row's own block plus the end of the block before. Nothing is subtracted, so no
     value outside the span can round the sum. A busy key is spread over many tasks, and a crowded
     span costs the same as an empty one.
+
+    The number of tasks follows ``row_count``. Passing an upper bound saves counting ``moments``.
     """
     lengths = {name: span // timedelta(microseconds=1) for name, span in spans.items()}
+    delays, common = sorted({0, *lengths.values()}), math.lcm(*lengths.values())
+    blocks = {size: f"_block_{size}" for size in reversed(delays) if 0 < size < common}
     at, delay = F.col("_at"), F.col("_delay")
 
     def block(length: int) -> Column:
         return at - F.pmod(at, F.lit(length))
 
-    # Each row is repeated one span later, at the moment when it drops out of that span's sum.
-    rows = (
-        moments.withColumn("_delay", F.explode(F.lit(sorted({0, *lengths.values()}))))
+    def in_block(length: int) -> WindowSpec:
+        # Listing all blocks, longest first, lets spans that divide each other share one sort.
+        around = [name for size, name in blocks.items() if size % length == 0]
+        within = [name for name in blocks.values() if name not in around]
+        return Window.partitionBy(*keys, "_block", *around).orderBy(*within, at, delay)
+
+    def running_sum(value: str, length: int, delayed_by: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(delay == delayed_by, F.col(value))).over(in_block(length)))
+
+    row_count = moments.count() if row_count is None else row_count
+    tasks = max(
+        math.ceil(row_count * len(delays) / TASK_ROWS),
+        int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    sums = {f"{value}_{name}": (value, lengths[name]) for name in spans for value in values}
+    own = {name: running_sum(value, length, 0) for name, (value, length) in sums.items()}
+    whole = {
+        name: F.col(name) + running_sum(value, length, length)
+        for name, (value, length) in sums.items()
+    }
+    return (
+        # Each row is repeated one span later, at the moment when it drops out of that span's sum.
+        moments.withColumn("_delay", F.explode(F.lit(delays)))
         .withColumn("_at", epoch_micros(F.col(time)) + delay)
-        .withColumn("_block", block(math.lcm(*lengths.values())))
-        .repartition(*keys, "_block")
+        .withColumn("_block", block(common))
+        .repartition(tasks, *keys, "_block")
+        .withColumns({name: block(size) for size, name in blocks.items()})
+        .withColumns(own)
+        # With time reversed, the repeats before a row are those that have yet to drop out.
+        .withColumns({name: -F.col(name) for name in ["_at", *blocks.values()]})
+        .withColumns(whole)
+        .where(delay == 0)
+        .select(*moments.columns, *sums)
     )
-    sums = {}
-    for name, length in lengths.items():
-        rows = rows.withColumn(f"_block_{length}", block(length))
-        in_block = Window.partitionBy(*keys, "_block", f"_block_{length}")
-        arrived = in_block.orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
-        lingering = in_block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
-        for value in values:
-            own = F.sum(F.when(delay == 0, F.col(value))).over(arrived)
-            earlier = F.sum(F.when(delay == length, F.col(value))).over(lingering)
-            sums[f"{value}_{name}"] = F.zeroifnull(own) + F.zeroifnull(earlier)
-    return rows.withColumns(sums).where(delay == 0).select(*moments.columns, *sums)

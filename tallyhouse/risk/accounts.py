@@ -50,7 +50,9 @@ def velocity(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transactions"), total_amount().alias("amount"))
     )
     values = ["transactions", "amount"]
-    sums = with_trailing_sums(moments, ["account_id"], "transaction_date", values, VELOCITY_SPANS)
+    sums = with_trailing_sums(
+        moments, ["account_id"], "transaction_date", values, VELOCITY_SPANS, silver.count()
+    )
     amounts = [f"amount_{span}" for span in VELOCITY_SPANS]
     return sums.withColumns({name: to_cents(F.col(name)) for name in amounts}).drop(*values)
 

@@ -152,6 +152,22 @@ def test_trailing_sums_exclude_the_far_edge_and_cross_blocks(spark):
     )
 
 
+@pytest.mark.parametrize("minutes", [[60], [45, 60, 90], [30, 30, 60, 240]])
+def test_trailing_sums_take_spans_of_any_lengths(spark, minutes):
+    start, steps = datetime(1969, 12, 31), random.Random(6).sample(range(200), 120)
+    rows = [("a", start + timedelta(minutes=15 * n), n) for n in steps]
+    spans = {f"span{index}": timedelta(minutes=length) for index, length in enumerate(minutes)}
+
+    def total(end: datetime, span: timedelta) -> int:
+        return sum(n for _, time, n in rows if end - span < time <= end)
+
+    table = frame(spark, "key string, time timestamp_ntz, n int", rows)
+    assert_same_rows(
+        with_trailing_sums(table, ["key"], "time", ["n"], spans),
+        [(*row, *(total(row[1], span) for span in spans.values())) for row in rows],
+    )
+
+
 def test_the_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     values = spark.range(100_000).selectExpr("concat('T', id) AS value", "id < 50000 AS is_member")
     bloom = BloomFilter.of(values.where("is_member"), "value", capacity=50_000)

@@ -84,6 +84,15 @@ def test_a_busy_accounts_velocity_is_spread_over_tasks(lopsided):
     assert largest_partition(result) < 3 * ROWS / PARTITIONS
 
 
+def test_velocity_sorts_twice_and_in_tasks_of_bounded_size(lopsided, configure, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.trailing.TASK_ROWS", 6000, raising=False)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": True})
+    time = F.expr("timestampadd(MINUTE, 20 * id, TIMESTAMP_NTZ '2026-05-07 00:00:00')")
+    result = velocity(lopsided.withColumn("transaction_date", time))
+    assert largest_partition(result) < 3000
+    assert len(re.findall(r"\bSort \[", final_plan(result))) == 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_join_spreads_identical_rows(lopsided, how):
     copies = lopsided.select("account_id")
