account_velocity: repeat rows after the shuffle, not before

Symptom: The query shuffled over six times the bytes that it read.
Evidence: The trailing sums copied every moment once per span before their shuffle, so 576,142 moments became 1,728,426 rows and 50 of the 107 MB.
Fix: An account's moments are dealt out by the week, and only a week's last day is also sent to the next; the copies per span are made inside the task. Tables with times finer than minutes are still dealt out by the day, so a busy account cannot crowd a task.
Effect: at 1 GB of input CPU 344 -> 348 s, shuffle 1.10 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1115 -> 969 s, shuffle 6.59 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1107 -> 604 MB; with hot keys, at 1 GB of input CPU 381 -> 345 s, shuffle 1.05 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros
 
+_MICROSECOND = timedelta(microseconds=1)
+
 # The rows that one task sorts. They compress so well that sizing tasks by bytes would crowd them.
 TASK_ROWS = 250_000
+# A stretch gets several blocks only as long as a task has room for this many full stretches.
+_STRETCHES_PER_TASK = 8
 
 
 def with_trailing_sums(
@@ -20,6 +24,7 @@ def with_trailing_sums(
     values: Sequence[str],
     spans: Mapping[str, timedelta],
     row_count: int | None = None,
+    least_gap: timedelta = _MICROSECOND,
 ) -> DataFrame:
     """Add ``<value>_<span>``: the sum over the key's rows in (time - span, time].
 
@@ -28,24 +33,34 @@ def with_trailing_sums(
     value outside the span can round the sum. A busy key is spread over many tasks, and a crowded
     span costs the same as an empty one.
 
+    A key's rows are dealt out in stretches of whole blocks, and only those that count in the next
+    stretch too are shuffled twice. The greater the ``least_gap`` between two times of a key, the
+    longer a stretch can be without crowding a task. The sums don't depend on it.
+
     The number of tasks follows ``row_count``. Passing an upper bound saves counting ``moments``.
     """
-    lengths = {name: span // timedelta(microseconds=1) for name, span in spans.items()}
+    lengths = {name: span // _MICROSECOND for name, span in spans.items()}
     delays, common = sorted({0, *lengths.values()}), math.lcm(*lengths.values())
-    blocks = {size: f"_block_{size}" for size in reversed(delays) if 0 < size < common}
+    blocks = {size: f"_block_{size}" for size in sorted({common, *lengths.values()}, reverse=True)}
+    full_block = len(delays) * math.ceil(common / (least_gap // _MICROSECOND))
+    stretch = common * max(1, TASK_ROWS // (_STRETCHES_PER_TASK * full_block))
     at, delay = F.col("_at"), F.col("_delay")
 
-    def block(length: int) -> Column:
-        return at - F.pmod(at, F.lit(length))
+    def block(length: int, moment: Column = at) -> Column:
+        return moment - F.pmod(moment, F.lit(length))
 
-    def in_block(length: int) -> WindowSpec:
+    def in_block(length: int, *order: Column) -> WindowSpec:
         # Listing all blocks, longest first, lets spans that divide each other share one sort.
         around = [name for size, name in blocks.items() if size % length == 0]
         within = [name for name in blocks.values() if name not in around]
-        return Window.partitionBy(*keys, "_block", *around).orderBy(*within, at, delay)
+        return Window.partitionBy(*keys, "_stretch", *around).orderBy(*within, *order)
+
+    def own_block(value: str, length: int) -> Column:
+        return F.zeroifnull(F.sum(value).over(in_block(length, at)))
 
-    def running_sum(value: str, length: int, delayed_by: int) -> Column:
-        return F.zeroifnull(F.sum(F.when(delay == delayed_by, F.col(value))).over(in_block(length)))
+    def block_before(value: str, length: int) -> Column:
+        repeats = F.when(delay == length, F.col(value))
+        return F.zeroifnull(F.sum(repeats).over(in_block(length, at, delay)))
 
     row_count = moments.count() if row_count is None else row_count
     tasks = max(
@@ -53,22 +68,25 @@ def with_trailing_sums(
         int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
     sums = {f"{value}_{name}": (value, lengths[name]) for name in spans for value in values}
-    own = {name: running_sum(value, length, 0) for name, (value, length) in sums.items()}
-    whole = {
-        name: F.col(name) + running_sum(value, length, length)
-        for name, (value, length) in sums.items()
-    }
+    micros = epoch_micros(F.col(time))
+    counts_in = F.sequence(block(stretch), block(stretch, at + delays[-1]), F.lit(stretch))
+    dealt = (
+        moments.withColumn("_at", micros)
+        .select(*moments.columns, F.explode(counts_in).alias("_stretch"))
+        .repartition(tasks, *keys, "_stretch")
+    )
     return (
-        # Each row is repeated one span later, at the moment when it drops out of that span's sum.
-        moments.withColumn("_delay", F.explode(F.lit(delays)))
-        .withColumn("_at", epoch_micros(F.col(time)) + delay)
-        .withColumn("_block", block(common))
-        .repartition(tasks, *keys, "_block")
+        dealt.withColumn("_at", micros)
         .withColumns({name: block(size) for size, name in blocks.items()})
-        .withColumns(own)
+        .withColumns({name: own_block(*summed) for name, summed in sums.items()})
+        # Each row is repeated one span later, at the moment when it drops out of that span's sum.
+        .withColumn("_delay", F.explode(F.lit(delays)))
+        .withColumn("_at", at + delay)
+        .where(block(stretch) == F.col("_stretch"))
         # With time reversed, the repeats before a row are those that have yet to drop out.
-        .withColumns({name: -F.col(name) for name in ["_at", *blocks.values()]})
-        .withColumns(whole)
+        .withColumns({name: -block(size) for size, name in blocks.items()})
+        .withColumn("_at", -at)
+        .withColumns({name: F.col(name) + block_before(*summed) for name, summed in sums.items()})
         .where(delay == 0)
         .select(*moments.columns, *sums)
     )

@@ -50,8 +50,12 @@ def velocity(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transactions"), total_amount().alias("amount"))
     )
     values = ["transactions", "amount"]
+    # The feed's times are whole minutes, but imported history may be finer.
+    seconds = F.extract(F.lit("SECOND"), "transaction_date")
+    row_count, has_seconds = silver.agg(F.count("*"), F.bool_or(seconds != 0)).first()
+    least_gap = timedelta.resolution if has_seconds else timedelta(minutes=1)
     sums = with_trailing_sums(
-        moments, ["account_id"], "transaction_date", values, VELOCITY_SPANS, silver.count()
+        moments, ["account_id"], "transaction_date", values, VELOCITY_SPANS, row_count, least_gap
     )
     amounts = [f"amount_{span}" for span in VELOCITY_SPANS]
     return sums.withColumns({name: to_cents(F.col(name)) for name in amounts}).drop(*values)

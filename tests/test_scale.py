@@ -93,6 +93,12 @@ def test_velocity_sorts_twice_and_in_tasks_of_bounded_size(lopsided, configure,
     assert len(re.findall(r"\bSort \[", final_plan(result))) == 2
 
 
+@pytest.mark.parametrize(("gap_seconds", "times"), [(1200, 2.2), (1201, 3)])
+def test_velocity_repeats_few_rows_before_its_last_shuffle(lopsided, gap_seconds, times):
+    time = F.expr(f"timestampadd(SECOND, {gap_seconds} * id, TIMESTAMP_NTZ '2026-05-07 00:00:00')")
+    assert shuffled_rows(velocity(lopsided.withColumn("transaction_date", time))) <= times * ROWS
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_join_spreads_identical_rows(lopsided, how):
     copies = lopsided.select("account_id")

@@ -304,6 +304,25 @@ def test_account_velocity(run):
     )
 
 
+@pytest.mark.parametrize("odd_micros", [0, 1])
+def test_velocity_is_right_over_weeks_of_null_repeated_and_odd_rows(run, odd_micros):
+    start = datetime(1969, 12, 20)
+    times = [start + timedelta(minutes=30 * n, microseconds=odd_micros * n) for n in range(1200)]
+    amounts = {time: float(n % 7) for n, time in enumerate(times) if n % 5}
+    rows = [booked(None, time, amount or float("nan")) for time, amount in amounts.items()]
+    ignored = [booked("T", None, 1.0), booked("T", start, 1.0) | {"account_id": None}]
+
+    def totals(end: datetime, hours: int) -> tuple[int, float]:
+        before = end - timedelta(hours=hours)
+        counted = [amount for time, amount in amounts.items() if before < time <= end]
+        return len(counted), sum(counted)
+
+    assert_same_rows(
+        run("account_velocity", silver_history=rows * 2 + ignored),
+        [("A1", time, *totals(time, 1), *totals(time, 24)) for time in amounts],
+    )
+
+
 @pytest.mark.parametrize("earlier", [1e15, 1e30])
 def test_no_amount_outside_the_window_rounds_the_velocity(run, earlier):
     rows = [booked("T", at(9), earlier), booked("U", at(9, day=7), 2_000_000_000.01)]
